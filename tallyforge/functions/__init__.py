@@ -1 +1 @@
-"""Column expressions: each takes columns, returns a column and looks at one row at a time."""
+"""Column expressions: each takes columns and returns a column."""

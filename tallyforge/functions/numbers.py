@@ -26,6 +26,11 @@ def add_present(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
+def count_or_zero(count: ColumnOrName) -> Column:
+    """A count as a bigint, with 0 for null."""
+    return F.coalesce(as_column(count), F.lit(0).cast("bigint"))
+
+
 def divide_or_zero(dividend: Column, divisor: Column) -> Column:
     """The quotient, or 0 where it is undefined."""
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))

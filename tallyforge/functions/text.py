@@ -17,6 +17,7 @@ from tallyforge.functions.names import ColumnOrName, as_column
 PADDED_INTEGER = r" *[+-]?[0-9]{1,9} *"
 DIGITS = r"[0-9]{1,9}"
 PLAIN_DECIMAL = r"-?[0-9]{1,15}(?:\.[0-9]+)?"
+ISO_DATE_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
@@ -29,6 +30,11 @@ def parse_digits(text: ColumnOrName) -> Column:
     return F.when(matches_whole(text, DIGITS), as_column(text).try_cast("int"))
 
 
+def parse_date_time(text: ColumnOrName) -> Column:
+    """Text like ``2024-05-17T08:30:00`` as a time without zone; null for other spellings and impossible dates."""
+    return F.when(matches_whole(text, ISO_DATE_TIME), as_column(text).try_cast("timestamp_ntz"))
+
+
 def words(text: ColumnOrName) -> Column:
     """The pieces between single spaces, with case and empty pieces kept."""
     return F.split(as_column(text), " ")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyforge.functions.labels import first_match
 from tallyforge.functions.names import as_column
 
 
@@ -43,13 +44,9 @@ def sort_columns(order: Order, reverse: bool = False) -> list[Column]:
 
 
 def comes_after(order: Order, row: Sequence[Column], other: Sequence[Column]) -> Column:
-    """Whether ``row`` sorts strictly after ``other``; each lists its values of the sort keys.
-
-    Structs compare field by field in ascending order, so descending fields swap sides.
-    """
+    """Whether ``row`` sorts strictly after ``other``; each lists its values of the sort keys."""
     pairs = [(b, a) if key.descending else (a, b) for key, a, b in zip(sort_keys(order), row, other, strict=True)]
-    greater, lesser = zip(*pairs, strict=True)
-    return unnamed_struct(greater) > unnamed_struct(lesser)
+    return first_match(((~a.eqNullSafe(b), F.coalesce(a > b, b.isNull())) for a, b in pairs), default=False)
 
 
 def unnamed_struct(values: Sequence[Column]) -> Column:

@@ -10,11 +10,15 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from tallyforge.functions.names import as_column, as_columns
 
+# Pieces reach tasks by hash, so several small ones per task even out better than one large one.
+PIECES_PER_TASK = 4
+_MIN_WIDTH = 8
+
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with in this session."""
+    """The number of tasks to plan for: the partitions that a shuffle starts with, at least eight."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(_MIN_WIDTH, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def row_salt(rows: DataFrame, ways: Column) -> Column:

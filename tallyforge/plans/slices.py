@@ -1,9 +1,8 @@
-"""Cut ordered groups into slices of similar size.
+"""Cut large ordered groups into slices of similar size.
 
 A window over ``PARTITION BY key`` sorts each key's rows in one task, which never finishes when a
-key holds a third of a large table or when there is no key at all. Here the table is imagined
-sorted by key and order, and cut at evenly spaced rows of a sample. A large group spans many
-slices; a small one almost always lies inside one.
+key holds a third of a large table or when there is no key at all. Here such groups are found in a
+sample and cut at evenly spaced rows of it. All other groups stay whole.
 
 The cut points are fixed as literals before any real work starts, so a row's slice is a function
 of its own values and a retried task reproduces it. Any cut points give correct slices: the
@@ -13,23 +12,26 @@ sample only decides how even they are.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tallyforge.functions.names import as_column, quoted
-from tallyforge.plans.ordering import Order, comes_after, sort_columns, sort_keys, unnamed_struct
-from tallyforge.plans.skew import shuffle_width
+from tallyforge.plans.ordering import Order, SortKey, comes_after, sort_columns, sort_keys, unnamed_struct
+from tallyforge.plans.skew import PIECES_PER_TASK, shuffle_width
 
 SLICE = "_slice"
-_GROUP_HASH = "_group_hash"
+MAX_SLICES = 2**14
 
-MAX_SLICES = 2**15
-MIN_ROWS_PER_SLICE = 4096
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 16
+_GROUP_HASH = "_group_hash"
+_MIN_ROWS_PER_SLICE = 2000
+_SAMPLES_PER_SLICE = 16
+# A group is cut once it would take half as long again as a task with an even share of the rows.
+_TOLERATED_OVERLOAD = 1.5
 
 _MICROSECOND_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -37,61 +39,87 @@ _MICROSECOND_JSON = {
 }
 
 
+@dataclass(frozen=True)
 class Slicing:
-    """Cut points for one table, grouping and order. Creating it counts and samples the table.
-
-    The number of slices follows the session's shuffle width unless ``slices`` is given. It is
-    rounded up to a power of two and never exceeds ``MAX_SLICES``.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order, slices: int | None = None):
-        self._group_hash = f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
-        self._order = sort_keys([_GROUP_HASH, *sort_keys(order)])
-        self._position = [as_column(key.name) for key in self._order]
+    """Cut points in a table that is imagined sorted by the hash of its keys, then by its order."""
 
-        positions = rows.withColumn(_GROUP_HASH, F.expr(self._group_hash)).select(*self._position)
-        n_rows = positions.count()
-        wanted = slices or min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), n_rows / MIN_ROWS_PER_SLICE)
-        self.n_slices = 2 ** math.ceil(math.log2(min(max(wanted, 2), MAX_SLICES)))
-        self._point_type = positions.select(unnamed_struct(self._position)).schema[0].dataType
-        self._points = self._pick_points(positions, n_rows)
+    group_hash_sql: str
+    order: list[SortKey]
+    point_type: StructType
+    points: list[Row]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``; within a group, later rows never get a lower slice.
 
         This is a binary search with one projection per level, which keeps it in generated code.
         """
-        sliced = rows.withColumns({_GROUP_HASH: F.expr(self._group_hash), SLICE: F.lit(0)})
-        stride = self.n_slices
+        points = self._search_tree()
+        position = [as_column(key.name) for key in self.order]
+        sliced = rows.withColumns({_GROUP_HASH: F.expr(self.group_hash_sql), SLICE: F.lit(0)})
+        stride = len(points) + 1
         while stride > 1:
-            middle = self._point_of_slice(self._points[stride // 2 - 1 :: stride])
-            upper_half = comes_after(self._order, self._position, middle)
+            upper_half = comes_after(self.order, position, self._point_of_slice(points[stride // 2 - 1 :: stride]))
             sliced = sliced.withColumn(SLICE, F.col(SLICE) * 2 + upper_half.cast("int"))
             stride //= 2
         return sliced
 
     def in_cut_group(self) -> Column:
-        """True on the rows of the groups that may span slices: at most one per cut point."""
-        hashes = sorted({point.group_hash for point in self._points})
-        return F.expr(f"{self._group_hash} IN ({', '.join(f'{value}L' for value in hashes)})")
+        """True on the rows of the groups that may span slices."""
+        hashes = sorted({point.group_hash for point in self.points})
+        return F.expr(f"{self.group_hash_sql} IN ({', '.join(f'{value}L' for value in hashes)})")
 
     def on_cut_point(self) -> Column:
         """True on assigned rows that tie with the cut point at the end of their slice."""
-        return unnamed_struct(self._position) == unnamed_struct(self._point_of_slice(self._points))
-
-    def _pick_points(self, positions: DataFrame, n_rows: int) -> list[Row]:
-        expected = self.n_slices * SAMPLES_PER_SLICE
-        as_json = F.to_json(unnamed_struct(self._position), _MICROSECOND_JSON)
-        sample = (
-            positions.sample(fraction=min(1.0, expected / max(n_rows, 1)), seed=0)
-            .orderBy(*sort_columns(self._order))
-            .select(F.col(_GROUP_HASH).alias("group_hash"), as_json.alias("json"))
-            .take(2 * expected)
-        ) or [Row(group_hash=0, json="{}")]
-        return [sample[cut * len(sample) // self.n_slices] for cut in range(1, self.n_slices)]
+        position = [as_column(key.name) for key in self.order]
+        return unnamed_struct(position) == unnamed_struct(self._point_of_slice(self._search_tree()))
+
+    def _search_tree(self) -> list[Row]:
+        """The cut points, with the last one repeated until they fill a binary tree."""
+        size = 2 ** len(self.points).bit_length() - 1
+        return self.points + self.points[-1:] * (size - len(self.points))
 
     def _point_of_slice(self, points: Sequence[Row]) -> list[Column]:
         """The fields of ``points[SLICE]``. Spark folds the JSON into constant arrays."""
         text = "[" + ",".join(point.json for point in points) + "]"
-        constant = F.from_json(F.lit(text), ArrayType(self._point_type), _MICROSECOND_JSON)
-        return [F.get(constant[field], F.col(SLICE)) for field in self._point_type.names]
+        constant = F.from_json(F.lit(text), ArrayType(self.point_type), _MICROSECOND_JSON)
+        return [F.get(constant[field], F.col(SLICE)) for field in self.point_type.names]
+
+
+def find_slicing(rows: DataFrame, keys: Sequence[str], order: Order, slices: int | None = None) -> Slicing | None:
+    """Count and sample the table to choose its cut points; ``None`` if no group needs cutting.
+
+    ``slices`` overrides the choice: the table is cut into that many, whatever its groups' sizes.
+    """
+    if slices == 1:
+        return None
+    group_hash_sql = f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
+    full_order = sort_keys([_GROUP_HASH, *sort_keys(order)])
+    position = unnamed_struct([as_column(key.name) for key in full_order])
+    hashed = rows.withColumn(_GROUP_HASH, F.expr(group_hash_sql))
+
+    n_rows = max(rows.count(), 1)
+    width = shuffle_width(rows.sparkSession)
+    n_slices = min(slices or min(PIECES_PER_TASK * width, max(2, n_rows // _MIN_ROWS_PER_SLICE)), MAX_SLICES)
+    sample = _sorted_sample(hashed, full_order, position, n_slices * _SAMPLES_PER_SLICE, n_rows)
+    points = [sample[cut * len(sample) // n_slices] for cut in range(1, n_slices)]
+
+    if keys and slices is None:
+        too_many_rows = max(2 * _MIN_ROWS_PER_SLICE, _TOLERATED_OVERLOAD * n_rows / width)
+        too_many_samples = math.ceil(too_many_rows / n_rows * len(sample))
+        samples_of = Counter(row.group_hash for row in sample)
+        points = [point for point in points if samples_of[point.group_hash] >= too_many_samples]
+    if not points:
+        return None
+    return Slicing(group_hash_sql, full_order, hashed.select(position).schema[0].dataType, points)
+
+
+def _sorted_sample(hashed: DataFrame, order: list[SortKey], position: Column, size: int, n_rows: int) -> list[Row]:
+    """About ``size`` positions and never more than twice as many; an empty table gives one of nulls."""
+    sample = (
+        hashed.select(*(as_column(key.name) for key in order))
+        .sample(fraction=min(1.0, size / n_rows), seed=0)
+        .orderBy(*sort_columns(order))
+        .select(F.col(_GROUP_HASH).alias("group_hash"), F.to_json(position, _MICROSECOND_JSON).alias("json"))
+        .take(2 * size)
+    )
+    return sample or [Row(group_hash=0, json="{}")]

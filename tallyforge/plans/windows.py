@@ -2,14 +2,15 @@
 
 Each result is put together from two parts: an ordinary window inside the row's slice, and a
 summary of the group's other slices. Summaries are pre-aggregated where the rows are read, and
-only for the groups that were cut, so there are about two per slice whatever the size of the
-table. The table itself is shuffled once.
+only for the groups that were cut, so there are at most two per cut point whatever the size of the
+table. The table itself is shuffled once. Where no group is cut, only the ordinary window is left.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from tallyforge.functions.names import as_columns
 from tallyforge.plans.ordering import Order, sort_columns, sort_keys
 from tallyforge.plans.skew import join_null_safe, row_salt, shuffle_width
-from tallyforge.plans.slices import SLICE, Slicing
+from tallyforge.plans.slices import SLICE, Slicing, find_slicing
 
 MAX_BROADCAST_VALUES = 4_000_000
 
 _SALT = "_tie_salt"
 _FROM_END = "_from_end"
+_EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 Aggregate = Callable[[Column], Column]
 
@@ -34,10 +36,14 @@ class SlicedWindow:
     other slices are null for a group that lies inside one slice.
     """
 
-    def __init__(self, keys: Sequence[str], order: Order):
+    def __init__(self, keys: Sequence[str], order: Order, slicing: Slicing | None, spread_ties: bool):
         self._keys = list(keys)
+        self._slicing = slicing
+        self._spread_ties = spread_ties
+        self.is_cut = slicing is not None
         self.order = sort_keys(order)
-        slice_rows = Window.partitionBy(*as_columns(keys), SLICE, _SALT)
+
+        slice_rows = Window.partitionBy(*as_columns([*keys, SLICE, _SALT] if self.is_cut else keys))
         self.forward = slice_rows.orderBy(*sort_columns(order))
         self.backward = slice_rows.orderBy(*sort_columns(order, reverse=True))
         self._slices = Window.partitionBy(*as_columns(keys)).orderBy(SLICE)
@@ -52,9 +58,24 @@ class SlicedWindow:
         """A window expression over ``forward`` or ``backward``, which see one slice."""
         return self._register(self._local, windowed)
 
-    def own(self, per_slice: Column) -> Column:
-        """An aggregate of the row's whole slice, even if that is spread over tasks."""
-        return self._register(self._carried, self._register(self._summaries, per_slice))
+    @cached_property
+    def place(self) -> Column:
+        """The row's number in its slice, from 1."""
+        return self.local(F.row_number().over(self.forward))
+
+    @cached_property
+    def place_from_end(self) -> Column:
+        """The row's number counted from the end of its slice, found without a second sort."""
+        return self.local(F.count("*").over(self.forward.rowsBetween(*_EVERYTHING))) - self.place + 1
+
+    @cached_property
+    def n_ties(self) -> Column:
+        """The number of the group's rows that tie with this one in the order, itself included."""
+        nearby = self.local(F.count("*").over(self.forward.rangeBetween(Window.currentRow, Window.currentRow)))
+        if not (self.is_cut and self._spread_ties):
+            return nearby
+        slice_size = self._register(self._carried, self._register(self._summaries, F.count("*")))
+        return F.when(_in_tie_slice(), slice_size).otherwise(nearby)
 
     def earlier(self, per_slice: Column, combine: Aggregate = F.sum) -> Column:
         """An aggregate of each earlier slice, combined from the farthest slice to the nearest."""
@@ -67,14 +88,13 @@ class SlicedWindow:
 
     def total(self, additive: Column) -> Column:
         """A sum or count over the row's whole group."""
-        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
         return F.coalesce(
-            self._carry(additive, F.sum, self._slices.rowsBetween(*everything)),
-            self.local(additive.over(self.forward.rowsBetween(*everything))),
+            self._carry(additive, F.sum, self._slices.rowsBetween(*_EVERYTHING)),
+            self.local(additive.over(self.forward.rowsBetween(*_EVERYTHING))),
         )
 
     def neighbours(self, value: Column, count: int, after: bool = False) -> Column:
-        """The values of up to ``count`` rows just before (or after) the slice, nearest first."""
+        """The values of up to ``count`` rows just before (or after) the slice, nearest first. Needs ``is_cut``."""
         name = next(self._names)
         self._edges.setdefault(after, {})[name] = (value, count)
         # Every slice has a row, so the nearest `count` slices hold the nearest `count` rows.
@@ -82,14 +102,19 @@ class SlicedWindow:
         nearby = F.collect_list(name).over(towards_here.rowsBetween(-count, -1))
         return self._register(self._carried, F.slice(F.flatten(F.reverse(nearby)), 1, count))
 
-    def answer(self, rows: DataFrame, cut_rows: DataFrame, n_slices: int) -> DataFrame:
-        """``rows`` with a column for everything that was asked."""
-        carried = self._summarise(cut_rows).select(
+    def answer(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        """``rows`` with a column for everything that was asked; summaries are taken from ``source``."""
+        if not self.is_cut:
+            return rows.withColumns(self._local)
+        sliced = self._slice(rows)
+        cut_rows = (sliced if source is rows else self._slice(source)).where(self._slicing.in_cut_group())
+        carried = self._summarise(cut_rows.withColumn(_SALT, F.lit(0))).select(
             *as_columns(self._keys), SLICE, *(column.alias(name) for name, column in self._carried.items())
         )
         edge_values = sum(count for edge in self._edges.values() for _, count in edge.values())
-        small = 2 * n_slices * (len(carried.columns) + edge_values) <= MAX_BROADCAST_VALUES
-        return join_null_safe(rows.withColumns(self._local), carried, [*self._keys, SLICE], "left", broadcast=small)
+        small = 2 * len(self._slicing.points) * (len(carried.columns) + edge_values) <= MAX_BROADCAST_VALUES
+        windowed = sliced.withColumn(_SALT, self._salt(rows)).withColumns(self._local)
+        return join_null_safe(windowed, carried, [*self._keys, SLICE], "left", broadcast=small)
 
     def _register(self, needs: dict[str, Column], column: Column) -> Column:
         name = next(self._names)
@@ -97,14 +122,27 @@ class SlicedWindow:
         return F.col(name)
 
     def _carry(self, per_slice: Column, combine: Aggregate, frame: WindowSpec) -> Column:
+        if not self.is_cut:
+            return F.lit(None)
         return self._register(self._carried, combine(self._register(self._summaries, per_slice)).over(frame))
 
+    def _slice(self, rows: DataFrame) -> DataFrame:
+        sliced = self._slicing.assign(rows)
+        if not self._spread_ties:
+            return sliced
+        return sliced.withColumn(SLICE, F.col(SLICE) * 2 + self._slicing.on_cut_point().cast("int"))
+
+    def _salt(self, rows: DataFrame) -> Column:
+        if not self._spread_ties:
+            return F.lit(0)
+        return F.when(_in_tie_slice(), row_salt(rows, F.lit(shuffle_width(rows.sparkSession)))).otherwise(0)
+
     def _summarise(self, cut_rows: DataFrame) -> DataFrame:
         per_slice = [*as_columns(self._keys), SLICE]
         tables = [self._edge_values(cut_rows, after) for after in self._edges]
         if self._summaries:
             tables.append(cut_rows.groupBy(*per_slice).agg(*(c.alias(name) for name, c in self._summaries.items())))
-        summary = tables.pop()
+        summary = tables.pop() if tables else cut_rows.select(*per_slice).limit(0)
         for table in tables:
             summary = join_null_safe(summary, table, [*self._keys, SLICE], "inner")
         return summary
@@ -124,11 +162,6 @@ class SlicedWindow:
 Feature = Callable[[SlicedWindow], Column]
 
 
-def in_tie_slice() -> Column:
-    """With ``spread_ties``, true on rows whose slice holds nothing but one set of ties."""
-    return F.col(SLICE) % 2 == 1
-
-
 def with_features(
     rows: DataFrame,
     keys: Sequence[str],
@@ -147,20 +180,16 @@ def with_features(
     Rows that tie in ``order`` always share a slice. With ``spread_ties``, ties frequent enough to
     be hit by a cut point get a slice of their own that is salted over all tasks, which is valid
     for features that are equal on tied rows.
+
+    ``slices=1`` skips the search for large groups. Use it where their size has a known bound,
+    such as one row per calendar day.
     """
     source = rows if source is None else source
-    slicing = Slicing(source, keys, order, slices)
-
-    def sliced(table: DataFrame) -> DataFrame:
-        assigned = slicing.assign(table)
-        if not spread_ties:
-            return assigned.withColumn(_SALT, F.lit(0))
-        assigned = assigned.withColumn(SLICE, F.col(SLICE) * 2 + slicing.on_cut_point().cast("int"))
-        salt = row_salt(table, F.lit(shuffle_width(table.sparkSession)))
-        return assigned.withColumn(_SALT, F.when(in_tie_slice(), salt).otherwise(0))
-
-    window = SlicedWindow(keys, order)
+    window = SlicedWindow(keys, order, find_slicing(source, keys, order, slices), spread_ties)
     results = {name: feature(window) for name, feature in features.items()}
-    cut_rows = sliced(source.where(slicing.in_cut_group()))
-    answered = window.answer(sliced(rows), cut_rows, slicing.n_slices).withColumns(results)
+    answered = window.answer(rows, source).withColumns(results)
     return answered.select(*as_columns(dict.fromkeys([*rows.columns, *results])))
+
+
+def _in_tie_slice() -> Column:
+    return F.col(SLICE) % 2 == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -12,6 +13,8 @@ from tallyforge.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -21,27 +24,40 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
-        return root
+        return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyforge-"))
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing has used before. What is written there stays."""
-    return f"{shared_root(spark).rstrip('/')}/tallyforge/{purpose}-{uuid.uuid4().hex}"
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib's iterative fits cut their lineage in the shared folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """``output_dir``, or else a new path under the shared folder, which is logged. What is written there stays."""
+    if output_dir:
+        return str(output_dir).rstrip("/")
+    path = f"{shared_root(spark)}/tallyforge/output-{uuid.uuid4().hex}"
+    log.info("no output folder was given, so the output goes to %s", path)
+    return path
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under the shared folder, inside a folder that lasts as long as the application."""
+    return f"{Folder(spark, f'{shared_root(spark)}/tallyforge').make_scratch(purpose)}/data"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and read them back from shared storage.
 
     Unlike a cache, the copy survives the loss of executors, and its readers get column pruning
-    and true sizes for join planning. It goes into a folder made for it alone, which is removed
-    when the application ends.
+    and true sizes for join planning.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = scratch_path(spark, purpose)
     rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store, seen through the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -23,12 +23,20 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._locate(name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether that name belongs to a file rather than to a folder or to nothing."""
+        return self.has(name) and self._files.getFileStatus(self._locate(name)).isFile()
+
     def names_in(self, name: str) -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
         if not self.has(name):
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._locate(name)))
 
+    def bytes_in(self, name: str) -> int:
+        """The total size of the files in a subfolder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))
@@ -38,27 +46,23 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Write a new small file that appears either whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._locate(draft), False)
+        """Write a small file that appears either whole or not at all. Its name must not be taken."""
+        draft = self._locate(f"{name}.draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.promote(draft, name)
-
-    def promote(self, draft: str, name: str) -> None:
-        """Give a finished draft its final name, which must not be taken."""
-        target = self._locate(name)
-        self._files.mkdirs(target.getParent())
-        if self.has(name):
+        if self.has(name) or not self._files.rename(draft, self._locate(name)):
             raise FileExistsError(self.child(name))
-        if not self._files.rename(self._locate(draft), target):
-            raise OSError(f"could not create {self.child(name)}")
 
-    def remove_at_exit(self) -> None:
-        """Have this folder removed when the application ends. Only for folders that this run made."""
-        self._files.deleteOnExit(self._hadoop_path(self.path))
+    def make_scratch(self, purpose: str) -> str:
+        """Make a new, uniquely named subfolder that is removed again when the application ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        made = self._locate(name)
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return self.child(name)
 
     def _locate(self, name: str):
         return self._hadoop_path(self.child(name))
