@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.names import as_column, as_columns
+from tallyforge.functions.numbers import count_or_zero
 from tallyforge.operators.series import position, with_series_features
 from tallyforge.plans.ordering import Order, SortKey, sort_columns
-from tallyforge.plans.windows import Feature, SlicedWindow, in_tie_slice, with_features
+from tallyforge.plans.windows import Feature, SlicedWindow, with_features
 
 
 def with_ranks(
@@ -32,7 +33,7 @@ def with_ranks(
 
 def rank() -> Feature:
     """1 plus the number of rows strictly ahead, so ties leave gaps: 1, 1, 3."""
-    return lambda window: F.zeroifnull(window.earlier(F.count("*"))) + window.local(F.rank().over(window.forward))
+    return lambda window: count_or_zero(window.earlier(F.count("*"))) + window.local(F.rank().over(window.forward))
 
 
 def dense_rank() -> Feature:
@@ -41,7 +42,7 @@ def dense_rank() -> Feature:
     def build(window: SlicedWindow) -> Column:
         # Wrapped in a struct, null is counted like any other value.
         values_ahead = window.earlier(F.count_distinct(F.struct(_ranked(window))))
-        return F.zeroifnull(values_ahead) + window.local(F.dense_rank().over(window.forward))
+        return count_or_zero(values_ahead) + window.local(F.dense_rank().over(window.forward))
 
     return build
 
@@ -63,9 +64,7 @@ def average_rank_fraction() -> Feature:
         ahead = rank()(window) - 1
         if not window.order[0].descending:
             ahead -= window.total(F.count("*")) - n_values
-        peers = window.local(F.count("*").over(window.forward.rangeBetween(Window.currentRow, Window.currentRow)))
-        n_ties = F.when(in_tie_slice(), window.own(F.count("*"))).otherwise(peers)
-        return F.when(value.isNotNull(), (ahead + (n_ties + 1) / 2) / n_values)
+        return F.when(value.isNotNull(), (ahead + (window.n_ties + 1) / 2) / n_values)
 
     return build
 

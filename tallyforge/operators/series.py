@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.arrays import array_sum
 from tallyforge.functions.names import ColumnOrName, as_column
-from tallyforge.functions.numbers import add_present
+from tallyforge.functions.numbers import add_present, count_or_zero
 from tallyforge.plans.ordering import Order, unnamed_struct
 from tallyforge.plans.windows import Feature, SlicedWindow, with_features
 
@@ -42,12 +42,12 @@ def with_series_features(
 
 def position() -> Feature:
     """The row's number in its series, from 1."""
-    return lambda window: F.zeroifnull(window.earlier(F.count("*"))) + _place_in_slice(window)
+    return lambda window: count_or_zero(window.earlier(F.count("*"))) + window.place
 
 
 def position_from_end() -> Feature:
     """The row's number counted backwards, so that the last row is 1."""
-    return lambda window: F.zeroifnull(window.later(F.count("*"))) + _place_from_slice_end(window)
+    return lambda window: count_or_zero(window.later(F.count("*"))) + window.place_from_end
 
 
 def previous(value: ColumnOrName, offset: int = 1) -> Feature:
@@ -56,8 +56,10 @@ def previous(value: ColumnOrName, offset: int = 1) -> Feature:
     _require_positive("offset", offset)
 
     def build(window: SlicedWindow) -> Column:
-        beyond_slice = offset - _place_in_slice(window)
         inside = window.local(F.lag(column, offset).over(window.forward))
+        if not window.is_cut:
+            return inside
+        beyond_slice = offset - window.place
         return F.when(beyond_slice < 0, inside).otherwise(F.get(window.neighbours(column, offset), beyond_slice))
 
     return build
@@ -69,8 +71,10 @@ def following(value: ColumnOrName, offset: int = 1) -> Feature:
     _require_positive("offset", offset)
 
     def build(window: SlicedWindow) -> Column:
-        beyond_slice = (offset - _place_from_slice_end(window)).try_cast("int")
         inside = window.local(F.lead(column, offset).over(window.forward))
+        if not window.is_cut:
+            return inside
+        beyond_slice = (offset - window.place_from_end).try_cast("int")
         outside = F.get(window.neighbours(column, offset, after=True), beyond_slice)
         return F.when(beyond_slice >= 0, outside).otherwise(inside)
 
@@ -99,9 +103,9 @@ def rolling_sum(value: ColumnOrName, n_rows: int) -> Feature:
 
     def build(window: SlicedWindow) -> Column:
         inside = window.local(F.sum(column).over(window.forward.rowsBetween(1 - n_rows, Window.currentRow)))
-        if n_rows == 1:
+        if n_rows == 1 or not window.is_cut:
             return inside
-        lacking = n_rows - _place_in_slice(window)
+        lacking = n_rows - window.place
         outside = array_sum(F.slice(window.neighbours(column, n_rows - 1), 1, F.greatest(lacking, F.lit(0))))
         return F.when(lacking <= 0, inside).otherwise(add_present(outside, inside))
 
@@ -157,15 +161,6 @@ def days_since(event: Column, day: ColumnOrName) -> Feature:
     return lambda window: F.datediff(as_column(day), last_event_day(window))
 
 
-def _place_in_slice(window: SlicedWindow) -> Column:
-    return window.local(F.row_number().over(window.forward))
-
-
-def _place_from_slice_end(window: SlicedWindow) -> Column:
-    whole_slice = window.forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return window.local(F.count("*").over(whole_slice)) - _place_in_slice(window) + 1
-
-
 def _nearest_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
