@@ -92,7 +92,9 @@ def vector_clustering(spark: SparkSession, data_dir: str, k: int = 15) -> DataFr
     """Group the complete embeddings into ``k`` clusters, and give each its centre and its distance from it."""
     is_complete = (F.size("embedding") == EMBEDDING_LENGTH) & (F.size(finite_elements("embedding")) == EMBEDDING_LENGTH)
     vectors = materialize(read_table(spark, data_dir, "embeddings").where(is_complete).drop("label"), "vectors")
-    assigned = with_nearest_centre(vectors, "embedding", fit_kmeans(vectors, "embedding", [k])[k].centres)
+    # Embeddings form no sharp clumps, so their centres go on drifting slightly without getting better.
+    clustering = fit_kmeans(vectors, "embedding", [k], tolerance=0.02)[k]
+    assigned = with_nearest_centre(vectors, "embedding", clustering.centres)
     return assigned.select("vec_id", "cluster", "squared_distance", "centre")
 
 

@@ -24,11 +24,6 @@ TIME_ORDER = ["trade_date", "trade_period", "quote_id"]
 _RATIO_TOLERANCE = 1e-9
 
 
-def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote table, with NaN and infinite prices as null."""
-    return read_table(spark, data_dir, "prices").withColumn("price", finite("price"))
-
-
 def price_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every quote the features of its ticker's series that trading models look back on.
 
@@ -36,7 +31,7 @@ def price_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     after it; its price's percent rank in the year; volume over four quotes, so far and in all; the
     mean volume; and the mean price of twenty quotes.
     """
-    quotes = read_quotes(spark, data_dir)
+    quotes = _quotes(spark, data_dir)
     features = with_series_features(
         quotes,
         ["ticker"],
@@ -79,7 +74,7 @@ def price_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_year_volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each quote's volume in context: its ticker's total and mean for the year, and a three-quote sum."""
-    quotes = read_quotes(spark, data_dir)
+    quotes = _quotes(spark, data_dir)
     rolling = with_series_features(quotes, ["ticker"], TIME_ORDER, {"rolling_vol_3": series.rolling_sum("trade_vol", 3)})
     yearly = {"year_total_vol": series.series_sum("trade_vol"), "year_avg_vol": series.series_mean("trade_vol")}
     features = with_series_features(rolling, ["ticker", "trade_year"], ["quote_id"], yearly, source=quotes)
@@ -88,13 +83,13 @@ def ticker_year_volume_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 def price_global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all quotes together by price, highest first and missing last, with and without gaps after ties."""
-    prices = read_quotes(spark, data_dir).select("quote_id", "price")
+    prices = _quotes(spark, data_dir).select("quote_id", "price")
     return with_ranks(prices, [], desc("price"), {"price_rank": ranks.rank(), "price_dense_rank": ranks.dense_rank()})
 
 
 def price_average_rank_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how high each price stands in its ticker's year, from above 0 to 1, with ties sharing their mean rank."""
-    prices = read_quotes(spark, data_dir).select("quote_id", "ticker", "trade_year", "price")
+    prices = _quotes(spark, data_dir).select("quote_id", "ticker", "trade_year", "price")
     ranked = with_ranks(prices, ["ticker", "trade_year"], "price", {"rank_fraction": ranks.average_rank_fraction()})
     return ranked.select("quote_id", "rank_fraction")
 
@@ -102,21 +97,21 @@ def price_average_rank_fraction(spark: SparkSession, data_dir: str) -> DataFrame
 def time_after_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the days since the previous market alert on any ticker, as a number and as text such as '3 days'."""
     since_alert = series.days_since(F.col("event_flag") == 1, "trade_date")
-    counted = with_series_features(read_quotes(spark, data_dir), [], TIME_ORDER, {"days_since_event": since_alert})
+    counted = with_series_features(_quotes(spark, data_dir), [], TIME_ORDER, {"days_since_event": since_alert})
     as_text = F.concat(F.coalesce(F.col("days_since_event").cast("string"), F.lit("NA")), F.lit(" days"))
     return counted.select("quote_id", "trade_date", "event_flag", "days_since_event", as_text.alias("tae"))
 
 
 def latest_quotes_preview(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """Show the ``n`` quotes that were received last, for a quick look at whether the feed is alive."""
-    newest = first_rows(read_quotes(spark, data_dir), [desc("received_at"), desc("quote_id")], n, place="row_position")
+    newest = first_rows(_quotes(spark, data_dir), [desc("received_at"), desc("quote_id")], n, place="row_position")
     return newest.select("row_position", "quote_id", "ticker", "received_at")
 
 
 def latest_quotes_per_ticker(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Keep each ticker's ``n`` most recently traded quotes, numbered from the newest."""
     newest_first = [desc(name) for name in TIME_ORDER]
-    newest = first_rows(read_quotes(spark, data_dir), newest_first, n, keys=["ticker"], place="days_lookback")
+    newest = first_rows(_quotes(spark, data_dir), newest_first, n, keys=["ticker"], place="days_lookback")
     return newest.select("ticker", "days_lookback", "quote_id", "trade_date", "price")
 
 
@@ -125,7 +120,7 @@ def daily_close_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each day has its number of quotes, its volume, the last known price and that price's 20-day mean.
     """
-    quotes = read_quotes(spark, data_dir)
+    quotes = _quotes(spark, data_dir)
     priced_at = F.when(F.col("price").isNotNull(), F.struct("trade_period", "quote_id"))
     daily = quotes.groupBy("ticker", F.col("trade_date").alias("calendar_date")).agg(
         F.count("*").alias("n_quotes"),
@@ -141,9 +136,14 @@ def daily_close_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_price_jump_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find likely bad prices: quotes whose ratio to the previous price lies outside their ticker's own fences."""
-    priced = read_quotes(spark, data_dir).where(F.col("price") > 0)
+    priced = _quotes(spark, data_dir).where(F.col("price") > 0)
     paired = with_series_features(priced, ["ticker"], TIME_ORDER, {"previous_price": series.previous("price")})
     ratios = paired.select("quote_id", "ticker", (F.col("price") / F.col("previous_price")).alias("price_ratio"))
     fenced = with_group_fences(materialize(ratios.dropna(), "price-ratios"), ["ticker"], "price_ratio")
     ratio = F.col("price_ratio")
     return fenced.where(F.greatest(F.col("lower_bound") - ratio, ratio - F.col("upper_bound")) > _RATIO_TOLERANCE)
+
+
+def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quote table, with NaN and infinite prices as null."""
+    return read_table(spark, data_dir, "prices").withColumn("price", finite("price"))

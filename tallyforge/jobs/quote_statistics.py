@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.jobs.quote_series import read_quotes
+from tallyforge.functions.numbers import finite
 from tallyforge.operators.distributions import DECILES, describe
 from tallyforge.operators.outliers import exact_fences
 from tallyforge.operators.percentiles import approximate_percentiles
@@ -20,8 +20,8 @@ REPORT_YEARS = (2021, 2022, 2023, 2024)
 
 def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each ticker: its number of quotes, price range, volume and first and last trading day."""
-    by_ticker = read_quotes(spark, data_dir).groupBy("ticker")
-    return by_ticker.agg(
+    quotes = read_table(spark, data_dir, "prices").withColumn("price", finite("price"))
+    return quotes.groupBy("ticker").agg(
         F.count("*").alias("n_quotes"),
         F.count("price").alias("n_prices"),
         F.min("price").alias("min_price"),

@@ -27,7 +27,7 @@ class BoostingSettings:
     """Training makes a pass over the cached, binned rows for each level of each tree."""
 
     n_trees: int = 100
-    depth: int = 3
+    depth: int = 2
     learning_rate: float = 0.1
     calibration_share: float = 0.2
     seed: int = 42

@@ -23,8 +23,11 @@ def with_nearest_centre(rows: DataFrame, point: str, centres: Centres) -> DataFr
     """Add ``cluster``, the index of the nearest row of ``centres``, its ``squared_distance`` and the ``centre``.
 
     Nothing is shuffled. Distances between integer points and integer centres are exact bigints.
+    Without centres no point is assigned, so there are no rows.
     """
     centres = np.asarray(centres)
+    if not len(centres):
+        return with_nearest_centre(rows.limit(0), point, [[0.0]])
     assigned = with_nearest_centres(rows, point, [centres]).drop("model")
     return assigned.withColumn("centre", F.get(constant_array(centres.tolist(), "array<array<double>>"), "cluster"))
 
@@ -70,7 +73,7 @@ def _nearest_in_numpy(point: Column, centres: np.ndarray, number_type: str) -> C
 
     def nearest(batch: pa.Array) -> pa.Array:
         points = batch.flatten().to_numpy().astype(dtype).reshape(len(batch), centres.shape[1])
-        distances = np.stack([np.square(points - centre).sum(axis=1) for centre in centres])
+        distances = np.stack([np.einsum("ij,ij->i", gaps, gaps) for gaps in (points - centre for centre in centres)])
         found = [distances.argmin(axis=0).astype(np.int32), distances.min(axis=0)]
         return pa.StructArray.from_arrays(found, ["cluster", "squared_distance"])
 

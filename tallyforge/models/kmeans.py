@@ -70,11 +70,11 @@ def fit_kmeans(
     """
     first = points.select(F.size(as_column(point))).first()
     if first is None:
-        raise ValueError("there are no points to cluster")
+        return dict.fromkeys(ks, Clustering(np.empty((0, 0)), np.empty(0, dtype=np.int64), np.empty(0), np.empty((0, 0))))
     variances = points.agg(F.expr(_per_dimension("var_pop", point, first[0]))).first()[0]
     settled = tolerance * math.sqrt(sum(variances))
 
-    search = KMeans(k=max(2, candidates_per_cluster * max(ks)), seed=seed, tol=settled, maxIter=10)
+    search = KMeans(k=max(2, candidates_per_cluster * max(ks)), seed=seed, tol=settled, maxIter=5)
     found = search.fit(points.select(array_to_vector(as_column(point)).alias("features")))
     candidates = np.array(found.clusterCenters())
     weights = np.array(found.summary.clusterSizes[: len(candidates)])
@@ -106,16 +106,17 @@ def refine_centres(points: DataFrame, point: str, centres: Centres, iterations:
 
 def measure_clusters(points: DataFrame, point: str, models: Sequence[np.ndarray]) -> list[Clustering]:
     """Assign the points to each set of centres and sum them up per cluster, all in one pass."""
-    means = F.expr(_per_dimension("avg", point, models[0].shape[1]))
+    sums = F.expr(_per_dimension("sum", point, models[0].shape[1]))
     totals = (
         with_nearest_centres(points.select(as_column(point)), point, models)
         .groupBy("model", "cluster")
-        .agg(F.count("*"), F.sum("squared_distance"), means)
+        .agg(F.count("*"), F.sum("squared_distance"), sums)
     )
     measured = [Clustering(c, np.zeros(len(c), dtype=np.int64), np.zeros(len(c)), c.copy()) for c in models]
-    for model, cluster, size, error, mean in totals.collect():
+    for model, cluster, size, error, total in totals.collect():
         clustering = measured[model]
-        clustering.sizes[cluster], clustering.errors[cluster], clustering.means[cluster] = size, error, mean
+        clustering.sizes[cluster], clustering.errors[cluster] = size, error
+        clustering.means[cluster] = np.array(total) / size
     return measured
 
 
@@ -156,4 +157,4 @@ def _next_centres(points: DataFrame, point: str, current: Clustering, k: int, se
 
 
 def _per_dimension(aggregate: str, point: str, n_dimensions: int) -> str:
-    return f"array({', '.join(f'{aggregate}({quoted(point)}[{d}])' for d in range(n_dimensions))})"
+    return f"array({', '.join(f'{aggregate}(double({quoted(point)}[{d}]))' for d in range(n_dimensions))})"

@@ -36,7 +36,7 @@ class TextClassifier:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, text: str, label: str, *, n_features: int = N_FEATURES, penalty: float = 0.001
+        cls, rows: DataFrame, text: str, label: str, *, n_features: int = N_FEATURES, penalty: float = 0.01
     ) -> TextClassifier:
         """Learn from the rows that have a text and a label. ``penalty`` is the strength of an L2 penalty."""
         examples = with_hashed_words(rows.where(all_present([text, label])), text, _FEATURES, n_features=n_features)
@@ -49,6 +49,7 @@ class TextClassifier:
             family="binomial",
             regParam=penalty,
             standardization=False,
+            maxIter=50,
             tol=1e-4,
         )
         return cls(regression.fit(examples.select(_FEATURES, as_column(label).cast("double").alias("_label"))))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.conditions import all_present
@@ -19,7 +19,9 @@ from tallyforge.functions.names import as_columns
 from tallyforge.operators.columns import over_table
 from tallyforge.operators.sets import union_all
 from tallyforge.plans.skew import PIECES_PER_TASK, join_null_safe, row_salt, shuffle_width
-from tallyforge.sources.local import LocalData, LocalSchema, local_table
+from tallyforge.sources.local import LocalData, LocalSchema, to_arrow
+
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 _SAMPLE_SHARE = 0.01
 # Keys seen less often in the sample have too few rows to hold a task up.
@@ -55,12 +57,16 @@ def balanced_join(
 def lookup_join(rows: DataFrame, key: str, lookup: LocalData, lookup_key: str, schema: LocalSchema = None) -> DataFrame:
     """Attach the other columns of a lookup held in the caller's program; rows without a match get nulls.
 
-    ``lookup`` and ``schema`` are as for :func:`tallyforge.sources.local.local_table`. Spark checks
-    the lookup's size and broadcasts it, so ``rows`` is only shuffled for an unusually large one.
+    ``lookup`` and ``schema`` are as for :func:`tallyforge.sources.local.local_table`. A lookup of up
+    to ``MAX_BROADCAST_BYTES`` is broadcast, so that ``rows`` is not shuffled.
     """
-    table = local_table(rows.sparkSession, lookup, schema).withColumnRenamed(lookup_key, key)
-    added = [name for name in table.columns if name != key]
-    return rows.join(table, key, "left").select(*as_columns([*rows.columns, *added]))
+    values = to_arrow(lookup, schema)
+    table = rows.sparkSession.createDataFrame(values).withColumnRenamed(lookup_key, key)
+    if values.nbytes <= MAX_BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(table), key, "left")
+    else:
+        joined = balanced_join(rows, table, [key], "left")
+    return joined.select(*as_columns([*rows.columns, *(name for name in table.columns if name != key)]))
 
 
 def _frequent_keys(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame | None:
@@ -98,7 +104,7 @@ def _frequent_keys(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFram
 def _salted(rows: DataFrame, side: Side, keys: Sequence[str], frequent: DataFrame) -> DataFrame:
     ways = F.coalesce("_ways", F.lit(1))
     # Null keys match nothing, so they are dealt out on both sides.
-    is_copy: Column = F.coalesce(F.col("_dealt_side") != side, F.lit(False)) & all_present(keys)
+    is_copy = F.coalesce(F.col("_dealt_side") != side, F.lit(False)) & all_present(keys)
     dealt_to = F.when(ways > 1, row_salt(rows, ways)).otherwise(0)
     salts = F.when(is_copy, F.sequence(F.lit(0), ways - 1)).otherwise(F.array(dealt_to))
     marked = join_null_safe(rows, frequent, keys, "left", broadcast=True)

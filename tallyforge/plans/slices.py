@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyforge.functions.names import as_column, quoted
-from tallyforge.plans.ordering import Order, SortKey, comes_after, sort_columns, sort_keys, unnamed_struct
+from tallyforge.functions.conditions import all_of
+from tallyforge.functions.names import as_column, as_columns
+from tallyforge.plans.ordering import Order, SortKey, comes_after, sort_columns, sort_keys
 from tallyforge.plans.skew import PIECES_PER_TASK, shuffle_width
 
 SLICE = "_slice"
@@ -43,46 +44,46 @@ _MICROSECOND_JSON = {
 class Slicing:
     """Cut points in a table that is imagined sorted by the hash of its keys, then by its order."""
 
-    group_hash_sql: str
+    keys: Sequence[str]
     order: list[SortKey]
     point_type: StructType
     points: list[Row]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``; within a group, later rows never get a lower slice.
-
-        This is a binary search with one projection per level, which keeps it in generated code.
-        """
-        points = self._search_tree()
-        position = [as_column(key.name) for key in self.order]
-        sliced = rows.withColumns({_GROUP_HASH: F.expr(self.group_hash_sql), SLICE: F.lit(0)})
-        stride = len(points) + 1
-        while stride > 1:
-            upper_half = comes_after(self.order, position, self._point_of_slice(points[stride // 2 - 1 :: stride]))
-            sliced = sliced.withColumn(SLICE, F.col(SLICE) * 2 + upper_half.cast("int"))
-            stride //= 2
-        return sliced
+        """Add ``SLICE``, found by binary search. Within a group, later rows never get a lower slice."""
+        depth = len(self.points).bit_length()
+        steps = F.lit([2**level for level in reversed(range(depth - 1))]).cast("array<int>")
+
+        def is_past(index: Column) -> Column:
+            return comes_after(self.order, self._position(), self._point(index))
+
+        found = F.aggregate(
+            steps,
+            F.lit(2 ** (depth - 1) - 1),
+            lambda index, step: F.when(is_past(index), index + step).otherwise(index - step),
+            lambda index: F.when(is_past(index), index + 1).otherwise(index),
+        )
+        hashed = rows.withColumn(_GROUP_HASH, _group_hash(self.keys))
+        return hashed.withColumn(SLICE, F.when(self.in_cut_group(), found).otherwise(0))
 
     def in_cut_group(self) -> Column:
-        """True on the rows of the groups that may span slices."""
-        hashes = sorted({point.group_hash for point in self.points})
-        return F.expr(f"{self.group_hash_sql} IN ({', '.join(f'{value}L' for value in hashes)})")
+        """True on the assigned rows of the groups that may span slices."""
+        return F.col(_GROUP_HASH).isin(sorted({point.group_hash for point in self.points}))
 
     def on_cut_point(self) -> Column:
         """True on assigned rows that tie with the cut point at the end of their slice."""
-        position = [as_column(key.name) for key in self.order]
-        return unnamed_struct(position) == unnamed_struct(self._point_of_slice(self._search_tree()))
+        return all_of(own.eqNullSafe(cut) for own, cut in zip(self._position(), self._point(F.col(SLICE)), strict=True))
 
-    def _search_tree(self) -> list[Row]:
-        """The cut points, with the last one repeated until they fill a binary tree."""
-        size = 2 ** len(self.points).bit_length() - 1
-        return self.points + self.points[-1:] * (size - len(self.points))
+    def _position(self) -> list[Column]:
+        return [as_column(key.name) for key in self.order]
 
-    def _point_of_slice(self, points: Sequence[Row]) -> list[Column]:
-        """The fields of ``points[SLICE]``. Spark folds the JSON into constant arrays."""
-        text = "[" + ",".join(point.json for point in points) + "]"
+    def _point(self, index: Column) -> list[Column]:
+        """The fields of a cut point. The last point is repeated until the points fill a binary tree."""
+        padding = 2 ** len(self.points).bit_length() - 1 - len(self.points)
+        text = "[" + ",".join(point.json for point in self.points + self.points[-1:] * padding) + "]"
+        # Spark folds the JSON into constant arrays.
         constant = F.from_json(F.lit(text), ArrayType(self.point_type), _MICROSECOND_JSON)
-        return [F.get(constant[field], F.col(SLICE)) for field in self.point_type.names]
+        return [F.get(constant[key.name], index) for key in self.order]
 
 
 def find_slicing(rows: DataFrame, keys: Sequence[str], order: Order, slices: int | None = None) -> Slicing | None:
@@ -92,15 +93,14 @@ def find_slicing(rows: DataFrame, keys: Sequence[str], order: Order, slices: int
     """
     if slices == 1:
         return None
-    group_hash_sql = f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
-    full_order = sort_keys([_GROUP_HASH, *sort_keys(order)])
-    position = unnamed_struct([as_column(key.name) for key in full_order])
-    hashed = rows.withColumn(_GROUP_HASH, F.expr(group_hash_sql))
+    own_order = sort_keys(order)
+    full_order = [SortKey(_GROUP_HASH), *own_order] if keys else own_order
+    positions = rows.select(_group_hash(keys).alias(_GROUP_HASH), *(as_column(key.name) for key in own_order))
 
     n_rows = max(rows.count(), 1)
     width = shuffle_width(rows.sparkSession)
     n_slices = min(slices or min(PIECES_PER_TASK * width, max(2, n_rows // _MIN_ROWS_PER_SLICE)), MAX_SLICES)
-    sample = _sorted_sample(hashed, full_order, position, n_slices * _SAMPLES_PER_SLICE, n_rows)
+    sample = _sorted_sample(positions, full_order, n_slices * _SAMPLES_PER_SLICE, n_rows)
     points = [sample[cut * len(sample) // n_slices] for cut in range(1, n_slices)]
 
     if keys and slices is None:
@@ -108,18 +108,19 @@ def find_slicing(rows: DataFrame, keys: Sequence[str], order: Order, slices: int
         too_many_samples = math.ceil(too_many_rows / n_rows * len(sample))
         samples_of = Counter(row.group_hash for row in sample)
         points = [point for point in points if samples_of[point.group_hash] >= too_many_samples]
-    if not points:
-        return None
-    return Slicing(group_hash_sql, full_order, hashed.select(position).schema[0].dataType, points)
+    return Slicing(keys, full_order, positions.schema, points) if points else None
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*as_columns(keys)) if keys else F.lit(0)
 
 
-def _sorted_sample(hashed: DataFrame, order: list[SortKey], position: Column, size: int, n_rows: int) -> list[Row]:
+def _sorted_sample(positions: DataFrame, order: list[SortKey], size: int, n_rows: int) -> list[Row]:
     """About ``size`` positions and never more than twice as many; an empty table gives one of nulls."""
     sample = (
-        hashed.select(*(as_column(key.name) for key in order))
-        .sample(fraction=min(1.0, size / n_rows), seed=0)
+        positions.sample(fraction=min(1.0, size / n_rows), seed=0)
         .orderBy(*sort_columns(order))
-        .select(F.col(_GROUP_HASH).alias("group_hash"), F.to_json(position, _MICROSECOND_JSON).alias("json"))
+        .select(F.col(_GROUP_HASH).alias("group_hash"), F.to_json(F.struct("*"), _MICROSECOND_JSON).alias("json"))
         .take(2 * size)
     )
     return sample or [Row(group_hash=0, json="{}")]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.names import as_column
+from tallyforge.plans.concurrency import run_together
 from tallyforge.similarity.matrix import squared_norms, to_entries
 from tallyforge.similarity.measures import with_measures
 from tallyforge.similarity.products import dot_products
@@ -24,14 +28,15 @@ class StoredSimilarity:
 
     def add(self, rows: DataFrame, user: str, item: str) -> None:
         """Merge a batch. Only unseen entries count, so repeating or reordering batches changes nothing."""
-        unseen = to_entries(rows, user, item)
-        known = unseen.limit(0) if self.tables.is_new else self.tables.read("entries")
+        batch = to_entries(rows, user, item)
+        known = batch.limit(0) if self.tables.is_new else self.tables.read("entries")
+        # Only the batch's users matter. For a small batch, Spark picks them out without shuffling the history.
+        old = known.join(rows.select(as_column(user).alias("user")).distinct(), "user", "left_semi")
         with self.tables.update() as merge:
-            new = merge("entries", unseen.join(known, ["user", "item"], "left_anti"))
-            old = known.join(new.select("user").distinct(), "user", "left_semi")
+            new = merge("entries", batch.join(old, ["user", "item"], "left_anti"))
             affected = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
-            merge("norms", squared_norms(new))
-            merge("products", dot_products(affected))
+            counts = {"norms": squared_norms(new), "products": dot_products(affected)}
+            run_together(rows.sparkSession, [partial(merge, name, added) for name, added in counts.items()])
 
     def read(self) -> DataFrame:
         """The current table, with the columns of :func:`tallyforge.similarity.measures.with_measures`."""

@@ -3,17 +3,18 @@
 Joining the entries with themselves on the user would give one task all the work of a user with
 very many items, and that work grows with the square of their number. Instead each user's items
 are cut into blocks of bounded length. Two blocks of a user make a tile, tiles are spread over all
-tasks, and each task adds up its products before they are shuffled. Users with identical tiles
-share the work. No user and no item is left out.
+tasks, and each task adds up its products before they are shuffled. No user and no item is left out.
+
+Only the numbering of a user's items happens in one task. That cannot hold the job up, since a user
+with n items gives the result about n * n / 2 rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.plans.skew import shuffle_width
-from tallyforge.plans.workspace import materialize
 
 BLOCK_LENGTH = 128
 
@@ -24,48 +25,42 @@ def dot_products(entries: DataFrame, *, block_length: int = BLOCK_LENGTH) -> Dat
     If the entries have a true-or-false column ``is_new``, products of two old entries are left
     out, so that the result is what the new entries add to the old entries' dot products.
     """
-    is_new = F.col("is_new") if "is_new" in entries.columns else F.lit(True)
-    packed = entries.select("user", F.struct("item", "weight", is_new.alias("is_new")).alias("entry"))
-    tiles = (
-        _tiles(packed, block_length)
-        # A fixed number of tasks, because tiles are small in bytes but large in work.
-        .repartition(shuffle_width(entries.sparkSession), "block", "other_block")
-        .groupBy("block", "other_block")
-        .agg(F.sum("n_users").alias("n_users"))
-    )
-
-    rest_of_block = F.slice("block", F.col("index") + 2, F.size("block"))
-    a, b = F.col("a"), F.col("b")
+    if "is_new" not in entries.columns:
+        entries = entries.withColumn("is_new", F.lit(True))
+    rest_of_block = F.slice("block", F.col("index") + 2, block_length)
     return (
-        tiles.select("*", F.posexplode("block").alias("index", "a"))
-        .select("n_users", "a", F.explode(F.coalesce("other_block", rest_of_block)).alias("b"))
-        .where(a.is_new | b.is_new)
-        .groupBy(F.least(a["item"], b["item"]).alias("item_i"), F.greatest(a["item"], b["item"]).alias("item_j"))
-        .agg(F.sum(a.weight * b.weight * F.col("n_users")).alias("dot_product"))
+        _tiles(entries, block_length)
+        .select("*", F.posexplode("block").alias("index", "a"))
+        # New entries come first, so what follows an old entry is old too.
+        .where("a.is_new")
+        .select("a", F.explode(F.coalesce("later_block", rest_of_block)).alias("b"))
+        .groupBy(F.least("a.item", "b.item").alias("item_i"), F.greatest("a.item", "b.item").alias("item_j"))
+        .agg(F.sum(F.col("a.weight") * F.col("b.weight")).alias("dot_product"))
     )
 
 
-def _tiles(packed: DataFrame, block_length: int) -> DataFrame:
-    """``block``, ``other_block`` and ``n_users``. Without another block, the tile pairs a block with itself."""
-    lengths = packed.groupBy("user").agg(F.ceil(F.count("*") / block_length).alias("n_blocks"))
-    long_lists = materialize(lengths.where(F.col("n_blocks") > 1), "long-lists")
-    blocks = (
-        packed.join(long_lists, "user", "left")
-        .groupBy("user", "n_blocks", F.pmod(F.xxhash64("entry.item"), "n_blocks").alias("number"))
-        .agg(F.sort_array(F.collect_list("entry")).alias("block"))
+def _tiles(entries: DataFrame, block_length: int) -> DataFrame:
+    """A ``block`` with a ``later_block`` of the same user, or with null to pair the block with itself."""
+    in_order = Window.partitionBy("user").orderBy(F.desc("is_new"), "item")
+    n_items = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = entries.withColumns(
+        {"number": F.ceil(F.row_number().over(in_order) / block_length), "n_blocks": F.ceil(n_items / block_length)}
     )
-    within = blocks.where(F.size("block") > 1).groupBy("block").agg(F.count("*").alias("n_users"))
-
-    # Each block is sent to the tiles it belongs to, where it meets exactly one other block.
-    number, last = F.col("number"), F.col("n_blocks") - 1
-    as_lower = blocks.where(number < last).select(
-        "user", "block", number.alias("lower"), F.explode(F.sequence(number + 1, last)).alias("upper")
+    blocks = numbered.groupBy("user", "number", "n_blocks").agg(
+        F.sort_array(F.collect_list(F.struct("is_new", "item", "weight")), asc=False).alias("entries")
     )
-    as_upper = blocks.where(number > 0).select(
-        "user",
-        F.col("block").alias("other_block"),
-        F.explode(F.sequence(F.lit(0), number - 1)).alias("lower"),
-        number.alias("upper"),
+
+    number, partner = F.col("number"), F.col("partner")
+    tile = ["user", F.least(number, partner), F.greatest(number, partner)]
+    return (
+        blocks.withColumn("partner", F.explode(F.sequence(F.lit(1), "n_blocks")))
+        .withColumn("tile", F.struct(*tile))
+        # A fixed number of tasks, because tiles are small in bytes but large in work.
+        .repartition(shuffle_width(entries.sparkSession), "tile")
+        .groupBy("tile")
+        .agg(
+            F.first(F.when(number <= partner, F.col("entries")), ignorenulls=True).alias("block"),
+            F.first(F.when(number > partner, F.col("entries")), ignorenulls=True).alias("later_block"),
+        )
+        .drop("tile")
     )
-    between = as_lower.join(as_upper, ["user", "lower", "upper"]).select("block", "other_block", F.lit(1).alias("n_users"))
-    return within.unionByName(between, allowMissingColumns=True)

@@ -19,9 +19,13 @@ def local_table(spark: SparkSession, data: LocalData, schema: LocalSchema = None
     """A table from a list of rows, a mapping of columns or a pandas frame.
 
     ``schema`` declares names and types, or only names; a list of rows needs one of the two. Each
-    column keeps its own type. The table travels as Arrow, so Spark knows its exact size, needs no
-    Python worker to read it, and broadcasts it in joins only if it is small enough.
+    column keeps its own type. The table travels as Arrow, so reading it needs no Python worker.
     """
+    return spark.createDataFrame(to_arrow(data, schema))
+
+
+def to_arrow(data: LocalData, schema: LocalSchema = None) -> pa.Table:
+    """The values of :func:`local_table` as an Arrow table, whose size can be checked."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if isinstance(declared, StructType):
         names, types = declared.names, to_arrow_schema(declared).types
@@ -29,7 +33,7 @@ def local_table(spark: SparkSession, data: LocalData, schema: LocalSchema = None
         names = list(declared or _own_names(data))
         types = [None] * len(names)
     columns = _columns(data, names)
-    return spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names))
+    return pa.table([pa.array(column, kind) for column, kind in zip(columns, types, strict=True)], names=names)
 
 
 def _own_names(data: LocalData) -> list[str]:

@@ -2,8 +2,8 @@
 
 Plain Parquet has no ``MERGE``, and rewriting a large table for every small batch costs too much.
 So a table comes with a function that combines the rows of a key, such as "latest wins" or a sum.
-A batch is combined and written to a folder of its own. Once such folders outweigh the table's
-first folder, all are combined into one; until then readers combine them on the fly.
+A batch is combined and written to a folder of its own. Once several such folders outweigh the
+table's first, all are combined into one; until then readers combine them on the fly.
 
 A numbered JSON file lists the current folders, and writing it is the only step that changes what
 readers see. An update that stops earlier leaves no trace in the tables and can be run again.
@@ -25,7 +25,9 @@ from pyspark.sql.types import StructType
 from tallyforge.functions.names import as_column, as_columns
 from tallyforge.sources.folders import Folder
 
-MAX_FOLDERS_PER_TABLE = 64
+# A table is not rewritten for fewer waiting folders than the first, and always for the second.
+MIN_WAITING_FOLDERS = 4
+MAX_WAITING_FOLDERS = 64
 
 Combine = Callable[[DataFrame], DataFrame]
 Merge = Callable[[str, DataFrame], DataFrame]
@@ -110,7 +112,8 @@ class StoredTables:
 
     def _compacted(self, name: str, table: dict, always: bool = False) -> dict:
         base, *changes = table["folders"].values()
-        if changes and (always or sum(changes) >= base or len(changes) >= MAX_FOLDERS_PER_TABLE):
+        is_due = len(changes) >= (MIN_WAITING_FOLDERS if sum(changes) >= base else MAX_WAITING_FOLDERS)
+        if is_due or (always and changes):
             return {**table, "folders": self._write(name, self._combined(name, table))}
         return table
 
