@@ -15,6 +15,7 @@ from tallyforge.functions.names import as_column, as_columns
 from tallyforge.functions.numbers import finite
 from tallyforge.functions.randomness import stable_uniform
 from tallyforge.models.calibration import Sigmoid, fit_sigmoid
+from tallyforge.models.examples import FEATURES, training_examples
 from tallyforge.plans.workspace import enable_checkpoints
 from tallyforge.sources.folders import Folder
 
@@ -61,22 +62,20 @@ class CalibratedTrees:
         enable_checkpoints(rows.sparkSession)
         labelled = rows.where(as_column(label).isin(0, 1))
         calibrates = stable_uniform(identity, settings.seed, "calibration") < settings.calibration_share
-        n_learning, *means = labelled.agg(F.count_if(~calibrates), *(F.avg(finite(name)) for name in features)).first()
-        if not n_learning:
-            raise ValueError("there are too few labelled rows to learn from")
+        means = labelled.agg(*(F.avg(finite(name)) for name in features)).first()
         fill_values = {name: float(mean or 0) for name, mean in zip(features, means, strict=True)}
 
-        examples = labelled.where(~calibrates).select(_feature_vector(fill_values), as_column(label).alias("_label"))
+        learning = labelled.where(~calibrates).select(_feature_vector(fill_values), as_column(label))
         booster = GBTClassifier(
-            featuresCol="_features",
-            labelCol="_label",
+            featuresCol=FEATURES,
             maxIter=settings.n_trees,
             maxDepth=settings.depth,
             stepSize=settings.learning_rate,
             minInstancesPerNode=10,
             seed=settings.seed,
         )
-        trees = booster.fit(examples).setRawPredictionCol("_margins").setProbabilityCol("").setPredictionCol("")
+        trees = booster.fit(training_examples(learning, label, len(features)))
+        trees.setRawPredictionCol("_margins").setProbabilityCol("").setPredictionCol("")
         uncalibrated = cls(trees, fill_values, Sigmoid(1.0, 0.0))
         held_out = uncalibrated._with_margin(labelled.where(calibrates))
         return replace(uncalibrated, sigmoid=fit_sigmoid(held_out, "_margin", label).sigmoid)
@@ -107,4 +106,4 @@ class CalibratedTrees:
 
 def _feature_vector(fill_values: dict[str, float]) -> Column:
     filled = (F.coalesce(finite(name), F.lit(value)) for name, value in fill_values.items())
-    return array_to_vector(F.array(*filled)).alias("_features")
+    return array_to_vector(F.array(*filled)).alias(FEATURES)

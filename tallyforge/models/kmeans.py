@@ -74,7 +74,8 @@ def fit_kmeans(
     variances = points.agg(F.expr(_per_dimension("var_pop", point, first[0]))).first()[0]
     settled = tolerance * math.sqrt(sum(variances))
 
-    search = KMeans(k=max(2, candidates_per_cluster * max(ks)), seed=seed, tol=settled, maxIter=5)
+    # The block solver, which MLlib picks for long vectors, fails when distinct points are fewer than k.
+    search = KMeans(k=max(2, candidates_per_cluster * max(ks)), seed=seed, tol=settled, maxIter=5, solver="row")
     found = search.fit(points.select(array_to_vector(as_column(point)).alias("features")))
     candidates = np.array(found.clusterCenters())
     weights = np.array(found.summary.clusterSizes[: len(candidates)])

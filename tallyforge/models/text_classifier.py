@@ -10,14 +10,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.conditions import all_present
 from tallyforge.functions.names import as_column, as_columns
 from tallyforge.functions.text import words
+from tallyforge.models.examples import FEATURES, training_examples
 
 N_FEATURES = 200
 
-_FEATURES = "_word_counts"
-
 
 def with_hashed_words(rows: DataFrame, text: str, output: str, *, n_features: int = N_FEATURES) -> DataFrame:
     """Add a sparse vector that counts the text's words in ``n_features`` buckets; null text has no words.
@@ -39,20 +37,20 @@ class TextClassifier:
         cls, rows: DataFrame, text: str, label: str, *, n_features: int = N_FEATURES, penalty: float = 0.01
     ) -> TextClassifier:
         """Learn from the rows that have a text and a label. ``penalty`` is the strength of an L2 penalty."""
-        examples = with_hashed_words(rows.where(all_present([text, label])), text, _FEATURES, n_features=n_features)
+        counted = with_hashed_words(rows.where(as_column(text).isNotNull()), text, FEATURES, n_features=n_features)
         regression = LogisticRegression(
-            featuresCol=_FEATURES,
-            labelCol="_label",
+            featuresCol=FEATURES,
             probabilityCol="_probabilities",
             rawPredictionCol="",
             predictionCol="",
             family="binomial",
             regParam=penalty,
+            # All features are counts, so they are penalised on their own scale.
             standardization=False,
             maxIter=50,
             tol=1e-4,
         )
-        return cls(regression.fit(examples.select(_FEATURES, as_column(label).cast("double").alias("_label"))))
+        return cls(regression.fit(training_examples(counted, label, n_features)))
 
     @classmethod
     def load(cls, path: str) -> TextClassifier:
@@ -65,7 +63,7 @@ class TextClassifier:
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the ``probability`` of class 1 and the ``prediction``, both null for null text. Works on streams."""
-        counted = with_hashed_words(rows, text, _FEATURES, n_features=self.regression.numFeatures)
+        counted = with_hashed_words(rows, text, FEATURES, n_features=self.regression.numFeatures)
         probability = F.when(as_column(text).isNotNull(), vector_to_array("_probabilities")[1])
         scored = self.regression.transform(counted).select(*as_columns(rows.columns), probability.alias("probability"))
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))

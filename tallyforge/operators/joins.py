@@ -19,7 +19,7 @@ from tallyforge.functions.names import as_columns
 from tallyforge.operators.columns import over_table
 from tallyforge.operators.sets import union_all
 from tallyforge.plans.skew import PIECES_PER_TASK, join_null_safe, row_salt, shuffle_width
-from tallyforge.sources.local import LocalData, LocalSchema, to_arrow
+from tallyforge.sources.local import LocalData, LocalSchema, from_arrow, to_arrow
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
@@ -61,7 +61,7 @@ def lookup_join(rows: DataFrame, key: str, lookup: LocalData, lookup_key: str, s
     to ``MAX_BROADCAST_BYTES`` is broadcast, so that ``rows`` is not shuffled.
     """
     values = to_arrow(lookup, schema)
-    table = rows.sparkSession.createDataFrame(values).withColumnRenamed(lookup_key, key)
+    table = from_arrow(rows.sparkSession, values).withColumnRenamed(lookup_key, key)
     if values.nbytes <= MAX_BROADCAST_BYTES:
         joined = rows.join(F.broadcast(table), key, "left")
     else:
@@ -98,7 +98,7 @@ def _frequent_keys(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFram
         )
         .toArrow()
     )
-    return spark.createDataFrame(found) if found.num_rows else None
+    return from_arrow(spark, found) if found.num_rows else None
 
 
 def _salted(rows: DataFrame, side: Side, keys: Sequence[str], frequent: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ class Slicing:
             lambda index, step: F.when(is_past(index), index + step).otherwise(index - step),
             lambda index: F.when(is_past(index), index + 1).otherwise(index),
         )
-        hashed = rows.withColumn(_GROUP_HASH, _group_hash(self.keys))
+        # Without the explode, Spark would search an in-memory table while planning, parsing the points per row.
+        hashed = rows.withColumn(_GROUP_HASH, F.explode(F.array(_group_hash(self.keys))))
         return hashed.withColumn(SLICE, F.when(self.in_cut_group(), found).otherwise(0))
 
     def in_cut_group(self) -> Column:

@@ -8,7 +8,7 @@ from typing import Any
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 LocalData = Sequence[Sequence[Any]] | Mapping[str, Sequence[Any]] | pd.DataFrame
@@ -21,7 +21,12 @@ def local_table(spark: SparkSession, data: LocalData, schema: LocalSchema = None
     ``schema`` declares names and types, or only names; a list of rows needs one of the two. Each
     column keeps its own type. The table travels as Arrow, so reading it needs no Python worker.
     """
-    return spark.createDataFrame(to_arrow(data, schema))
+    return from_arrow(spark, to_arrow(data, schema))
+
+
+def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """An Arrow table as a DataFrame. Times without a zone stay so, rather than being read in the session's."""
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def to_arrow(data: LocalData, schema: LocalSchema = None) -> pa.Table:
