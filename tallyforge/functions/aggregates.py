@@ -8,22 +8,14 @@ from pyspark.sql import functions as F
 from tallyforge.functions.names import ColumnOrName, as_column
 
 
-def spread(value: ColumnOrName) -> Column:
-    """The population standard deviation, null unless at least two values differ.
-
-    Comparing the extremes is exact, whereas the variance of a constant can round to just above 0.
-    """
-    column = as_column(value)
-    return F.when(F.min(column) < F.max(column), F.stddev_pop(column))
-
-
-def correlation_from(covariance: Column, spread_x: Column, spread_y: Column) -> Column:
-    """Pearson's coefficient from its parts, kept within -1 and 1 against rounding."""
-    coefficient = F.try_divide(covariance, spread_x * spread_y)
-    return F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
-
-
 def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     """The correlation over rows that have both values; null where ``corr`` would divide by zero."""
     x, y = as_column(x), as_column(y)
-    return correlation_from(F.covar_pop(x, y), spread(F.when(y.isNotNull(), x)), spread(F.when(x.isNotNull(), y)))
+    spreads = _spread(F.when(y.isNotNull(), x)) * _spread(F.when(x.isNotNull(), y))
+    coefficient = F.try_divide(F.covar_pop(x, y), spreads)
+    return F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
+
+
+def _spread(value: Column) -> Column:
+    """Null for a constant. Comparing the extremes is exact, whereas its variance can round to just above 0."""
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value))

@@ -73,6 +73,13 @@ def point_clustering(spark: SparkSession, data_dir: str, output_dir: str | None
     return assigned.select("line_id", *_coordinates_of("point"), "cluster", *centre)
 
 
+def point_scatter_grid(spark: SparkSession, data_dir: str, cell_size: int = 10_000) -> DataFrame:
+    """Count the points per square cell, named by its lower corner: a scatter plot of more points than can be drawn."""
+    points = _points(read_table(spark, data_dir, "point_lines")).select(*_coordinates_of("point"))
+    corners = ((F.floor(F.col(name) / cell_size) * cell_size).alias(f"cell_{name}") for name in COORDINATES)
+    return points.groupBy(*corners).agg(F.count("*").alias("n_points"))
+
+
 def nearest_centre_assignment(spark: SparkSession, data_dir: str, *, centres: Centres = KNOWN_CENTRES) -> DataFrame:
     """Assign each point to the nearest of centres that are already known, without fitting anything."""
     assigned = with_nearest_centre(_points(read_table(spark, data_dir, "point_lines")), "point", centres)

@@ -11,7 +11,7 @@ from tallyforge.operators.joins import balanced_join, lookup_join
 from tallyforge.operators.sets import bag_difference, unseen_rows
 from tallyforge.plans.workspace import output_folder
 from tallyforge.sources.local import LocalData
-from tallyforge.sources.stored import Merge, StoredTables, keep_all, sum_by
+from tallyforge.sources.stored import Merge, StoredTables, sum_by
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming.arrivals import CATCH_UP, Pace, fold_stream, stream_table
 
@@ -85,13 +85,13 @@ def stream_rating_frequencies(
 
     The rated installs seen so far are stored too, so a row counts once however late it is redelivered.
     """
-    combine = {"seen": keep_all, "frequencies": sum_by("marketplace", "rating_description")}
+    combine = {"seen": _in_day_order, "frequencies": sum_by("marketplace", "rating_description")}
     tables = StoredTables(spark, output_folder(spark, output_dir), combine)
 
     def count_ratings(batch: DataFrame, merge: Merge) -> None:
-        rated = batch.dropna(subset="star_rating")
-        unseen = rated.distinct() if tables.is_new else unseen_rows(rated, tables.read("seen"), "installed_at")
-        stored = merge("seen", unseen.sortWithinPartitions("installed_at"))
+        rated = batch.dropna(subset="star_rating").withColumn("day", F.to_date("installed_at"))
+        unseen = rated.distinct() if tables.is_new else unseen_rows(rated, tables.read("seen"), "day")
+        stored = merge("seen", unseen)
         merge("frequencies", stored.select("marketplace", _rating_word(), F.lit(1).alias("n_ratings")))
 
     fold_stream(stream_table(spark, data_dir, "installs", pace), tables, count_ratings, pace)
@@ -100,5 +100,9 @@ def stream_rating_frequencies(
     return tables.read("frequencies").withColumn("percent", percent_of("n_ratings", in_marketplace))
 
 
+def _in_day_order(seen: DataFrame) -> DataFrame:
+    return seen.sortWithinPartitions("day")
+
+
 def _rating_word() -> Column:
     return recode("star_rating", RATING_WORDS, TOP_RATING_WORD).alias("rating_description")

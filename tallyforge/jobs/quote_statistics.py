@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import finite
-from tallyforge.operators.distributions import DECILES, describe
+from tallyforge.operators.distributions import DECILES, QUARTILES, describe
 from tallyforge.operators.outliers import exact_fences
-from tallyforge.operators.percentiles import approximate_percentiles
+from tallyforge.operators.percentiles import approximate_percentiles, group_percentiles
 from tallyforge.operators.profile import approximate_distinct_counts, distinct_counts
 from tallyforge.operators.reshape import pivot_sum
 from tallyforge.sources.tables import read_table
@@ -34,6 +34,13 @@ def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ticker_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each ticker's exact price quartiles, which show its usual range where bad quotes spoil the extremes."""
+    found = group_percentiles(read_table(spark, data_dir, "prices"), ["ticker"], "price", QUARTILES)
+    quartiles = (F.col("percentiles")[index].alias(name) for index, name in enumerate(["q1", "median", "q3"]))
+    return found.select("ticker", F.col("n_values").alias("n_prices"), *quartiles)
+
+
 def volume_pivot_by_year(spark: SparkSession, data_dir: str, years: Sequence[int] | None = REPORT_YEARS) -> DataFrame:
     """Tabulate traded volume with a row per ticker and a column per year; no ``years`` means all in the data."""
     quotes = read_table(spark, data_dir, "prices")

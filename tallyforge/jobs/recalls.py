@@ -108,9 +108,14 @@ def recall_zip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recall_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the register as CSV files for a partner, and return what a reader of those files gets."""
+    """Export the register as CSV files for a partner, and return what a reader of those files gets.
+
+    Carriage returns are removed from all text, since CSV readers disagree on them.
+    """
+    entries = read_table(spark, data_dir, "recalls")
+    texts = [name for name, data_type in entries.dtypes if data_type == "string"]
     path = f"{output_folder(spark, output_dir)}/recalls_csv"
-    write_csv(read_table(spark, data_dir, "recalls"), path)
+    write_csv(entries.withColumns({name: strip_characters(name, "\r") for name in texts}), path)
     return read_csv(spark, path, SCHEMAS["recalls"])
 
 

@@ -79,10 +79,9 @@ def conformal_cutoff(rows: DataFrame, score: str, label: str, *, coverage: float
     """
     if not 0 < coverage < 1:
         raise ValueError(f"coverage must lie between 0 and 1, got {coverage}")
-    share = Fraction(coverage).limit_denominator(10_000)
 
-    def locate(_: float, n: Column) -> Column:
-        return F.ceil((n + 1) * share.numerator / share.denominator) - 1
+    def locate(_: float, n: int) -> int:
+        return math.ceil(Fraction(str(coverage)) * (n + 1)) - 1
 
     own_miss = F.when(as_column(label) == 0, _miss(score, 0)).when(as_column(label) == 1, _miss(score, 1))
     summary = summarise_columns(rows.select(own_miss.alias("miss")), ["miss"], [100 * coverage], locate=locate)

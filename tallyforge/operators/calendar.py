@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.names import as_column, as_columns
 from tallyforge.operators.joins import balanced_join
+from tallyforge.plans.skew import shuffle_width
 
 IS_PADDED = "is_padded"
 
@@ -25,7 +26,7 @@ def pad_dates(rows: DataFrame, keys: Sequence[str], day: str, start: str) -> Dat
     """
     first_day, last_day = date_range(rows, day)
     starts = rows.groupBy(*as_columns(keys)).agg(F.min(as_column(start)).alias(start)).dropna()
-    calendar = starts.withColumn(day, F.explode(_days(F.greatest(as_column(start), first_day), last_day)))
+    calendar = _spread(starts, keys).withColumn(day, F.explode(_days(F.greatest(as_column(start), first_day), last_day)))
     present = rows.drop(start).withColumn(IS_PADDED, F.lit(False))
     padded = balanced_join(calendar, present, [*keys, day], "left", unique="left")
     return padded.select(*as_columns(rows.columns), F.coalesce(IS_PADDED, F.lit(True)).alias(IS_PADDED))
@@ -49,7 +50,7 @@ def fill_calendar(
     from_day = F.greatest(own_start, first_day, F.when(F.row_number().over(in_order) > 1, today))
     to_day = F.coalesce(F.date_sub(F.lead(today).over(in_order), 1), last_day)
 
-    stretches = daily.withColumn("_days", F.when(own_start.isNotNull(), _days(from_day, to_day)))
+    stretches = _spread(daily, keys).withColumn("_days", F.when(own_start.isNotNull(), _days(from_day, to_day)))
     is_padded = F.col("_day") != today
     columns = {name: as_column(name) if name in keys else F.when(~is_padded, as_column(name)) for name in daily.columns}
     columns |= {day: F.col("_day"), IS_PADDED: is_padded}
@@ -63,6 +64,11 @@ def date_range(rows: DataFrame, day: str) -> tuple[Column, Column]:
     return first_day, last_day
 
 
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fix the number of tasks, since Spark would size them by the rows before they are multiplied."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *as_columns(keys))
+
+
 def _days(first: Column, last: Column) -> Column:
     """The days from one to the other; null rather than counting backwards."""
     return F.when(first <= last, F.sequence(first, last))

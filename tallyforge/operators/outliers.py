@@ -51,9 +51,8 @@ def exact_fences(rows: DataFrame, columns: Sequence[str]) -> dict[str, Fences]:
 
 def approximate_fences(rows: DataFrame, columns: Sequence[str], *, rank_error: float = 0.001) -> dict[str, Fences]:
     """Each column's fences in one scan, from quartiles whose ranks are off by at most that share of the values."""
-    accuracy = round(1 / rank_error)
-    sketches = [F.percentile_approx(finite(as_column(name).cast("double")), [0.25, 0.75], accuracy) for name in columns]
-    quartiles = rows.agg(*sketches).first()
+    values = rows.select(*(finite(name).alias(f"_{index}") for index, name in enumerate(columns)))
+    quartiles = values.approxQuantile(values.columns, [0.25, 0.75], rank_error)
     return {name: Fences.of(*(pair or (None, None))) for name, pair in zip(columns, quartiles, strict=True)}
 
 

@@ -6,29 +6,29 @@ is read off distributed ranks instead. Null, NaN and infinite values are always
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyforge.functions.labels import first_match
+from tallyforge.functions.literals import constant_array, inline_rows
 from tallyforge.functions.names import as_column, as_columns
 from tallyforge.functions.numbers import finite, is_finite
 from tallyforge.operators.ranks import rank, with_ranks
 from tallyforge.operators.series import running_sum, series_sum, with_series_features
 from tallyforge.plans.workspace import materialize
 
-# A sketch misplaces a value by at most one row in _SKETCH_ACCURACY. A bracket reaches five times
-# as far to either side, which also covers the neighbouring rows once there are that many values.
-_SKETCH_ACCURACY = 5000
-_BRACKET_REACH = 5 / _SKETCH_ACCURACY
+MAX_SAMPLED_ROWS = 2_000_000
 MAX_VALUES_PER_TASK = 1_000_000
+_SKETCH_ACCURACY = 2000
 
-Locate = Callable[[float, Column], Column]
+Locate = Callable[[float, int], float]
 
 
-def interpolated(percent: float, n_values: Column) -> Column:
+def interpolated(percent: float, n_values: int) -> float:
     """The usual position of a percentile among the sorted values, counted from 0, as in NumPy."""
     return (n_values - 1) * percent / 100
 
@@ -45,110 +45,153 @@ class ColumnSummary:
     percentiles: dict[float, float | None]
 
 
+@dataclass(frozen=True)
+class _Search:
+    """The sorted positions wanted in a column, and ascending ranges of values that probably hold them."""
+
+    positions: list[int]
+    brackets: list[tuple[float, float]]
+
+    def condensed(self, value: Column) -> Column:
+        """The value, or a marker for the gap between brackets that it lies in. No value overtakes another."""
+        if not self.brackets:
+            return value
+        below_all, *above = self._markers()
+        rules = [(value >= low, F.least(value, F.lit(end))) for (low, _), end in zip(self.brackets, above, strict=True)]
+        return first_match([*reversed(rules), (value.isNotNull(), below_all)])
+
+    def is_true_value(self, condensed: float) -> bool:
+        """False for the marker of a gap."""
+        return not self.brackets or any(low <= condensed <= high for low, high in self.brackets)
+
+    def _markers(self) -> list[float]:
+        below_all = math.nextafter(self.brackets[0][0], -math.inf)
+        return [below_all, *(math.nextafter(high, math.inf) for _, high in self.brackets)]
+
+
 def summarise_columns(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[float], *, locate: Locate = interpolated
 ) -> dict[str, ColumnSummary]:
-    """Moments and exact percentiles of whole columns, in two scans that shuffle almost nothing.
+    """Moments and exact percentiles of whole columns, in two scans that shuffle very little.
 
-    The first scan sketches a narrow bracket of values around each percentile. The second counts the
-    values inside the brackets one by one and the others only in bulk, which leaves about one value
-    in 500 per percentile to be ranked.
+    The first scan also estimates a narrow bracket of values around each percentile. The second
+    counts the values inside the brackets one by one and the others only in bulk, which leaves less
+    than one value in a hundred per percentile to be ranked. Should a bracket miss its percentile,
+    all of that column's values are ranked.
 
-    ``locate`` may replace the definition of a percentile by one within two rows of the usual one.
-    A position beyond the last value gives ``None``.
+    ``locate`` may give a percentile another position than the usual; beyond the last value it is ``None``.
     """
-    values = [finite(as_column(name).cast("double")) for name in columns]
-    sketches = rows.agg(*(_sketch(value, percents) for value in values)).first()
-
-    condensed = F.array(*(_condense(value, sketch) for value, sketch in zip(values, sketches, strict=True)))
-    counts = rows.select(F.posexplode(condensed).alias("column", "_value")).dropna().groupBy("column", "_value").count()
-    most_values = max(sketch.n for sketch in sketches) * 3 * _BRACKET_REACH * len(percents)
-    is_small = most_values <= MAX_VALUES_PER_TASK
-    ranked = with_series_features(
-        counts if is_small else materialize(counts, "value-counts"),
-        ["column"],
-        ["_value"],
-        {"_up_to": running_sum("count"), "_total": series_sum("count")},
-        slices=1 if is_small else None,
-    ).withColumn("_ahead", F.col("_up_to") - F.col("count"))
-    found = {row.column: row.percentiles for row in _read_off(ranked, ["column"], percents, locate).collect()}
-
-    return {
-        name: ColumnSummary(
-            *(sketch[figure] for figure in ("n", "mean", "stddev", "min", "max")),
-            percentiles=dict(zip(percents, found.get(index, [None] * len(percents)), strict=True)),
-        )
-        for index, (name, sketch) in enumerate(zip(columns, sketches, strict=True))
-    }
+    _check_percents(percents)
+    sampled_share = min(1.0, MAX_SAMPLED_ROWS / max(rows.count(), 1))
+    # Three times the sketch's largest error, plus five standard errors of the sample's median.
+    reach = 3 / _SKETCH_ACCURACY + 2.5 * math.sqrt((1 - sampled_share) / MAX_SAMPLED_ROWS)
+    marked = rows.withColumn("_is_sampled", F.rand(0) < sampled_share)
+    scanned = dict(zip(columns, marked.agg(*(_first_scan(name, percents, reach) for name in columns)).first(), strict=True))
+
+    searches = {name: _plan_search(scan, [locate(p, scan.n) for p in percents]) for name, scan in scanned.items()}
+    most_values = max(scan.n for scan in scanned.values())
+    found = _values_at(rows, searches, most_values * 3 * reach * len(percents))
+    missed = [name for name, search in searches.items() if not all(map(search.is_true_value, found[name].values()))]
+    if missed:
+        found |= _values_at(rows, {name: replace(searches[name], brackets=[]) for name in missed}, most_values)
+
+    summaries = {}
+    for name, scan in scanned.items():
+        known = found[name] | {0: scan.min, scan.n - 1: scan.max}
+        percentiles = {percent: _interpolate(known, locate(percent, scan.n)) for percent in percents}
+        summaries[name] = ColumnSummary(scan.n, scan.mean, scan.stddev, scan.min, scan.max, percentiles)
+    return summaries
 
 
 def group_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[float]) -> DataFrame:
     """Per group, ``n_values`` and the array ``percentiles``, exact for any number and size of groups."""
+    _check_percents(percents)
     values = rows.where(is_finite(value)).select(*as_columns(keys), as_column(value).cast("double").alias("_value"))
-    ranked = with_ranks(values, keys, "_value", {"_rank": rank(), "_total": series_sum(F.lit(1))})
-    return _read_off(ranked.withColumn("_ahead", F.col("_rank") - 1), keys, percents, interpolated)
+    ranked = with_ranks(values, keys, "_value", {"_rank": rank(), "n_values": series_sum(F.lit(1))})
+
+    def value_at(position: Column) -> Column:
+        """The largest value that has at most that many values ahead of it."""
+        return F.max(F.when(F.col("_rank") - 1 <= position, F.col("_value")))
+
+    def percentile(percent: float) -> Column:
+        position = (F.col("n_values") - 1) * percent / 100
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        return below + (above - below) * (position - F.floor(position))
+
+    return ranked.groupBy(*as_columns(keys), "n_values").agg(F.array(*map(percentile, percents)).alias("percentiles"))
 
 
 def approximate_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[float], *, rank_error: float = 0.001
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[float], *, rank_error: float = 0.002
 ) -> DataFrame:
     """Per group and ``percentile``, an ``estimate`` and the exact ``n_values``, in one pass.
 
     An estimate is one of the group's values, and its rank is off by at most ``rank_error`` times
     ``n_values``. Percentiles 0 and 100 are the exact extremes.
     """
+    _check_percents(percents)
     column = as_column(value)
     sketch = F.percentile_approx(column, [percent / 100 for percent in percents], round(1 / rank_error))
-    groups = (
-        rows.where(is_finite(value))
-        .groupBy(*as_columns(keys))
-        .agg(F.count("*").alias("n_values"), F.min(column).alias("_0"), F.max(column).alias("_100"), sketch.alias("_all"))
+    groups = rows.where(is_finite(value)).groupBy(*as_columns(keys))
+    figures = groups.agg(
+        F.count("*").alias("n_values"), F.min(column).alias("_min"), F.max(column).alias("_max"), sketch.alias("_all")
     )
-    estimates = [
-        F.struct(
-            F.lit(percent).alias("percentile"),
-            (F.col(f"_{percent:.0f}") if percent in (0, 100) else F.col("_all")[index]).alias("estimate"),
-        )
-        for index, percent in enumerate(percents)
-    ]
-    return groups.select(*as_columns(keys), "n_values", F.inline(F.array(*estimates)))
+    extremes = {0: F.col("_min"), 100: F.col("_max")}
+    estimates = ({"percentile": p, "estimate": extremes.get(p, F.col("_all")[i])} for i, p in enumerate(percents))
+    return figures.select(*as_columns(keys), "n_values", inline_rows(estimates))
 
 
-def _sketch(value: Column, percents: Sequence[float]) -> Column:
+def _check_percents(percents: Sequence[float]) -> None:
     if not percents or not all(0 <= percent <= 100 for percent in percents):
         raise ValueError(f"percents must be one or more numbers from 0 to 100, got {percents}")
-    ends = [min(1.0, max(0.0, p / 100 + side * _BRACKET_REACH)) for p in sorted(percents) for side in (-1, 1)]
+
+
+def _finite_double(name: str) -> Column:
+    return finite(as_column(name).cast("double"))
+
+
+def _first_scan(name: str, percents: Sequence[float], reach: float) -> Column:
+    value = _finite_double(name)
+    ends = [min(1.0, max(0.0, percent / 100 + side * reach)) for percent in sorted(percents) for side in (-1, 1)]
     return F.struct(
         F.count(value).alias("n"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("stddev"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
-        F.percentile_approx(value, ends, _SKETCH_ACCURACY).alias("bracket_ends"),
+        F.percentile_approx(F.when(F.col("_is_sampled"), value), ends, _SKETCH_ACCURACY).alias("bracket_ends"),
     )
 
 
-def _condense(value: Column, sketch: Row) -> Column:
-    """Move each value outside the brackets to the end of one. Values inside keep their sorted positions."""
-    if sketch.n < _SKETCH_ACCURACY:
-        return value
-    ends = sketch.bracket_ends
-    highest_first = reversed(list(zip(ends[::2], ends[1::2], strict=True)))
-    rules = [(value >= low, F.least(value, F.lit(high))) for low, high in highest_first]
-    return first_match([*rules, (value.isNotNull(), ends[0])])
+def _plan_search(scan: Row, positions: Sequence[float]) -> _Search:
+    """The extremes are already known. Among few values, a bracket would be narrower than one row."""
+    neighbours = {nearest(position) for position in positions for nearest in (math.floor, math.ceil)}
+    ends = scan.bracket_ends if scan.bracket_ends and scan.n >= _SKETCH_ACCURACY else []
+    brackets = list(zip(ends[::2], ends[1::2], strict=True))
+    return _Search(sorted(position for position in neighbours if 0 < position < scan.n - 1), brackets)
 
 
-def _read_off(ranked: DataFrame, keys: Sequence[str], percents: Sequence[float], locate: Locate) -> DataFrame:
-    """The value at a sorted position is the largest one that has at most that many values ahead of it."""
-    total = F.col("_total")
+def _values_at(rows: DataFrame, searches: Mapping[str, _Search], most_values: float) -> dict[str, dict[int, float]]:
+    """Each column's condensed values at its wanted positions. ``most_values`` is how many one may have to rank."""
+    condensed = F.array(*(search.condensed(_finite_double(name)) for name, search in searches.items()))
+    counts = rows.select(F.posexplode(condensed).alias("column", "value")).dropna().groupBy("column", "value").count()
+    is_small = most_values <= MAX_VALUES_PER_TASK
+    ranked = with_series_features(
+        counts if is_small else materialize(counts, "value-counts"),
+        ["column"],
+        ["value"],
+        {"up_to": running_sum("count")},
+        slices=1 if is_small else None,
+    )
+    wanted = F.get(constant_array([search.positions for search in searches.values()], "array<array<bigint>>"), "column")
+    covered = F.filter(wanted, lambda position: position.between(F.col("up_to") - F.col("count"), F.col("up_to") - 1))
 
-    def value_at(position: Column) -> Column:
-        return F.max(F.when((F.col("_ahead") <= position) & (position < total), F.col("_value")))
+    names, found = list(searches), {name: {} for name in searches}
+    for column, position, value in ranked.select("column", F.explode(covered), "value").collect():
+        found[names[column]][position] = value
+    return found
 
-    def percentile(percent: float) -> Column:
-        position = locate(percent, total)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * (position - F.floor(position))
 
-    found = ranked.groupBy(*as_columns(keys), total).agg(F.array(*map(percentile, percents)).alias("percentiles"))
-    return found.withColumnRenamed("_total", "n_values")
+def _interpolate(values: Mapping[int, float | None], position: float) -> float | None:
+    below, above = values.get(math.floor(position)), values.get(math.ceil(position))
+    return None if below is None or above is None else below + (above - below) * (position % 1)

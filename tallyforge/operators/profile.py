@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations_with_replacement, product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.aggregates import correlation_from, spread
 from tallyforge.functions.conditions import all_of
-from tallyforge.functions.names import as_column, as_columns
-from tallyforge.functions.numbers import finite, is_finite, percent_of
+from tallyforge.functions.names import as_column, as_columns, quoted
+from tallyforge.functions.numbers import count_or_zero, finite, is_finite, percent_of
 from tallyforge.operators.columns import numeric_columns, over_table
+from tallyforge.sources.local import local_table
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCH_MERGERS = 512
+_ROWS_FOR_ORIGIN = 101
 
 
 def missing_fractions(rows: DataFrame, *, suffix: str = "_missing") -> DataFrame:
@@ -26,26 +30,36 @@ def missing_fractions(rows: DataFrame, *, suffix: str = "_missing") -> DataFrame
 
 def distinct_counts(rows: DataFrame) -> DataFrame:
     """One row with each column's exact number of distinct non-null values."""
-    return rows.agg(*(F.count_distinct(as_column(name)).alias(name) for name in rows.columns))
+    counts = union_all(
+        _distinct_count(rows, value).withColumn("column", F.lit(index))
+        for index, value in enumerate(as_columns(rows.columns))
+    )
+    cells = (F.max(F.when(F.col("column") == index, F.col("n"))).alias(name) for index, name in enumerate(rows.columns))
+    return counts.agg(*cells)
 
 
 def approximate_distinct_counts(rows: DataFrame) -> DataFrame:
     """A row per column with its exact ``n_values`` and a HyperLogLog estimate, ``approx_distinct``.
 
     Each task sends one sketch of a few kilobytes per column, however many values it has seen.
+    These are merged in two steps, so that no task receives those of all others.
     """
 
-    def figures(name: str) -> Column:
-        value = as_column(name)
-        # The sketch takes few types, so values are hashed first. The hash makes -0.0 equal to 0.0.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n_values"),
-            F.least(F.hll_sketch_estimate(sketch), F.count(value)).alias("approx_distinct"),
-        )
-
-    return _row_per_struct(rows, [figures(name) for name in rows.columns])
+    def figures(index: int, name: str) -> Column:
+        part = F.col("parts")[index]
+        n_values = count_or_zero(F.sum(part.n))
+        estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg(part.sketch)), n_values)
+        return F.struct(F.lit(name).alias("column_name"), n_values.alias("n_values"), estimate.alias("approx_distinct"))
+
+    # The sketch takes few types, so values are hashed first. The hash makes -0.0 equal to 0.0.
+    hashes = (F.when(value.isNotNull(), F.xxhash64(value)) for value in as_columns(rows.columns))
+    hashed = rows.select(F.spark_partition_id() % _SKETCH_MERGERS, *hashes).toDF("_merger", *rows.columns)
+    sketches = (
+        F.struct(F.count(value).alias("n"), F.hll_sketch_agg(value, _SKETCH_BITS).alias("sketch"))
+        for value in as_columns(rows.columns)
+    )
+    parts = hashed.groupBy("_merger").agg(F.array(*sketches).alias("parts"))
+    return _row_per_struct(parts, [figures(index, name) for index, name in enumerate(rows.columns)])
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -64,7 +78,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.lit(data_type).alias("data_type"),
             F.lit(name in numeric).alias("is_numeric"),
             F.count_if(value.isNull()).alias("n_missing"),
-            F.count_distinct(value).alias("n_distinct"),
+            _distinct_count(rows, value).scalar().alias("n_distinct"),
             F.min(number).alias("min_value"),
             F.max(number).alias("max_value"),
         )
@@ -81,28 +95,41 @@ def frequency_table(rows: DataFrame, keys: Sequence[str], measure: str, *, prefi
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str], *, count: str = "n_rows") -> DataFrame:
-    """Pearson's ``correlation`` for each ordered pair ``column_i``, ``column_j``, in one pass.
+    """Pearson's ``correlation`` for each ordered pair ``column_i``, ``column_j``, from one pass of plain sums.
 
     Only rows in which all the columns are finite take part. A constant column correlates with none.
     """
-    complete = rows.where(all_of(map(is_finite, columns)))
-    values = [column.cast("double") for column in as_columns(columns)]
-    covariances = [F.covar_pop(x, y) for x, y in combinations(values, 2)]
-    figures = complete.agg(
-        F.count("*").alias(count),
-        F.array(*map(spread, values)).alias("spreads"),
-        F.array(*covariances).alias("covariances"),
-    )
-
-    names = F.lit(list(columns))
-    cells = figures.select("*", F.posexplode(names).alias("i", "column_i"), F.posexplode(names).alias("j", "column_j"))
-    low, high = F.least("i", "j"), F.greatest("i", "j")
-    # The position of (low, high) among the pairs as `combinations` lists them.
-    pair = (low * (2 * len(columns) - low - 1) / 2).cast("int") + (high - low - 1)
-    spread_i, spread_j = F.get("spreads", "i"), F.get("spreads", "j")
-    correlation = F.when(low < high, correlation_from(F.get("covariances", pair), spread_i, spread_j))
-    correlation = correlation.when(spread_i.isNotNull(), 1.0)
-    return cells.select("column_i", "column_j", as_column(count), correlation.alias("correlation"))
+    complete = rows.where(all_of(map(is_finite, columns))).select(*(c.cast("double") for c in as_columns(columns)))
+    # Measured from one of their own typical values, columns lose no precision in the sums and constants are exactly 0.
+    origins = np.quantile(complete.take(_ROWS_FOR_ORIGIN) or [[0.0] * len(columns)], 0.5, axis=0, method="lower")
+    offsets = [as_column(name) - origin for name, origin in zip(columns, origins.tolist(), strict=True)]
+    products = [x * y for x, y in combinations_with_replacement([F.lit(1.0), *offsets], 2)]
+
+    sums = np.zeros((len(columns) + 1,) * 2)
+    sums[np.triu_indices(len(sums))] = [total or 0.0 for total in complete.agg(*map(F.sum, products)).first()]
+    coefficients = _correlations(sums + np.triu(sums, 1).T).ravel().tolist()
+    cells = [
+        (first, second, int(sums[0, 0]), None if math.isnan(coefficient) else coefficient)
+        for (first, second), coefficient in zip(product(columns, repeat=2), coefficients, strict=True)
+    ]
+    schema = f"column_i string, column_j string, {quoted(count)} bigint, correlation double"
+    return local_table(rows.sparkSession, cells, schema)
+
+
+def _correlations(sums: np.ndarray) -> np.ndarray:
+    """From the sums of products among a column of ones and the other columns; NaN where undefined."""
+    n_rows, totals = sums[0, 0], sums[0, 1:]
+    scatter = sums[1:, 1:] - np.outer(totals, totals) / max(n_rows, 1)
+    squares = np.where(scatter.diagonal() > 0, scatter.diagonal(), np.nan)
+    return np.clip(scatter / np.sqrt(np.outer(squares, squares)), -1, 1)
+
+
+def _distinct_count(rows: DataFrame, value: Column) -> DataFrame:
+    """One row with the count ``n``, for which this column alone is read and shuffled.
+
+    Several distinct counts in one aggregation would copy every row once per column, at full width.
+    """
+    return rows.select(value.alias("value")).where("value IS NOT NULL").distinct().agg(F.count("*").alias("n"))
 
 
 def _row_per_struct(rows: DataFrame, structs_of_aggregates: list[Column]) -> DataFrame:

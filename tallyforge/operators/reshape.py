@@ -15,6 +15,7 @@ from tallyforge.plans.skew import join_null_safe, shuffle_width
 from tallyforge.plans.workspace import materialize
 
 _CELLS_PER_PIECE = 1000
+_MAX_BROADCAST_VALUES = 100_000
 
 
 def melt(rows: DataFrame, columns: Sequence[str], *, key: str = "key", value: str = "value") -> DataFrame:
@@ -98,7 +99,9 @@ class Crosstab:
             .repartition(shuffle_width(self._cells.sparkSession), down, "_first")
             .select(down, F.explode(F.sequence("_first", last_number)).alias("_number"))
         )
-        combinations = grid.join(self._numbered, "_number").select(down, across)
+        # Few values would make few join keys and so keep few tasks busy; many spread out by themselves.
+        numbered = F.broadcast(self._numbered) if self._n_across <= _MAX_BROADCAST_VALUES else self._numbered
+        combinations = grid.join(numbered, "_number").select(down, across)
         filled = join_null_safe(combinations, self._cells, [self._down, self._across], "left")
         return filled.withColumn(self._count, count_or_zero(self._count))
 

@@ -74,19 +74,15 @@ def bag_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     return counted.withColumn(SURPLUS, F.explode(F.sequence(F.lit(1), surplus))).drop(SURPLUS)
 
 
-def unseen_rows(batch: DataFrame, seen: DataFrame, time: str) -> DataFrame:
+def unseen_rows(batch: DataFrame, seen: DataFrame, day: str) -> DataFrame:
     """The distinct rows of ``batch`` that ``seen`` lacks.
 
-    A repeat has the same ``time`` as its original, so only the batch's span of time is looked up,
-    and the scan can skip the rest of a long history.
+    A repeat has the same date in ``day`` as its original, so only the batch's days are looked up,
+    and the scan skips the rest of a long history that is stored in date order.
     """
-    moment = as_column(time)
-    earliest, latest, has_nulls = batch.agg(
-        F.min(moment).cast("string"), F.max(moment).cast("string"), F.count_if(moment.isNull()) > 0
-    ).first()
-    in_span = moment.between(*(F.lit(end).cast(batch.schema[time].dataType) for end in (earliest, latest)))
-    candidates = seen.where(in_span | (moment.isNull() & has_nulls))
-    return join_null_safe(batch.distinct(), candidates, batch.columns, "left_anti")
+    days = [row[0] for row in batch.select(as_column(day)).distinct().collect()]
+    on_those_days = as_column(day).isin(list(filter(None, days))) | (as_column(day).isNull() & (None in days))
+    return join_null_safe(batch.distinct(), seen.where(on_those_days), batch.columns, "left_anti")
 
 
 def compare_tables(left: DataFrame, right: DataFrame) -> DataFrame:

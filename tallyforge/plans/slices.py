@@ -120,8 +120,10 @@ def _sorted_sample(positions: DataFrame, order: list[SortKey], size: int, n_rows
     """About ``size`` positions and never more than twice as many; an empty table gives one of nulls."""
     sample = (
         positions.sample(fraction=min(1.0, size / n_rows), seed=0)
-        .orderBy(*sort_columns(order))
+        .limit(2 * size)
+        .coalesce(1)
+        .sortWithinPartitions(*sort_columns(order))
         .select(F.col(_GROUP_HASH).alias("group_hash"), F.to_json(F.struct("*"), _MICROSECOND_JSON).alias("json"))
-        .take(2 * size)
+        .collect()
     )
     return sample or [Row(group_hash=0, json="{}")]

@@ -24,7 +24,8 @@ def item_similarity(entries: DataFrame) -> DataFrame:
     """
     measured = with_measures(dot_products(entries), materialize(squared_norms(entries), "norms"))
     n_users = over_table(entries, F.count_distinct("user"))
-    return measured.withColumn("lift", n_users * F.col("cosine") / (F.col("norm_i") * F.col("norm_j")))
+    by_chance = F.col("squared_norm_i").cast("double") * F.col("squared_norm_j")
+    return measured.withColumn("lift", F.try_divide(n_users.cast("double") * F.col("dot_product"), by_chance))
 
 
 def with_measures(products: DataFrame, norms: DataFrame) -> DataFrame:

@@ -13,18 +13,9 @@ from tallyforge.functions.names import as_column
 def by_period(rows: DataFrame, time: str, period: Literal["year", "month"]) -> list[DataFrame]:
     """One batch per calendar period that has rows, oldest first, then one for rows without a time.
 
-    Each batch is a range filter that reaches the scan, so data stored in time order is read only
-    once in all. An empty table is one empty batch.
+    Each batch is a filter on ``rows``, so this suits a backlog of a few periods. An empty table is
+    one empty batch.
     """
-    moment = as_column(time)
-    first_day = F.trunc(moment, period).cast("string")
-    starts = [row[0] for row in rows.select(first_day).distinct().collect()]
-
-    def within(start: str) -> DataFrame:
-        begin = F.lit(start).cast(rows.schema[time].dataType)
-        return rows.where((moment >= begin) & (moment < begin + F.expr(f"INTERVAL 1 {period}")))
-
-    batches = [within(start) for start in sorted(filter(None, starts))]
-    if None in starts or not starts:
-        batches.append(rows.where(moment.isNull()))
-    return batches
+    first_day = F.unix_date(F.trunc(as_column(time).cast("date"), period))
+    starts = [row[0] for row in rows.select(first_day).distinct().collect()] or [None]
+    return [rows.where(first_day.eqNullSafe(start)) for start in sorted(starts, key=lambda day: (day is None, day))]

@@ -38,13 +38,8 @@ _TYPE_OF_KIND = {"integer": "bigint", "double": "double", "string": "string"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with a header line.
-
-    Carriage returns are removed from all text, since CSV readers disagree on them.
-    """
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    portable = rows.withColumns({name: F.replace(as_column(name), F.lit("\r")) for name in texts})
-    portable.write.options(**_DIALECT, nullValue="", emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    """Write a new folder of CSV files, each with a header line."""
+    rows.write.options(**_DIALECT, nullValue="", emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

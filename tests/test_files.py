@@ -41,7 +41,7 @@ def test_local_rows_need_matching_names(spark, schema, complaint):
 
 def test_every_mix_of_special_characters_survives_csv(spark, tmp_path):
     # Made-up text: all strings of up to four of the characters that CSV dialects treat specially.
-    texts = [None, *("".join(letters) for n in range(5) for letters in itertools.product('",\\\n #\0é', repeat=n))]
+    texts = [None, *("".join(letters) for n in range(5) for letters in itertools.product('",\\\r\n #\0é', repeat=n))]
     rows = [(text, number, texts[-number]) for number, text in enumerate(texts)]
     schema = "first string, id int, last string"
 

@@ -31,7 +31,7 @@ def awkward_columns(n):
     }
 
 
-@pytest.mark.parametrize("n", [1, 2, 11, 4999, 5000, 5001, 120_000])
+@pytest.mark.parametrize("n", [1, 2, 11, 1999, 2000, 2001, 4999, 5000, 5001, 120_000])
 def test_column_percentiles_are_exact(spark, n):
     columns = awkward_columns(n)
 
@@ -51,6 +51,19 @@ def test_brackets_too_full_for_one_task_are_ranked_in_slices(spark, monkeypatch)
     assert list(found.values()) == pytest.approx(np.percentile(values, PERCENTS), rel=1e-9)
 
 
+@pytest.mark.parametrize("n_sampled", [20, 3000])
+def test_percentiles_stay_exact_when_a_sample_misleads(spark, monkeypatch, n_sampled):
+    monkeypatch.setattr(percentiles, "MAX_SAMPLED_ROWS", n_sampled)
+    dense = awkward_columns(300_000)["long tail"]
+    # So few of this column's values are sampled that its brackets miss.
+    sparse = np.where(np.arange(len(dense)) % 100 == 0, dense, np.nan)
+
+    found = summarise_columns(local_table(spark, {"dense": dense, "sparse": sparse}), ["dense", "sparse"], PERCENTS)
+
+    for name, values in (("dense", dense), ("sparse", sparse)):
+        assert list(found[name].percentiles.values()) == pytest.approx(np.nanpercentile(values, PERCENTS), rel=1e-9)
+
+
 def test_group_percentiles_are_exact_when_one_group_is_large(spark):
     values = awkward_columns(40_000)["one.third"]
     keys = np.where(np.arange(40_000) % 2 == 0, -1, np.arange(40_000) % 21)
