@@ -86,4 +86,5 @@ def stream_spam_scoring(
 def _read_mail(spark: SparkSession, path: str, label: int) -> DataFrame:
     fields = F.split(LINE, "\t", 2)
     lines = read_lines(spark, path).where(F.col(LINE) != "")
-    return lines.select(fields[0].cast("bigint").alias("email_id"), fields[1].alias("body"), F.lit(label).alias("label"))
+    email_id, body = fields[0].cast("bigint"), fields[1]
+    return lines.select(email_id.alias("email_id"), body.alias("body"), F.lit(label).alias("label"))

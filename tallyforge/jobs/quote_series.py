@@ -5,6 +5,8 @@ One ticker may hold much of the table, so no job here gives a ticker's quotes to
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,10 +77,11 @@ def price_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_year_volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each quote's volume in context: its ticker's total and mean for the year, and a three-quote sum."""
     quotes = _quotes(spark, data_dir)
-    rolling = with_series_features(quotes, ["ticker"], TIME_ORDER, {"rolling_vol_3": series.rolling_sum("trade_vol", 3)})
+    recent = {"rolling_vol_3": series.rolling_sum("trade_vol", 3)}
+    rolling = with_series_features(quotes, ["ticker"], TIME_ORDER, recent)
     yearly = {"year_total_vol": series.series_sum("trade_vol"), "year_avg_vol": series.series_mean("trade_vol")}
     features = with_series_features(rolling, ["ticker", "trade_year"], ["quote_id"], yearly, source=quotes)
-    return features.select("quote_id", *yearly, "rolling_vol_3")
+    return features.select("quote_id", *yearly, *recent)
 
 
 def price_global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +131,9 @@ def daily_close_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("price", priced_at).alias("day_close"),
     )
     days = fill_calendar(daily, ["ticker"], "calendar_date", date_range(quotes, "trade_date"))
-    for feature in ({"close_price": series.fill_forward("day_close")}, {"ma20": series.rolling_mean("close_price", 20)}):
-        days = with_series_features(days, ["ticker"], ["calendar_date"], feature, slices=1)
+    per_ticker = partial(with_series_features, keys=["ticker"], order=["calendar_date"], slices=1)
+    days = per_ticker(days, features={"close_price": series.fill_forward("day_close")})
+    days = per_ticker(days, features={"ma20": series.rolling_mean("close_price", 20)})
     counts = (count_or_zero(name).alias(name) for name in ("n_quotes", "day_vol"))
     return days.select("ticker", "calendar_date", *counts, "close_price", "ma20")
 

@@ -133,7 +133,8 @@ def stream_recall_upsert(
         merge("register", batch.where(is_complete).select(*kept))
         merge("quarantine", batch.where(~is_complete))
 
-    tables = StoredTables(spark, output_folder(spark, output_dir), {"register": latest_revisions, "quarantine": keep_all})
+    combine = {"register": latest_revisions, "quarantine": keep_all}
+    tables = StoredTables(spark, output_folder(spark, output_dir), combine)
     fold_stream(stream_table(spark, data_dir, "recalls", pace), tables, sort_entries, pace)
     return tables.read("register")
 

@@ -92,7 +92,8 @@ class CalibratedTrees:
         """Write the model to a new folder. The calibration comes last, so a partial copy cannot be loaded."""
         folder = Folder(spark, path)
         self.trees.save(folder.child(_TREES_FOLDER))
-        folder.create_text(_SETTINGS_FILE, json.dumps({"fill_values": self.fill_values, "sigmoid": asdict(self.sigmoid)}))
+        saved = {"fill_values": self.fill_values, "sigmoid": asdict(self.sigmoid)}
+        folder.create_text(_SETTINGS_FILE, json.dumps(saved))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the calibrated chance of class 1, which is never null."""

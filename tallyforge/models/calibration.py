@@ -54,8 +54,8 @@ def fit_sigmoid(rows: DataFrame, score: str, label: str) -> SigmoidFit:
     """
     is_one = as_column(label) == 1
     usable = rows.where(is_finite(score) & as_column(label).isin(0, 1))
-    counts = usable.groupBy(as_column(score).alias("score")).agg(F.count("*").alias("n"), F.count_if(is_one).alias("ones"))
-    counts = materialize(counts, "score-counts")
+    per_score = usable.groupBy(as_column(score).alias("score"))
+    counts = materialize(per_score.agg(F.count("*").alias("n"), F.count_if(is_one).alias("ones")), "score-counts")
     n, ones, lowest, highest = counts.agg(F.sum("n"), F.sum("ones"), F.min("score"), F.max("score")).first()
     ones, zeros = ones or 0, (n or 0) - (ones or 0)
     prior_odds = math.log((ones + 1) / (zeros + 1))

@@ -38,12 +38,12 @@ def sweep_thresholds(rows: DataFrame, score: str, label: str, *, steps: int = 20
     A row is predicted 1 if its score is strictly above the threshold. Rows without a finite score
     or a label of 0 or 1 are left out. ``is_best`` marks the lowest of the most accurate thresholds.
     """
-    is_one = as_column(label) == 1
     usable = rows.where(is_finite(score) & as_column(label).isin(0, 1))
     above = F.array(*(F.count_if(as_column(score) > k / steps) for k in range(steps + 1)))
-    per_class = usable.groupBy(is_one.alias("is_one")).agg(F.struct(F.count("*").alias("n"), above.alias("above")).alias("c"))
-    counts = per_class.agg(
-        F.max(F.when(F.col("is_one"), F.col("c"))).alias("ones"), F.max(F.when(~F.col("is_one"), F.col("c"))).alias("zeros")
+    tally = F.struct(F.count("*").alias("n"), above.alias("above"))
+    per_class = usable.groupBy(as_column(label).alias("truth")).agg(tally.alias("tally"))
+    counts = per_class.selectExpr(
+        "max(tally) FILTER (WHERE truth = 1) AS ones", "max(tally) FILTER (WHERE truth = 0) AS zeros"
     )
 
     def outcomes(k: Column) -> Column:
@@ -71,8 +71,10 @@ def best_threshold(rows: DataFrame, score: str, label: str, *, steps: int = 20)
 
 def confusion_table(outcomes: DataFrame, *carried: str, label: str = "label") -> DataFrame:
     """A row of outcome counts as a row per true class, with ``predicted_0`` and ``predicted_1``."""
-    cells = {0: ("tn", "fp"), 1: ("fn", "tp")}
-    rows = ({label: truth, "predicted_0": F.col(as_0), "predicted_1": F.col(as_1)} for truth, (as_0, as_1) in cells.items())
+    rows = [
+        {label: 0, "predicted_0": F.col("tn"), "predicted_1": F.col("fp")},
+        {label: 1, "predicted_0": F.col("fn"), "predicted_1": F.col("tp")},
+    ]
     return outcomes.select(inline_rows(rows), *carried)
 
 

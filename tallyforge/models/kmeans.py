@@ -70,7 +70,8 @@ def fit_kmeans(
     """
     first = points.select(F.size(as_column(point))).first()
     if first is None:
-        return dict.fromkeys(ks, Clustering(np.empty((0, 0)), np.empty(0, dtype=np.int64), np.empty(0), np.empty((0, 0))))
+        nothing = np.empty(0)
+        return dict.fromkeys(ks, Clustering(centres=nothing, sizes=nothing, errors=nothing, means=nothing))
     variances = points.agg(F.expr(_per_dimension("var_pop", point, first[0]))).first()[0]
     settled = tolerance * math.sqrt(sum(variances))
 
@@ -145,17 +146,23 @@ def _next_centres(points: DataFrame, point: str, current: Clustering, k: int, se
     Centres without points are dropped, and missing ones are put on the points farthest from any centre.
     """
     means = current.means[current.sizes > 0]
-    farthest = []
-    if len(means) < k:
-        # Points that are only a rounding error away from their centre do not make a new cluster.
-        rounding = 1e-24 * float(np.square(means).sum(axis=1).max())
-        apart = with_nearest_centre(points.select(as_column(point)), point, means).where(F.col("squared_distance") > rounding)
-        distinct = apart.select(as_column(point), "squared_distance").distinct()
-        farthest = [row[0] for row in distinct.orderBy(F.desc("squared_distance"), as_column(point)).take(k - len(means))]
-    if farthest or len(means) < len(current.centres) or (settled > 0 and current.largest_shift > settled):
-        return np.vstack([means, *farthest])
+    added = _farthest_points(points, point, means, k - len(means)) if len(means) < k else []
+    if added or len(means) < len(current.centres) or current.largest_shift > max(settled, _rounding(means)):
+        return np.vstack([means, *added])
     return None
 
 
+def _farthest_points(points: DataFrame, point: str, centres: np.ndarray, n: int) -> list[list[float]]:
+    """Up to ``n`` distinct points that lie on no centre, the farthest from any first."""
+    assigned = with_nearest_centre(points.select(as_column(point).alias("point")), "point", centres)
+    apart = assigned.where(F.sqrt("squared_distance") > _rounding(centres)).select("point", "squared_distance")
+    return [row.point for row in apart.distinct().orderBy(F.desc("squared_distance"), "point").take(n)]
+
+
+def _rounding(means: np.ndarray) -> float:
+    """A distance that may be no more than the rounding error in these means."""
+    return 1e-10 * float(np.abs(means).max())
+
+
 def _per_dimension(aggregate: str, point: str, n_dimensions: int) -> str:
     return f"array({', '.join(f'{aggregate}(double({quoted(point)}[{d}]))' for d in range(n_dimensions))})"

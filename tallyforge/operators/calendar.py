@@ -26,7 +26,8 @@ def pad_dates(rows: DataFrame, keys: Sequence[str], day: str, start: str) -> Dat
     """
     first_day, last_day = date_range(rows, day)
     starts = rows.groupBy(*as_columns(keys)).agg(F.min(as_column(start)).alias(start)).dropna()
-    calendar = _spread(starts, keys).withColumn(day, F.explode(_days(F.greatest(as_column(start), first_day), last_day)))
+    own_days = _days(F.greatest(as_column(start), first_day), last_day)
+    calendar = _spread(starts, keys).withColumn(day, F.explode(own_days))
     present = rows.drop(start).withColumn(IS_PADDED, F.lit(False))
     padded = balanced_join(calendar, present, [*keys, day], "left", unique="left")
     return padded.select(*as_columns(rows.columns), F.coalesce(IS_PADDED, F.lit(True)).alias(IS_PADDED))

@@ -52,11 +52,8 @@ def histogram(rows: DataFrame, column: str, edges: Sequence[float], *, count: st
     value, no_bin = as_column(column), -1
     rules = [(value < edges[0], no_bin), *((value < end, index) for index, (_, end) in enumerate(bins))]
     bin_of = first_match([*rules, (value == edges[-1], len(bins) - 1)], no_bin)
-    totals = (
-        rows.groupBy(bin_of.alias("bin"))
-        .count()
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"), F.sum("count").alias("total"))
-    )
+    as_map = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
+    totals = rows.groupBy(bin_of.alias("bin")).count().agg(as_map.alias("counts"), F.sum("count").alias("total"))
     layout = inline_rows({"bin": index, "bin_start": start, "bin_end": end} for index, (start, end) in enumerate(bins))
     in_bin = count_or_zero(F.col("counts")[F.col("bin")])
     return totals.select("*", layout).select(
@@ -98,7 +95,7 @@ def density_curve(rows: DataFrame, column: str, *, n_points: int = 100) -> DataF
     if n_points < 2:
         raise ValueError(f"n_points must be at least 2, got {n_points}")
     values = rows.where(is_finite(column)).select(as_column(column).cast("double").alias("value"))
-    n, stddev, lowest, highest = values.agg(F.count("*"), F.stddev_samp("value"), F.min("value"), F.max("value")).first()
+    n, stddev, lowest, highest = values.agg(*(of("value") for of in (F.count, F.stddev_samp, F.min, F.max))).first()
     if lowest == highest:
         return local_table(rows.sparkSession, [], "grid_index int, x double, density double, bandwidth double")
 

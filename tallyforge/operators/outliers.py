@@ -67,9 +67,8 @@ def with_group_fences(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     ``rows`` is read several times, so materialize it first if it is costly to compute.
     """
     # As one struct, keys with nulls in them match in the join.
-    keyed = rows.withColumn("_group", F.struct(*as_columns(keys)))
+    group = F.struct(*as_columns(keys)).alias("_group")
     fences = Fences(F.col("percentiles")[0], F.col("percentiles")[1])
-    bounds = group_percentiles(rows, keys, value, [25, 75]).select(
-        F.struct(*as_columns(keys)).alias("_group"), fences.lower.alias("lower_bound"), fences.upper.alias("upper_bound")
-    )
-    return balanced_join(keyed, bounds, ["_group"], "left", unique="right").drop("_group")
+    quartiles = group_percentiles(rows, keys, value, [25, 75])
+    bounds = quartiles.select(group, fences.lower.alias("lower_bound"), fences.upper.alias("upper_bound"))
+    return balanced_join(rows.select("*", group), bounds, ["_group"], "left", unique="right").drop("_group")

@@ -86,7 +86,8 @@ def summarise_columns(
     # Three times the sketch's largest error, plus five standard errors of the sample's median.
     reach = 3 / _SKETCH_ACCURACY + 2.5 * math.sqrt((1 - sampled_share) / MAX_SAMPLED_ROWS)
     marked = rows.withColumn("_is_sampled", F.rand(0) < sampled_share)
-    scanned = dict(zip(columns, marked.agg(*(_first_scan(name, percents, reach) for name in columns)).first(), strict=True))
+    scans = marked.agg(*(_first_scan(name, percents, reach) for name in columns)).first()
+    scanned = dict(zip(columns, scans, strict=True))
 
     searches = {name: _plan_search(scan, [locate(p, scan.n) for p in percents]) for name, scan in scanned.items()}
     most_values = max(scan.n for scan in scanned.values())

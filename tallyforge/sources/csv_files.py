@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyforge.functions.labels import first_match
-from tallyforge.functions.literals import inline_rows
 from tallyforge.functions.names import as_column
 from tallyforge.functions.text import matches_whole
 
@@ -32,9 +31,11 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
-_WHOLE_NUMBER = r"[+-]?[0-9]+"
-_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_TYPE_OF_KIND = {"integer": "bigint", "double": "double", "string": "string"}
+_PATTERN_OF_KIND = {
+    "integer": r"[+-]?[0-9]+",
+    "double": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
+}
+_TYPE_OF_KIND = {"integer": "bigint", "double": "double"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -59,23 +60,19 @@ def infer_kinds(text_columns: DataFrame) -> DataFrame:
     The kinds are 'integer', 'double' and 'string'. Every row counts, in one pass. Unlike Spark's
     ``inferSchema``, this does not take codes such as ``12d`` or ``NaN`` for numbers.
     """
-    figures = []
-    for name in text_columns.columns:
+
+    def figures(position: int, name: str) -> Column:
         field = F.nullif(as_column(name), F.lit(""))
-        fits = [(F.every(matches_whole(field, _WHOLE_NUMBER)), "integer"), (F.every(matches_whole(field, _NUMBER)), "double")]
-        figures.append(F.struct(F.count(field).alias("n_values"), first_match(fits, "string").alias("kind")))
-    found = F.col("figures")
-    return text_columns.agg(F.array(*figures).alias("figures")).select(
-        inline_rows(
-            {
-                "column_name": name,
-                "column_position": index + 1,
-                "n_values": found[index]["n_values"],
-                "inferred_kind": found[index]["kind"],
-            }
-            for index, name in enumerate(text_columns.columns)
+        fits = [(F.every(matches_whole(field, pattern)), kind) for kind, pattern in _PATTERN_OF_KIND.items()]
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("column_position"),
+            F.count(field).alias("n_values"),
+            first_match(fits, "string").alias("inferred_kind"),
         )
-    )
+
+    columns = F.array(*(figures(position, name) for position, name in enumerate(text_columns.columns, start=1)))
+    return text_columns.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -101,7 +101,7 @@ def odd_tables() -> dict[str, list[dict]]:
         spend=numbers[:7],
     )
     vectors = [[rng.gauss(0, 1) for _ in range(64)] for _ in range(30)]
-    cut_off = datetime(2015, 1, 1)
+    cut_off, period_end = datetime(2015, 1, 1), datetime(2015, 1, 11)
     words = ["win", "Win", "cash", "", "a\tb", "é", "line\nbreak", "report"]
 
     return {
@@ -157,7 +157,7 @@ def odd_tables() -> dict[str, list[dict]]:
             "entry_id",
             copies=50,
             recall_number=[*TEXTS, *map(str, range(30))],
-            report_date=[None, datetime(2013, 1, 1), datetime(2015, 1, 11), datetime(2015, 1, 11, 0, 0, 0, 1), MOMENTS[1]],
+            report_date=[None, datetime(2013, 1, 1), period_end, period_end + timedelta(microseconds=1), MOMENTS[1]],
             product_type=TEXTS,
             product_description=FREE_TEXTS,
             address_1=FREE_TEXTS,

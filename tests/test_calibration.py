@@ -32,7 +32,8 @@ def test_the_job_calibrates_every_screened_case(spark, request, folder):
 
     _, _, slope, intercept = result.first()
     assert_at_minimum(*np.array([row[1:] for row in screened if row[2] in (0, 1)]).T, slope, intercept)
-    assert_same_rows(result, [(key, 1 / (1 + math.exp(-slope * x - intercept)), slope, intercept) for key, x, _ in screened])
+    expected = [(key, 1 / (1 + math.exp(-slope * x - intercept)), slope, intercept) for key, x, _ in screened]
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,7 @@ from tallyforge.models.boosting import BoostingSettings, CalibratedTrees
 from tallyforge.models.evaluation import class_report, count_outcomes
 from tallyforge.models.sampling import data_split, random_labelled
 from tallyforge.sources.tables import CASE_FEATURES, read_table
-from tests.support import add_file, assert_same_rows, data_dir, rows_of, run_sql
+from tests.support import add_file, assert_matches_sql, assert_same_rows, data_dir, rows_of, run_sql
 
 FEW_TREES = BoostingSettings(n_trees=3)
 
@@ -110,19 +110,22 @@ def test_boosted_trees_rank_and_calibrate_held_out_cases(spark, tmp_path):
 def test_test_labels_and_screening_scores_do_not_reach_the_model(spark, sample_dir, tmp_path):
     table = read_table(spark, sample_dir, "labelled_cases")
     flipped = F.when(data_split("case_id") == "test", 1 - F.col("target_class")).otherwise(F.col("target_class"))
-    add_file(tmp_path, "labelled_cases", table.withColumns({"target_class": flipped, "screen_score": F.lit(0.0)}).toArrow())
+    changes = {"target_class": flipped, "screen_score": F.lit(0.0)}
+    add_file(tmp_path, "labelled_cases", table.withColumns(changes).toArrow())
 
     original, altered = (cases.imbalanced_classifier(spark, str(d), boosting=FEW_TREES) for d in (sample_dir, tmp_path))
 
     assert_same_rows(altered.select("case_id", "probability"), original.select("case_id", "probability"))
 
 
-def test_every_case_is_scored_whatever_its_features(spark, any_dir):
-    jobs = {"target_class IS NULL": cases.boosted_scores_new_cases, "target_class IN (0, 1)": cases.imbalanced_classifier}
+@pytest.mark.parametrize(
+    ("job", "label"), [(cases.boosted_scores_new_cases, "IS NULL"), (cases.imbalanced_classifier, "IN (0, 1)")]
+)
+def test_every_case_is_scored_whatever_its_features(spark, any_dir, job, label):
+    scored = job(spark, any_dir, boosting=FEW_TREES).where("probability BETWEEN 0 AND 1")
 
-    for wanted, job in jobs.items():
-        scored = job(spark, any_dir, boosting=FEW_TREES).where("probability BETWEEN 0 AND 1")
-        assert_same_rows(scored.select("case_id"), run_sql(f"SELECT case_id FROM labelled_cases WHERE {wanted}", any_dir)[1])
+    sql = f"SELECT case_id FROM labelled_cases WHERE target_class {label}"
+    assert_matches_sql(scored.select("case_id"), sql, any_dir)
 
 
 def test_a_loaded_model_scores_like_the_saved_one(spark, sample_dir, tmp_path):

@@ -29,7 +29,10 @@ def test_exploration_writes_all_its_tables(spark, sample_dir, tmp_path):
     exact, rounded = (table.toPandas().set_index("summary").sort_index() for table in (summary, written("summary")))
     assert rounded.equals(rounded.round(2)) and (rounded - exact).abs().max().max() <= 0.005 + 1e-9
 
-    sql = "SELECT count(*), corr(account_balance, no_of_dependents) FILTER (isfinite(account_balance)) FROM credit_accounts"
+    sql = """
+        SELECT count(*), corr(account_balance, no_of_dependents) FILTER (isfinite(account_balance))
+        FROM credit_accounts
+    """
     ((n_accounts, correlation),) = run_sql(sql, sample_dir)[1]
     assert sorted(row[-1] for row in rows_of(written("correlations"))) == pytest.approx([correlation] * 2 + [1, 1])
     assert sum(sum(row[1:]) for row in rows_of(written("age_occupation_wide"))) == n_accounts
@@ -55,7 +58,8 @@ def test_outlier_checks_agree_with_their_quartiles_and_with_the_written_tables(s
             continue
         values, (q1, q3) = sorted(x for _, x in accounts if x is not None), own[0][3:5]
         for quartile, share in ((q1, 0.25), (q3, 0.75)):
-            assert quartile in values and np.quantile(values, share - 0.02) <= quartile <= np.quantile(values, share + 0.02)
+            assert quartile in values
+            assert np.quantile(values, share - 0.02) <= quartile <= np.quantile(values, share + 0.02)
         low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
         verdicts = {key: None if x is None else not low <= x <= high for key, x in accounts}
         assert_same_rows(own, [(key, name, x, q1, q3, low, high, verdicts[key]) for key, x in accounts])

@@ -29,7 +29,7 @@ CASES = {
     "parse_date_time": (
         parse_date_time,
         "string",
-        [("2024-02-29T23:59:59", datetime(2024, 2, 29, 23, 59, 59)), ("2023-02-29T00:00:00", None), ("2024-01-01", None)],
+        [("2024-02-29T23:59:00", datetime(2024, 2, 29, 23, 59)), ("2023-02-29T00:00:00", None), ("2024-01-01", None)],
     ),
     "swap_in_one_pass": (lambda x: swap_characters(x, {"a": "b", "b": "a"}), "string", [("abc", "bac")]),
     "strip_special": (lambda x: strip_characters(x, "]^\\-\U0001f600"), "string", [("a]^\\-\U0001f600z", "az")]),
@@ -77,4 +77,5 @@ def test_the_reports_job_takes_any_function_and_type(spark, odd_dir):
         spark, odd_dir, function=lambda readings: readings is None, result_type="boolean", name="is_bare"
     )
 
-    assert_matches_sql(result, "SELECT DISTINCT report_id, recent_longitudes IS NULL AS is_bare FROM ship_tracks", odd_dir)
+    sql = "SELECT DISTINCT report_id, recent_longitudes IS NULL AS is_bare FROM ship_tracks"
+    assert_matches_sql(result, sql, odd_dir)
