@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.plans.workspace import output_folder
+from tallyforge.similarity.candidates import approximate_cosines, neighbour_candidates
 from tallyforge.similarity.incremental import StoredSimilarity
 from tallyforge.similarity.matrix import build_matrix, matrix_columns, matrix_rows
-from tallyforge.similarity.measures import approximate_cosines, item_similarity
+from tallyforge.similarity.measures import item_similarity
 from tallyforge.similarity.neighbours import nearest_neighbours, recommend
 from tallyforge.sources.batches import by_period
 from tallyforge.sources.outputs import deliver
@@ -51,7 +52,7 @@ def app_cosine_approx(spark: SparkSession, data_dir: str, threshold: float = 0.1
 
 def top_similar_apps(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """List each app's ``n`` most similar apps by Jaccard similarity, for a "users also have" shelf."""
-    return nearest_neighbours(item_similarity(_installed(spark, data_dir)), "jaccard", n).selectExpr(
+    return nearest_neighbours(neighbour_candidates(_installed(spark, data_dir), n), "jaccard", n).selectExpr(
         "item AS app_id",
         "place AS neighbour_rank",
         "neighbour AS similar_app_id",
@@ -63,7 +64,7 @@ def top_similar_apps(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
 def app_recommendations(spark: SparkSession, data_dir: str, n: int = 5, n_neighbours: int = 10) -> DataFrame:
     """Recommend to each user ``n`` apps they lack: neighbours of their apps, scored by the users in common."""
     entries = _installed(spark, data_dir)
-    neighbours = nearest_neighbours(item_similarity(entries), "jaccard", n_neighbours)
+    neighbours = nearest_neighbours(neighbour_candidates(entries, n_neighbours), "jaccard", n_neighbours)
     return recommend(entries, neighbours, n).selectExpr(
         "`user` AS user_id", "place AS recommendation_rank", "item AS app_id", "score"
     )

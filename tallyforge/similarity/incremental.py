@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.names import as_column
 from tallyforge.plans.concurrency import run_together
 from tallyforge.similarity.matrix import squared_norms, to_entries
-from tallyforge.similarity.measures import with_measures
+from tallyforge.similarity.measures import with_item_columns, with_measures
 from tallyforge.similarity.products import dot_products
 from tallyforge.sources.stored import StoredTables, keep_all, sum_by
 
@@ -35,9 +35,10 @@ class StoredSimilarity:
         with self.tables.update() as merge:
             new = merge("entries", batch.join(old, ["user", "item"], "left_anti"))
             affected = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
-            counts = {"norms": squared_norms(new), "products": dot_products(affected)}
+            # A user's n items make n * n / 2 stored pairs, so numbering them never needs more than one task.
+            counts = {"norms": squared_norms(new), "products": dot_products(affected, involving="is_new", slices=1)}
             run_together(rows.sparkSession, [partial(merge, name, added) for name, added in counts.items()])
 
     def read(self) -> DataFrame:
         """The current table, with the columns of :func:`tallyforge.similarity.measures.with_measures`."""
-        return with_measures(self.tables.read("products"), self.tables.read("norms"))
+        return with_measures(with_item_columns(self.tables.read("products"), self.tables.read("norms")))

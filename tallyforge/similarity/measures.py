@@ -1,20 +1,15 @@
-"""Cosine, Jaccard and lift for every pair of items that share a user, exactly or estimated."""
+"""Cosine, Jaccard and lift for every pair of items that share a user."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.randomness import stable_uniform
 from tallyforge.operators.columns import over_table
-from tallyforge.operators.joins import balanced_join
 from tallyforge.plans.workspace import materialize
 from tallyforge.similarity.matrix import squared_norms
 from tallyforge.similarity.products import dot_products
 
-# At the threshold, an estimate's standard error is a third of the tolerated error.
-_STANDARD_ERRORS = 3
-
 
 def item_similarity(entries: DataFrame) -> DataFrame:
     """A row per pair ``item_i`` < ``item_j`` with the measures of :func:`with_measures` and ``lift``.
@@ -22,22 +17,29 @@ def item_similarity(entries: DataFrame) -> DataFrame:
     For weights of 1, the lift is how much likelier the users of one item are to have the other
     than users at large. Measures that the caller does not select are not computed.
     """
-    measured = with_measures(dot_products(entries), materialize(squared_norms(entries), "norms"))
-    n_users = over_table(entries, F.count_distinct("user"))
+    pairs = with_item_columns(dot_products(entries), materialize(squared_norms(entries), "norms"))
+    n_users = over_table(entries, F.count_distinct("user")).cast("double")
     by_chance = F.col("squared_norm_i").cast("double") * F.col("squared_norm_j")
-    return measured.withColumn("lift", F.try_divide(n_users.cast("double") * F.col("dot_product"), by_chance))
+    return with_measures(pairs).withColumn("lift", F.try_divide(n_users * F.col("dot_product"), by_chance))
 
 
-def with_measures(products: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add both items' norms and squared norms, ``cosine`` and ``jaccard`` to dot products.
+def with_item_columns(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Attach the columns of ``items`` for both items of each pair, with the endings ``_i`` and ``_j``.
 
-    With other weights than 1, ``jaccard`` is Tanimoto's coefficient. Pass ``norms`` as a stored
-    table: Spark then knows its size, and broadcasts it if it is small enough.
+    Pass ``items`` as a stored table: Spark then knows its size, and broadcasts it if it is small enough.
     """
     for side in "ij":
-        products = products.join(norms.toDF(f"item_{side}", f"squared_norm_{side}"), f"item_{side}")
+        pairs = pairs.join(items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}")
+    return pairs
+
+
+def with_measures(pairs: DataFrame) -> DataFrame:
+    """Both items' norms, ``cosine`` and ``jaccard`` beside each pair's dot product and squared norms.
+
+    With other weights than 1, ``jaccard`` is Tanimoto's coefficient.
+    """
     dot, squared_i, squared_j = F.col("dot_product"), F.col("squared_norm_i"), F.col("squared_norm_j")
-    return products.select(
+    return pairs.select(
         "item_i",
         "item_j",
         dot,
@@ -48,28 +50,3 @@ def with_measures(products: DataFrame, norms: DataFrame) -> DataFrame:
         F.try_divide(dot, F.sqrt(squared_i.cast("double") * squared_j)).alias("cosine"),
         F.try_divide(dot, squared_i + squared_j - dot).alias("jaccard"),
     )
-
-
-def approximate_cosines(entries: DataFrame, threshold: float, *, error: float = 0.2, seed: int = 42) -> DataFrame:
-    """``item_i``, ``item_j`` and an estimated ``cosine`` for the pairs that are likely to reach ``threshold``.
-
-    This is DIMSUM sampling (Zadeh and Carlsson, 2013), for weights of similar size. Entries of popular
-    items are thinned out and the others weighted up, so the estimate is unbiased and an item's
-    cost grows only with the square root of its users. Nearly all pairs at or above the threshold
-    are returned and estimated within the relative ``error``; rare items are not thinned at all.
-    """
-    if not (0 < threshold <= 1 and 0 < error < 1):
-        raise ValueError("threshold and error must lie between 0 and 1")
-    oversampling = (_STANDARD_ERRORS / error) ** 2 / threshold
-    weight = F.col("weight")
-    items = entries.groupBy("item").agg(
-        F.sqrt(F.sum(weight * weight)).alias("norm"),
-        F.least(F.lit(1.0), F.sqrt(oversampling / F.count("*"))).alias("chance"),
-    )
-    kept = (
-        balanced_join(entries, materialize(items, "norms"), ["item"], unique="right")
-        .where(stable_uniform(F.struct("user", "item"), seed, "cosine") < F.col("chance"))
-        .select("user", "item", F.try_divide(weight, F.col("norm") * F.col("chance")).alias("weight"))
-    )
-    likely = dot_products(materialize(kept, "thinned-entries")).where(F.col("dot_product") >= threshold * (1 - error))
-    return likely.select("item_i", "item_j", F.least("dot_product", F.lit(1.0)).alias("cosine"))

@@ -4,59 +4,66 @@ Joining the entries with themselves on the user would give one task all the work
 very many items, and that work grows with the square of their number. Instead each user's items
 are cut into blocks of bounded length. Two blocks of a user make a tile, tiles are spread over all
 tasks, and each task adds up its products before they are shuffled. No user and no item is left out.
-
-Only the numbering of a user's items happens in one task. That cannot hold the job up, since a user
-with n items gives the result about n * n / 2 rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.operators.series import position, series_sum, with_series_features
+from tallyforge.plans.ordering import desc
 from tallyforge.plans.skew import shuffle_width
 
 BLOCK_LENGTH = 128
 
 
-def dot_products(entries: DataFrame, *, block_length: int = BLOCK_LENGTH) -> DataFrame:
+def dot_products(
+    entries: DataFrame, *, involving: str | None = None, block_length: int = BLOCK_LENGTH, slices: int | None = None
+) -> DataFrame:
     """``item_i``, ``item_j`` and ``dot_product`` for the items that share a user, with ``item_i`` the lower.
 
-    If the entries have a true-or-false column ``is_new``, products of two old entries are left
-    out, so that the result is what the new entries add to the old entries' dot products.
+    ``involving`` names a true-or-false column that marks entries. Products of two unmarked entries
+    are then skipped. With the new entries marked, the result is what they add to the dot products.
+
+    ``slices=1`` skips the search for users with too many items to be numbered in one task.
     """
-    if "is_new" not in entries.columns:
-        entries = entries.withColumn("is_new", F.lit(True))
+    marked = entries.withColumn("is_marked", F.col(involving).eqNullSafe(True) if involving else F.lit(True))
     rest_of_block = F.slice("block", F.col("index") + 2, block_length)
     return (
-        _tiles(entries, block_length)
+        _tiles(_blocks(marked, block_length, slices))
         .select("*", F.posexplode("block").alias("index", "a"))
-        # New entries come first, so what follows an old entry is old too.
-        .where("a.is_new")
+        # Marked entries come first, so nothing marked follows an unmarked one.
+        .where("a.is_marked")
         .select("a", F.explode(F.coalesce("later_block", rest_of_block)).alias("b"))
         .groupBy(F.least("a.item", "b.item").alias("item_i"), F.greatest("a.item", "b.item").alias("item_j"))
         .agg(F.sum(F.col("a.weight") * F.col("b.weight")).alias("dot_product"))
     )
 
 
-def _tiles(entries: DataFrame, block_length: int) -> DataFrame:
-    """A ``block`` with a ``later_block`` of the same user, or with null to pair the block with itself."""
-    in_order = Window.partitionBy("user").orderBy(F.desc("is_new"), "item")
-    n_items = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    numbered = entries.withColumns(
-        {"number": F.ceil(F.row_number().over(in_order) / block_length), "n_blocks": F.ceil(n_items / block_length)}
-    )
-    blocks = numbered.groupBy("user", "number", "n_blocks").agg(
-        F.sort_array(F.collect_list(F.struct("is_new", "item", "weight")), asc=False).alias("entries")
-    )
+def _blocks(entries: DataFrame, block_length: int, slices: int | None) -> DataFrame:
+    """Each user's ``entries`` in blocks with a ``number`` from 1, and how many blocks they have in all and marked."""
+    counts = {
+        "number": position(),
+        "n_blocks": series_sum(F.lit(1)),
+        "n_marked_blocks": series_sum(F.col("is_marked").cast("int")),
+    }
+    counted = with_series_features(entries, ["user"], [desc("is_marked"), "item"], counts, slices=slices)
+    in_blocks = counted.withColumns({name: F.ceil(F.col(name) / block_length) for name in counts})
+    listed = F.sort_array(F.collect_list(F.struct("is_marked", "item", "weight")), asc=False)
+    return in_blocks.groupBy("user", *counts).agg(listed.alias("entries"))
+
 
-    number, partner = F.col("number"), F.col("partner")
-    tile = ["user", F.least(number, partner), F.greatest(number, partner)]
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """A ``block`` with a ``later_block`` of the same user, or with null to pair the block with itself."""
+    number, partner, n_marked = F.col("number"), F.col("partner"), F.col("n_marked_blocks")
+    last_partner = F.when(number <= n_marked, F.col("n_blocks")).otherwise(n_marked)
     return (
-        blocks.withColumn("partner", F.explode(F.sequence(F.lit(1), "n_blocks")))
-        .withColumn("tile", F.struct(*tile))
+        blocks.where(n_marked > 0)
+        .withColumn("partner", F.explode(F.sequence(F.lit(1), last_partner)))
+        .withColumn("tile", F.struct("user", F.least(number, partner), F.greatest(number, partner)))
         # A fixed number of tasks, because tiles are small in bytes but large in work.
-        .repartition(shuffle_width(entries.sparkSession), "tile")
+        .repartition(shuffle_width(blocks.sparkSession), "tile")
         .groupBy("tile")
         .agg(
             F.first(F.when(number <= partner, F.col("entries")), ignorenulls=True).alias("block"),

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.jobs import apps, plain_sql
-from tallyforge.similarity import incremental
+from tallyforge.similarity import candidates, incremental
+from tallyforge.similarity.candidates import approximate_cosines, neighbour_candidates
 from tallyforge.similarity.incremental import StoredSimilarity
-from tallyforge.similarity.measures import approximate_cosines, item_similarity
+from tallyforge.similarity.measures import item_similarity
+from tallyforge.similarity.neighbours import nearest_neighbours
 from tallyforge.similarity.products import dot_products
 from tallyforge.sources.local import local_table
 from tallyforge.sources.tables import read_table
@@ -26,6 +28,18 @@ def upper_cells(products):
     return [(int(i), int(j), int(products[i, j])) for i, j in zip(*np.nonzero(np.triu(products, 1)), strict=True)]
 
 
+def exact_cosines(matrix):
+    products = matrix.T @ matrix
+    return {(i, j): dot / np.sqrt(products[i, i] * products[j, j]) for i, j, dot in upper_cells(products)}
+
+
+def with_collectors(n_collectors):
+    """Some users have most of 200 items. The others have few, and half of the items have no other users."""
+    rng = np.random.default_rng(n_collectors)
+    popularity = rng.permutation(np.append(np.geomspace(0.001, 0.15, 100), np.zeros(100)))
+    return np.vstack([rng.random((n_collectors, 200)) < 0.8, rng.random((400, 200)) < popularity]).astype(np.int64)
+
+
 def assert_good_estimates(estimates, exact):
     found = {(i, j): cosine for i, j, cosine in estimates}
     close = [abs(found.get(pair, 0) - cosine) <= 0.2 * cosine for pair, cosine in exact.items() if cosine >= 0.1]
@@ -56,7 +70,7 @@ def test_new_entries_give_the_change_in_the_products(spark, ratings, block_lengt
     is_new = np.random.default_rng(4).random(ratings.shape) < 0.3
     old = ratings * ~is_new
 
-    added = dot_products(entries_of(spark, ratings, is_new=is_new), block_length=block_length)
+    added = dot_products(entries_of(spark, ratings, is_new=is_new), involving="is_new", block_length=block_length)
 
     assert_same_rows(added, upper_cells(ratings.T @ ratings - old.T @ old))
 
@@ -69,11 +83,36 @@ def test_measures_of_a_small_example(spark):
     assert_same_rows(measures, [(0, 1, 0.5**0.5, 0.5, 1.25)])
 
 
+@pytest.mark.parametrize(("n_collectors", "measure"), [(0, "jaccard"), (1, "jaccard"), (3, "cosine"), (70, "jaccard")])
+def test_candidates_hold_all_nearest_neighbours(spark, n_collectors, measure):
+    entries = entries_of(spark, with_collectors(n_collectors))
+
+    found = nearest_neighbours(neighbour_candidates(entries, 4), measure, 4)
+
+    assert_same_rows(found, nearest_neighbours(item_similarity(entries), measure, 4))
+
+
+def test_candidates_grow_with_a_collectors_items_rather_than_with_their_pairs(spark):
+    entries = spark.range(50_000).selectExpr("'device' AS user", "id AS item", "1L AS weight")
+
+    assert neighbour_candidates(entries, 4).count() <= 5 * 50_000
+
+
+@pytest.mark.parametrize("max_collectors", [1, 63])
+def test_estimates_are_exact_for_rare_items_with_collectors(spark, monkeypatch, max_collectors):
+    monkeypatch.setattr(candidates, "MAX_COLLECTORS", max_collectors)
+    owns = with_collectors(3)
+
+    estimates = approximate_cosines(entries_of(spark, owns), 0.1).where("cosine >= 0.1")
+
+    expected = [(*pair, float(cosine)) for pair, cosine in exact_cosines(owns).items() if cosine >= 0.1]
+    assert_same_rows(estimates, expected)
+
+
 def test_estimates_hold_when_popular_items_are_thinned_out(spark):
     rng = np.random.default_rng(5)
     owns = (rng.random((40_000, 14)) < np.geomspace(0.01, 0.7, 14)).astype(np.int64)
-    products = owns.T @ owns
-    exact = {(i, j): dot / np.sqrt(products[i, i] * products[j, j]) for i, j, dot in upper_cells(products)}
+    exact = exact_cosines(owns)
 
     estimates = rows_of(approximate_cosines(entries_of(spark, owns), 0.1))
 
@@ -104,7 +143,7 @@ def test_stored_similarity_takes_failed_repeated_and_reordered_batches(spark, od
         batch = installs.where(F.pmod(F.xxhash64(*installs.columns), F.lit(3)) == part)
         StoredSimilarity(spark, str(tmp_path)).add(batch, "user_id", "app_id")
 
-    def fail(_):
+    def fail(*_, **__):
         raise InterruptedError
 
     add(2)
