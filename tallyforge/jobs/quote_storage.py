@@ -55,6 +55,7 @@ def price_corrections_upsert(spark: SparkSession, data_dir: str, output_dir: str
     current = CurrentQuotes(spark, output_folder(spark, output_dir))
     for batch in by_period(read_table(spark, data_dir, "prices"), "received_at", "year"):
         current.merge(batch)
+    current.tables.compact()
     return current.read()
 
 

@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ from pyspark.sql.types import StructType
 from tallyforge.functions.names import as_column, as_columns
 from tallyforge.sources.folders import Folder
 
-# A table is not rewritten for fewer waiting folders than the first, and always for the second.
+# A table is not rewritten for fewer waiting folders than this.
 MIN_WAITING_FOLDERS = 4
+# This many small folders are combined with each other, leaving the large first one alone.
 MAX_WAITING_FOLDERS = 64
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -48,6 +50,13 @@ def sum_by(*keys: str) -> Combine:
     return combine
 
 
+class _Table(NamedTuple):
+    """A schema as JSON, and the bytes in each of the table's folders, oldest first."""
+
+    schema: dict
+    folders: dict[str, int]
+
+
 class StoredTables:
     """The tables below ``path``, as of their latest finished update.
 
@@ -61,7 +70,7 @@ class StoredTables:
         self._combine = combine
         self._version = bisect.bisect(range(1, 10**9), False, key=lambda n: not self.folder.has(_version_file(n)))
         state = json.loads(self.folder.read_text(_version_file(self._version))) if self._version else {}
-        self._tables: dict[str, dict] = state.get("tables", {})
+        self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
         self.last_batch: int = state.get("last_batch", -1)
 
     @property
@@ -85,10 +94,10 @@ class StoredTables:
 
         def merge(name: str, rows: DataFrame) -> DataFrame:
             changes = self._combine[name](rows)
-            table = tables.get(name, {"schema": changes.schema.jsonValue(), "folders": {}})
-            added = self._write(name, _conform(changes, table["schema"]))
-            tables[name] = self._compacted(name, {**table, "folders": table["folders"] | added})
-            return self._combined(name, {**table, "folders": added})
+            schema, folders = tables.get(name, _Table(changes.schema.jsonValue(), {}))
+            added = self._write(name, _conform(changes, schema))
+            tables[name] = self._compacted(name, _Table(schema, folders | added))
+            return self._combined(name, _Table(schema, added))
 
         yield merge
         self._publish(tables, self.last_batch if batch is None else batch)
@@ -101,20 +110,23 @@ class StoredTables:
 
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or left by failed updates. They may go while no job uses the tables."""
-        used = {folder for table in self._tables.values() for folder in table["folders"]}
+        used = {folder for table in self._tables.values() for folder in table.folders}
         found = (f"{name}/{entry}" for name in self._combine for entry in self.folder.names_in(name))
         return [self.folder.child(folder) for folder in found if folder not in used]
 
-    def _combined(self, name: str, table: dict) -> DataFrame:
-        paths = [self.folder.child(folder) for folder in table["folders"]]
-        rows = self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
+    def _combined(self, name: str, table: _Table) -> DataFrame:
+        paths = [self.folder.child(folder) for folder in table.folders]
+        rows = self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*paths)
         return rows if len(paths) == 1 else self._combine[name](rows)
 
-    def _compacted(self, name: str, table: dict, always: bool = False) -> dict:
-        base, *changes = table["folders"].values()
-        is_due = len(changes) >= (MIN_WAITING_FOLDERS if sum(changes) >= base else MAX_WAITING_FOLDERS)
-        if is_due or (always and changes):
-            return {**table, "folders": self._write(name, self._combined(name, table))}
+    def _compacted(self, name: str, table: _Table, always: bool = False) -> _Table:
+        (first, first_bytes), *waiting = table.folders.items()
+        is_outweighed = len(waiting) >= MIN_WAITING_FOLDERS and sum(size for _, size in waiting) >= first_bytes
+        if is_outweighed or (always and waiting):
+            return _Table(table.schema, self._write(name, self._combined(name, table)))
+        if len(waiting) >= MAX_WAITING_FOLDERS:
+            changes = self._combined(name, _Table(table.schema, dict(waiting)))
+            return _Table(table.schema, {first: first_bytes} | self._write(name, changes))
         return table
 
     def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
@@ -122,9 +134,9 @@ class StoredTables:
         rows.write.parquet(self.folder.child(folder))
         return {folder: self.folder.bytes_in(folder)}
 
-    def _publish(self, tables: dict[str, dict], last_batch: int) -> None:
-        state = json.dumps({"tables": tables, "last_batch": last_batch})
-        self.folder.create_text(_version_file(self._version + 1), state)
+    def _publish(self, tables: dict[str, _Table], last_batch: int) -> None:
+        state = {"tables": {name: table._asdict() for name, table in tables.items()}, "last_batch": last_batch}
+        self.folder.create_text(_version_file(self._version + 1), json.dumps(state))
         self._version, self._tables, self.last_batch = self._version + 1, tables, last_batch
 
 

@@ -20,6 +20,7 @@ MOMENTS = [
     datetime(2024, 2, 1),
 ]
 
+# The lines and payloads below are made up, and most are deliberately corrupted.
 POINT_LINES = [
     *(None, "", "   ", "\t", "x\ty", "12", "1,2", "1.5\t2", "1\t2x", "1234567890\t1", "١\t2", "1\t2\n", "+\t1"),
     *("1\t2\tmore", " +7 \t -8 ", "1\t2\t\nmore", "275000\t160000", "275000\t275000", "999999999\t-999999999"),

@@ -57,6 +57,7 @@ def test_every_mix_of_special_characters_survives_csv(spark, tmp_path):
 
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,x\n"])
 def test_csv_that_does_not_fit_the_schema_fails_the_read(spark, tmp_path, content):
+    # Made-up files with swapped columns and with a deliberately corrupted number.
     (tmp_path / "bad.csv").write_text(content)
 
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.jobs import plain_sql
 from tallyforge.jobs.quote_storage import CurrentQuotes
+from tallyforge.sources import stored
 from tallyforge.sources.local import local_table
 from tallyforge.sources.stored import MIN_WAITING_FOLDERS, StoredTables, keep_all, sum_by
 from tallyforge.sources.tables import read_table
@@ -45,7 +46,8 @@ def test_an_update_that_stops_midway_changes_no_table(spark, reopen):
         tables.read("log")
 
 
-def test_small_batches_do_not_rewrite_a_large_table(reopen):
+def test_small_batches_do_not_rewrite_a_large_table(reopen, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_WAITING_FOLDERS", MIN_WAITING_FOLDERS + 2)
     tables = reopen()
     add(tables, [(key, 1) for key in range(20_000)])
     (first_folder,) = folders_read(tables)
@@ -56,6 +58,11 @@ def test_small_batches_do_not_rewrite_a_large_table(reopen):
     assert first_folder in folders_read(tables) and not tables.unused_folders()
     assert_same_rows(tables.read("totals").where("n > 1"), [(0, MIN_WAITING_FOLDERS + 2)])
 
+    add(tables, [(0, 1)])
+
+    assert first_folder in folders_read(tables) and len(folders_read(tables)) == 2
+    assert_same_rows(tables.read("totals").where("n > 1"), [(0, MIN_WAITING_FOLDERS + 3)])
+
 
 def test_batches_that_outweigh_the_table_are_combined_with_it(reopen):
     for _ in range(MIN_WAITING_FOLDERS + 1):
