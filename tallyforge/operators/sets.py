@@ -82,7 +82,9 @@ def unseen_rows(batch: DataFrame, seen: DataFrame, day: str) -> DataFrame:
     """
     days = [row[0] for row in batch.select(as_column(day)).distinct().collect()]
     on_those_days = as_column(day).isin(list(filter(None, days))) | (as_column(day).isNull() & (None in days))
-    return join_null_safe(batch.distinct(), seen.where(on_those_days), batch.columns, "left_anti")
+    # Put this way round, Spark can broadcast a small batch and need not shuffle the history.
+    repeats = join_null_safe(seen.where(on_those_days), batch.distinct(), batch.columns, "left_semi")
+    return join_null_safe(batch.distinct(), repeats, batch.columns, "left_anti")
 
 
 def compare_tables(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     for name, rows in odd_tables().items():
         add_file(folder, name, rows[::2])
@@ -41,7 +41,7 @@ def odd_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         add_file(folder, name, [])

@@ -71,11 +71,11 @@ def test_a_stream_resumes_after_failures_on_either_side_of_a_commit(spark, odd_d
         assert_matches_sql(quarantine, incomplete, odd_dir)
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path, name):
+@pytest.mark.parametrize(("name", "job"), [*STREAMS.items(), ("emails", mail.stream_spam_scoring)])
+def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path, name, job):
     (tmp_path / f"{name}.parquet").mkdir()
 
-    assert STREAMS[name](spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+    assert job(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
 
 
 def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, odd_dir, tmp_path):
