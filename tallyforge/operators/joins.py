@@ -18,7 +18,7 @@ from tallyforge.functions.conditions import all_present
 from tallyforge.functions.names import as_columns
 from tallyforge.operators.columns import over_table
 from tallyforge.operators.sets import union_all
-from tallyforge.plans.skew import PIECES_PER_TASK, join_null_safe, row_salt, shuffle_width
+from tallyforge.plans.skew import PIECES_PER_TASK, join_null_safe, shuffle_width, with_salt
 from tallyforge.sources.local import LocalData, LocalSchema, from_arrow, to_arrow
 
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -105,8 +105,6 @@ def _salted(rows: DataFrame, side: Side, keys: Sequence[str], frequent: DataFram
     ways = F.coalesce("_ways", F.lit(1))
     # Null keys match nothing, so they are dealt out on both sides.
     is_copy = F.coalesce(F.col("_dealt_side") != side, F.lit(False)) & all_present(keys)
-    dealt_to = F.when(ways > 1, row_salt(rows, ways)).otherwise(0)
-    salts = F.when(is_copy, F.sequence(F.lit(0), ways - 1)).otherwise(F.array(dealt_to))
-    marked = join_null_safe(rows, frequent, keys, "left", broadcast=True)
-    marked = marked.select(*as_columns(rows.columns), is_copy.alias(f"_{side}_is_copy"), salts.alias("_salt"))
-    return marked.withColumn("_salt", F.explode("_salt"))
+    dealt = with_salt(join_null_safe(rows, frequent, keys, "left", broadcast=True), "_salt", ways)
+    salts = F.when(is_copy, F.sequence(F.lit(0), ways - 1)).otherwise(F.array("_salt"))
+    return dealt.select(*as_columns(rows.columns), is_copy.alias(f"_{side}_is_copy"), F.explode(salts).alias("_salt"))

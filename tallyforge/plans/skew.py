@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
 
 from tallyforge.functions.names import as_column, as_columns
 
 # Pieces reach tasks by hash, so several small ones per task even out better than one large one.
 PIECES_PER_TASK = 4
 _MIN_WIDTH = 8
+_UNHASHABLE = re.compile("map<|variant")
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -21,18 +22,18 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(_MIN_WIDTH, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def row_salt(rows: DataFrame, ways: Column) -> Column:
-    """A number below ``ways`` that scatters the rows of one key.
+def with_salt(rows: DataFrame, name: str, ways: Column) -> DataFrame:
+    """Add a number below ``ways`` that scatters the rows of one key, even if they are identical copies.
 
-    It hashes the row's values together with its input partition, so even identical copies part
-    ways. A retried task reads the same rows and gives them the same salts, in whatever order.
+    It comes from the row's place in its partition. The rows to be scattered are first sorted by
+    their content, so a retried task gives them the same salts in whatever order it reads them.
     """
-    hashable = [
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    content = [
+        as_column(column).cast("string") if _UNHASHABLE.search(data_type) else as_column(column)
+        for column, data_type in rows.dtypes
     ]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *as_columns(hashable)), ways).cast("int")
+    in_fixed_order = rows.sortWithinPartitions(F.when(ways > 1, F.xxhash64(*content)))
+    return in_fixed_order.withColumn(name, F.pmod(F.xxhash64(F.monotonically_increasing_id()), ways).cast("int"))
 
 
 def join_null_safe(

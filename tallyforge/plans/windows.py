@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.names import as_columns
 from tallyforge.plans.ordering import Order, sort_columns, sort_keys
-from tallyforge.plans.skew import join_null_safe, row_salt, shuffle_width
+from tallyforge.plans.skew import join_null_safe, shuffle_width, with_salt
 from tallyforge.plans.slices import SLICE, Slicing, find_slicing
 
 MAX_BROADCAST_VALUES = 4_000_000
@@ -113,7 +113,7 @@ class SlicedWindow:
         )
         edge_values = sum(count for edge in self._edges.values() for _, count in edge.values())
         small = 2 * len(self._slicing.points) * (len(carried.columns) + edge_values) <= MAX_BROADCAST_VALUES
-        windowed = sliced.withColumn(_SALT, self._salt(rows)).withColumns(self._local)
+        windowed = self._salt(sliced).withColumns(self._local)
         return join_null_safe(windowed, carried, [*self._keys, SLICE], "left", broadcast=small)
 
     def _register(self, needs: dict[str, Column], column: Column) -> Column:
@@ -132,10 +132,10 @@ class SlicedWindow:
             return sliced
         return sliced.withColumn(SLICE, F.col(SLICE) * 2 + self._slicing.on_cut_point().cast("int"))
 
-    def _salt(self, rows: DataFrame) -> Column:
+    def _salt(self, sliced: DataFrame) -> DataFrame:
         if not self._spread_ties:
-            return F.lit(0)
-        return F.when(_in_tie_slice(), row_salt(rows, F.lit(shuffle_width(rows.sparkSession)))).otherwise(0)
+            return sliced.withColumn(_SALT, F.lit(0))
+        return with_salt(sliced, _SALT, F.when(_in_tie_slice(), shuffle_width(sliced.sparkSession)).otherwise(1))
 
     def _summarise(self, cut_rows: DataFrame) -> DataFrame:
         per_slice = [*as_columns(self._keys), SLICE]

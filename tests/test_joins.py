@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyforge.jobs.installs import ZONES, marketplace_lookup_join
 from tallyforge.operators import joins
 from tallyforge.operators.joins import balanced_join
+from tallyforge.plans.skew import with_salt
+from tallyforge.plans.workspace import enable_checkpoints
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -47,6 +49,28 @@ def test_a_frequent_key_on_the_optional_side_is_spread_over_tasks(spark):
     assert max(sizes) < 15_000
 
 
+def test_identical_copies_in_one_partition_are_spread_too(spark):
+    copies = spark.range(40_000, numPartitions=1).select(F.lit(0).alias("id"), F.create_map(F.lit(1), F.lit(2)))
+
+    with settings(spark, SHUFFLED_JOINS):
+        joined = balanced_join(copies, spark.range(5), ["id"], "left", unique="right")
+        sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 12_000
+
+
+def test_a_task_that_reads_its_rows_in_another_order_gives_the_same_salts(spark):
+    enable_checkpoints(spark)
+    rows = spark.range(300, numPartitions=3).select((F.col("id") % 7).alias("key"))
+    ways = F.when(F.col("key") < 3, 16).otherwise(1)
+
+    first, retried = (rows.sortWithinPartitions(F.rand(seed)).checkpoint() for seed in (1, 2))
+
+    assert rows_of(first) != rows_of(retried)
+    assert_same_rows(with_salt(first, "salt", ways), with_salt(retried, "salt", ways))
+
+
 def test_without_frequent_keys_the_join_stays_plain(spark):
     rows = spark.range(5000)
 
