@@ -17,6 +17,8 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "8",
+            # Larger made-up tables are then processed by tasks rather than while planning.
+            "spark.sql.execution.arrow.localRelationThreshold": "100kb",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time exposes any shift of the zoneless timestamps.
             "spark.sql.session.timeZone": "America/New_York",
