@@ -89,7 +89,7 @@ def stream_rating_frequencies(
     tables = StoredTables(spark, output_folder(spark, output_dir), combine)
 
     def count_ratings(batch: DataFrame, merge: Merge) -> None:
-        rated = batch.dropna(subset="star_rating").withColumn("day", F.to_date("installed_at"))
+        rated = batch.where("star_rating IS NOT NULL").withColumn("day", F.to_date("installed_at"))
         unseen = rated.distinct() if tables.is_new else unseen_rows(rated, tables.read("seen"), "day")
         stored = merge("seen", unseen)
         merge("frequencies", stored.select("marketplace", _rating_word(), F.lit(1).alias("n_ratings")))

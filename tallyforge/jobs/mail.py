@@ -37,7 +37,7 @@ def email_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each email into 200 hashed word counts, as plain arrays that any classifier can take."""
-    hashed = with_hashed_words(read_table(spark, data_dir, "emails").dropna(subset="body"), "body", "counts")
+    hashed = with_hashed_words(read_table(spark, data_dir, "emails").where("body IS NOT NULL"), "body", "counts")
     return hashed.select(
         "email_id",
         F.size(words("body")).alias("n_words"),
@@ -48,8 +48,8 @@ def email_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def spam_classifier(spark: SparkSession, spam_dir: str, non_spam_dir: str) -> DataFrame:
     """Train a spam filter on 80% of the mail in two text folders, and measure its accuracy on the rest.
 
-    Each line is an email: its id, a tab and its body. The result has every email's label, split
-    and prediction, with the test accuracy on each row.
+    Each line is an email: its id, a tab and its body. A line without an id gets the hash of its text
+    as one. The result has every email's label, split and prediction, with the test accuracy on each row.
     """
     folders = {"spam": spam_dir, "non_spam": non_spam_dir}
     mail = union_all(_read_mail(spark, path, FOLDER_LABELS[name]) for name, path in folders.items())
@@ -84,7 +84,12 @@ def stream_spam_scoring(
 
 
 def _read_mail(spark: SparkSession, path: str, label: int) -> DataFrame:
-    fields = F.split(LINE, "\t", 2)
-    lines = read_lines(spark, path).where(F.col(LINE) != "")
-    email_id, body = fields[0].cast("bigint"), fields[1]
-    return lines.select(email_id.alias("email_id"), body.alias("body"), F.lit(label).alias("label"))
+    line = F.col(LINE)
+    fields = F.split(line, "\t", 2)
+    given_id = F.when(F.size(fields) == 2, fields[0].try_cast("bigint"))
+    lines = read_lines(spark, path).where(line != "")
+    return lines.select(
+        F.coalesce(given_id, F.xxhash64(line)).alias("email_id"),
+        F.when(given_id.isNull(), line).otherwise(F.get(fields, 1)).alias("body"),
+        F.lit(label).alias("label"),
+    )

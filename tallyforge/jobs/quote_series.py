@@ -57,7 +57,11 @@ def price_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
         source=quotes,
     )
     features = with_ranks(
-        features, ["ticker", "trade_year"], "price", {"perc_price": ranks.percent_rank()}, source=quotes
+        features.drop("exchange_code", "trade_date", "trade_period", "trade_vol", "event_flag", "received_at"),
+        ["ticker", "trade_year"],
+        "price",
+        {"perc_price": ranks.percent_rank()},
+        source=quotes,
     )
     return features.select(
         "quote_id",

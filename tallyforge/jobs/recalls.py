@@ -43,7 +43,7 @@ def recall_cleaning(
     The period is applied last, so that an outdated entry cannot stand in for a recall whose date was revised.
     """
     columns = ["recall_number", "report_date", "product_type", "product_description", "city"]
-    complete = read_table(spark, data_dir, "recalls").dropna(subset=ADDRESS)
+    complete = read_table(spark, data_dir, "recalls").where(all_present(ADDRESS))
     current = latest_revisions(complete.select(*columns, "received_at", "entry_id")).select(*columns)
     cleaned = (
         current.where(F.col("report_date").between(_moment(reported_from), _moment(reported_to)))
@@ -91,7 +91,7 @@ def recall_missing_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
 def recall_snapshot_diff(spark: SparkSession, data_dir: str, as_of: str = "2015-01-01 00:00:00") -> DataFrame:
     """Show what has changed in the register since ``as_of``: rows only in the 'old' state or only in the 'new'."""
     shown = ["recall_number", "report_date", "product_description", "city"]
-    numbered = read_table(spark, data_dir, "recalls").dropna(subset="recall_number")
+    numbered = read_table(spark, data_dir, "recalls").where("recall_number IS NOT NULL")
     entries = numbered.select(*shown, "received_at", "entry_id")
     old = latest_revisions(entries.where(F.col("received_at") < _moment(as_of)))
     new = latest_revisions(entries)

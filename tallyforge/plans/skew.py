@@ -27,6 +27,7 @@ def with_salt(rows: DataFrame, name: str, ways: Column) -> DataFrame:
 
     It comes from the row's place in its partition. The rows to be scattered are first sorted by
     their content, so a retried task gives them the same salts in whatever order it reads them.
+    That reads every column, so drop the unneeded ones beforehand.
     """
     content = [
         as_column(column).cast("string") if _UNHASHABLE.search(data_type) else as_column(column)

@@ -26,8 +26,8 @@ MAX_COLLECTORS = 63
 MIN_COLLECTION = BLOCK_LENGTH
 _MAX_UNSLICED_LIST = 10_000
 
-# At the threshold, an estimate's standard error is a third of the tolerated error.
-_STANDARD_ERRORS = 3
+# At the threshold, an estimate's standard error is about a quarter of the tolerated error.
+_STANDARD_ERRORS = 4
 
 
 def neighbour_candidates(entries: DataFrame, n: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.conditions import all_present
 from tallyforge.functions.names import as_column
 from tallyforge.operators.columns import over_table
 from tallyforge.operators.joins import balanced_join
@@ -15,7 +16,8 @@ from tallyforge.plans.workspace import materialize
 def to_entries(rows: DataFrame, user: str, item: str, weight: str | None = None) -> DataFrame:
     """One entry per user and item, weighing 1 or the highest of its weights. Rows with a null are ignored."""
     strength = F.lit(1) if weight is None else as_column(weight)
-    complete = rows.select(as_column(user), as_column(item), strength).toDF("user", "item", "weight").dropna()
+    named = rows.select(as_column(user), as_column(item), strength).toDF("user", "item", "weight")
+    complete = named.where(all_present(named.columns))
     # Adding a bigint zero widens small integers, so that products of weights do not overflow.
     return complete.groupBy("user", "item").agg((F.max("weight") + F.lit(0).cast("bigint")).alias("weight"))
 

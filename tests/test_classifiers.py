@@ -89,6 +89,16 @@ def test_the_spam_filter_is_accurate_on_held_out_mail(spark, tmp_path, caplog):
     assert f"test accuracy: {accuracy:.2f}" in caplog.text
 
 
+def test_the_spam_filter_takes_lines_without_ids(spark, tmp_path):
+    # Made-up mail.
+    for name, words in (("spam", "win\tcash"), ("non_spam", "meeting notes")):
+        (tmp_path / name).write_text("".join(f"{words} {number}\n" for number in range(60)))
+
+    result = mail.spam_classifier(spark, str(tmp_path / "spam"), str(tmp_path / "non_spam")).toPandas()
+
+    assert result.email_id.nunique() == 120 and set(result.accuracy) == {1.0}
+
+
 def test_boosted_trees_rank_and_calibrate_held_out_cases(spark, tmp_path):
     scored = cases.imbalanced_classifier(spark, data_dir("sf0.01"), str(tmp_path))
 

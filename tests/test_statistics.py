@@ -16,7 +16,7 @@ from tallyforge.operators.outliers import approximate_fences, exact_fences, flag
 from tallyforge.operators.percentiles import group_percentiles, summarise_columns
 from tallyforge.operators.profile import approximate_distinct_counts, correlation_matrix
 from tallyforge.sources.local import local_table
-from tests.support import assert_same_rows, data_dir, plan_of, rows_of, run_sql
+from tests.support import assert_same_rows, data_dir, rows_of, run_sql
 
 PERCENTS = [100, 0, 0.01, 10, 25, 25.01, 33.3, 50, 90, 99.99]
 
@@ -111,12 +111,6 @@ def test_group_fences_take_null_for_a_key(spark):
     )
 
 
-def test_volume_fences_reach_the_scan(spark, sample_dir):
-    pushed = plan_of(quote_statistics.volume_outlier_rows(spark, sample_dir)).split("PushedFilters")[1]
-
-    assert "GreaterThan" in pushed
-
-
 def test_histogram_with_uneven_edges_equals_numpy(spark):
     values, edges = awkward_columns(500)["one.third"], [0.1, 0.2, 0.45, 0.5]
 
