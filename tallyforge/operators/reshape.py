@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.names import as_column, as_columns
+from tallyforge.functions.names import as_column, as_columns, quoted
 from tallyforge.functions.numbers import count_or_zero
 from tallyforge.operators.series import position, with_series_features
 from tallyforge.plans.skew import join_null_safe, shuffle_width
@@ -18,6 +18,10 @@ _CELLS_PER_PIECE = 1000
 _MAX_BROADCAST_VALUES = 100_000
 
 
+class TooManyCategories(ValueError):
+    """A column has more values than ``spark.sql.pivotMaxValues`` allows to become columns."""
+
+
 def melt(rows: DataFrame, columns: Sequence[str], *, key: str = "key", value: str = "value") -> DataFrame:
     """One row per input row and melted column, with its name and its content as a double.
 
@@ -55,43 +59,42 @@ def find_categories(rows: DataFrame, column: str) -> list[Any]:
     limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = rows.select(as_column(column)).distinct().orderBy(as_column(column)).take(limit + 1)
     if len(found) > limit:
-        raise ValueError(f"{column!r} has more than {limit} different values, the limit spark.sql.pivotMaxValues")
+        raise TooManyCategories(f"{column!r} has more than {limit} values; see spark.sql.pivotMaxValues")
     return [row[0] for row in found]
 
 
 class Crosstab:
     """The number of rows for each combination of two columns' values, where null is a value too.
 
-    Either column may have any number of values. The table is counted once, and both forms are
-    made from those counts.
+    The table is counted once, and both forms are made from those counts.
     """
 
     def __init__(self, rows: DataFrame, down: str, across: str, *, count: str = "n_rows"):
         self._down, self._across, self._count = down, across, count
         self._cells = materialize(rows.groupBy(*as_columns([down, across])).agg(F.count("*").alias(count)), "cells")
-        values = self._cells.select(as_column(across)).distinct()
-        self._n_across = values.count()
-        self._numbered = with_series_features(values, [], [across], {"_number": position()})
 
     def wide(self, columns_per_sheet: int = 1000) -> list[DataFrame]:
-        """A row per value of ``down`` and a column per value of ``across``, continued on further sheets if need be."""
-        sheets = []
-        for first in range(1, max(self._n_across, 1) + 1, columns_per_sheet):
-            on_sheet = self._numbered.where(F.col("_number") >= first).orderBy("_number").take(columns_per_sheet)
-            categories = [row[0] for row in on_sheet]
-            sheet = pivot_sum(self._cells, [self._down], self._across, self._count, categories=categories)
-            sheets.append(sheet.withColumns({name: count_or_zero(name) for name in sheet.columns[1:]}))
-        return sheets
+        """A row per value of ``down`` and a column per value of ``across``, continued on further sheets if need be.
+
+        Raises ``TooManyCategories`` beyond the number of columns that Spark allows a pivot.
+        """
+        values = find_categories(self._cells, self._across)
+        starts = range(0, max(len(values), 1), columns_per_sheet)
+        return [self._sheet(values[start : start + columns_per_sheet]) for start in starts]
 
     def long(self) -> DataFrame:
-        """A row per combination, with 0 where it does not occur.
+        """A row per combination, with 0 where it does not occur, for any number of values on either side.
 
         Each value of ``down`` counts through the numbers of the values of ``across``, in pieces of
         bounded length, and a join on the number puts the values in.
         """
         down, across = as_column(self._down), as_column(self._across)
-        first_numbers = F.sequence(F.lit(1), F.lit(max(self._n_across, 1)), F.lit(_CELLS_PER_PIECE))
-        last_number = F.least(F.col("_first") + (_CELLS_PER_PIECE - 1), F.lit(self._n_across))
+        values = self._cells.select(across).distinct()
+        n_values = values.count()
+        numbered = with_series_features(values, [], [self._across], {"_number": position()})
+
+        first_numbers = F.sequence(F.lit(1), F.lit(max(n_values, 1)), F.lit(_CELLS_PER_PIECE))
+        last_number = F.least(F.col("_first") + (_CELLS_PER_PIECE - 1), F.lit(n_values))
         grid = (
             self._cells.select(down)
             .distinct()
@@ -100,11 +103,15 @@ class Crosstab:
             .select(down, F.explode(F.sequence("_first", last_number)).alias("_number"))
         )
         # Few values would make few join keys and so keep few tasks busy; many spread out by themselves.
-        numbered = F.broadcast(self._numbered) if self._n_across <= _MAX_BROADCAST_VALUES else self._numbered
-        combinations = grid.join(numbered, "_number").select(down, across)
-        filled = join_null_safe(combinations, self._cells, [self._down, self._across], "left")
+        combinations = grid.join(F.broadcast(numbered) if n_values <= _MAX_BROADCAST_VALUES else numbered, "_number")
+        filled = join_null_safe(combinations.select(down, across), self._cells, [self._down, self._across], "left")
         return filled.withColumn(self._count, count_or_zero(self._count))
 
+    def _sheet(self, values: list[Any]) -> DataFrame:
+        sums = pivot_sum(self._cells, [self._down], self._across, self._count, categories=values)
+        down, *cells = map(quoted, sums.columns)
+        return sums.selectExpr(down, *(f"coalesce({cell}, 0L) AS {cell}" for cell in cells))
+
 
 def _category_name(category: Any) -> str:
     return "(null)" if category is None else str(category) or "(empty)"

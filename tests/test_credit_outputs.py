@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tallyforge.jobs import credit, plain_sql
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, settings
 
 
 def test_exploration_writes_all_its_tables(spark, sample_dir, tmp_path):
@@ -38,6 +38,14 @@ def test_exploration_writes_all_its_tables(spark, sample_dir, tmp_path):
     assert sum(sum(row[1:]) for row in rows_of(written("age_occupation_wide"))) == n_accounts
 
 
+def test_too_many_occupations_for_columns_still_give_the_long_table(spark, odd_dir, caplog):
+    with settings(spark, {"spark.sql.pivotMaxValues": 3}):
+        counts = credit.age_occupation_crosstab(spark, odd_dir)
+
+    assert_matches_sql(counts, plain_sql("age_occupation_crosstab"), odd_dir)
+    assert "only the long table" in caplog.text
+
+
 def test_the_profile_writes_the_numeric_columns(spark, odd_dir, tmp_path):
     credit.credit_column_profile(spark, odd_dir, str(tmp_path))
 
