@@ -7,6 +7,7 @@ gives both its expected grade and the probability that it reaches any grade.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,12 +27,15 @@ FEATURE_BITS = 20
 
 # A feature of fewer training texts would only serve to memorise them.
 _MIN_TEXTS_PER_FEATURE = 5
+# How far above its mean a chi-squared value must lie; chance gets there less than once in 10,000.
+_STANDARD_DEVIATIONS = 10
+_STEM_BYTES = 6
 _MODEL_FILE = "quality-model.json"
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ``weights`` of the hashed ``features`` that training saw, and a rising threshold per grade above 0."""
+    """The hashed ``features`` that tell grades apart, their ``weights``, and a rising threshold per grade above 0."""
 
     features: list[int]
     weights: list[float]
@@ -73,9 +77,8 @@ class QualityModel:
         values_so_far = F.sum(F.size("features.columns")).over(Window.orderBy(*draw))
         sample = examples.withColumn("fits", values_so_far <= max_training_values).where("fits")
 
-        features, rows, grades = _training_matrix(sample.select(F.col("grade").cast("int"), "features.*").toArrow())
-        weights, thresholds = fit_cumulative_link(rows, len(features), grades, n_grades, penalty)
-        return cls(features.tolist(), weights.tolist(), thresholds.tolist())
+        fitted = _fit(sample.select(F.col("grade").cast("int"), "features.*").toArrow(), n_grades, penalty)
+        return cls(*(part.tolist() for part in fitted))
 
     def grade(
         self, docs: DataFrame, *, min_grade: int | None = None, min_probability: float = 0.5, text: str = "text"
@@ -117,14 +120,15 @@ class QualityModel:
 def _features(texts: pa.Array) -> SparseRows:
     """Per text, the square root of each hashed feature's share of the words.
 
-    A word gives two features: itself, and its form. The form is its last byte and whether it repeats
-    the word before, which shows decoration, shouting and stuffing even in words never seen before.
+    A word gives three features: itself, its stem and its form. The form is its last byte and whether it
+    repeats the word before, which shows decoration, shouting and stuffing even in words never seen before.
     """
     words = Words.split(texts.to_pylist())
     hashes = words.hashes()
     forms = np.frombuffer(words.data, np.uint8)[words.offsets[1:] - 2].astype(np.uint64)
     forms[1:][(hashes[1:] == hashes[:-1]) & (np.diff(words.text_of) == 0)] += 256
-    columns = (np.stack([hashes, scramble(forms)]) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+    keys = np.stack([hashes, scramble(~words.beginnings(_STEM_BYTES)), scramble(forms)])
+    columns = (keys >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
     cells, counts = np.unique(words.text_of << FEATURE_BITS | columns, return_counts=True)
     rows = cells >> FEATURE_BITS
     sizes = np.bincount(rows, minlength=len(texts))
@@ -138,14 +142,38 @@ def _feature_lists(texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
 
-def _training_matrix(sample: pa.Table) -> tuple[np.ndarray, SparseRows, np.ndarray]:
-    """The common features, the sample's rows over those features alone, and its grades."""
-    rows = SparseRows(
-        pc.list_value_length(sample["columns"]).to_numpy(),
-        *(pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values")),
-    )
-    is_common = np.bincount(rows.columns, minlength=2**FEATURE_BITS) >= _MIN_TEXTS_PER_FEATURE
-    stays = is_common[rows.columns]
-    renumbered = (np.cumsum(is_common) - 1)[rows.columns[stays]]
-    common_rows = SparseRows(rows.row_sums(stays.astype(np.int32)), renumbered, rows.values[stays])
-    return np.flatnonzero(is_common), common_rows, sample["grade"].to_numpy()
+def _scales(rows: SparseRows, grades: np.ndarray, n_grades: int) -> np.ndarray:
+    """A factor per feature that lets telling ones take large weights, after Wang and Manning (2012).
+
+    It is the squared log ratio between the grades in which the feature is most and least at home.
+    Features that are rare, or spread over the grades as chance would have it, get 0.
+    """
+    common = np.flatnonzero(np.bincount(rows.columns, minlength=2**FEATURE_BITS) >= _MIN_TEXTS_PER_FEATURE)
+    scales = np.zeros(2**FEATURE_BITS)
+    if not len(common):
+        return scales
+
+    def totals(values: np.ndarray) -> np.ndarray:
+        return np.bincount(rows.columns, values)[common]
+
+    seen = np.stack([totals(rows.values * np.repeat(grades == grade, rows.sizes)) for grade in range(n_grades)])
+    seen = seen[seen.any(axis=1)]
+    by_chance = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
+    chi_squared = ((seen - by_chance) ** 2 / by_chance).sum(axis=0) * seen.sum(axis=0) / totals(rows.values**2)
+    is_telling = chi_squared > n_grades - 1 + _STANDARD_DEVIATIONS * math.sqrt(2 * (n_grades - 1))
+    smoothing = 2 * rows.values.mean()
+    scales[common] = is_telling * np.ptp(np.log((seen + smoothing) / (by_chance + smoothing)), axis=0) ** 2
+    return scales
+
+
+def _fit(sample: pa.Table, n_grades: int, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features that matter, their weights, and the thresholds."""
+    flat = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
+    rows, grades = SparseRows(pc.list_value_length(sample["columns"]).to_numpy(), *flat), sample["grade"].to_numpy()
+    scales = _scales(rows, grades, n_grades)
+    features, stays = np.flatnonzero(scales), (scales > 0)[rows.columns]
+    columns = rows.columns[stays]
+    sizes = rows.row_sums(stays.astype(np.int32))
+    scaled = SparseRows(sizes, np.searchsorted(features, columns), rows.values[stays] * scales[columns])
+    weights, thresholds = fit_cumulative_link(scaled, len(features), grades, n_grades, penalty)
+    return features, weights * scales[features], thresholds

@@ -26,6 +26,7 @@ class Words:
         bounds = np.searchsorted(self.offsets, np.cumsum([0, *map(len, spaced_texts)]))
         self.first, self.counts = bounds[:-1], np.diff(bounds)
         self.text_of = np.repeat(np.arange(len(spaced_texts)), self.counts)
+        self._eight_bytes_at = np.ndarray(len(self.data) + 8, "<u8", self.data + bytes(16), strides=(1,))
 
     @classmethod
     def split(cls, texts: Iterable[bytes]) -> Words:
@@ -41,13 +42,16 @@ class Words:
         n_windows = max(len(self.text_of) - length + 1, 0)
         return np.flatnonzero(self.text_of[:n_windows] == self.text_of[length - 1 :])
 
+    def beginnings(self, n_bytes: int) -> np.ndarray:
+        """The first ``n_bytes`` of each word, at most eight, as an integer."""
+        return self._eight_bytes_at[self.offsets[:-1]] & _LOW_BYTES[np.minimum(np.diff(self.offsets) - 1, n_bytes)]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word. Words of up to 16 bytes are read as two integers."""
         starts, lengths = self.offsets[:-1], np.diff(self.offsets) - 1
-        eight_bytes_at = np.ndarray(len(self.data) + 8, "<u8", self.data + bytes(16), strides=(1,))
-        hashes = scramble(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+        hashes = scramble(self.beginnings(8)) + lengths.view(np.uint64)
         longer = np.flatnonzero(lengths > 8)
-        hashes[longer] ^= eight_bytes_at[starts[longer] + lengths[longer] - 8]
+        hashes[longer] ^= self._eight_bytes_at[starts[longer] + lengths[longer] - 8]
         longest = longer[lengths[longer] > 16]
         hashes[longest] = np.fromiter(map(xxhash.xxh64_intdigest, self.between(longest, longest + 1)), np.uint64)
         return scramble(hashes)
