@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tallyforge.functions.names import ColumnOrName, as_column
 from tallyforge.functions.numbers import count_or_zero
 from tallyforge.llm.texts import whole_text
-from tallyforge.plans.windows import SlicedWindow, with_features
+from tallyforge.operators.series import with_series_features
+from tallyforge.plans.windows import SlicedWindow
 
 _BRACKETED = re.compile(r"[<\[][^<>\[\]\\]+[>\]]")
 
@@ -110,17 +111,17 @@ def format_conversations(
     if max_turns < 1:
         raise ValueError(f"max_turns must be at least 1, got {max_turns}")
     rows = turns.select(as_column(id_column), as_column(turn), whole_text(role), whole_text(text))
-    rows = with_features(rows.toDF("id", "turn", "role", "text"), ["id"], ["turn"], {"place": _place})
+    rows = with_series_features(rows.toDF("id", "turn", "role", "text"), ["id"], ["turn"], {"place": _place})
     collected = rows.groupBy("id", F.floor(F.col("place") / max_turns).alias("segment")).agg(
         F.sort_array(F.collect_list(F.struct("place", *(template.escape(F.col(n)).alias(n) for n in ("role", "text")))))
     )
     merged = collected.toDF("id", "segment", "turns").withColumn("messages", _messages(F.col("turns")))
     laid_out = merged.withColumn("pieces", _pieces(F.col("messages"), template, trained_roles))
-    body = F.array_join(F.transform("pieces", lambda piece: F.concat(piece["before"], piece["text"], piece["after"])), "")
+    marked_up = F.transform("pieces", lambda piece: F.concat(piece["before"], piece["text"], piece["after"]))
     return laid_out.select(
         F.col("id").alias(id_column),
         "segment",
-        F.concat(F.lit(template.begin), body, F.lit(template.end)).alias("formatted"),
+        F.concat_ws("", F.lit(template.begin), marked_up, F.lit(template.end)).alias("formatted"),
         _loss_spans(F.col("pieces"), len(template.begin)).alias("loss_spans"),
     )
 

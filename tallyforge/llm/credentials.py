@@ -106,7 +106,8 @@ def redact_secrets(docs: DataFrame, *, reach: int = 256, id_column: str = "doc_i
 
     name = unused_name(docs, "secrets")
     masked = F.when(as_column(text).isNotNull(), text_udf(mask, "string")(whole_text(text), name))
-    return find_secrets(docs, reach=reach, id_column=id_column, text=text, output=name).withColumn(text, masked).drop(name)
+    found = find_secrets(docs, reach=reach, id_column=id_column, text=text, output=name)
+    return found.withColumn(text, masked).drop(name)
 
 
 def _with_partners(parts: DataFrame, reach: int) -> DataFrame:

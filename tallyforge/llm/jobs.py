@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.labels import recode
 from tallyforge.llm import quality_rules
 from tallyforge.llm.chat import DEFAULT_TEMPLATE, format_conversations
 from tallyforge.llm.credentials import STRONG_KINDS, find_secrets
@@ -67,8 +68,7 @@ def quality_grades(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
 def graded_ratings(labels: DataFrame) -> DataFrame:
     """The two labels as one ``grade``, which is null where they do not settle it."""
-    is_sound, toxic = F.col("quality") == 1, F.col("toxic")
-    grade = F.when(F.col("quality") == 0, JUNK).when(is_sound & (toxic == 1), TOXIC).when(is_sound & (toxic == 0), CLEAN)
+    grade = recode("quality", {0: JUNK, 1: recode("toxic", {1: TOXIC, 0: CLEAN})})
     return labels.select("doc_id", grade.alias("grade"))
 
 

@@ -47,8 +47,8 @@ def pack_documents(
     A null or empty text takes one token. Null ids are carried along, and each repeat of a row is
     packed in its own right.
     """
-    pieces = token_pieces(docs, tokenizer_path, max_length=sequence_length, end_id=end_id, id_column=id_column, text=text)
-    pieces = pieces.withColumnRenamed(id_column, "id").select(
+    cut = token_pieces(docs, tokenizer_path, max_length=sequence_length, end_id=end_id, id_column=id_column, text=text)
+    pieces = cut.withColumnRenamed(id_column, "id").select(
         "id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), *["token_ids"] * with_tokens
     )
     # A token has at least one byte, which bounds the pieces without tokenizing twice.

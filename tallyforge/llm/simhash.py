@@ -56,7 +56,7 @@ def simhash_groups(
 
     Null and empty texts have the fingerprint 0 and are linked like any other.
     """
-    fingerprints = docs.select(as_column(id_column).cast("long").alias("id"), simhash(text, shingle_words).alias("bits"))
+    fingerprints = docs.select(as_column(id_column).cast("long"), simhash(text, shingle_words)).toDF("id", "bits")
     groups = fingerprint_groups(materialize(fingerprints, "fingerprints"), max_distance)
     return groups.toDF(id_column, "fingerprint", "component_id")
 
@@ -69,7 +69,9 @@ def drop_near_duplicates(
     Of rows that repeat that id, the one with the least text stays. Rows without an id all stay.
     """
     identity = as_column(id_column)
-    groups = simhash_groups(docs, shingle_words=shingle_words, max_distance=max_distance, id_column=id_column, text=text)
+    groups = simhash_groups(
+        docs, shingle_words=shingle_words, max_distance=max_distance, id_column=id_column, text=text
+    )
     first_ids = groups.where(identity == F.col("component_id")).select(identity)
     place = unused_name(docs, "place")
     kept = docs.join(first_ids, id_column, "left_semi").withColumn(
@@ -90,7 +92,7 @@ def fingerprint_groups(fingerprints: DataFrame, max_distance: int, *, block_rows
     distinct = materialize(fingerprints.where(has_id).groupBy("bits").agg(F.min("id").alias("node")), "fingerprints")
     tiles = _tiles(distinct, ring, block_rows).repartition("tile").sortWithinPartitions("tile")
     components = connected_components(tiles.mapInArrow(partial(_link_tiles, ring), "node long, root long"))
-    labels = distinct.join(components, "node", "left").select("bits", F.coalesce("component", "node").alias("component"))
+    labels = distinct.join(components, "node", "left").selectExpr("bits", "coalesce(component, node) AS component")
     labelled = balanced_join(fingerprints, labels, ["bits"], "left", unique="right")
     return labelled.select("id", "bits", F.when(has_id, F.col("component")).alias("component"))
 
@@ -140,7 +142,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def _buckets(fingerprints: DataFrame, ring: Ring) -> DataFrame:
     masks = ", ".join(f"({start} AS start, {mask}L AS mask)" for start, mask in ring.key_masks())
     bucket = F.xxhash64("mask", F.col("bits").bitwiseAND(F.col("mask")))
-    return fingerprints.selectExpr("*", f"inline(array({masks}))").select("node", "bits", "start", bucket.alias("bucket"))
+    masked = fingerprints.selectExpr("*", f"inline(array({masks}))")
+    return masked.select("node", "bits", "start", bucket.alias("bucket"))
 
 
 def _tiles(fingerprints: DataFrame, ring: Ring, block_rows: int) -> DataFrame:

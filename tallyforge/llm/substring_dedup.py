@@ -48,7 +48,8 @@ def remove_repeated_passages(
         "n_removed": cut["n_removed"],
         "removed": removed,
     }
-    return joined.select(*as_columns(docs.drop(*results).columns), *(value.alias(name) for name, value in results.items()))
+    carried = as_columns(docs.drop(*results).columns)
+    return joined.select(*carried, *(value.alias(name) for name, value in results.items()))
 
 
 def _passages(runs: DataFrame, window_words: int) -> DataFrame:

@@ -95,7 +95,7 @@ def _frequent_slots(sample: DataFrame, run_words: int) -> tuple[np.ndarray, np.n
     # A super-k-mer stands for about ten windows.
     too_often = int(np.clip(n_words / 10 / shuffle_width(sample.sparkSession), _MIN_SIGHTINGS, _MAX_SIGHTINGS))
     counts = sample.mapInArrow(count_runs, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
-    slots = counts.where(F.col("count") >= too_often).select(F.shiftrightunsigned("hash", 64 - _SLOT_BITS).alias("slot"))
+    slots = counts.where(F.col("count") >= too_often).select(F.shiftrightunsigned("hash", 64 - _SLOT_BITS)).toDF("slot")
     cells = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))")).toArrow()
     return cells[0].to_numpy(), cells[1].to_numpy()
 
