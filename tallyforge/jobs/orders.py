@@ -28,7 +28,8 @@ def lineitem_inner_join_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "l_orderkey AS orderkey", "l_linenumber", "l_partkey", "l_extendedprice"
     )
     orders = read_table(spark, data_dir, "orders").selectExpr("o_orderkey AS orderkey", "o_custkey", "o_orderdate")
-    return balanced_join(lines, orders, ["orderkey"], unique="right")
+    # Spark splits a skewed inner join of two scans by itself.
+    return lines.join(orders, "orderkey")
 
 
 def balances_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from tallyforge.functions.numbers import count_or_zero, finite
 from tallyforge.operators import ranks, series
 from tallyforge.operators.calendar import date_range, fill_calendar
+from tallyforge.operators.joins import join_summary
 from tallyforge.operators.outliers import with_group_fences
-from tallyforge.operators.ranks import first_rows, with_ranks
+from tallyforge.operators.ranks import first_rows, with_ranks, with_table_ranks
 from tallyforge.operators.series import with_series_features
 from tallyforge.plans.ordering import desc
+from tallyforge.plans.windows import WindowStep, with_windows
 from tallyforge.plans.workspace import materialize
 from tallyforge.sources.tables import read_table
 
@@ -33,9 +35,7 @@ def price_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     after it; its price's percent rank in the year; volume over four quotes, so far and in all; the
     mean volume; and the mean price of twenty quotes.
     """
-    quotes = _quotes(spark, data_dir)
-    features = with_series_features(
-        quotes,
+    in_time = WindowStep(
         ["ticker"],
         TIME_ORDER,
         {
@@ -49,21 +49,10 @@ def price_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
             "ma20": series.rolling_mean("price", 20),
         },
     )
-    features = with_series_features(
-        features,
-        ["ticker", "exchange_code"],
-        [desc("trade_date"), "trade_period", "quote_id"],
-        {"exchange_lookback": series.position()},
-        source=quotes,
-    )
-    features = with_ranks(
-        features.drop("exchange_code", "trade_date", "trade_period", "trade_vol", "event_flag", "received_at"),
-        ["ticker", "trade_year"],
-        "price",
-        {"perc_price": ranks.percent_rank()},
-        source=quotes,
-    )
-    return features.select(
+    newest_day_first = [desc("trade_date"), "trade_period", "quote_id"]
+    per_exchange = WindowStep(["ticker", "exchange_code"], newest_day_first, {"exchange_lookback": series.position()})
+    by_price = WindowStep(["ticker", "trade_year"], ["price"], {"perc_price": ranks.percent_rank()}, spread_ties=True)
+    return with_windows(_quotes(spark, data_dir), in_time, per_exchange, by_price).select(
         "quote_id",
         "days_lookback",
         "exchange_lookback",
@@ -81,17 +70,18 @@ def price_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_year_volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each quote's volume in context: its ticker's total and mean for the year, and a three-quote sum."""
     quotes = _quotes(spark, data_dir)
-    recent = {"rolling_vol_3": series.rolling_sum("trade_vol", 3)}
-    rolling = with_series_features(quotes, ["ticker"], TIME_ORDER, recent)
-    yearly = {"year_total_vol": series.series_sum("trade_vol"), "year_avg_vol": series.series_mean("trade_vol")}
-    features = with_series_features(rolling, ["ticker", "trade_year"], ["quote_id"], yearly, source=quotes)
-    return features.select("quote_id", *yearly, *recent)
+    years = ["ticker", "trade_year"]
+    figures = [F.sum("trade_vol").alias("year_total_vol"), F.avg("trade_vol").alias("year_avg_vol")]
+    yearly = materialize(quotes.groupBy(*years).agg(*figures), "yearly-volumes")
+    recent = with_series_features(quotes, ["ticker"], TIME_ORDER, {"rolling_vol_3": series.rolling_sum("trade_vol", 3)})
+    features = join_summary(recent.select("quote_id", *years, "rolling_vol_3"), yearly, years, yearly.count())
+    return features.select("quote_id", "year_total_vol", "year_avg_vol", "rolling_vol_3")
 
 
 def price_global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all quotes together by price, highest first and missing last, with and without gaps after ties."""
     prices = _quotes(spark, data_dir).select("quote_id", "price")
-    return with_ranks(prices, [], desc("price"), {"price_rank": ranks.rank(), "price_dense_rank": ranks.dense_rank()})
+    return with_table_ranks(prices, desc("price"), gapped="price_rank", dense="price_dense_rank")
 
 
 def price_average_rank_fraction(spark: SparkSession, data_dir: str) -> DataFrame:

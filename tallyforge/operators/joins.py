@@ -18,11 +18,15 @@ from tallyforge.functions.conditions import all_present
 from tallyforge.functions.names import as_columns
 from tallyforge.operators.columns import over_table
 from tallyforge.operators.sets import union_all
+from tallyforge.plans.ordering import unnamed_struct
 from tallyforge.plans.skew import PIECES_PER_TASK, join_null_safe, shuffle_width, with_salt
 from tallyforge.sources.local import LocalData, LocalSchema, from_arrow, to_arrow
 
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_ROWS = 250_000
 
+# The sample of a side has this many rows per task, however large the side is, and at most this share of it.
+_SAMPLES_PER_TASK = 200
 _SAMPLE_SHARE = 0.01
 # Keys seen less often in the sample have too few rows to hold a task up.
 _MIN_SIGHTINGS = 15
@@ -36,7 +40,7 @@ def balanced_join(
 ) -> DataFrame:
     """The rows and columns of ``left.join(right, keys, how)``.
 
-    Finding the frequent keys reads the key columns once more, so both sides must give the same
+    Both sides are counted and sampled to find the frequent keys, so they must give the same
     rows every time they are read. ``unique`` names a side that has each key once, which is then
     not searched. Without frequent keys this is the plain join.
     """
@@ -47,7 +51,8 @@ def balanced_join(
     if frequent is None:
         return left.join(right, list(keys), how)
 
-    joined = _salted(left, "left", keys, frequent).join(_salted(right, "right", keys, frequent), [*keys, "_salt"], how)
+    salted = {side: _salted(rows, side, keys, frequent, side == unique) for side, rows in sides.items()}
+    joined = salted["left"].join(salted["right"], [*keys, "_salt"], how)
     # A copied row is known to have partners, so a copy that met none in its task is no lone row.
     left_copy, right_copy = F.col("_left_is_copy"), F.col("_right_is_copy")
     is_real = all_present([left_copy, right_copy]) | ~F.coalesce(left_copy, right_copy)
@@ -69,13 +74,31 @@ def lookup_join(rows: DataFrame, key: str, lookup: LocalData, lookup_key: str, s
     return joined.select(*as_columns([*rows.columns, *(name for name in table.columns if name != key)]))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], n_keys: int) -> DataFrame:
+    """Attach a narrow table with one row for each of at most ``n_keys`` keys; null is a key, and no row is lost.
+
+    Up to ``MAX_BROADCAST_ROWS`` it is broadcast. Beyond that the join is balanced.
+    """
+    if n_keys <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, summary, keys, "left", broadcast=True)
+    # Inside a struct, null equals null.
+    left, right = (side.withColumn("_keys", unnamed_struct(as_columns(keys))) for side in (rows, summary))
+    return balanced_join(left, right.drop(*keys), ["_keys"], "left", unique="right").drop("_keys")
+
+
 def _frequent_keys(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame | None:
     """The keys with more than one task's share of either side or of the pairs, and how to split them.
 
     There are fewer than three per task. They are fixed as a local table so that both sides agree.
     """
+    spark = next(iter(sides.values())).sparkSession
+    sizes = {side: rows.count() for side, rows in sides.items()}
+    if max(sizes.values()) * _SAMPLE_SHARE < _MIN_SIGHTINGS:
+        return None
+    wanted = _SAMPLES_PER_TASK * shuffle_width(spark)
+    shares = {side: min(_SAMPLE_SHARE, wanted / max(sizes.get(side, 0), 1)) for side in ("left", "right")}
     sample = union_all(
-        rows.select(*as_columns(keys), F.lit(side).alias("_side")).sample(fraction=_SAMPLE_SHARE, seed=seed)
+        rows.select(*as_columns(keys), F.lit(side).alias("_side")).sample(fraction=shares[side], seed=seed)
         for seed, (side, rows) in enumerate(sides.items())
     )
     sightings = sample.groupBy(*as_columns(keys)).agg(
@@ -86,25 +109,29 @@ def _frequent_keys(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFram
     totals = over_table(sightings, F.array(*(F.sum(load) for load in loads)))
     share = F.greatest(*(F.try_divide(load, F.col("_totals")[index]) for index, load in enumerate(loads)))
 
-    spark = sample.sparkSession
     tasks = share * shuffle_width(spark)
+    has_more_on_left = on_left / shares["left"] >= on_right / shares["right"]
     found = (
         sightings.withColumn("_totals", totals)
         .where((tasks > 1) & (F.greatest(on_left, on_right) >= _MIN_SIGHTINGS))
         .select(
             *as_columns(keys),
             F.ceil(tasks * PIECES_PER_TASK).cast("int").alias("_ways"),
-            F.when(on_left >= on_right, "left").otherwise("right").alias("_dealt_side"),
+            F.when(has_more_on_left, "left").otherwise("right").alias("_dealt_side"),
         )
         .toArrow()
     )
     return from_arrow(spark, found) if found.num_rows else None
 
 
-def _salted(rows: DataFrame, side: Side, keys: Sequence[str], frequent: DataFrame) -> DataFrame:
-    ways = F.coalesce("_ways", F.lit(1))
+def _salted(rows: DataFrame, side: Side, keys: Sequence[str], frequent: DataFrame, is_unique: bool) -> DataFrame:
+    """Give the rows their salts. Only those that are dealt out need the sort of :func:`with_salt`."""
+    marked = join_null_safe(rows, frequent, keys, "left", broadcast=True)
+    ways, is_frequent = F.col("_ways"), F.col("_ways").isNotNull()
     # Null keys match nothing, so they are dealt out on both sides.
-    is_copy = F.coalesce(F.col("_dealt_side") != side, F.lit(False)) & all_present(keys)
-    dealt = with_salt(join_null_safe(rows, frequent, keys, "left", broadcast=True), "_salt", ways)
-    salts = F.when(is_copy, F.sequence(F.lit(0), ways - 1)).otherwise(F.array("_salt"))
-    return dealt.select(*as_columns(rows.columns), is_copy.alias(f"_{side}_is_copy"), F.explode(salts).alias("_salt"))
+    is_copy = is_frequent & (F.col("_dealt_side") != side) & all_present(keys)
+    is_dealt = F.lit(False) if is_unique else is_frequent & ~is_copy
+    salts = F.sequence(F.lit(0), F.when(is_copy, ways - 1).otherwise(0))
+    others = marked.where(~is_dealt).withColumn("_salt", F.explode(salts))
+    salted = others.union(with_salt(marked.where(is_dealt), "_salt", ways))
+    return salted.select(*as_columns(rows.columns), is_copy.alias(f"_{side}_is_copy"), "_salt")

@@ -9,26 +9,39 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.names import as_column, as_columns
 from tallyforge.functions.numbers import count_or_zero
-from tallyforge.operators.series import position, with_series_features
-from tallyforge.plans.ordering import Order, SortKey, sort_columns
-from tallyforge.plans.windows import Feature, SlicedWindow, with_features
+from tallyforge.operators import joins
+from tallyforge.operators.series import position, running_sum, with_series_features
+from tallyforge.plans.ordering import Order, SortKey, sort_columns, sort_keys
+from tallyforge.plans.windows import Feature, SlicedWindow, WindowStep, with_windows
+from tallyforge.plans.workspace import materialize
 
 
 def with_ranks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    by: SortKey | str,
-    ranks: Mapping[str, Feature],
-    *,
-    source: DataFrame | None = None,
-    slices: int | None = None,
+    rows: DataFrame, keys: Sequence[str], by: SortKey | str, ranks: Mapping[str, Feature], *, slices: int | None = None
 ) -> DataFrame:
     """Add ranks by one column within each group; no keys ranks the whole table.
 
     Neither a large group nor a very frequent value ends up in one task. Nulls tie with each
     other and are the smallest value.
     """
-    return with_features(rows, keys, [by], ranks, source=source, spread_ties=True, slices=slices)
+    return with_windows(rows, WindowStep(keys, [by], ranks, spread_ties=True), slices=slices)
+
+
+def with_table_ranks(
+    rows: DataFrame, by: SortKey | str, *, gapped: str = "rank", dense: str = "dense_rank"
+) -> DataFrame:
+    """Add each row's :func:`rank` and :func:`dense_rank` in the whole table, for a column with many ties.
+
+    Only the distinct values are ranked, with their counts. If they are few enough to broadcast, the
+    rows are neither sorted nor shuffled; otherwise the values are ranked in slices and joined back.
+    """
+    (key,) = sort_keys([by])
+    counts = materialize(rows.groupBy(as_column(key.name)).agg(F.count("*").alias("_n_rows")), "value-counts")
+    n_values = counts.count()
+    features = {gapped: lambda window: running_sum("_n_rows")(window) - F.col("_n_rows") + 1, dense: position()}
+    slices = 1 if n_values <= joins.MAX_BROADCAST_ROWS else None
+    ranked = with_series_features(counts, [], [key], features, slices=slices).drop("_n_rows")
+    return joins.join_summary(rows, ranked, [key.name], n_values)
 
 
 def rank() -> Feature:

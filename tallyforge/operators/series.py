@@ -20,7 +20,7 @@ from tallyforge.functions.arrays import array_sum
 from tallyforge.functions.names import ColumnOrName, as_column
 from tallyforge.functions.numbers import add_present, count_or_zero
 from tallyforge.plans.ordering import Order, unnamed_struct
-from tallyforge.plans.windows import Feature, SlicedWindow, with_features
+from tallyforge.plans.windows import Feature, SlicedWindow, WindowStep, with_windows
 
 
 def with_series_features(
@@ -35,9 +35,9 @@ def with_series_features(
     """Add the features of the series that ``keys`` tell apart; no keys means one series.
 
     Null is a key like any other. End ``order`` with a unique column, since the order of tied
-    rows is arbitrary. See :func:`tallyforge.plans.windows.with_features` for the other options.
+    rows is arbitrary. See :func:`tallyforge.plans.windows.with_windows` for the other options.
     """
-    return with_features(rows, keys, order, features, source=source, slices=slices)
+    return with_windows(rows, WindowStep(keys, order, features), source=source, slices=slices)
 
 
 def position() -> Feature:

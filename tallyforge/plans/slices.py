@@ -11,12 +11,12 @@ sample only decides how even they are.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -33,6 +33,8 @@ _MIN_ROWS_PER_SLICE = 2000
 _SAMPLES_PER_SLICE = 16
 # A group is cut once it would take half as long again as a task with an even share of the rows.
 _TOLERATED_OVERLOAD = 1.5
+# Values of these types come back from Python as the same literals, so scans can be filtered by them.
+_FILTERABLE_TYPES = {"string", "boolean", "tinyint", "smallint", "int", "bigint"}
 
 _MICROSECOND_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -42,12 +44,16 @@ _MICROSECOND_JSON = {
 
 @dataclass(frozen=True)
 class Slicing:
-    """Cut points in a table that is imagined sorted by the hash of its keys, then by its order."""
+    """Cut points in a table that is imagined sorted by the hash of its keys, then by its order.
+
+    ``key_values`` lists what the cut groups hold in those keys by which a scan can be filtered.
+    """
 
     keys: Sequence[str]
     order: list[SortKey]
     point_type: StructType
     points: list[Row]
+    key_values: dict[str, set[Any]]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, found by binary search. Within a group, later rows never get a lower slice."""
@@ -68,8 +74,9 @@ class Slicing:
         return hashed.withColumn(SLICE, F.when(self.in_cut_group(), found).otherwise(0))
 
     def in_cut_group(self) -> Column:
-        """True on the assigned rows of the groups that may span slices."""
-        return F.col(_GROUP_HASH).isin(sorted({point.group_hash for point in self.points}))
+        """True on the assigned rows of the groups that may span slices. Its tests of key values reach the scan."""
+        has_cut_hash = F.col(_GROUP_HASH).isin(sorted({point.group_hash for point in self.points}))
+        return has_cut_hash & all_of(is_among(key, values) for key, values in self.key_values.items())
 
     def on_cut_point(self) -> Column:
         """True on assigned rows that tie with the cut point at the end of their slice."""
@@ -87,43 +94,70 @@ class Slicing:
         return [F.get(constant[key.name], index) for key in self.order]
 
 
-def find_slicing(rows: DataFrame, keys: Sequence[str], order: Order, slices: int | None = None) -> Slicing | None:
-    """Count and sample the table to choose its cut points; ``None`` if no group needs cutting.
+def find_slicings(
+    rows: DataFrame, windows: Sequence[tuple[Sequence[str], Order]], slices: int | None = None
+) -> list[Slicing | None]:
+    """The cut points for each pair of keys and order, all from one count and one sample of the table.
 
-    ``slices`` overrides the choice: the table is cut into that many, whatever its groups' sizes.
+    A window in which no group needs cutting gets ``None``. ``slices`` overrides the choice: the table
+    is cut into that many, whatever its groups' sizes.
     """
-    if slices == 1:
-        return None
-    own_order = sort_keys(order)
-    full_order = [SortKey(_GROUP_HASH), *own_order] if keys else own_order
-    positions = rows.select(_group_hash(keys).alias(_GROUP_HASH), *(as_column(key.name) for key in own_order))
-
-    n_rows = max(rows.count(), 1)
+    n_rows = 0 if slices == 1 else rows.count()
+    if n_rows <= (0 if slices else 2 * _MIN_ROWS_PER_SLICE):
+        return [None] * len(windows)
     width = shuffle_width(rows.sparkSession)
-    n_slices = min(slices or min(PIECES_PER_TASK * width, max(2, n_rows // _MIN_ROWS_PER_SLICE)), MAX_SLICES)
-    sample = _sorted_sample(positions, full_order, n_slices * _SAMPLES_PER_SLICE, n_rows)
-    points = [sample[cut * len(sample) // n_slices] for cut in range(1, n_slices)]
+    n_slices = min(slices or min(PIECES_PER_TASK * width, n_rows // _MIN_ROWS_PER_SLICE), MAX_SLICES)
+    too_large_share = max(2 * _MIN_ROWS_PER_SLICE / n_rows, _TOLERATED_OVERLOAD / width)
+
+    size = n_slices * _SAMPLES_PER_SLICE
+    drawn = rows.sample(fraction=min(1.0, size / n_rows), seed=0).limit(2 * size).coalesce(1)
+    samples = drawn.select(*(_sampled_point(rows, keys, order) for keys, order in windows)).collect()
+
+    def cut(index: int, keys: Sequence[str], order: Order) -> Slicing | None:
+        sample = sorted((row[index] for row in samples), key=lambda point: point.place)
+        points = [sample[number * len(sample) // n_slices] for number in range(1, n_slices) if sample]
+        if slices is None:
+            samples_of = Counter(point.group_hash for point in sample)
+            points = [point for point in points if samples_of[point.group_hash] >= too_large_share * len(sample)]
+        if not points:
+            return None
+        values = {key: {point.keys[key] for point in points} for key in _filterable(rows, keys)}
+        return Slicing(keys, _full_order(keys, order), rows.select(*_position(keys, order)).schema, points, values)
+
+    return [cut(index, *window) for index, window in enumerate(windows)]
+
 
-    if keys and slices is None:
-        too_many_rows = max(2 * _MIN_ROWS_PER_SLICE, _TOLERATED_OVERLOAD * n_rows / width)
-        too_many_samples = math.ceil(too_many_rows / n_rows * len(sample))
-        samples_of = Counter(row.group_hash for row in sample)
-        points = [point for point in points if samples_of[point.group_hash] >= too_many_samples]
-    return Slicing(keys, full_order, positions.schema, points) if points else None
+def is_among(key: str, values: Collection[Any]) -> Column:
+    """Whether a column holds one of the values, which may include null. It is never null itself."""
+    column = as_column(key)
+    is_listed = column.isin(sorted(value for value in values if value is not None))
+    return column.isNull() | is_listed if None in values else column.isNotNull() & is_listed
+
+
+def _filterable(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    types = dict(rows.dtypes)
+    return [key for key in keys if types.get(key) in _FILTERABLE_TYPES]
 
 
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*as_columns(keys)) if keys else F.lit(0)
 
 
-def _sorted_sample(positions: DataFrame, order: list[SortKey], size: int, n_rows: int) -> list[Row]:
-    """About ``size`` positions and never more than twice as many; an empty table gives one of nulls."""
-    sample = (
-        positions.sample(fraction=min(1.0, size / n_rows), seed=0)
-        .limit(2 * size)
-        .coalesce(1)
-        .sortWithinPartitions(*sort_columns(order))
-        .select(F.col(_GROUP_HASH).alias("group_hash"), F.to_json(F.struct("*"), _MICROSECOND_JSON).alias("json"))
-        .collect()
+def _full_order(keys: Sequence[str], order: Order) -> list[SortKey]:
+    return [SortKey(_GROUP_HASH), *sort_keys(order)] if keys else sort_keys(order)
+
+
+def _position(keys: Sequence[str], order: Order) -> list[Column]:
+    return [_group_hash(keys).alias(_GROUP_HASH), *(as_column(key.name) for key in sort_keys(order))]
+
+
+def _sampled_point(rows: DataFrame, keys: Sequence[str], order: Order) -> Column:
+    """A sampled row as a cut point, with its ``place`` in the sample by Spark's own comparisons."""
+    by_hash = [_group_hash(keys)] if keys else []
+    in_order = Window.partitionBy(F.spark_partition_id()).orderBy(*by_hash, *sort_columns(order))
+    return F.struct(
+        F.row_number().over(in_order).alias("place"),
+        _group_hash(keys).alias("group_hash"),
+        F.struct(*as_columns(_filterable(rows, keys))).alias("keys"),
+        F.to_json(F.struct(*_position(keys, order)), _MICROSECOND_JSON).alias("json"),
     )
-    return sample or [Row(group_hash=0, json="{}")]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.names import as_columns
 from tallyforge.plans.ordering import Order, sort_columns, sort_keys
 from tallyforge.plans.skew import join_null_safe, shuffle_width, with_salt
-from tallyforge.plans.slices import SLICE, Slicing, find_slicing
+from tallyforge.plans.slices import SLICE, Slicing, find_slicings, is_among
 
 MAX_BROADCAST_VALUES = 4_000_000
 
@@ -162,33 +163,49 @@ class SlicedWindow:
 Feature = Callable[[SlicedWindow], Column]
 
 
-def with_features(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    features: Mapping[str, Feature],
-    *,
-    source: DataFrame | None = None,
-    spread_ties: bool = False,
-    slices: int | None = None,
-) -> DataFrame:
-    """Add one column per feature.
-
-    ``source`` is a cheaper table with the same rows, from which cut points and summaries are
-    taken: pass the original when ``rows`` already carries the features of another window.
+class WindowStep(NamedTuple):
+    """Features that share their keys and order.
 
     Rows that tie in ``order`` always share a slice. With ``spread_ties``, ties frequent enough to
     be hit by a cut point get a slice of their own that is salted over all tasks, which is valid
     for features that are equal on tied rows.
+    """
+
+    keys: Sequence[str]
+    order: Order
+    features: Mapping[str, Feature]
+    spread_ties: bool = False
+
+
+def with_windows(
+    rows: DataFrame, *steps: WindowStep, source: DataFrame | None = None, slices: int | None = None
+) -> DataFrame:
+    """Add one column per feature of each step.
+
+    The table is counted and sampled once for all steps. Where they share a key, only the rows of its
+    large groups are shuffled anew for each step, and all other rows once.
 
-    ``slices=1`` skips the search for large groups. Use it where their size has a known bound,
-    such as one row per calendar day.
+    ``source`` is a cheaper table with the same rows, from which cut points and summaries are taken.
+    ``slices=1`` skips the search for large groups. Use it where their size has a known bound, such
+    as one row per calendar day.
     """
     source = rows if source is None else source
-    window = SlicedWindow(keys, order, find_slicing(source, keys, order, slices), spread_ties)
-    results = {name: feature(window) for name, feature in features.items()}
-    answered = window.answer(rows, source).withColumns(results)
-    return answered.select(*as_columns(dict.fromkeys([*rows.columns, *results])))
+    slicings = find_slicings(source, [(step.keys, step.order) for step in steps], slices)
+
+    def applied(part: DataFrame, slicings: Sequence[Slicing | None]) -> DataFrame:
+        for step, slicing in zip(steps, slicings, strict=True):
+            window = SlicedWindow(step.keys, step.order, slicing, step.spread_ties)
+            results = {name: feature(window) for name, feature in step.features.items()}
+            answered = window.answer(part, source).withColumns(results)
+            part = answered.select(*as_columns(dict.fromkeys([*part.columns, *results])))
+        return part
+
+    cut = [slicing for slicing in slicings if slicing]
+    shared_keys = [key for slicing in cut for key in slicing.key_values if all(key in step.keys for step in steps)]
+    if len(steps) == 1 or not shared_keys:
+        return applied(rows, slicings)
+    is_large = is_among(shared_keys[0], {value for slicing in cut for value in slicing.key_values[shared_keys[0]]})
+    return applied(rows.where(~is_large), [None] * len(steps)).union(applied(rows.where(is_large), slicings))
 
 
 def _in_tie_slice() -> Column:

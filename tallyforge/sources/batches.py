@@ -9,13 +9,24 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.names import as_column
 
+_MONTHS_IN = {"year": 12, "month": 1}
+
 
 def by_period(rows: DataFrame, time: str, period: Literal["year", "month"]) -> list[DataFrame]:
     """One batch per calendar period that has rows, oldest first, then one for rows without a time.
 
-    Each batch is a filter on ``rows``, so this suits a backlog of a few periods. An empty table is
-    one empty batch.
+    Each batch is a filter on ``rows`` by a time range, which reaches the scan. An empty table is one
+    empty batch.
     """
-    first_day = F.unix_date(F.trunc(as_column(time).cast("date"), period))
+    moment = as_column(time)
+    first_day = F.unix_date(F.trunc(moment.cast("date"), period))
     starts = [row[0] for row in rows.select(first_day).distinct().collect()] or [None]
-    return [rows.where(first_day.eqNullSafe(start)) for start in sorted(starts, key=lambda day: (day is None, day))]
+
+    def batch(start: int | None) -> DataFrame:
+        if start is None:
+            return rows.where(moment.isNull())
+        day = F.date_from_unix_date(F.lit(start))
+        begin, end = (F.add_months(day, n).cast(rows.schema[time].dataType) for n in (0, _MONTHS_IN[period]))
+        return rows.where((moment >= begin) & (moment < end))
+
+    return [batch(start) for start in sorted(starts, key=lambda day: (day is None, day))]

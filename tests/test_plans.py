@@ -7,7 +7,12 @@ import re
 import pytest
 
 from tallyforge.jobs import clusters, credit, games, logins, mail, orders, quote_series, quote_statistics, recalls
-from tests.support import plan_of, settings
+from tallyforge.sources.batches import by_period
+from tallyforge.sources.tables import read_table
+from tests.support import data_dir, plan_of, settings
+
+# With this many partitions, the ticker that holds a tenth of the sample quotes is too large for one task.
+WIDE = {"spark.sql.shuffle.partitions": 200, "spark.sql.maxMetadataStringLength": 1000}
 
 
 @pytest.mark.parametrize(
@@ -41,7 +46,8 @@ def test_number_of_shuffles(spark, sample_dir, job, n_shuffles):
     ],
 )
 def test_only_the_needed_columns_are_read(spark, sample_dir, job, columns):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(job(spark, sample_dir)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        schemas = re.findall(r"\.parquet\].*ReadSchema: struct<(.*)>", plan_of(job(spark, sample_dir)))
 
     assert set(re.findall(r"(\w+):", ",".join(schemas))) == columns
 
@@ -57,3 +63,38 @@ def test_only_the_needed_columns_are_read(spark, sample_dir, job, columns):
 def test_filters_reach_the_scan(spark, sample_dir, job, pushed):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         assert pushed in plan_of(job(spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    ("job", "n_scans", "n_whole_scans", "n_shuffles"),
+    [
+        (quote_series.price_window_features, 7, 0, 12),
+        (quote_series.ticker_year_volume_features, 2, 1, 3),
+        (quote_series.price_global_rank, 1, 1, 1),
+    ],
+)
+def test_plans_for_skewed_quotes_on_many_partitions(spark, job, n_scans, n_whole_scans, n_shuffles):
+    with settings(spark, WIDE):
+        plan = plan_of(job(spark, data_dir("sf0.1")))
+
+    pushed = re.findall(r"prices\.parquet.*PushedFilters: (.*), ReadSchema", plan)
+    assert len(pushed) == n_scans and sum("(ticker," not in filters for filters in pushed) == n_whole_scans
+    assert plan.count(" Exchange ") == n_shuffles
+
+
+def test_the_quotes_of_ordinary_tickers_are_shuffled_once_beside_a_large_one(spark):
+    with settings(spark, WIDE):
+        plan = plan_of(quote_series.price_window_features(spark, data_dir("sf0.1")))
+
+    ordinary, _ = plan.split("ReadSchema", 1)
+    assert ordinary.count(" Exchange ") == 1 and "Not(" in ordinary
+
+
+@pytest.mark.parametrize(
+    ("table", "time", "period"), [("installs", "installed_at", "month"), ("prices", "received_at", "year")]
+)
+def test_a_batchs_time_range_reaches_the_scan(spark, sample_dir, table, time, period):
+    with settings(spark, WIDE):
+        plan = plan_of(by_period(read_table(spark, sample_dir, table), time, period)[0])
+
+    assert f"GreaterThanOrEqual({time}," in plan and f"LessThan({time}," in plan

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyforge.operators import ranks, series
-from tallyforge.operators.ranks import first_rows, with_ranks
+from tallyforge.operators import joins, ranks, series
+from tallyforge.operators.ranks import first_rows, with_ranks, with_table_ranks
 from tallyforge.operators.series import with_series_features
 from tallyforge.plans.ordering import desc, sort_columns
-from tallyforge.plans.slices import SLICE, find_slicing
+from tallyforge.plans.slices import SLICE, find_slicings
+from tallyforge.plans.windows import WindowStep, with_windows
 from tallyforge.sources.local import local_table
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 
@@ -109,6 +110,41 @@ def test_ranks_equal_plain_windows(readings, keys, by, slices):
     assert_same_rows(with_ranks(readings, keys, by, features, slices=slices), expected)
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_table_ranks_equal_plain_windows(readings, monkeypatch, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
+    window = Window.orderBy(F.desc("score"))
+
+    ranked = with_table_ranks(readings, desc("score"))
+
+    assert_same_rows(ranked, readings.select("*", F.rank().over(window), F.dense_rank().over(window)))
+
+
+def test_table_ranks_of_many_values_are_sliced_and_salted(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1000)
+    window = Window.orderBy("value")
+
+    ranked = with_table_ranks(skewed, "value")
+
+    assert SLICE in plan_of(ranked) and "_salt" in plan_of(ranked)
+    assert_same_rows(ranked, skewed.select("*", F.rank().over(window), F.dense_rank().over(window)))
+
+
+@pytest.mark.parametrize("null_key", [-1, 7])
+def test_several_windows_split_off_the_large_group_without_losing_rows(skewed, null_key):
+    rows = skewed.select("id", F.nullif("key", F.lit(null_key)).alias("key"), (F.col("id") % 2).alias("part"))
+    steps = [
+        WindowStep(["key"], ["id"], {"before": series.previous("id")}),
+        WindowStep(["key", "part"], [desc("id")], {"place": series.position()}),
+    ]
+
+    result = with_windows(rows, *steps)
+
+    plain = [Window.partitionBy(*step.keys).orderBy(*sort_columns(step.order)) for step in steps]
+    assert "Union" in plan_of(result)
+    assert_same_rows(result, rows.select("*", F.lag("id").over(plain[0]), F.row_number().over(plain[1])))
+
+
 @pytest.mark.parametrize(
     ("data_type", "values"),
     [
@@ -137,7 +173,7 @@ def test_days_since_skips_the_rows_own_event(spark):
 
 
 def test_only_a_large_group_is_cut_and_into_even_slices(skewed):
-    slicing = find_slicing(skewed, ["key"], ["id"])
+    (slicing,) = find_slicings(skewed, [(["key"], ["id"])])
 
     sizes = rows_of(slicing.assign(skewed).groupBy("key", SLICE).count())
 
