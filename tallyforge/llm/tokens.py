@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -22,6 +23,10 @@ TOKEN_TYPE = "<u4"
 # The larger a chunk, the smaller the share of its words that are distinct.
 _CHUNK_BYTES = 8 * 2**20
 _ENCODED_AT_ONCE_BYTES = 2**17
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ž]+$"
+# Byte-level vocabularies spell the bytes that Latin-1 cannot show with the characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_STAND_INS = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -76,36 +81,54 @@ def _load(definition: str) -> Tokenizer:
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
-    """The ids of each text. Where the tokenizer allows it, each distinct word is encoded only once."""
+    """The ids of each text. With plain byte-level BPE, each distinct word is encoded only once."""
+    if not _is_plain_byte_level(tokenizer):
+        return list(_by_tokenizer(tokenizer, texts.cast(pa.string())).to_numpy(zero_copy_only=False))
     data = b"".join(texts.to_pylist())
     text_bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
-    is_bound = _word_ends(data) if _never_joins_words(tokenizer) else np.zeros(len(data) + 1, bool)
+    is_bound = _word_ends(data)
     is_bound[text_bounds] = True
     bounds = np.flatnonzero(is_bound)
     parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
     parts = parts.dictionary_encode()
 
-    def ids_of(strings: pa.Array) -> pa.Array:
-        encodings = tokenizer.encode_batch_fast(strings.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-
-    distinct = [ids_of(parts.dictionary[rows]) for rows in chunks(parts.dictionary, _ENCODED_AT_ONCE_BYTES)]
-    ids = pa.concat_arrays(distinct).take(parts.indices)
+    is_word = pc.match_substring_regex(parts.dictionary, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    words, others = parts.dictionary.filter(is_word), parts.dictionary.filter(~is_word)
+    distinct = pa.concat_arrays([_by_model(tokenizer, words), _by_tokenizer(tokenizer, others)])
+    places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+    ids = distinct.take(places[parts.indices])
     return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, text_bounds[1:-1])])
 
 
-def _never_joins_words(tokenizer: Tokenizer) -> bool:
-    """Whether a space after a visible character always begins a token, as in plain byte-level BPE."""
+def _by_tokenizer(tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
+    groups = (strings[rows].to_pylist() for rows in chunks(strings, _ENCODED_AT_ONCE_BYTES))
+    encodings = (one for group in groups for one in tokenizer.encode_batch_fast(group, add_special_tokens=False))
+    return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.uint32()), size=len(strings))
+
+
+def _by_model(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Words that need no further splitting go straight to the merge rules, which is several times faster."""
+    spelled = (word.decode("latin-1").translate(_STAND_INS) for word in words.cast(pa.large_binary()).to_pylist())
+    ids = ([token.id for token in tokens] for tokens in map(tokenizer.model.tokenize, spelled))
+    return pa.array(ids, pa.list_(pa.uint32()), size=len(words))
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether texts are split by the standard byte-level pattern alone, and special tokens look like ``<|name|>``."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    return is_plain and tokenizer.normalizer is None and not any(t.rstrip or " " in t.content for t in added)
+    is_standard = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    are_tags = all(re.fullmatch(r"<[\w|/]+>", token.content) and not token.rstrip for token in added)
+    return is_standard and are_tags and tokenizer.normalizer is None
 
 
 def _word_ends(data: bytes) -> np.ndarray:
-    """Flag the spaces that follow printable ASCII or a character from U+00C0 to U+07FF, none of which is blank."""
+    """Flag places that no token spans: before a space after a visible character, and before . or , after a letter."""
     octets = np.frombuffer(b"\0\0" + data + b"\0", np.uint8)
-    previous, lead = octets[1:-1], octets[:-2]
-    return (octets[2:] == ord(" ")) & (((previous > 0x20) & (previous < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF)))
+    lead, previous, here = octets[:-2], octets[1:-1], octets[2:]
+    # Printable ASCII, or U+00C0 to U+07FF, among which there is no white space.
+    after_visible = ((previous > 0x20) & (previous < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    after_letter = (previous >= ord("a")) & (previous <= ord("z"))
+    return (after_visible & (here == ord(" "))) | (after_letter & ((here == ord(".")) | (here == ord(","))))
 
 
 def _pieces(ids: pa.Array, encoded: list[np.ndarray], max_length: int, end_id: int) -> pa.RecordBatch:
