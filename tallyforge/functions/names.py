@@ -25,3 +25,17 @@ def as_columns(values: Iterable[ColumnOrName]) -> list[Column]:
     if isinstance(values, str):
         raise TypeError(f"expected a list of columns, got the string {values!r}")
     return [as_column(value) for value in values]
+
+
+def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """The wanted names, with a number for any that would clash, even by case alone: ``office (2)``."""
+    used = {name.lower() for name in taken}
+    names = []
+    for base in wanted:
+        name, attempt = base, 1
+        while name.lower() in used:
+            attempt += 1
+            name = f"{base} ({attempt})"
+        used.add(name.lower())
+        names.append(name)
+    return names

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,8 @@ from tallyforge.operators.columns import select_numeric
 from tallyforge.operators.distributions import box_stats, density_curve, describe, histogram
 from tallyforge.operators.outliers import approximate_fences, exact_fences, flag_outliers
 from tallyforge.operators.profile import column_profile, correlation_matrix, frequency_table
-from tallyforge.operators.reshape import Crosstab, TooManyCategories
+from tallyforge.operators.reshape import Crosstab
+from tallyforge.operators.sets import union_all
 from tallyforge.plans.concurrency import run_together
 from tallyforge.plans.workspace import output_folder
 from tallyforge.sources.outputs import deliver
@@ -26,8 +26,6 @@ AGE_BIN_EDGES = range(0, 100, 5)
 MISSING_NUMBER = -99
 SEX_CODES = {"male": 1, "female": 0}
 
-log = logging.getLogger(__name__)
-
 
 def credit_exploration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the tables of a first exploration in one run, and return the summary of balance and dependents.
@@ -77,15 +75,17 @@ def age_class_frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_occupation_crosstab(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count accounts for each age class and occupation; write the wide table and return the long one."""
+    """Count accounts for each age class and occupation; write the wide table and return the long one.
+
+    Occupations beyond what Spark can pivot go on in ``age_occupation_wide_2`` and so forth, and
+    ``age_occupation_index`` gives every occupation's sheet and column.
+    """
     counts = Crosstab(_accounts(spark, data_dir), "age_class", "occupation", count="n_accounts")
-    try:
-        first, *further = counts.wide()
-    except TooManyCategories as limit:
-        log.warning("only the long table is made, since %s", limit)
-    else:
-        sheets = {f"age_occupation_wide_{number}": sheet for number, sheet in enumerate(further, start=2)}
-        deliver({"age_occupation_wide": first, **sheets}, output_dir)
+    folder, indexes = output_folder(spark, output_dir), []
+    for number, table, index in counts.wide():
+        deliver({"age_occupation_wide" if number == 1 else f"age_occupation_wide_{number}": table}, folder)
+        indexes.append(index)
+    deliver({"age_occupation_index": union_all(indexes)}, folder)
     return counts.long()
 
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from typing import Any
+from collections.abc import Iterable, Iterator, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyforge.functions.names import as_column, as_columns, quoted
+from tallyforge.functions.names import as_column, as_columns, distinct_names, quoted
 from tallyforge.functions.numbers import count_or_zero
 from tallyforge.operators.series import position, with_series_features
 from tallyforge.plans.skew import join_null_safe, shuffle_width
 from tallyforge.plans.workspace import materialize
+from tallyforge.sources.local import local_table
 
 _CELLS_PER_PIECE = 1000
 _MAX_BROADCAST_VALUES = 100_000
@@ -47,7 +49,7 @@ def pivot_sum(
     after their category. Names that would clash, even by case alone, get a number: ``office (2)``.
     """
     categories = list(find_categories(rows, across) if categories is None else categories)
-    names = _distinct_names((prefix + _category_name(category) for category in categories), taken=keys)
+    names = distinct_names((prefix + _category_name(category) for category in categories), taken=keys)
     # Spark's pivot cannot resolve names with dots or backticks, so it works on plain ones.
     plain_keys = [f"_key_{index}" for index in range(len(keys))]
     plain = rows.select(*as_columns([*keys, across, value])).toDF(*plain_keys, "_across", "_value")
@@ -63,6 +65,14 @@ def find_categories(rows: DataFrame, column: str) -> list[Any]:
     return [row[0] for row in found]
 
 
+class Sheet(NamedTuple):
+    """A wide table, and its ``index``: each value with its ``sheet`` number and ``column_name``."""
+
+    number: int
+    table: DataFrame
+    index: DataFrame
+
+
 class Crosstab:
     """The number of rows for each combination of two columns' values, where null is a value too.
 
@@ -72,15 +82,20 @@ class Crosstab:
     def __init__(self, rows: DataFrame, down: str, across: str, *, count: str = "n_rows"):
         self._down, self._across, self._count = down, across, count
         self._cells = materialize(rows.groupBy(*as_columns([down, across])).agg(F.count("*").alias(count)), "cells")
+        values = materialize(self._cells.select(as_column(across)).distinct(), "categories")
+        self._n_values = values.count()
+        self._numbered = with_series_features(values, [], [across], {"_number": position()})
 
-    def wide(self, columns_per_sheet: int = 1000) -> list[DataFrame]:
-        """A row per value of ``down`` and a column per value of ``across``, continued on further sheets if need be.
+    def wide(self) -> Iterator[Sheet]:
+        """A row per value of ``down`` and a column per value of ``across``, however many there are.
 
-        Raises ``TooManyCategories`` beyond the number of columns that Spark allows a pivot.
+        That is one table for as many values as Spark can pivot (``spark.sql.pivotMaxValues``).
+        Further values go on in further sheets.
         """
-        values = find_categories(self._cells, self._across)
-        starts = range(0, max(len(values), 1), columns_per_sheet)
-        return [self._sheet(values[start : start + columns_per_sheet]) for start in starts]
+        width = int(self._cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+        for number, start in enumerate(range(0, max(self._n_values, 1), width), start=1):
+            own = self._numbered.where(F.col("_number").between(start + 1, start + width)).collect()
+            yield self._sheet(number, [value for value, _ in sorted(own, key=lambda row: row["_number"])])
 
     def long(self) -> DataFrame:
         """A row per combination, with 0 where it does not occur, for any number of values on either side.
@@ -89,10 +104,7 @@ class Crosstab:
         bounded length, and a join on the number puts the values in.
         """
         down, across = as_column(self._down), as_column(self._across)
-        values = self._cells.select(across).distinct()
-        n_values = values.count()
-        numbered = with_series_features(values, [], [self._across], {"_number": position()})
-
+        numbered, n_values = self._numbered, self._n_values
         first_numbers = F.sequence(F.lit(1), F.lit(max(n_values, 1)), F.lit(_CELLS_PER_PIECE))
         last_number = F.least(F.col("_first") + (_CELLS_PER_PIECE - 1), F.lit(n_values))
         grid = (
@@ -107,24 +119,14 @@ class Crosstab:
         filled = join_null_safe(combinations.select(down, across), self._cells, [self._down, self._across], "left")
         return filled.withColumn(self._count, count_or_zero(self._count))
 
-    def _sheet(self, values: list[Any]) -> DataFrame:
+    def _sheet(self, number: int, values: list[Any]) -> Sheet:
         sums = pivot_sum(self._cells, [self._down], self._across, self._count, categories=values)
         down, *cells = map(quoted, sums.columns)
-        return sums.selectExpr(down, *(f"coalesce({cell}, 0L) AS {cell}" for cell in cells))
+        table = sums.selectExpr(down, *(f"coalesce({cell}, 0L) AS {cell}" for cell in cells))
+        places = [(value, number, name) for value, name in zip(values, sums.columns[1:], strict=True)]
+        schema = StructType([self._cells.schema[1]]).add("sheet", "integer").add("column_name", "string")
+        return Sheet(number, table, local_table(sums.sparkSession, places, schema))
 
 
 def _category_name(category: Any) -> str:
     return "(null)" if category is None else str(category) or "(empty)"
-
-
-def _distinct_names(wanted: Iterable[str], taken: Sequence[str]) -> list[str]:
-    used = {name.lower() for name in taken}
-    names = []
-    for base in wanted:
-        name, attempt = base, 1
-        while name.lower() in used:
-            attempt += 1
-            name = f"{base} ({attempt})"
-        used.add(name.lower())
-        names.append(name)
-    return names

@@ -16,6 +16,7 @@ def spark():
         "tests",
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Larger made-up tables are then processed by tasks rather than while planning.
             "spark.sql.execution.arrow.localRelationThreshold": "100kb",

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tallyforge.jobs import credit, plain_sql
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, settings
+from tests.support import add_file, assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 def test_exploration_writes_all_its_tables(spark, sample_dir, tmp_path):
@@ -38,12 +38,18 @@ def test_exploration_writes_all_its_tables(spark, sample_dir, tmp_path):
     assert sum(sum(row[1:]) for row in rows_of(written("age_occupation_wide"))) == n_accounts
 
 
-def test_too_many_occupations_for_columns_still_give_the_long_table(spark, odd_dir, caplog):
-    with settings(spark, {"spark.sql.pivotMaxValues": 3}):
-        counts = credit.age_occupation_crosstab(spark, odd_dir)
+@pytest.mark.parametrize(("n_occupations", "widths"), [(1001, [1001]), (10_001, [10_000, 1])])
+def test_the_wide_table_holds_every_occupation(spark, tmp_path, n_occupations, widths):
+    accounts = [{"age_class": str(n % 3), "occupation": f"job {n % n_occupations}"} for n in range(n_occupations + 50)]
+    add_file(tmp_path, "credit_accounts", accounts)
 
-    assert_matches_sql(counts, plain_sql("age_occupation_crosstab"), odd_dir)
-    assert "only the long table" in caplog.text
+    credit.age_occupation_crosstab(spark, str(tmp_path), str(tmp_path))
+
+    sheets = [pd.read_parquet(path).set_index("age_class") for path in sorted(tmp_path.glob("age_occupation_wide*"))]
+    index = pd.read_parquet(tmp_path / "age_occupation_index")
+    assert [sheet.shape for sheet in sheets] == [(3, width) for width in widths]
+    assert sum(sheet.to_numpy().sum() for sheet in sheets) == len(accounts)
+    assert_same_rows(index.to_numpy(), [(name, n, name) for n, sheet in enumerate(sheets, 1) for name in sheet])
 
 
 def test_the_profile_writes_the_numeric_columns(spark, odd_dir, tmp_path):

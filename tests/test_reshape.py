@@ -40,14 +40,18 @@ def test_wide_crosstab_keeps_lookalike_values_apart(spark):
     values = [None, "", "Kind", "a", "A", "null", "a"]
     rows = local_table(spark, [("x", value) for value in values] + [(None, "a")], "kind string, job string")
 
-    (sheet,) = Crosstab(rows, "kind", "job").wide()
+    ((_, sheet, index),) = Crosstab(rows, "kind", "job").wide()
 
     assert sheet.columns == ["kind", "(null)", "(empty)", "A", "Kind (2)", "a (2)", "null"]
     assert_same_rows(sheet, [("x", 1, 1, 1, 1, 2, 1), (None, 0, 0, 0, 0, 1, 0)])
+    assert_same_rows(index, zip([None, "", "A", "Kind", "a", "null"], [1] * 6, sheet.columns[1:], strict=True))
 
 
 def test_wide_crosstab_continues_on_further_sheets(spark):
-    sheets = Crosstab(spark.range(5).selectExpr("id % 2 AS down", "id"), "down", "id").wide(columns_per_sheet=2)
+    counts = Crosstab(spark.range(5).selectExpr("id % 2 AS down", "id"), "down", "id")
+
+    with settings(spark, {"spark.sql.pivotMaxValues": 2}):
+        sheets = [sheet.table for sheet in counts.wide()]
 
     assert [sheet.columns[1:] for sheet in sheets] == [["0", "1"], ["2", "3"], ["4"]]
     assert_same_rows(sheets[2], [(0, 1), (1, 0)])
