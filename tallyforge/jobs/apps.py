@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.plans.workspace import output_folder
+from tallyforge.similarity.backtest import backtest
 from tallyforge.similarity.candidates import approximate_cosines, neighbour_candidates
 from tallyforge.similarity.incremental import StoredSimilarity
 from tallyforge.similarity.matrix import build_matrix, matrix_columns, matrix_rows
@@ -47,29 +48,35 @@ def app_similarity_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_cosine_approx(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """Find the pairs of apps whose cosine reaches ``threshold`` from estimates, which cost less for popular apps."""
-    return approximate_cosines(_installed(spark, data_dir), threshold).selectExpr(*_APP_PAIR, "cosine AS approx_cosine")
+    installs = read_table(spark, data_dir, "installs").selectExpr("user_id AS `user`", "app_id AS item")
+    return approximate_cosines(installs, threshold).selectExpr(*_APP_PAIR, "cosine AS approx_cosine")
 
 
 def top_similar_apps(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """List each app's ``n`` most similar apps by Jaccard similarity, for a "users also have" shelf."""
-    return nearest_neighbours(neighbour_candidates(_installed(spark, data_dir), n), "jaccard", n).selectExpr(
+    return _jaccard_neighbours(_installed(spark, data_dir), n).selectExpr(
         "item AS app_id",
         "place AS neighbour_rank",
         "neighbour AS similar_app_id",
         "dot_product AS n_common_users",
-        "jaccard AS jaccard_similarity",
+        "closeness AS jaccard_similarity",
     )
 
 
 def app_recommendations(spark: SparkSession, data_dir: str, n: int = 5, n_neighbours: int = 10) -> DataFrame:
     """Recommend to each user ``n`` apps they lack: neighbours of their apps, scored by the users in common."""
     entries = _installed(spark, data_dir)
-    neighbours = nearest_neighbours(neighbour_candidates(entries, n_neighbours), "jaccard", n_neighbours)
-    return recommend(entries, neighbours, n).selectExpr(
+    return recommend(entries, _jaccard_neighbours(entries, n_neighbours), n).selectExpr(
         "`user` AS user_id", "place AS recommendation_rank", "item AS app_id", "score"
     )
 
 
+def app_measure_backtest(spark: SparkSession, data_dir: str, known_before: str = "2024-04-01") -> DataFrame:
+    """Compare the four similarity measures by how well earlier installs predict what users installed later."""
+    is_early = F.col("installed_at") < F.lit(known_before).cast("timestamp_ntz")
+    return backtest(read_table(spark, data_dir, "installs"), "user_id", "app_id", is_early)
+
+
 def app_similarity_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the installs, a month at a time, into a stored similarity table, and return that table."""
     stored = StoredSimilarity(spark, output_folder(spark, output_dir))
@@ -86,3 +93,7 @@ def app_similarity_incremental(spark: SparkSession, data_dir: str, output_dir: s
 
 def _installed(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_matrix(read_table(spark, data_dir, "installs"), "user_id", "app_id")
+
+
+def _jaccard_neighbours(entries: DataFrame, n: int) -> DataFrame:
+    return nearest_neighbours(neighbour_candidates(entries, ["jaccard"], n), ["jaccard"], n)

@@ -1,95 +1,185 @@
 """The pairs that can be near neighbours or clearly similar, found without going through all pairs.
 
-Most pairs owe their existence to a few *collectors*: users such as test devices who have nearly
-every item. Each item therefore gets a bit mask of its collectors, from which their part of any
-pair's count is read off exactly. A collector's items are then paired only with *leads*, the few
-items for which sharing nothing but collectors could be enough to matter.
+Most pairs owe their existence to *collectors*: users such as test devices who have very many
+items. Their entries are never paired in full. Instead each item lists its collectors, smallest
+first, and their part of any pair's count is read off the two lists exactly.
+
+Two items that share nothing but collectors meet at the first one that they share. They can have no
+more users in common than the shorter rest of their two lists, which bounds their similarity without
+looking further: this is the prefix and length filter of Xiao, Wang, Lin and Yu (2008). A bitmap of
+each list tightens the bound before a pair is shuffled (Sandes, Teodoro and Melo 2017). Neither loses
+a pair that matters, and both hold for any number of collectors.
 
 Everything here is for matrices whose weights are all 1.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.labels import recode
 from tallyforge.functions.randomness import stable_uniform
-from tallyforge.operators.joins import balanced_join
+from tallyforge.operators.joins import join_summary
 from tallyforge.operators.ranks import first_rows
+from tallyforge.operators.series import position, with_series_features
+from tallyforge.operators.sets import union_all
+from tallyforge.plans.skew import shuffle_width
 from tallyforge.plans.workspace import materialize
-from tallyforge.similarity.measures import with_item_columns, with_measures
-from tallyforge.similarity.products import BLOCK_LENGTH, dot_products
+from tallyforge.similarity.measures import closeness, with_item_columns, with_measures
+from tallyforge.similarity.neighbours import nearest_neighbours
+from tallyforge.similarity.products import BLOCK_LENGTH, add_up, user_products
 
-# One bit of a bigint each. Further users with long lists are paired in full, like everyone else.
-MAX_COLLECTORS = 63
 MIN_COLLECTION = BLOCK_LENGTH
-_MAX_UNSLICED_LIST = 10_000
 
+# A collector's items are compared in pieces of about this length.
+_PIECE_LENGTH = 1024
+# Further collectors share the bits of these 64-bit words, which loosens the bound little by little.
+_BITMAP_WORDS = 8
 # At the threshold, an estimate's standard error is about a quarter of the tolerated error.
 _STANDARD_ERRORS = 4
 
 
-def neighbour_candidates(entries: DataFrame, n: int) -> DataFrame:
-    """Pairs with their exact measures, among which are each item's ``n`` nearest by Jaccard or cosine.
+def neighbour_candidates(entries: DataFrame, measures: Sequence[str], n: int) -> DataFrame:
+    """Pairs with their exact measures, among which are each item's ``n`` nearest by each of the ``measures``.
 
-    Of items that have the same collectors, those with the fewest users gain most from sharing
-    them. So the first ``n + 1`` of them, ties to the lower item, beat the rest and are the leads.
+    The pairs of ordinary users, and those of items with similar lists of collectors, give every item
+    a provisional ``n``-th neighbour. It then only looks for leads that could match that one: of items
+    with the same collectors, the ``n + 1`` that gain most from them, and so beat all the others.
     """
-    matrix = _SplitMatrix(entries)
-    leads = first_rows(matrix.items, ["squared_norm", "item"], n + 1, keys=["collectors"])
-    return matrix.measure(matrix.ordinary, leads)
-
-
-def approximate_cosines(entries: DataFrame, threshold: float, *, error: float = 0.2, seed: int = 42) -> DataFrame:
+    matrix = _SplitMatrix(entries, F.count("*"))
+    if not matrix.n_collectors:
+        return matrix.measure(matrix.ordinary_pairs)
+    orders = {("item",) if measure == "dot_product" else ("squared_norm", "item") for measure in measures}
+    firsts = union_all(first_rows(matrix.collected, order, n + 1, keys=["collectors"]) for order in sorted(orders))
+    leads = materialize(firsts.drop("place").distinct(), "leads")
+    known = materialize(matrix.measure(matrix.ordinary_pairs, _alike_pairs(leads, 2 * (n + 1))), "pairs")
+
+    last_places = nearest_neighbours(known, measures, n).where(F.col("place") == n)
+    limits = last_places.groupBy("item").pivot("measure", list(measures)).max("closeness")
+    lead_marks = leads.select("item", F.lit(True).alias("is_lead"))
+    seekers = matrix.collected.join(limits, "item", "left").join(lead_marks, "item", "left")
+    # Any other item is at least as close to its leads as to a twin that shares just its collectors.
+    twin_shares, norm = F.when(F.col("is_lead").isNull(), F.size("collectors")).otherwise(0), F.col("squared_norm")
+    for name in measures:
+        seekers = seekers.withColumn(name, F.greatest(name, closeness(name, twin_shares, norm, norm)))
+
+    def could_match(shared: Column) -> Column:
+        return reduce(operator.or_, (closeness(name, shared) >= F.col(f"{name}_i") for name in measures))
+
+    further = add_up(matrix.collector_pairs(seekers, leads, could_match)).join(known, ["item_i", "item_j"], "anti")
+    return known.union(matrix.measure(further))
+
+
+def approximate_cosines(rows: DataFrame, threshold: float, *, error: float = 0.2, seed: int = 42) -> DataFrame:
     """``item_i``, ``item_j`` and an estimated ``cosine`` for the pairs that are likely to reach ``threshold``.
 
-    This is DIMSUM sampling (Zadeh and Carlsson, 2013). Entries of popular items are thinned out and
-    the others weighted up, so the estimate is unbiased and an item's cost grows only with the square
-    root of its users. Nearly all pairs at or above the threshold are returned and estimated within
-    the relative ``error``; rare items are not thinned at all.
+    ``rows`` has ``user`` and ``item``; repeats count once and rows with a null are ignored.
+
+    This is DIMSUM sampling (Zadeh and Carlsson, 2013). The rows of popular items are thinned out as
+    they are read, before any is shuffled, so an item's cost grows only with the square root of its
+    users. Nearly all pairs at or above the threshold are returned and estimated within the relative
+    ``error``; rare items are not thinned at all.
     """
     if not (0 < threshold <= 1 and 0 < error < 1):
         raise ValueError("threshold and error must lie between 0 and 1")
-    matrix = _SplitMatrix(entries)
-    n_users = F.col("squared_norm")
-    # Collectors alone give no pair a cosine above the larger of their shares in its two items.
-    leads = matrix.items.where(F.bit_count("collectors") / n_users >= threshold)
-
+    rows = rows.select("user", "item").dropna()
     oversampling = (_STANDARD_ERRORS / error) ** 2 / threshold
-    thinned = (
-        balanced_join(matrix.ordinary, matrix.items.where(n_users > oversampling), ["item"], "left", unique="right")
-        .select("user", "item", F.coalesce(F.sqrt(n_users / oversampling), F.lit(1.0)).alias("weight"))
-        .where(stable_uniform(F.struct("user", "item"), seed, "cosine") < 1 / F.col("weight"))
-    )
-    likely = matrix.measure(thinned, leads).where(F.col("cosine") >= threshold * (1 - error))
+    rates = rows.groupBy("item").agg(F.sqrt(oversampling / F.approx_count_distinct("user", 0.1)).alias("rate"))
+    popular = materialize(rates.where("rate < 1"), "popular-items")
+    rated = join_summary(rows, popular, ["item"], popular.count()).fillna({"rate": 1.0})
+    thinned = rated.where(stable_uniform(F.struct("user", "item"), seed, "cosine") < F.col("rate")).distinct()
+
+    # Thinning shrinks a dot product by both items' rates, so each squared norm must shrink by its rate twice.
+    matrix = _SplitMatrix(materialize(thinned, "entries").withColumn("weight", F.lit(1)), F.sum("rate"))
+    lowest = threshold * (1 - error)
+    collected = matrix.collected
+    close = matrix.collector_pairs(collected, collected, lambda shared: closeness("cosine", shared) >= lowest**2)
+    pairs = matrix.measure(matrix.ordinary_pairs, close)
+    likely = pairs.where(F.col("cosine") >= lowest)
     return likely.select("item_i", "item_j", F.least("cosine", F.lit(1.0)).alias("cosine"))
 
 
 class _SplitMatrix:
-    """A matrix taken apart into the entries of ``ordinary`` users and those of collectors.
+    """A stored matrix taken apart into the ``ordinary_pairs`` of most users and the items' lists of collectors.
 
-    ``items`` has each item's ``squared_norm`` and its mask of ``collectors``.
+    A collector has more items than a quarter of the root of all entries, which bounds those lists.
+    ``collected`` has the items that have any, with the numbers of their ``collectors``, those users'
+    ``lengths``, and a ``bitmap`` in which each of them flips one bit.
     """
 
-    def __init__(self, entries: DataFrame):
-        long_lists = entries.groupBy("user").count().where(F.col("count") > MIN_COLLECTION)
-        lengths = dict(long_lists.orderBy(F.desc("count"), "user").take(MAX_COLLECTORS))
-        collectors = list(lengths)
-        self._slices = 1 if max(lengths.values(), default=0) <= _MAX_UNSLICED_LIST else None
-        is_collector = F.col("user").isin(collectors)
-        self.ordinary, self._collected = entries.where(~is_collector), entries.where(is_collector)
-
-        bit = F.when(is_collector, recode("user", {user: 2**place for place, user in enumerate(collectors)}))
-        mask = F.bit_or(bit.otherwise(0).cast("bigint"))
-        items = entries.groupBy("item").agg(F.count("*").alias("squared_norm"), mask.alias("collectors"))
-        self.items = materialize(items, "items")
-
-    def measure(self, ordinary: DataFrame, leads: DataFrame) -> DataFrame:
-        """Measures of the pairs that share a user in ``ordinary``, or that share a collector and include a lead."""
-        # With a weight of 0, a collector's entries only bring pairs about. The masks do the counting.
-        collected = self._collected.join(leads.select("item", F.lit(True).alias("is_lead")), "item", "left")
-        entries = ordinary.withColumn("is_lead", F.lit(True)).unionByName(collected.withColumn("weight", F.lit(0)))
-        pairs = with_item_columns(dot_products(entries, involving="is_lead", slices=self._slices), self.items)
-        shared_collectors = F.bit_count(F.col("collectors_i").bitwiseAND(F.col("collectors_j")))
-        return with_measures(pairs.withColumn("dot_product", F.col("dot_product") + shared_collectors))
+    def __init__(self, entries: DataFrame, squared_norm: Column):
+        shortest = max(MIN_COLLECTION, math.isqrt(entries.count()) // 4)
+        lengths = entries.groupBy("user").agg(F.count("*").alias("length"))
+        collectors = materialize(lengths.where(F.col("length") > shortest), "collectors")
+        self.n_collectors = collectors.count()
+        numbered = with_series_features(collectors, [], ["length", "user"], {"number": position()}, slices=1)
+        marked = join_summary(entries, numbered, ["user"], self.n_collectors)
+        is_collector = F.col("length").isNotNull()
+        # Ordinary lists are short by definition, so none needs cutting.
+        self.ordinary_pairs = user_products(marked.where(~is_collector).select("user", "item", "weight"), slices=1)
+
+        self._n_words = min(self.n_collectors // 64 + 1, _BITMAP_WORDS)
+        word, bit = F.floor(F.col("number") / 64) % self._n_words, F.expr("shiftleft(1L, int(number % 64))")
+        bitmap = F.array(*(F.bit_xor(F.when(word == index, bit).otherwise(0)) for index in range(self._n_words)))
+        listed = F.sort_array(F.collect_list(F.when(is_collector, F.struct("number", "length"))))
+        items = marked.groupBy("item").agg(squared_norm, listed["number"], listed["length"], bitmap)
+        self._items = materialize(items.toDF("item", "squared_norm", "collectors", "lengths", "bitmap"), "items")
+        self.collected = self._items.where(F.size("collectors") > 0)
+
+    def measure(self, *products: DataFrame) -> DataFrame:
+        """The measures of the given pairs that share a user, with their common collectors added to their counts."""
+        pairs = with_item_columns(add_up(reduce(DataFrame.union, products)), self._items.drop("lengths"))
+        dot_product = F.col("dot_product") + F.size(F.array_intersect("collectors_i", "collectors_j"))
+        return with_measures(pairs.withColumn("dot_product", dot_product)).where("dot_product > 0")
+
+    def collector_pairs(
+        self, seekers: DataFrame, sought: DataFrame, is_enough: Callable[[Column], Column]
+    ) -> DataFrame:
+        """The pairs whose most possible common collectors pass ``is_enough``. Seekers' columns end in ``_i`` there.
+
+        Sought items with the same norm and the same number of ``remaining`` collectors are first tested
+        as one block. Each collector's seekers are dealt into pieces, and every piece meets all its blocks.
+        """
+        blocks = (
+            _per_collector(sought)
+            .withColumnsRenamed({"squared_norm": "squared_norm_j", "remaining": "remaining_j"})
+            .groupBy("collector", "n_pieces", "piece", "squared_norm_j", "remaining_j")
+            .agg(F.collect_list(F.struct("item", "size", "bitmap")).alias("block"))
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
+        )
+        # A fixed number of tasks, because pieces are small in bytes but large in work.
+        asking = _per_collector(seekers).repartition(shuffle_width(seekers.sparkSession), "collector", "piece")
+        asking = asking.toDF(*(f"{name}_i" for name in asking.columns))
+        by_rest = F.least("remaining_i", "remaining_j")
+        meets = (F.col("collector_i") == F.col("collector")) & (F.col("piece_i") == F.col("piece"))
+        pairs = asking.join(blocks, meets & is_enough(by_rest)).select("*", F.inline("block"))
+
+        differing = sum(F.expr(f"bit_count(bitmap_i[{index}] ^ bitmap[{index}])") for index in range(self._n_words))
+        by_bitmap = F.shiftright(F.col("size_i") + F.col("size") - differing, 1)
+        return _uncounted_pairs(pairs.where(is_enough(F.least(by_rest, by_bitmap))))
+
+
+def _per_collector(items: DataFrame) -> DataFrame:
+    listed = items.select("*", F.size("collectors").alias("size"), F.posexplode("collectors").alias("at", "collector"))
+    n_pieces = F.ceil(F.get("lengths", "at") / _PIECE_LENGTH)
+    added = {"remaining": F.col("size") - F.col("at"), "piece": F.pmod(F.xxhash64("item"), n_pieces)}
+    return listed.withColumns({**added, "n_pieces": n_pieces}).drop("collectors", "lengths")
+
+
+def _alike_pairs(items: DataFrame, run_length: int) -> DataFrame:
+    """The pairs within short runs of the items, sorted by their collectors."""
+    order = ["collectors", "squared_norm", "item"]
+    placed = with_series_features(items.select(*order), [], order, {"place": position()})
+    runs = placed.groupBy(F.ceil(F.col("place") / run_length)).agg(F.collect_list("item").alias("run"))
+    return _uncounted_pairs(runs.withColumn("item_i", F.explode("run")).withColumn("item", F.explode("run")))
+
+
+def _uncounted_pairs(rows: DataFrame) -> DataFrame:
+    """``item_i`` and ``item`` where they differ, the lower first, with a ``dot_product`` of 0."""
+    lower, higher = F.least("item_i", "item").alias("item_i"), F.greatest("item_i", "item").alias("item_j")
+    return rows.where("item_i <> item").select(lower, higher, F.lit(0).cast("bigint").alias("dot_product"))

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.functions.names import as_column
+from tallyforge.operators.joins import join_summary
 from tallyforge.plans.concurrency import run_together
-from tallyforge.similarity.matrix import squared_norms, to_entries
+from tallyforge.plans.workspace import materialize
+from tallyforge.similarity.matrix import build_matrix, squared_norms
 from tallyforge.similarity.measures import with_item_columns, with_measures
 from tallyforge.similarity.products import dot_products
 from tallyforge.sources.stored import StoredTables, keep_all, sum_by
@@ -28,16 +29,18 @@ class StoredSimilarity:
 
     def add(self, rows: DataFrame, user: str, item: str) -> None:
         """Merge a batch. Only unseen entries count, so repeating or reordering batches changes nothing."""
-        batch = to_entries(rows, user, item)
-        known = batch.limit(0) if self.tables.is_new else self.tables.read("entries")
-        # Only the batch's users matter. For a small batch, Spark picks them out without shuffling the history.
-        old = known.join(rows.select(as_column(user).alias("user")).distinct(), "user", "left_semi")
+        batch = build_matrix(rows, user, item)
+        affected = batch.withColumn("is_new", F.lit(True))
+        if not self.tables.is_new:
+            # Only the batch's users matter. If they are few, they are picked out without shuffling the history.
+            users = batch.select("user", F.lit(False).alias("is_new")).distinct()
+            old = join_summary(self.tables.read("entries"), users, ["user"], batch.count()).dropna(subset="is_new")
+            together = affected.unionByName(old).groupBy(*batch.columns).agg(F.min("is_new").alias("is_new"))
+            affected = materialize(together, "affected-entries")
+        new = affected.where("is_new").drop("is_new")
+        changes = {"entries": new, "norms": squared_norms(new), "products": dot_products(affected, involving="is_new")}
         with self.tables.update() as merge:
-            new = merge("entries", batch.join(old, ["user", "item"], "left_anti"))
-            affected = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
-            # A user's n items make n * n / 2 stored pairs, so numbering them never needs more than one task.
-            counts = {"norms": squared_norms(new), "products": dot_products(affected, involving="is_new", slices=1)}
-            run_together(rows.sparkSession, [partial(merge, name, added) for name, added in counts.items()])
+            run_together(rows.sparkSession, [partial(merge, name, added) for name, added in changes.items()])
 
     def read(self) -> DataFrame:
         """The current table, with the columns of :func:`tallyforge.similarity.measures.with_measures`."""

@@ -2,14 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.names import ColumnOrName, as_columns
 from tallyforge.operators.columns import over_table
 from tallyforge.plans.workspace import materialize
 from tallyforge.similarity.matrix import squared_norms
 from tallyforge.similarity.products import dot_products
 
+# Per measure, a number in the same order, from a dot product and the two squared norms. None takes a
+# root, so pairs whose measures are mathematically equal get exactly equal numbers.
+_CLOSENESS: dict[str, Callable[[Column, Column, Column], Column]] = {
+    "cosine": lambda dot, one, other: F.try_divide(dot * F.abs(dot), one * other),
+    "dot_product": lambda dot, one, other: dot,
+    "jaccard": lambda dot, one, other: F.try_divide(dot, one + other - dot),
+    "lift": lambda dot, one, other: F.try_divide(dot, one * other),
+}
+MEASURES = tuple(_CLOSENESS)
+
+
+def closeness(
+    measure: str, dot_product: Column, one: ColumnOrName = "squared_norm_i", other: ColumnOrName = "squared_norm_j"
+) -> Column:
+    """What to rank pairs by for one of the ``MEASURES``, given their dot product and two squared norms.
+
+    It is the measure itself, except that the cosine is squared and the lift lacks the number of users.
+    """
+    if measure not in MEASURES:
+        raise ValueError(f"measure must be one of {MEASURES}, got {measure!r}")
+    return _CLOSENESS[measure](*(term.cast("double") for term in as_columns([dot_product, one, other])))
+
 
 def item_similarity(entries: DataFrame) -> DataFrame:
     """A row per pair ``item_i`` < ``item_j`` with the measures of :func:`with_measures` and ``lift``.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,35 +12,37 @@ from tallyforge.operators.joins import balanced_join
 from tallyforge.operators.ranks import first_rows
 from tallyforge.plans.ordering import desc
 from tallyforge.plans.workspace import materialize
+from tallyforge.similarity.measures import closeness
 
 
-def nearest_neighbours(pairs: DataFrame, measure: str, n: int) -> DataFrame:
-    """Per ``item``, the ``n`` items with the highest ``measure``, ties to the lower item.
+def nearest_neighbours(pairs: DataFrame, measures: Sequence[str], n: int) -> DataFrame:
+    """Per ``measure`` and ``item``, the ``n`` most similar items, ties to the lower item.
 
-    The columns are ``item``, ``neighbour``, ``dot_product``, the measure and ``place``, from 1.
+    The other columns are ``neighbour``, ``dot_product``, ``closeness`` and ``place``, from 1.
     """
-    i, j = F.col("item_i"), F.col("item_j")
-    both_ways = inline_rows([{"item": i, "neighbour": j}, {"item": j, "neighbour": i}])
-    directed = pairs.select(both_ways, *dict.fromkeys(["dot_product", measure]))
-    return first_rows(directed, [desc(measure), "neighbour"], n, keys=["item"])
+    i, j, dot = F.col("item_i"), F.col("item_j"), F.col("dot_product")
+    both_ways = inline_rows(
+        {"measure": measure, "item": item, "neighbour": neighbour, "closeness": closeness(measure, dot)}
+        for measure in measures
+        for item, neighbour in ((i, j), (j, i))
+    )
+    return first_rows(pairs.select(both_ways, dot), [desc("closeness"), "neighbour"], n, keys=["measure", "item"])
 
 
 def recommend(entries: DataFrame, neighbours: DataFrame, n: int, *, vote: str = "dot_product") -> DataFrame:
-    """Per ``user``, the best ``n`` items they lack, with their ``score`` and ``place``.
+    """Per ``measure`` and ``user``, the best ``n`` items they lack, with their ``score`` and ``place``.
 
     Each of a user's items votes for its neighbours with the column ``vote``; ties go to the lower item.
     """
-    ballots = materialize(neighbours.select("item", "neighbour", vote), "neighbours")
-    votes = balanced_join(entries.select("user", "item"), ballots, ["item"]).select(
-        "user", F.col("neighbour").alias("item"), F.col(vote).alias("score"), F.lit(False).alias("is_owned")
-    )
-    # What a user has goes through the same aggregation as the votes, which saves an anti-join.
-    owned = entries.select("user", "item", F.lit(True).alias("is_owned"))
+    # An item also votes for itself, without a score. That marks it as owned, and saves an anti-join.
+    for_itself = F.when(F.col("place") == 1, F.struct(F.col("item").alias("choice"), F.lit(None).alias("score")))
+    for_neighbour = F.struct(F.col("neighbour").alias("choice"), F.col(vote).alias("score"))
+    ballots = neighbours.select("measure", "item", F.inline(F.array_compact(F.array(for_neighbour, for_itself))))
     candidates = (
-        votes.unionByName(owned, allowMissingColumns=True)
-        .groupBy("user", "item")
-        .agg(F.sum("score").alias("score"), F.max("is_owned").alias("is_owned"))
+        balanced_join(entries.select("user", "item"), materialize(ballots, "ballots"), ["item"])
+        .groupBy("measure", "user", F.col("choice").alias("item"))
+        .agg(F.sum("score").alias("score"), F.max(F.col("score").isNull()).alias("is_owned"))
         .where(~F.col("is_owned"))
         .drop("is_owned")
     )
-    return first_rows(candidates, [desc("score"), "item"], n, keys=["user"])
+    return first_rows(candidates, [desc("score"), "item"], n, keys=["measure", "user"])

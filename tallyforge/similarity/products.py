@@ -3,7 +3,8 @@
 Joining the entries with themselves on the user would give one task all the work of a user with
 very many items, and that work grows with the square of their number. Instead each user's items
 are cut into blocks of bounded length. Two blocks of a user make a tile, tiles are spread over all
-tasks, and each task adds up its products before they are shuffled. No user and no item is left out.
+tasks, and each task adds up its products before they are shuffled. A user with a single block is
+paired where that block is made. No user and no item is left out.
 """
 
 from __future__ import annotations
@@ -28,6 +29,13 @@ def dot_products(
 
     ``slices=1`` skips the search for users with too many items to be numbered in one task.
     """
+    return add_up(user_products(entries, involving=involving, block_length=block_length, slices=slices))
+
+
+def user_products(
+    entries: DataFrame, *, involving: str | None = None, block_length: int = BLOCK_LENGTH, slices: int | None = None
+) -> DataFrame:
+    """The terms of :func:`dot_products`, one per user and pair, before they are added up."""
     marked = entries.withColumn("is_marked", F.col(involving).eqNullSafe(True) if involving else F.lit(True))
     rest_of_block = F.slice("block", F.col("index") + 2, block_length)
     return (
@@ -36,11 +44,16 @@ def dot_products(
         # Marked entries come first, so nothing marked follows an unmarked one.
         .where("a.is_marked")
         .select("a", F.explode(F.coalesce("later_block", rest_of_block)).alias("b"))
-        .groupBy(F.least("a.item", "b.item").alias("item_i"), F.greatest("a.item", "b.item").alias("item_j"))
-        .agg(F.sum(F.col("a.weight") * F.col("b.weight")).alias("dot_product"))
+        .select(F.least("a.item", "b.item"), F.greatest("a.item", "b.item"), F.col("a.weight") * F.col("b.weight"))
+        .toDF("item_i", "item_j", "dot_product")
     )
 
 
+def add_up(products: DataFrame) -> DataFrame:
+    """One row per pair, with the sum of its terms."""
+    return products.groupBy("item_i", "item_j").agg(F.sum("dot_product").alias("dot_product"))
+
+
 def _blocks(entries: DataFrame, block_length: int, slices: int | None) -> DataFrame:
     """Each user's ``entries`` in blocks with a ``number`` from 1, and how many blocks they have in all and marked."""
     counts = {
@@ -58,12 +71,16 @@ def _tiles(blocks: DataFrame) -> DataFrame:
     """A ``block`` with a ``later_block`` of the same user, or with null to pair the block with itself."""
     number, partner, n_marked = F.col("number"), F.col("partner"), F.col("n_marked_blocks")
     last_partner = F.when(number <= n_marked, F.col("n_blocks")).otherwise(n_marked)
-    return (
-        blocks.where(n_marked > 0)
+    # A fixed number of tasks, because blocks and tiles are small in bytes but large in work.
+    n_tasks = shuffle_width(blocks.sparkSession)
+    needed, is_alone = blocks.where(n_marked > 0), F.col("n_blocks") == 1
+    tiled = (
+        needed.where(~is_alone)
+        # A large user's blocks are spread first, or one task would have to write all their copies.
+        .repartition(n_tasks, "user", "number")
         .withColumn("partner", F.explode(F.sequence(F.lit(1), last_partner)))
         .withColumn("tile", F.struct("user", F.least(number, partner), F.greatest(number, partner)))
-        # A fixed number of tasks, because tiles are small in bytes but large in work.
-        .repartition(shuffle_width(blocks.sparkSession), "tile")
+        .repartition(n_tasks, "tile")
         .groupBy("tile")
         .agg(
             F.first(F.when(number <= partner, F.col("entries")), ignorenulls=True).alias("block"),
@@ -71,3 +88,4 @@ def _tiles(blocks: DataFrame) -> DataFrame:
         )
         .drop("tile")
     )
+    return tiled.unionByName(needed.where(is_alone).selectExpr("entries AS block"), allowMissingColumns=True)

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import heapq
+import math
+import re
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.jobs import apps, plain_sql
-from tallyforge.similarity import candidates, incremental
+from tallyforge.plans.workspace import materialize
+from tallyforge.similarity import incremental
 from tallyforge.similarity.candidates import approximate_cosines, neighbour_candidates
 from tallyforge.similarity.incremental import StoredSimilarity
-from tallyforge.similarity.measures import item_similarity
+from tallyforge.similarity.measures import MEASURES, item_similarity
 from tallyforge.similarity.neighbours import nearest_neighbours
 from tallyforge.similarity.products import dot_products
 from tallyforge.sources.local import local_table
 from tallyforge.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
 
 
 def entries_of(spark, matrix, **more):
@@ -33,6 +39,21 @@ def exact_cosines(matrix):
     return {(i, j): dot / np.sqrt(products[i, i] * products[j, j]) for i, j, dot in upper_cells(products)}
 
 
+def exact_neighbours(matrix, measures, n):
+    """Ranked by exact fractions, so that equal measures tie."""
+    fractions = {
+        "cosine": lambda both, a, b: Fraction(both * both, a * b),
+        "dot_product": lambda both, a, b: both,
+        "jaccard": lambda both, a, b: Fraction(both, a + b - both),
+        "lift": lambda both, a, b: Fraction(both, a * b),
+    }
+    products = (matrix.T @ matrix).tolist()
+    for name in measures:
+        for i, row in enumerate(products):
+            scored = [(-fractions[name](c, row[i], products[j][j]), j) for j, c in enumerate(row) if c and j != i]
+            yield from ((name, i, j, place) for place, (_, j) in enumerate(heapq.nsmallest(n, scored), 1))
+
+
 def with_collectors(n_collectors):
     """Some users have most of 200 items. The others have few, and half of the items have no other users."""
     rng = np.random.default_rng(n_collectors)
@@ -83,25 +104,46 @@ def test_measures_of_a_small_example(spark):
     assert_same_rows(measures, [(0, 1, 0.5**0.5, 0.5, 1.25)])
 
 
-@pytest.mark.parametrize(("n_collectors", "measure"), [(0, "jaccard"), (1, "jaccard"), (3, "cosine"), (70, "jaccard")])
-def test_candidates_hold_all_nearest_neighbours(spark, n_collectors, measure):
-    entries = entries_of(spark, with_collectors(n_collectors))
+@pytest.mark.parametrize("n_collectors", [0, 1, 3, 70])
+def test_candidates_hold_all_nearest_neighbours(spark, n_collectors):
+    owns = with_collectors(n_collectors)
+
+    found = nearest_neighbours(neighbour_candidates(entries_of(spark, owns), MEASURES, 4), MEASURES, 4)
+
+    assert_same_rows(found.select("measure", "item", "neighbour", "place"), exact_neighbours(owns, MEASURES, 4))
+
+
+@pytest.mark.parametrize("n_collectors", [12, 64, 200])
+def test_neighbours_are_exact_among_large_users_with_different_items(spark, n_collectors):
+    owns = (np.random.default_rng(1).random((n_collectors, 300)) < 0.55).astype(np.int64)
+
+    pairs = materialize(neighbour_candidates(entries_of(spark, owns), ["jaccard"], 3), "pairs")
+
+    found = nearest_neighbours(pairs, ["jaccard"], 3).select("measure", "item", "neighbour", "place")
+    assert_same_rows(found, exact_neighbours(owns, ["jaccard"], 3))
+    assert pairs.count() <= 0.7 * len(upper_cells(owns.T @ owns))
+
+
+@pytest.mark.parametrize("n_collectors", [1, 64])
+def test_candidates_grow_with_the_collectors_items_rather_than_with_their_pairs(spark, n_collectors):
+    n_items = 50_000 // math.isqrt(n_collectors)
+    entries = spark.range(n_collectors * n_items).selectExpr(f"id % {n_collectors}", f"id div {n_collectors}", "1L")
 
-    found = nearest_neighbours(neighbour_candidates(entries, 4), measure, 4)
+    pairs = neighbour_candidates(entries.toDF("user", "item", "weight"), ["jaccard"], 4)
 
-    assert_same_rows(found, nearest_neighbours(item_similarity(entries), measure, 4))
+    assert pairs.count() <= 5 * n_items
 
 
-def test_candidates_grow_with_a_collectors_items_rather_than_with_their_pairs(spark):
-    entries = spark.range(50_000).selectExpr("'device' AS user", "id AS item", "1L AS weight")
+def test_a_large_users_blocks_are_spread_before_they_are_copied(spark, ratings):
+    tiled, single = plan_of(dot_products(entries_of(spark, ratings))).split("Union", 1)[1].split("Scan", 1)
 
-    assert neighbour_candidates(entries, 4).count() <= 5 * 50_000
+    assert re.search(r"Generate explode\(sequence.*\n.*Exchange hashpartitioning\(user#\w+, number#", tiled)
+    assert single.count(" Exchange ") == 1
 
 
-@pytest.mark.parametrize("max_collectors", [1, 63])
-def test_estimates_are_exact_for_rare_items_with_collectors(spark, monkeypatch, max_collectors):
-    monkeypatch.setattr(candidates, "MAX_COLLECTORS", max_collectors)
-    owns = with_collectors(3)
+@pytest.mark.parametrize("n_collectors", [3, 70])
+def test_estimates_are_exact_for_rare_items_with_collectors(spark, n_collectors):
+    owns = with_collectors(n_collectors)
 
     estimates = approximate_cosines(entries_of(spark, owns), 0.1).where("cosine >= 0.1")
 
