@@ -14,7 +14,7 @@ import os
 import pkgutil
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -29,22 +29,26 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """The functions in :mod:`tallyforge.jobs` that take a session first, by command name."""
+    """The jobs of all modules in :mod:`tallyforge.jobs`, by command name."""
+    names = (f"{jobs.__name__}.{listed.name}" for listed in pkgutil.iter_modules(jobs.__path__))
+    return {command: job for name in names for command, job in jobs_in(importlib.import_module(name)).items()}
+
+
+def jobs_in(module: types.ModuleType) -> dict[str, Job]:
+    """A module's own public functions whose first parameter is ``spark``, by command name."""
     found = {}
-    for listed in pkgutil.iter_modules(jobs.__path__):
-        module = importlib.import_module(f"{jobs.__name__}.{listed.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and next(iter(inspect.signature(function).parameters), None) == "spark":
-                found[name.replace("_", "-")] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and next(iter(inspect.signature(function).parameters), None) == "spark":
+            found[name.replace("_", "-")] = function
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default for those of :func:`find_jobs`."""
     parser = argparse.ArgumentParser(prog="tallyforge", description="Run a job on Spark and show or store its result.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (offered or find_jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -54,9 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyforge").setLevel(logging.INFO)
     result = options.job(build_session(f"tallyforge {options.job.__name__}"), **_arguments(options.job, options))
@@ -79,16 +83,19 @@ def _parameters(target: Callable) -> list[tuple[inspect.Parameter, Any]]:
 
 def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
     for parameter, kind in _parameters(target):
+        flag = "--" + parameter.name.replace("_", "-")
         if dataclasses.is_dataclass(kind):
             _add_options(command, kind)
         elif parameter.name == "password":
             command.set_defaults(password=os.environ.get(PASSWORD_VARIABLE, ""))
             command.epilog = f"The password is read from the environment variable {PASSWORD_VARIABLE}."
+        elif kind is bool:
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         else:
             is_list = typing.get_origin(kind) is Sequence
             is_required = parameter.default is parameter.empty
             command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
+                flag,
                 type=typing.get_args(kind)[0] if is_list else kind,
                 nargs="*" if is_list else None,
                 required=is_required,

@@ -10,7 +10,7 @@ from tallyforge.operators.calendar import date_range, fill_calendar, pad_dates
 from tallyforge.operators.reshape import melt
 from tallyforge.operators.series import days_since, rolling_sum, running_sum, with_series_features
 from tallyforge.plans.workspace import output_folder
-from tallyforge.sources.stored import Merge, StoredTables
+from tallyforge.sources.stored import ByKey, Merge, StoredTables
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming.arrivals import CATCH_UP, Pace, fold_stream, stream_table
 
@@ -78,7 +78,7 @@ def stream_days_since_event(
         )
         merge("users", sightings)
 
-    tables = StoredTables(spark, output_folder(spark, output_dir), {"users": _latest_days})
+    tables = StoredTables(spark, output_folder(spark, output_dir), {"users": ByKey(["user_id"], _latest_days)})
     fold_stream(stream_table(spark, data_dir, "logins", pace), tables, add_logins, pace)
     last_day, last_purchase = F.col("last_activity_date"), F.col("last_purchase")
     previous = F.when(last_purchase < last_day, last_purchase).otherwise(F.col("purchase_before"))

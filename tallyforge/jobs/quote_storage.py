@@ -14,7 +14,7 @@ from tallyforge.plans.ordering import desc
 from tallyforge.plans.workspace import output_folder
 from tallyforge.sources.batches import by_period
 from tallyforge.sources.outputs import write_sorted
-from tallyforge.sources.stored import Merge, StoredTables, sum_by
+from tallyforge.sources.stored import ByKey, Merge, StoredTables, sum_by
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming.arrivals import CATCH_UP, Pace, fold_stream, stream_table
 
@@ -29,7 +29,7 @@ class CurrentQuotes:
 
     def __init__(self, spark: SparkSession, path: str):
         latest_wins = partial(keep_latest, keys=QUOTE_KEY, by=["received_at", "quote_id"])
-        self.tables = StoredTables(spark, path, {"quotes": latest_wins})
+        self.tables = StoredTables(spark, path, {"quotes": ByKey(QUOTE_KEY, latest_wins)})
 
     def merge(self, batch: DataFrame) -> None:
         """Merge a batch of new, resent and corrected quotes."""
@@ -55,7 +55,6 @@ def price_corrections_upsert(spark: SparkSession, data_dir: str, output_dir: str
     current = CurrentQuotes(spark, output_folder(spark, output_dir))
     for batch in by_period(read_table(spark, data_dir, "prices"), "received_at", "year"):
         current.merge(batch)
-    current.tables.compact()
     return current.read()
 
 

@@ -16,9 +16,9 @@ from tallyforge.operators.joins import balanced_join
 from tallyforge.operators.profile import missing_fractions
 from tallyforge.operators.sets import SURPLUS, row_differences
 from tallyforge.plans.workspace import output_folder
-from tallyforge.sources.csv_files import read_csv, write_csv
+from tallyforge.sources.csv_files import FREE_TEXT, read_csv, write_csv
 from tallyforge.sources.outputs import deliver
-from tallyforge.sources.stored import Merge, StoredTables, keep_all
+from tallyforge.sources.stored import ByKey, Merge, StoredTables, keep_all
 from tallyforge.sources.tables import SCHEMAS, read_table
 from tallyforge.streaming.arrivals import CATCH_UP, Pace, fold_stream, stream_table
 
@@ -116,7 +116,7 @@ def recall_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     texts = [name for name, data_type in entries.dtypes if data_type == "string"]
     path = f"{output_folder(spark, output_dir)}/recalls_csv"
     write_csv(entries.withColumns({name: strip_characters(name, "\r") for name in texts}), path)
-    return read_csv(spark, path, SCHEMAS["recalls"])
+    return read_csv(spark, path, SCHEMAS["recalls"], FREE_TEXT)
 
 
 def stream_recall_upsert(
@@ -133,7 +133,7 @@ def stream_recall_upsert(
         merge("register", batch.where(is_complete).select(*kept))
         merge("quarantine", batch.where(~is_complete))
 
-    combine = {"register": latest_revisions, "quarantine": keep_all}
+    combine = {"register": ByKey(["recall_number"], latest_revisions), "quarantine": keep_all}
     tables = StoredTables(spark, output_folder(spark, output_dir), combine)
     fold_stream(stream_table(spark, data_dir, "recalls", pace), tables, sort_entries, pace)
     return tables.read("register")

@@ -15,7 +15,7 @@ from tallyforge.functions.numbers import finite
 from tallyforge.functions.user_defined import apply_function
 from tallyforge.operators.series import fill_backward, fill_forward, with_series_features
 from tallyforge.plans.workspace import output_folder
-from tallyforge.sources.stored import Merge, StoredTables
+from tallyforge.sources.stored import ByKey, Merge, StoredTables
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming.arrivals import CATCH_UP, Pace, fold_stream, stream_table
 
@@ -71,7 +71,8 @@ def stream_ship_last_position(
         located = F.when(report.longitude.isNotNull(), report)
         merge("positions", batch.select("ship_name", report.alias("last"), located.alias("last_located")))
 
-    tables = StoredTables(spark, output_folder(spark, output_dir), {"positions": _latest_reports})
+    combine = {"positions": ByKey(["ship_name"], _latest_reports)}
+    tables = StoredTables(spark, output_folder(spark, output_dir), combine)
     fold_stream(stream_table(spark, data_dir, "ship_tracks", pace), tables, add_reports, pace)
     return tables.read("positions").selectExpr(
         "ship_name",

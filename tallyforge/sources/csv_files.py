@@ -1,27 +1,29 @@
-"""CSV files with a header that carry free text without loss, and type inference for bare ones.
+"""CSV files that carry free text without loss, in the caller's dialect, and type inference for bare ones.
 
-The dialect is RFC 4180: quotes are doubled and a backslash is an ordinary character. Null is an
+Quoting follows RFC 4180: quotes are doubled and a backslash is an ordinary character. Null is an
 empty field, and empty text is ``""``.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyforge.functions.conditions import all_present
 from tallyforge.functions.labels import first_match
 from tallyforge.functions.names import as_column
 from tallyforge.functions.text import matches_whole
+from tallyforge.sources.lines import LINE, LoadedLines
 
 # Files with line breaks inside fields cannot be split, so their length sets the size of a task.
 ROWS_PER_FILE = 500_000
 
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
+_FIXED_OPTIONS = {
     "escape": '"',
     # Left unset, this is the NUL character, which the reader would then swallow.
     "charToEscapeQuoteEscaping": '"',
@@ -31,56 +33,120 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
-_PATTERN_OF_KIND = {
-    "integer": r"[+-]?[0-9]+",
-    "double": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
-}
-_TYPE_OF_KIND = {"integer": "bigint", "double": "double"}
+_INTEGER = r"[+-]?[0-9]+"
+_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_WIDEST_INTEGER = "decimal(38,0)"
+_UNPARSED = "_unparsed"
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How files are laid out. Lines that start with ``comment`` are skipped.
+
+    A file is split over as many tasks as its size calls for. Only ``multi_line`` allows line breaks
+    inside quoted fields, and then each file is read by one task.
+    """
 
+    separator: str = ","
+    encoding: str = "UTF-8"
+    comment: str | None = None
+    header: bool = True
+    multi_line: bool = False
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with a header line."""
-    rows.write.options(**_DIALECT, nullValue="", emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
+PLAIN = Dialect()
+FREE_TEXT = Dialect(multi_line=True)
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+
+def write_csv(rows: DataFrame, path: str, dialect: Dialect = PLAIN) -> None:
+    """Write a new folder of CSV files. If their texts hold line breaks, read them as ``multi_line``."""
+    rows.write.options(**_options(dialect), nullValue="", emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, dialect: Dialect = PLAIN
+) -> DataFrame:
     """Read CSV files under a declared schema, or without one as text columns named by the header.
 
     A header that does not match the schema, or a field that does not fit its type, fails the read.
     """
-    # The parser puts this marker in unquoted empty fields. As no file holds it, "" stays empty text.
-    null_marker = uuid.uuid4().hex
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=null_marker, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema=schema)
+    return _reader(spark, dialect).csv(path, schema=schema, mode="FAILFAST")
+
+
+def read_csv_lines(
+    spark: SparkSession, path: str, schema: StructType | str, dialect: Dialect = PLAIN, *, required: Sequence[str] = ()
+) -> LoadedLines:
+    """Read CSV files under a declared schema, and tell good lines from bad ones instead of failing.
+
+    A line is good if it has one field of the right type per column and none of the ``required`` is
+    empty. Comments and blank lines are neither good nor bad.
+    """
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    with_line = StructType([*declared]).add(_UNPARSED, "string")
+    read = _reader(spark, dialect).csv(path, schema=with_line, mode="PERMISSIVE", columnNameOfCorruptRecord=_UNPARSED)
+    # The parser checks only the columns that a query uses. Columns are not pruned through inline.
+    parsed = read.select(F.inline(F.array(F.struct("*"))))
+    is_good = F.col(_UNPARSED).isNull() & all_present(required)
+    # A line that only lacks a required value was parsed in full, so it is written out again.
+    rewritten = F.to_csv(F.struct(*map(as_column, declared.names)), _options(dialect) | {"header": False})
+    return LoadedLines(
+        rows=parsed.where(is_good).drop(_UNPARSED),
+        bad_lines=parsed.where(~is_good).select(F.coalesce(_UNPARSED, rewritten).alias(LINE)),
+    )
 
 
 def infer_kinds(text_columns: DataFrame) -> DataFrame:
-    """One row per column: its position, its non-empty fields and the narrowest kind that fits them all.
+    """One row per column: its position, its non-empty fields, and the narrowest kind and ``data_type`` for them all.
 
-    The kinds are 'integer', 'double' and 'string'. Every row counts, in one pass. Unlike Spark's
+    The kinds are 'integer', 'long_integer' (beyond 64 bits), 'double' and 'string'. A long integer
+    keeps every digit, as a decimal or else as text. Every row counts, in one pass. Unlike Spark's
     ``inferSchema``, this does not take codes such as ``12d`` or ``NaN`` for numbers.
     """
 
     def figures(position: int, name: str) -> Column:
         field = F.nullif(as_column(name), F.lit(""))
-        fits = [(F.every(matches_whole(field, pattern)), kind) for kind, pattern in _PATTERN_OF_KIND.items()]
+        are_integers = F.every(matches_whole(field, _INTEGER))
+
+        def all_fit(data_type: str) -> Column:
+            # Up to 18 characters always fit, which spares nearly all fields the cast.
+            is_long = (F.length(field) > 18) & matches_whole(field, _INTEGER)
+            return are_integers & (F.count_if(is_long & field.try_cast(data_type).isNull()) == 0)
+
+        choices = [
+            (all_fit("bigint"), "integer", "bigint"),
+            (all_fit(_WIDEST_INTEGER), "long_integer", _WIDEST_INTEGER),
+            (are_integers, "long_integer", "string"),
+            (F.every(matches_whole(field, _NUMBER)), "double", "double"),
+        ]
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(position).alias("column_position"),
             F.count(field).alias("n_values"),
-            first_match(fits, "string").alias("inferred_kind"),
+            first_match(((fits, kind) for fits, kind, _ in choices), "string").alias("inferred_kind"),
+            first_match(((fits, data_type) for fits, _, data_type in choices), "string").alias("data_type"),
         )
 
     columns = F.array(*(figures(position, name) for position, name in enumerate(text_columns.columns, start=1)))
     return text_columns.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with the types that :func:`infer_kinds` finds, at the cost of a second pass."""
-    text_columns = read_csv(spark, path)
-    numbers = {
-        kind.column_name: F.nullif(as_column(kind.column_name), F.lit("")).cast(_TYPE_OF_KIND[kind.inferred_kind])
-        for kind in infer_kinds(text_columns).collect()
-        if kind.inferred_kind != "string"
-    }
-    return text_columns.withColumns(numbers)
+def read_csv_inferred(spark: SparkSession, path: str, dialect: Dialect = PLAIN) -> tuple[DataFrame, list[str]]:
+    """The rows under the types that :func:`infer_kinds` finds in a first pass, and the columns' kinds.
+
+    Empty fields are null.
+    """
+    text_columns = read_csv(spark, path, dialect=dialect)
+    found = infer_kinds(text_columns).collect()
+    typed = {kind.column_name: F.nullif(as_column(kind.column_name), F.lit("")).cast(kind.data_type) for kind in found}
+    return text_columns.withColumns(typed), [kind.inferred_kind for kind in found]
+
+
+def _options(dialect: Dialect) -> dict[str, str | bool]:
+    chosen = {"sep": dialect.separator, "encoding": dialect.encoding, "header": dialect.header}
+    return _FIXED_OPTIONS | chosen | ({"comment": dialect.comment} if dialect.comment else {})
+
+
+def _reader(spark: SparkSession, dialect: Dialect) -> DataFrameReader:
+    # The parser puts this marker in unquoted empty fields. As no file holds it, "" stays empty text.
+    marker = uuid.uuid4().hex
+    return spark.read.options(**_options(dialect), multiLine=dialect.multi_line, nullValue=marker, enforceSchema=False)

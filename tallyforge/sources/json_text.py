@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +11,11 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from tallyforge.functions.conditions import all_of, all_present
 from tallyforge.functions.names import as_column, as_columns
 from tallyforge.functions.text import parse_date_time
-from tallyforge.sources.lines import LINE, read_lines
+from tallyforge.sources.lines import LINE, LoadedLines, read_lines
 
 _UNPARSED = "_unparsed"
 
 
-class LoadedLines(NamedTuple):
-    """The typed rows of the good lines, and the bad lines as they were."""
-
-    rows: DataFrame
-    bad_lines: DataFrame
-
-
 def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:
     """Add a text column for each entry of ``fields``, which names a top-level key or a ``$`` path.
 

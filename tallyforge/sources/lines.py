@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,13 @@ LINE = "line_text"
 OK = "ok"
 
 
+class LoadedLines(NamedTuple):
+    """The typed rows of the good lines, and the bad lines as they were."""
+
+    rows: DataFrame
+    bad_lines: DataFrame
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, or of a folder of them, in the column ``line_text``."""
     return spark.read.text(path).toDF(LINE)

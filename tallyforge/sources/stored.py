@@ -3,7 +3,7 @@
 Plain Parquet has no ``MERGE``, and rewriting a large table for every small batch costs too much.
 So a table comes with a function that combines the rows of a key, such as "latest wins" or a sum.
 A batch is combined and written to a folder of its own. Once several such folders outweigh the
-table's first, all are combined into one; until then readers combine them on the fly.
+table's first, all are combined into one; until then readers combine the keys that have changed.
 
 A numbered JSON file lists the current folders, and writing it is the only step that changes what
 readers see. An update that stops earlier leaves no trace in the tables and can be run again.
@@ -15,8 +15,9 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +25,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyforge.functions.names import as_column, as_columns
+from tallyforge.plans.skew import join_null_safe
 from tallyforge.sources.folders import Folder
 
 # A table is not rewritten for fewer waiting folders than this.
 MIN_WAITING_FOLDERS = 4
 # This many small folders are combined with each other, leaving the large first one alone.
 MAX_WAITING_FOLDERS = 64
+# Up to this many waiting rows, their keys are broadcast and the first folder is read without a shuffle.
+MAX_BROADCAST_CHANGES = 250_000
 
 Combine = Callable[[DataFrame], DataFrame]
 Merge = Callable[[str, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class ByKey:
+    """A combining function that leaves one row per key, so that rows of unchanged keys need not pass it again."""
+
+    keys: Sequence[str]
+    combine: Combine
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows)
+
+
+class Progress(NamedTuple):
+    """The stream that feeds the tables, by its checkpoint's id, and the last of its batches that they hold."""
+
+    stream: str | None = None
+    last_batch: int = -1
+
+
 def keep_all(rows: DataFrame) -> DataFrame:
     """The combining function of a table that is only appended to."""
     return rows
@@ -47,7 +69,7 @@ def sum_by(*keys: str) -> Combine:
         sums = (F.sum(as_column(name)).alias(name) for name in rows.columns if name not in keys)
         return rows.groupBy(*as_columns(keys)).agg(*sums).select(*as_columns(rows.columns))
 
-    return combine
+    return ByKey(keys, combine)
 
 
 class _Table(NamedTuple):
@@ -71,7 +93,7 @@ class StoredTables:
         self._version = bisect.bisect(range(1, 10**9), False, key=lambda n: not self.folder.has(_version_file(n)))
         state = json.loads(self.folder.read_text(_version_file(self._version))) if self._version else {}
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
-        self.last_batch: int = state.get("last_batch", -1)
+        self.progress = Progress(state.get("stream"), state.get("last_batch", -1))
 
     @property
     def is_new(self) -> bool:
@@ -85,10 +107,10 @@ class StoredTables:
         return self._combined(name, self._tables[name])
 
     @contextmanager
-    def update(self, batch: int | None = None) -> Iterator[Merge]:
+    def update(self, progress: Progress | None = None) -> Iterator[Merge]:
         """Yield ``merge(name, rows)``. All merges in the block take effect together at its end, or none does.
 
-        ``merge`` returns the batch as it was stored. ``batch`` is remembered as ``last_batch``.
+        ``merge`` returns the batch as it was stored. ``progress`` is recorded with the changes.
         """
         tables = dict(self._tables)
 
@@ -100,13 +122,13 @@ class StoredTables:
             return self._combined(name, _Table(schema, added))
 
         yield merge
-        self._publish(tables, self.last_batch if batch is None else batch)
+        self._publish(tables, progress or self.progress)
 
     def compact(self) -> None:
         """Combine each table into one folder now, so that reading it is a plain scan."""
         tables = {name: self._compacted(name, table, always=True) for name, table in self._tables.items()}
         if tables != self._tables:
-            self._publish(tables, self.last_batch)
+            self._publish(tables, self.progress)
 
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or left by failed updates. They may go while no job uses the tables."""
@@ -115,9 +137,19 @@ class StoredTables:
         return [self.folder.child(folder) for folder in found if folder not in used]
 
     def _combined(self, name: str, table: _Table) -> DataFrame:
-        paths = [self.folder.child(folder) for folder in table.folders]
-        rows = self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*paths)
-        return rows if len(paths) == 1 else self._combine[name](rows)
+        def scan(*folders: str) -> DataFrame:
+            return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*map(self.folder.child, folders))
+
+        combine, (first, *waiting) = self._combine[name], table.folders
+        if not waiting:
+            return scan(first)
+        settled, changes = scan(first), scan(*waiting)
+        is_mostly_settled = 2 * table.folders[first] > sum(table.folders.values())
+        if not (isinstance(combine, ByKey) and is_mostly_settled and changes.count() <= MAX_BROADCAST_CHANGES):
+            return combine(scan(*table.folders))
+        keys = changes.select(*as_columns(combine.keys))
+        touched, rest = (join_null_safe(settled, keys, combine.keys, how, broadcast=True) for how in ("semi", "anti"))
+        return rest.unionByName(combine(touched.union(changes)))
 
     def _compacted(self, name: str, table: _Table, always: bool = False) -> _Table:
         (first, first_bytes), *waiting = table.folders.items()
@@ -134,10 +166,10 @@ class StoredTables:
         rows.write.parquet(self.folder.child(folder))
         return {folder: self.folder.bytes_in(folder)}
 
-    def _publish(self, tables: dict[str, _Table], last_batch: int) -> None:
-        state = {"tables": {name: table._asdict() for name, table in tables.items()}, "last_batch": last_batch}
+    def _publish(self, tables: dict[str, _Table], progress: Progress) -> None:
+        state = {"tables": {name: table._asdict() for name, table in tables.items()}, **progress._asdict()}
         self.folder.create_text(_version_file(self._version + 1), json.dumps(state))
-        self._version, self._tables, self.last_batch = self._version + 1, tables, last_batch
+        self._version, self._tables, self.progress = self._version + 1, tables, progress
 
 
 def _version_file(version: int) -> str:

@@ -7,6 +7,7 @@ there it needs no executor memory, and other jobs can read it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyforge.sources.folders import Folder
 from tallyforge.sources.local import local_table
-from tallyforge.sources.stored import Merge, StoredTables
+from tallyforge.sources.stored import Merge, Progress, StoredTables
 from tallyforge.sources.tables import SCHEMAS, table_path
 
 _CHECKPOINT = "_checkpoint"
@@ -50,17 +51,25 @@ def fold_stream(arrivals: DataFrame, tables: StoredTables, fold: Fold, pace: Pac
     """Call ``fold(batch, merge)`` once for every batch, and store what it merges.
 
     After a failure Spark delivers the last batch again. The tables record a batch's number together
-    with its changes, so a batch that had already been stored is skipped.
+    with its changes, so a batch that had already been stored is skipped. Those numbers mean nothing
+    under another checkpoint, so the job refuses to start unless checkpoint and tables belong together.
     """
 
-    def store(batch: DataFrame, number: int | None) -> None:
-        if number is None or number > tables.last_batch:
-            with tables.update(number) as merge:
+    def store(batch: DataFrame, number: int) -> None:
+        if number > tables.progress.last_batch:
+            with tables.update(Progress(_checkpointed(tables.folder).stream, number)) as merge:
                 fold(batch, merge)
 
+    stored, checkpointed = tables.progress, _checkpointed(tables.folder)
+    if stored.stream not in (None, checkpointed.stream) or stored.last_batch - checkpointed.last_batch not in (0, 1):
+        raise RuntimeError(
+            f"the checkpoint in {tables.folder.path} does not belong to its tables: it is at {checkpointed} and they "
+            f"are at {stored}; restore both from the same moment, or start again in a new folder"
+        )
     _run(arrivals.writeStream.foreachBatch(store), tables.folder, pace)
     if tables.is_new:
-        store(local_table(tables.spark, [], arrivals.schema), None)
+        with tables.update() as merge:
+            fold(local_table(tables.spark, [], arrivals.schema), merge)
 
 
 def append_stream(rows: DataFrame, folder: Folder, name: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -70,6 +79,15 @@ def append_stream(rows: DataFrame, folder: Folder, name: str, pace: Pace = CATCH
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _checkpointed(folder: Folder) -> Progress:
+    """The id that Spark gave the stream, and the last batch that it has recorded as done."""
+    metadata = f"{_CHECKPOINT}/metadata"
+    if not folder.has(metadata):
+        return Progress()
+    done = [int(name) for name in folder.names_in(f"{_CHECKPOINT}/commits") if name.isdigit()]
+    return Progress(json.loads(folder.read_text(metadata))["id"], max(done, default=-1))
+
+
 def _run(writer: DataStreamWriter, folder: Folder, pace: Pace) -> None:
     paced = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     query = paced.option("checkpointLocation", folder.child(_CHECKPOINT)).start()

@@ -11,16 +11,18 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallyforge.jobs import advertising, clusters, imports, postal, quote_storage, recalls
+from tallyforge.sources import json_inference
 from tallyforge.sources.batches import by_period
-from tallyforge.sources.csv_files import read_csv, read_csv_inferred, write_csv
+from tallyforge.sources.csv_files import FREE_TEXT, Dialect, read_csv, read_csv_inferred, write_csv
 from tallyforge.sources.json_text import with_json_fields
 from tallyforge.sources.local import local_table
 from tallyforge.sources.outputs import deliver
 from tallyforge.sources.tables import read_table
 from tests.odd_rows import PAYLOADS, POINT_LINES
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 
 def test_local_tables_keep_each_columns_type(spark):
@@ -47,7 +49,7 @@ def test_every_mix_of_special_characters_survives_csv(spark, tmp_path):
 
     write_csv(local_table(spark, rows, schema), str(tmp_path / "csv"))
 
-    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), schema), rows)
+    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), schema, FREE_TEXT), rows)
     by_python = []
     for path in (tmp_path / "csv").glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
@@ -76,11 +78,71 @@ def test_every_line_of_every_file_counts_towards_the_types(spark, tmp_path):
         ("nothing", 4, 0, "string"),
         ("Age (years)", 5, 2001, "integer"),
     ]
-    typed = read_csv_inferred(spark, str(tmp_path))
+    typed, _ = read_csv_inferred(spark, str(tmp_path))
     assert [data_type for _, data_type in typed.dtypes] == ["bigint", "double", "string", "string", "bigint"]
     assert (3, 2500.0, "12d", None, 31) in rows_of(typed)
 
 
+def test_long_integers_keep_every_digit(spark, tmp_path):
+    numbers = [-(2**63), 2**63, 10**22 + 7, 10**45 + 1]
+    (tmp_path / "a.csv").write_text("a,b,c,d\n1,1,,1\n" + ",".join(map(str, numbers)))
+
+    typed = imports.load_csv_inferred(spark, str(tmp_path))
+
+    kinds = "integer,long_integer,long_integer,long_integer"
+    assert [data_type for _, data_type in typed.dtypes][:4] == ["bigint", "decimal(38,0)", "decimal(38,0)", "string"]
+    assert rows_of(typed) == [(1, 1, None, "1", kinds), (*numbers[:3], str(numbers[3]), kinds)]
+
+
+def test_one_large_csv_file_is_split_over_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,text\n" + "".join(f'{n},"a, b"\n' for n in range(5000)))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        rows = rows_of(read_csv(spark, str(tmp_path), "n int, text string").select("n", F.spark_partition_id()))
+
+    assert sorted(n for n, _ in rows) == list(range(5000)) and len({task for _, task in rows}) > 4
+
+
+def test_a_callers_dialect_is_read_and_bad_lines_are_set_aside(spark, tmp_path):
+    # Made-up lines, some of them deliberately malformed.
+    good = {'1; Köln ;"a;""b"" #c"': (1, " Köln ", 'a;"b" #c'), "2;;007\\": (2, None, "007\\"), "3;#;": (3, "#", None)}
+    bad = ["n/a;é;x", ";no id;x", "4;too few", "5;too;many;fields"]
+    (tmp_path / "a.csv").write_bytes("\n".join(["#6;a;comment", *good, "", *bad, '#n/a;"']).encode("latin-1"))
+    dialect = Dialect(separator=";", encoding="ISO-8859-1", comment="#", header=False)
+
+    rows = imports.load_csv(spark, f"{tmp_path}/a.csv", "id int, a string, b string", ["id"], dialect, str(tmp_path))
+
+    assert_same_rows(rows, good.values())
+    assert rows.count() == len(good)
+    assert_same_rows(spark.read.text(str(tmp_path / "quarantine")), [(line,) for line in bad])
+
+
+def test_json_fields_and_types_are_found_in_every_line(spark, tmp_path):
+    # Made-up messages, some of them deliberately broken.
+    lines = ['{"id": 1, "City": " a\\n", "zip": 7}'] * 300 + ["", "{}", '[{"id": 2.5}]', '{"id": "cut', "7", '"{}"']
+    lines += ['{"city": "b", "zip": "007", "x": 1, "geo": {"a.b": {"ok": true, "OK": null}}, "tags": [1], "no": {}}']
+    lines += ['{"id": -3, "x": 1.0, "geo": null, "day": "2024-05-17"}']
+    (tmp_path / "in").write_text("\n".join(lines))
+
+    values = imports.load_json_inferred(spark, str(tmp_path / "in"), output_dir=str(tmp_path))
+
+    usual = [("1", "id", "1", "integer"), ("1", "City", " a\n", "string"), ("1", "zip", "7", "string")]
+    rare = [(None, "city", "b", "string"), (None, "zip", "007", "string"), (None, "geo.a.b.ok", "true", "boolean")]
+    last = [("-3", "id", "-3", "integer"), ("-3", "x", "1.0", "double"), ("-3", "day", "2024-05-17", "string")]
+    assert_same_rows(values, usual * 300 + rare + last + [(None, "x", "1.0", "double")])
+    messages = spark.read.parquet(str(tmp_path / "messages"))
+    assert messages.columns == ["City", "city (2)", "day", "geo", "id", "no", "tags", "x", "zip"]
+    assert messages.count() == 303 and rows_of(messages.select("no", "tags").dropna()) == [("{}", "[1]")]
+
+
+def test_json_with_ever_new_keys_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_inference, "MAX_FIELDS", 5)
+    (tmp_path / "in").write_text("\n".join(f'{{"by_user": {{"{n}": 1}}}}' for n in range(5)))
+
+    with pytest.raises(ValueError, match="more than 5 fields"):
+        imports.load_json_inferred(spark, str(tmp_path / "in"))
+
+
 def test_json_keys_and_paths_give_the_same_fields(spark, odd_dir):
     fields = {"by_path": "$.City", "by_key": "City", "inner": "$.nested.City"}
 

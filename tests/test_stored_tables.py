@@ -11,7 +11,7 @@ from tallyforge.jobs import plain_sql
 from tallyforge.jobs.quote_storage import CurrentQuotes
 from tallyforge.sources import stored
 from tallyforge.sources.local import local_table
-from tallyforge.sources.stored import MIN_WAITING_FOLDERS, StoredTables, keep_all, sum_by
+from tallyforge.sources.stored import MIN_WAITING_FOLDERS, Progress, StoredTables, keep_all, sum_by
 from tallyforge.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, plan_of
 
@@ -34,14 +34,14 @@ def folders_read(tables):
 def test_an_update_that_stops_midway_changes_no_table(spark, reopen):
     add(reopen(), [(1, 1)])
 
-    with pytest.raises(InterruptedError), reopen().update(7) as merge:
+    with pytest.raises(InterruptedError), reopen().update(Progress("stream", 7)) as merge:
         merge("totals", local_table(spark, [(1, 100)], "key bigint, n int"))
         merge("log", spark.range(1))
         raise InterruptedError
 
     tables = reopen()
     assert_same_rows(tables.read("totals"), [(1, 1)])
-    assert tables.last_batch == -1 and len(tables.unused_folders()) == 2
+    assert tables.progress == Progress() and len(tables.unused_folders()) == 2
     with pytest.raises(LookupError):
         tables.read("log")
 
@@ -64,6 +64,21 @@ def test_small_batches_do_not_rewrite_a_large_table(reopen, monkeypatch):
     assert_same_rows(tables.read("totals").where("n > 1"), [(0, MIN_WAITING_FOLDERS + 3)])
 
 
+def test_reading_after_a_small_merge_shuffles_only_the_changed_keys(reopen, monkeypatch):
+    tables = reopen()
+    add(tables, [(key, 1) for key in [None, *range(20_000)]])
+    add(tables, [(None, 1), (5, 2), (-1, 3)])
+    expected = {key: 1 for key in range(20_000)} | {None: 2, 5: 3, -1: 3}
+
+    unchanged_part, _ = plan_of(tables.read("totals")).split("FileScan", 1)
+
+    assert "LeftAnti" in unchanged_part and " Exchange " not in unchanged_part
+    assert_same_rows(tables.read("totals"), expected.items())
+    monkeypatch.setattr(stored, "MAX_BROADCAST_CHANGES", 2)
+    assert "Broadcast" not in plan_of(tables.read("totals"))
+    assert_same_rows(tables.read("totals"), expected.items())
+
+
 def test_batches_that_outweigh_the_table_are_combined_with_it(reopen):
     for _ in range(MIN_WAITING_FOLDERS + 1):
         add(reopen(), [(1, 1), (None, 2)])

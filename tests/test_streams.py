@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -71,6 +72,29 @@ def test_a_stream_resumes_after_failures_on_either_side_of_a_commit(spark, odd_d
         assert_matches_sql(quarantine, incomplete, odd_dir)
 
 
+def test_tables_restored_without_their_own_checkpoint_are_refused(spark, odd_dir, tmp_path):
+    def run(output):
+        return quote_storage.stream_daily_volume(spark, str(tmp_path), str(tmp_path / output), FILE_BY_FILE)
+
+    def restore(output, tables_of, checkpoint_of):
+        if tables_of:
+            shutil.copytree(tmp_path / tables_of, tmp_path / output, ignore=shutil.ignore_patterns("_checkpoint"))
+        if checkpoint_of:
+            shutil.copytree(tmp_path / checkpoint_of / "_checkpoint", tmp_path / output / "_checkpoint")
+        return output
+
+    first, second = shuffled_parts(odd_dir, "prices", 2)
+    add_file(tmp_path, "prices", first)
+    run("one")
+    run("other")
+    add_file(tmp_path, "prices", second)
+
+    for number, sources in enumerate([("one", None), ("one", "other"), (None, "one")]):
+        with pytest.raises(RuntimeError, match="does not belong"):
+            run(restore(f"mixed-{number}", *sources))
+    assert_matches_sql(run(restore("whole", "one", "one")), plain_sql("stream_daily_volume"), odd_dir)
+
+
 @pytest.mark.parametrize(("name", "job"), [*STREAMS.items(), ("emails", mail.stream_spam_scoring)])
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path, name, job):
     (tmp_path / f"{name}.parquet").mkdir()
@@ -84,7 +108,7 @@ def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, odd_di
 
     def wait_for_batch(number):
         deadline = time.monotonic() + 60
-        while StoredTables(spark, output, {}).last_batch < number:
+        while StoredTables(spark, output, {}).progress.last_batch < number:
             assert time.monotonic() < deadline
             time.sleep(0.1)
 
