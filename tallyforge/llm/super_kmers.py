@@ -54,7 +54,9 @@ def repeated_windows(texts: DataFrame, window: int, sample_step: int) -> DataFra
     """
     sample = materialize(texts.where(F.pmod(F.xxhash64("id"), sample_step) == 0).select("text"), "window-sample")
     route = _Route(window, *_frequent_slots(sample, min(MINIMISER_WORDS, window)), _dictionary(sample))
-    travelling = texts.mapInArrow(partial(_send, route), f"{_RUN}, bucket int, words binary")
+    # Which repeats travel depends on the chunks, so a retried task must cut the same ones.
+    in_fixed_order = texts.sortWithinPartitions("id", "version")
+    travelling = in_fixed_order.mapInArrow(partial(_send, route), f"{_RUN}, bucket int, words binary")
     return travelling.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(partial(_receive, route), _RUN)
 
 
