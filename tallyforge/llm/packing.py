@@ -56,13 +56,16 @@ def pack_documents(
     n_shards = max(1, math.ceil((n_docs + (n_bytes or 0) / sequence_length) / shard_pieces))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, sequence_length).drop_columns(["shard", "draw", "copy"])
+        number = shard["shard"][0].as_py() + n_shards * shard["overflow"][0].as_py()
+        return _pack_shard(shard, number, sequence_length).drop_columns(["shard", "overflow", "draw", "copy"])
 
     draw = F.xxhash64("id", "piece", "ids_crc32")
     by_draw = Window.partitionBy("shard").orderBy("draw")
     dealt = pieces.withColumns({"draw": draw, "shard": F.pmod(draw, n_shards)})
     dealt = dealt.withColumn("copy", F.row_number().over(by_draw) - F.rank().over(by_draw))
-    packed = dealt.groupBy("shard").applyInArrow(pack_shard, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+    # No hash can tell identical rows apart, so very many of them run over into further shards.
+    shards = dealt.withColumn("overflow", F.floor(F.col("copy") / shard_pieces)).groupBy("shard", "overflow")
+    packed = shards.applyInArrow(pack_shard, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
     return packed.withColumnRenamed("id", id_column)
 
 
@@ -136,13 +139,12 @@ class _Stock:
         return best
 
 
-def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
+def _pack_shard(shard: pa.Table, number: int, capacity: int) -> pa.Table:
     # Repeats of a document are kept apart in the order, so that they seldom share a sequence.
     order = np.lexsort([shard["draw"].to_numpy(), shard["copy"].to_numpy()])
     lengths = shard["length"].to_numpy()[order].tolist()
     sequence_ids, offsets = np.empty((2, len(order)), np.int64)
-    first_id = shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD
-    for sequence_id, items in enumerate(best_two_fit(lengths, capacity), first_id):
+    for sequence_id, items in enumerate(best_two_fit(lengths, capacity), number * _SEQUENCES_PER_SHARD):
         offset = 0
         for item in items:
             sequence_ids[order[item]], offsets[order[item]] = sequence_id, offset

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from tallyforge.llm import jobs
 from tallyforge.llm.packing import assemble_sequences, best_two_fit, pack_documents
 from tallyforge.llm.tokens import TOKEN_TYPE, token_pieces, tokenizer_file
+from tests import support
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns, write_documents
 from tests.support import assert_same_rows, rows_of
 
@@ -78,7 +79,9 @@ def test_pieces_hold_exactly_the_tokenizers_ids(spark, name):
     draw = random.Random(1)
     rows = list(enumerate([*ODD_TEXTS, *("".join(draw.choices(FRAGMENTS, k=draw.randrange(30))) for _ in range(4000))]))
 
-    pieces = token_pieces(documents(spark, rows), tokenizer_file(name), max_length=16, end_id=2)
+    # With several batches in a task, the later ones use the words that it has remembered.
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 300}):
+        pieces = rows_of(token_pieces(documents(spark, rows), tokenizer_file(name), max_length=16, end_id=2))
 
     assert_same_rows(pieces, plain_pieces(rows, name, 16))
 
@@ -97,7 +100,7 @@ def test_the_job_packs_every_piece_into_nearly_the_fewest_sequences(spark, tmp_p
 
 
 def test_shards_repeated_rows_and_missing_ids_survive_the_round_trip(spark):
-    rows = [(key, prose(key, key % 40)) for key in range(150)] * 2 + [(None, "no id"), (None, None)]
+    rows = [(key, prose(key, key % 40)) for key in range(150)] * 2 + [(None, "no id")] * 700 + [(None, None)]
     options = {"sequence_length": 64, "end_id": 2, "shard_pieces": 300}
 
     packed, again = (
