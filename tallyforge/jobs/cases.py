@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.models.boosting import DEFAULT_BOOSTING, BoostingSettings, CalibratedTrees
-from tallyforge.models.calibration import conformal_cutoff, fit_sigmoid, with_prediction_sets
+from tallyforge.models.calibration import conformal_cutoff, fit_sigmoid, reliability, with_prediction_sets
 from tallyforge.models.evaluation import best_threshold, class_report, confusion_table, sweep_thresholds
 from tallyforge.models.sampling import TEST, TRAIN, data_split, random_labelled, split_rows
 from tallyforge.operators.profile import correlation_matrix
@@ -89,6 +89,11 @@ def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("case_id", *(F.when(F.lit(has_slope), value).alias(name) for name, value in fitted.items()))
 
 
+def calibration_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check on held-out cases, in twenty score bins, whether calibration makes the screening scores trustworthy."""
+    return reliability(_screened(spark, data_dir), SCORE, LABEL, "case_id").withColumnRenamed("n_rows", "n_cases")
+
+
 def conformal_prediction_sets(spark: SparkSession, data_dir: str, coverage: float = 0.9) -> DataFrame:
     """Give each screened case the classes that cannot be ruled out, so that the true one is kept with ``coverage``."""
     screened = _screened(spark, data_dir)

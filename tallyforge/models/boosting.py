@@ -16,6 +16,7 @@ from tallyforge.functions.numbers import finite
 from tallyforge.functions.randomness import stable_uniform
 from tallyforge.models.calibration import Sigmoid, fit_sigmoid
 from tallyforge.models.examples import FEATURES, training_examples
+from tallyforge.models.sampling import bounded_sample
 from tallyforge.plans.workspace import enable_checkpoints
 from tallyforge.sources.folders import Folder
 
@@ -25,12 +26,16 @@ _TREES_FOLDER = "trees"
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Training makes a pass over the cached, binned rows for each level of each tree."""
+    """Training makes a pass over the cached, binned rows for each level of each tree.
+
+    So it uses at most ``max_training_rows`` labelled rows, drawn by the hash of their ids. Scoring has no bound.
+    """
 
     n_trees: int = 100
     depth: int = 2
     learning_rate: float = 0.1
     calibration_share: float = 0.2
+    max_training_rows: int = 1_000_000
     seed: int = 42
 
 
@@ -60,7 +65,8 @@ class CalibratedTrees:
         ``identity``, is kept from them and used for the calibration alone.
         """
         enable_checkpoints(rows.sparkSession)
-        labelled = rows.where(as_column(label).isin(0, 1))
+        usable = rows.where(as_column(label).isin(0, 1)).select(*as_columns([identity, *features, label]))
+        labelled = bounded_sample(usable, identity, settings.max_training_rows, seed=settings.seed)
         calibrates = stable_uniform(identity, settings.seed, "calibration") < settings.calibration_share
         means = labelled.agg(*(F.avg(finite(name)) for name in features)).first()
         fill_values = {name: float(mean or 0) for name, mean in zip(features, means, strict=True)}

@@ -5,15 +5,18 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.labels import first_match, recode
 from tallyforge.functions.names import ColumnOrName, as_column
-from tallyforge.functions.numbers import is_finite
+from tallyforge.functions.numbers import count_or_zero, is_finite
 from tallyforge.operators.percentiles import summarise_columns
+from tallyforge.plans.concurrency import run_together
 from tallyforge.plans.workspace import materialize
 
 _MAX_PASSES = 100
@@ -52,22 +55,35 @@ def fit_sigmoid(rows: DataFrame, score: str, label: str) -> SigmoidFit:
     The goals are pulled slightly away from 0 and 1, which keeps the fit finite without a penalty.
     Rows are counted per distinct score once; each Newton step is then one aggregate over the counts.
     """
-    is_one = as_column(label) == 1
-    usable = rows.where(is_finite(score) & as_column(label).isin(0, 1))
-    per_score = usable.groupBy(as_column(score).alias("score"))
-    counts = materialize(per_score.agg(F.count("*").alias("n"), F.count_if(is_one).alias("ones")), "score-counts")
-    n, ones, lowest, highest = counts.agg(F.sum("n"), F.sum("ones"), F.min("score"), F.max("score")).first()
-    ones, zeros = ones or 0, (n or 0) - (ones or 0)
-    prior_odds = math.log((ones + 1) / (zeros + 1))
-    if lowest == highest:
-        return SigmoidFit(Sigmoid(0.0, prior_odds), has_slope=False)
+    return _fit_counts(_count_scores(rows, score, label))
 
-    # Scores are mapped to [-1, 1], so that the steps are well conditioned whatever their scale.
-    middle, reach = (highest + lowest) / 2, (highest - lowest) / 2
-    goals = F.col("ones") * ((ones + 1) / (ones + 2)) + (F.col("n") - F.col("ones")) / (zeros + 2)
-    points = counts.select(((F.col("score") - middle) / reach).alias("x"), "n", goals.alias("goals"))
-    slope, intercept = _minimise(points, np.array([0.0, prior_odds])).tolist()
-    return SigmoidFit(Sigmoid(slope / reach, intercept - slope * middle / reach), has_slope=True)
+
+def reliability(
+    rows: DataFrame, score: str, label: str, identity: str, *, n_folds: int = 5, n_bins: int = 20
+) -> DataFrame:
+    """Compare scores from 0 to 1, raw and calibrated, with the outcomes of rows that the calibration has not seen.
+
+    A row's fold is its integer ``identity`` modulo ``n_folds``. It is calibrated by the sigmoid of the
+    other folds, or keeps its score if they give no slope. ``bin`` k holds the scores above
+    ``k / n_bins`` up to the next edge, and bin 0 also the score 0. Each bin has its ``n_rows``,
+    ``positive_share``, and the mean and Brier score of both kinds, which are null if it is empty.
+    """
+    counts = _count_scores(rows, score, label, F.pmod(as_column(identity), n_folds).alias("fold"))
+    raw, fold, n, ones = (F.col(name) for name in ("score", "fold", "n", "ones"))
+    fits = run_together(rows.sparkSession, [partial(_fit_counts, counts.where(fold != k)) for k in range(n_folds)])
+    by_fold = {k: fit.sigmoid.probability(raw) for k, fit in enumerate(fits) if fit.has_slope}
+    forecasts = {"score": raw, "calibrated": recode(fold, by_fold, default=raw)}
+
+    totals = {
+        "positive_share": ones,
+        **{f"mean_{name}": n * p for name, p in forecasts.items()},
+        **{f"brier_{name}": ones * (1 - p) ** 2 + (n - ones) * p**2 for name, p in forecasts.items()},
+    }
+    own_bin = first_match(((raw <= (k + 1) / n_bins, k) for k in range(n_bins)), default=n_bins - 1)
+    all_bins = rows.sparkSession.range(0, n_bins, numPartitions=1).select(F.col("id").cast("int").alias("bin"))
+    binned = counts.withColumn("bin", own_bin).unionByName(all_bins, allowMissingColumns=True)
+    means = ((F.sum(total) / F.sum(n)).alias(name) for name, total in totals.items())
+    return binned.groupBy("bin").agg(count_or_zero(F.sum(n)).alias("n_rows"), *means)
 
 
 def conformal_cutoff(rows: DataFrame, score: str, label: str, *, coverage: float = 0.9) -> float:
@@ -98,6 +114,27 @@ def _miss(score: str, label: int) -> Column:
     return 1.0 - as_column(score) if label else as_column(score)
 
 
+def _count_scores(rows: DataFrame, score: str, label: str, *keys: Column) -> DataFrame:
+    usable = rows.where(is_finite(score) & as_column(label).isin(0, 1))
+    figures = [F.count("*").alias("n"), F.count_if(as_column(label) == 1).alias("ones")]
+    return materialize(usable.groupBy(*keys, as_column(score).alias("score")).agg(*figures), "score-counts")
+
+
+def _fit_counts(counts: DataFrame) -> SigmoidFit:
+    n, ones, lowest, highest = counts.agg(F.sum("n"), F.sum("ones"), F.min("score"), F.max("score")).first()
+    ones, zeros = ones or 0, (n or 0) - (ones or 0)
+    prior_odds = math.log((ones + 1) / (zeros + 1))
+    if lowest == highest:
+        return SigmoidFit(Sigmoid(0.0, prior_odds), has_slope=False)
+
+    # Scores are mapped to [-1, 1], so that the steps are well conditioned whatever their scale.
+    middle, reach = (highest + lowest) / 2, (highest - lowest) / 2
+    goals = F.col("ones") * ((ones + 1) / (ones + 2)) + (F.col("n") - F.col("ones")) / (zeros + 2)
+    points = counts.select(((F.col("score") - middle) / reach).alias("x"), "n", goals.alias("goals"))
+    slope, intercept = _minimise(points, np.array([0.0, prior_odds])).tolist()
+    return SigmoidFit(Sigmoid(slope / reach, intercept - slope * middle / reach), has_slope=True)
+
+
 def _minimise(points: DataFrame, start: np.ndarray) -> np.ndarray:
     """Newton's method, halving any step that raises the loss."""
     here, objective = start, _objective(points, start)

@@ -7,7 +7,6 @@ cluster leave the tasks.
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,8 +23,6 @@ from tallyforge.sources.local import local_table
 
 _CENTRES_SCHEMA = "cluster int, centre array<double>, n_points bigint, sse double"
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -67,6 +64,7 @@ def fit_kmeans(
     the closest ones are merged into starting centres for each k. Lloyd's iterations then refine
     all clusterings in the same passes, until no centre would move further than ``tolerance`` times
     the points' root mean square distance from their mean. Every centre ends up with points.
+    Centres that still move after ``max_iterations`` raise an error rather than being returned.
     """
     first = points.select(F.size(as_column(point))).first()
     if first is None:
@@ -89,8 +87,7 @@ def fit_kmeans(
         moving = {k: centres for k, centres in steps.items() if centres is not None}
         if not moving:
             return latest
-    log.warning("k-means for k in %s has not settled after %d iterations", list(moving), max_iterations)
-    return latest
+    raise ArithmeticError(f"k-means for k in {list(moving)} has not settled after {max_iterations} iterations")
 
 
 def refine_centres(points: DataFrame, point: str, centres: Centres, iterations: int) -> Clustering:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.names import ColumnOrName, as_column
 from tallyforge.functions.randomness import stable_uniform
+from tallyforge.plans.workspace import materialize
 
 TRAIN = "train"
 TEST = "test"
@@ -33,6 +34,17 @@ def split_rows(
     return rows.where(split == TRAIN), rows.where(split == TEST)
 
 
+def bounded_sample(rows: DataFrame, identity: ColumnOrName, max_rows: int, *, seed: int = 42) -> DataFrame:
+    """The table itself if it has at most ``max_rows``, or else a stored copy of the rows with the lowest draws."""
+    n_rows = rows.count()
+    if n_rows <= max_rows:
+        return rows
+    draw = stable_uniform(identity, seed, "sample")
+    # The filter spares the tasks from each handing in a whole sample.
+    lowest = rows.where(draw < (1.2 * max_rows + 100) / n_rows).orderBy(draw).limit(max_rows)
+    return materialize(lowest.repartition(as_column(identity)), "sample")
+
+
 def random_labelled(
     ids: DataFrame, identity: str, features: Sequence[str], label: str, *, positive_share: float = 0.1, seed: int = 42
 ) -> DataFrame:

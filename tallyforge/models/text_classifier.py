@@ -15,6 +15,7 @@ from tallyforge.functions.text import words
 from tallyforge.models.examples import FEATURES, training_examples
 
 N_FEATURES = 200
+MAX_ITERATIONS = 1000
 
 
 def with_hashed_words(rows: DataFrame, text: str, output: str, *, n_features: int = N_FEATURES) -> DataFrame:
@@ -36,7 +37,10 @@ class TextClassifier:
     def fit(
         cls, rows: DataFrame, text: str, label: str, *, n_features: int = N_FEATURES, penalty: float = 0.01
     ) -> TextClassifier:
-        """Learn from the rows that have a text and a label. ``penalty`` is the strength of an L2 penalty."""
+        """Learn from the rows that have a text and a label. ``penalty`` is the strength of an L2 penalty.
+
+        The fit runs until the loss has settled, and raises an error if that takes ``MAX_ITERATIONS``.
+        """
         counted = with_hashed_words(rows.where(as_column(text).isNotNull()), text, FEATURES, n_features=n_features)
         regression = LogisticRegression(
             featuresCol=FEATURES,
@@ -47,10 +51,13 @@ class TextClassifier:
             regParam=penalty,
             # All features are counts, so they are penalised on their own scale.
             standardization=False,
-            maxIter=50,
+            maxIter=MAX_ITERATIONS,
             tol=1e-4,
         )
-        return cls(regression.fit(training_examples(counted, label, n_features)))
+        fitted = regression.fit(training_examples(counted, label, n_features))
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            raise ArithmeticError(f"the regression did not converge in {MAX_ITERATIONS} iterations")
+        return cls(fitted)
 
     @classmethod
     def load(cls, path: str) -> TextClassifier:

@@ -6,7 +6,6 @@ import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement, product
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,8 @@ from tallyforge.sources.local import local_table
 # 2 ** 14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 _SKETCH_MERGERS = 512
-_ROWS_FOR_ORIGIN = 101
+# Sums of squares of numbers between 2 ** -400 and 2 ** 400 neither vanish nor overflow.
+_SAFE_EXPONENT = 400
 
 
 def missing_fractions(rows: DataFrame, *, suffix: str = "_missing") -> DataFrame:
@@ -96,35 +96,36 @@ def frequency_table(rows: DataFrame, keys: Sequence[str], measure: str, *, prefi
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str], *, count: str = "n_rows") -> DataFrame:
-    """Pearson's ``correlation`` for each ordered pair ``column_i``, ``column_j``, from one pass of plain sums.
+    """Pearson's ``correlation`` for each ordered pair ``column_i``, ``column_j``, from one pass of co-moments.
 
     Only rows in which all the columns are finite take part. A constant column correlates with none.
+    Columns too large or too small to be squared are scaled, which takes a second pass.
     """
-    complete = rows.where(all_of(map(is_finite, columns))).select(*(c.cast("double") for c in as_columns(columns)))
-    # Measured from one of their own typical values, columns lose no precision in the sums and constants are exactly 0.
-    origins = np.quantile(complete.take(_ROWS_FOR_ORIGIN) or [[0.0] * len(columns)], 0.5, axis=0, method="lower")
-    offsets = [as_column(name) - origin for name, origin in zip(columns, origins.tolist(), strict=True)]
-    products = [x * y for x, y in combinations_with_replacement([F.lit(1.0), *offsets], 2)]
-
-    sums = np.zeros((len(columns) + 1,) * 2)
-    sums[np.triu_indices(len(sums))] = [total or 0.0 for total in complete.agg(*map(F.sum, products)).first()]
-    coefficients = _correlations(sums + np.triu(sums, 1).T).ravel().tolist()
-    cells = [
-        (first, second, int(sums[0, 0]), None if math.isnan(coefficient) else coefficient)
-        for (first, second), coefficient in zip(product(columns, repeat=2), coefficients, strict=True)
-    ]
+    complete = rows.where(all_of(map(is_finite, columns)))
+    values = {name: as_column(name).cast("double") for name in columns}
+    pairs = list(combinations_with_replacement(values, 2))
+
+    def covariances(of: dict[str, Column]) -> Column:
+        return F.array(*(F.covar_pop(of[first], of[second]) for first, second in pairs))
+
+    largest = F.array(*(F.max(F.abs(value)) for value in values.values()))
+    n_rows, sizes, moments = complete.agg(F.count("*"), largest, covariances(values)).first()
+    if any(abs(math.frexp(size or 0)[1]) > _SAFE_EXPONENT for size in sizes):
+        scaled = {name: values[name] / (size or 1) for name, size in zip(values, sizes, strict=True)}
+        (moments,) = complete.agg(covariances(scaled)).first()
+    covariance = {frozenset(pair): moment or 0 for pair, moment in zip(pairs, moments, strict=True)}
+
+    def correlation(first: str, second: str) -> float | None:
+        spreads = math.prod(math.sqrt(covariance[frozenset([name])]) for name in (first, second))
+        if not spreads:
+            return None
+        return 1.0 if first == second else max(-1.0, min(1.0, covariance[frozenset([first, second])] / spreads))
+
+    cells = [(*pair, n_rows, correlation(*pair)) for pair in product(columns, repeat=2)]
     schema = f"column_i string, column_j string, {quoted(count)} bigint, correlation double"
     return local_table(rows.sparkSession, cells, schema)
 
 
-def _correlations(sums: np.ndarray) -> np.ndarray:
-    """From the sums of products among a column of ones and the other columns; NaN where undefined."""
-    n_rows, totals = sums[0, 0], sums[0, 1:]
-    scatter = sums[1:, 1:] - np.outer(totals, totals) / max(n_rows, 1)
-    squares = np.where(scatter.diagonal() > 0, scatter.diagonal(), np.nan)
-    return np.clip(scatter / np.sqrt(np.outer(squares, squares)), -1, 1)
-
-
 def _distinct_count(rows: DataFrame, value: Column) -> DataFrame:
     """One row with the count ``n``, for which this column alone is read and shuffled.
 

@@ -7,10 +7,10 @@ import math
 import numpy as np
 import pytest
 
-from tallyforge.jobs.cases import sigmoid_calibration
+from tallyforge.jobs.cases import calibration_reliability, sigmoid_calibration
 from tallyforge.models.calibration import conformal_cutoff, fit_sigmoid
 from tallyforge.sources.local import local_table
-from tests.support import add_file, assert_same_rows, run_sql
+from tests.support import add_file, assert_same_rows, rows_of, run_sql
 
 
 def assert_at_minimum(scores, labels, slope, intercept):
@@ -72,3 +72,46 @@ def test_the_cutoff_is_the_right_order_statistic(spark, n):
     cutoff = conformal_cutoff(local_table(spark, {"score": scores, "label": labels}), "score", "label")
 
     assert cutoff == misses[(9 * (n + 1) + 9) // 10 - 1]
+
+
+def plain_calibration(train_scores, train_labels, scores):
+    if len(set(train_scores)) < 2:
+        return scores
+    ones, zeros = train_labels.sum(), (1 - train_labels).sum()
+    goals = np.where(train_labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
+    design, fitted = np.column_stack([train_scores, np.ones(len(goals))]), np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-design @ fitted))
+        fitted -= np.linalg.solve(design.T * (p * (1 - p)) @ design, design.T @ (p - goals))
+    return 1 / (1 + np.exp(-fitted[0] * scores - fitted[1]))
+
+
+def test_reliability_equals_calibrating_each_fold_by_the_others(spark, any_dir):
+    sql = """
+        SELECT (case_id % 5 + 5) % 5, screen_score, target_class FROM labelled_cases
+        WHERE screen_score + 0 BETWEEN 0 AND 1 AND target_class IN (0, 1)
+    """
+    folds, scores, labels = np.array(run_sql(sql, any_dir)[1]).reshape(-1, 3).T
+    calibrated = np.empty(len(scores))
+    for own in (folds == fold for fold in range(5)):
+        calibrated[own] = plain_calibration(scores[~own], labels[~own], scores[own])
+
+    result = sorted(rows_of(calibration_reliability(spark, any_dir)))
+
+    bins = np.searchsorted(np.arange(1, 21) / 20, scores)
+    figures = np.array([labels, scores, calibrated, (scores - labels) ** 2, (calibrated - labels) ** 2])
+    assert len(result) == 20
+    for number, row in enumerate(result):
+        own = figures[:, bins == number]
+        means = own.mean(axis=1) if own.size else [None] * 5
+        assert row == pytest.approx((number, own.shape[1], *means), abs=1e-9)
+
+
+def test_a_fold_keeps_its_scores_if_the_others_give_no_slope(spark, tmp_path):
+    rows = [(0, 0.5, 1), (1, 0.5, 0), (-3, 0.0, 1), (2, 0.05, 0)]
+    names = ("case_id", "screen_score", "target_class")
+    add_file(tmp_path, "labelled_cases", [dict(zip(names, row, strict=True)) for row in rows])
+
+    first_bin = calibration_reliability(spark, str(tmp_path)).where("bin = 0")
+
+    assert_same_rows(first_bin, [(0, 2, 0.5, 0.025, 0.025, 0.50125, 0.50125)])

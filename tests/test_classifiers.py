@@ -11,9 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.jobs import cases, mail
+from tallyforge.models import boosting, text_classifier
 from tallyforge.models.boosting import BoostingSettings, CalibratedTrees
 from tallyforge.models.evaluation import class_report, count_outcomes
-from tallyforge.models.sampling import data_split, random_labelled
+from tallyforge.models.examples import training_examples
+from tallyforge.models.sampling import bounded_sample, data_split, random_labelled
+from tallyforge.models.text_classifier import TextClassifier
 from tallyforge.sources.tables import CASE_FEATURES, read_table
 from tests.support import add_file, assert_matches_sql, assert_same_rows, data_dir, rows_of, run_sql
 
@@ -89,6 +92,17 @@ def test_the_spam_filter_is_accurate_on_held_out_mail(spark, tmp_path, caplog):
     assert f"test accuracy: {accuracy:.2f}" in caplog.text
 
 
+def test_the_spam_fit_ends_by_its_tolerance_or_not_at_all(spark, monkeypatch):
+    emails = read_table(spark, data_dir("sf0.01"), "emails").withColumn("label", F.expr("int(folder = 'spam')"))
+
+    losses = TextClassifier.fit(emails, "body", "label").regression.summary.objectiveHistory
+
+    assert 51 < len(losses) < text_classifier.MAX_ITERATIONS and losses[-5] - losses[-1] < 1e-4
+    monkeypatch.setattr(text_classifier, "MAX_ITERATIONS", 3)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        TextClassifier.fit(emails, "body", "label")
+
+
 def test_the_spam_filter_takes_lines_without_ids(spark, tmp_path):
     # Made-up mail.
     for name, words in (("spam", "win\tcash"), ("non_spam", "meeting notes")):
@@ -117,6 +131,32 @@ def test_boosted_trees_rank_and_calibrate_held_out_cases(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "classification_report")), class_report(outcomes))
 
 
+def test_new_cases_are_ranked_and_calibrated_by_a_model_from_a_bounded_sample(spark, monkeypatch):
+    table, learned_from = read_table(spark, data_dir("sf0.1"), "labelled_cases"), []
+
+    def counted_examples(rows, *arguments):
+        learned_from.append(rows.count())
+        return training_examples(rows, *arguments)
+
+    monkeypatch.setattr(boosting, "training_examples", counted_examples)
+    bounded = BoostingSettings(max_training_rows=10_000)
+
+    scored = cases.boosted_scores_new_cases(spark, data_dir("sf0.1"), boosting=bounded)
+
+    result = table.join(scored, "case_id", "left").toPandas()
+    screened = result[result.screen_score.between(0, 1) & result.probability.notna()]
+    assert learned_from == [pytest.approx(8000, abs=200)]
+    assert (result.probability.notna() == result.target_class.isna()).all()
+    assert screened.probability.rank().corr(screened.screen_score.rank()) >= 0.75
+    assert result.probability.mean() == pytest.approx(result.target_class.mean(), abs=0.04)
+
+
+def test_a_bounded_sample_does_not_depend_on_partitions(spark):
+    one, other = (rows_of(bounded_sample(spark.range(5000, numPartitions=n), "id", 70)) for n in (1, 9))
+
+    assert len(one) == 70 and sorted(one) == sorted(other)
+
+
 def test_test_labels_and_screening_scores_do_not_reach_the_model(spark, sample_dir, tmp_path):
     table = read_table(spark, sample_dir, "labelled_cases")
     flipped = F.when(data_split("case_id") == "test", 1 - F.col("target_class")).otherwise(F.col("target_class"))

@@ -140,6 +140,17 @@ def test_correlations_survive_large_offsets_and_tiny_scales(spark):
     assert all(-1 <= r <= 1 for r in found.values())
 
 
+@pytest.mark.parametrize("scale", [1e100, 1e-100, 1e300, 1e-300])
+def test_correlations_hold_at_extreme_magnitudes(spark, scale):
+    columns = {"x": [0.0, 0.0, 0.0, scale], "y": [1.0, 2.0, 3.0, 6.0], "constant": [scale / 3] * 4}
+
+    found = {(i, j): r for i, j, _, r in rows_of(correlation_matrix(local_table(spark, columns), list(columns)))}
+
+    assert found["x", "x"] == found["y", "y"] == 1
+    assert found["x", "y"] == found["y", "x"] == pytest.approx((6 / 7) ** 0.5)
+    assert {r for pair, r in found.items() if "constant" in pair} == {None}
+
+
 def test_a_single_column_correlates_with_itself(spark):
     assert rows_of(correlation_matrix(spark.range(3), ["id"])) == [("id", "id", 3, 1.0)]
 
