@@ -45,19 +45,19 @@ def pack_documents(
     only that layout is shuffled and returned, and ``token_ids`` is left out.
 
     A null or empty text takes one token. Null ids are carried along, and each repeat of a row is
-    packed in its own right.
+    packed in its own right, with ``copy`` counting from 0.
     """
     cut = token_pieces(docs, tokenizer_path, max_length=sequence_length, end_id=end_id, id_column=id_column, text=text)
-    pieces = cut.withColumnRenamed(id_column, "id").select(
-        "id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), *["token_ids"] * with_tokens
-    )
+    layout, tokens = ["piece", "start", "length", "ids_crc32"], ["token_ids"] if with_tokens else []
+    pieces = cut.withColumns({"id": as_column(id_column), "ids_crc32": F.crc32("token_ids")})
+    pieces = pieces.select("id", *layout, *tokens)
     # A token has at least one byte, which bounds the pieces without tokenizing twice.
     n_docs, n_bytes = docs.select(F.count("*"), F.sum(F.octet_length(as_column(text).cast("string")))).first()
     n_shards = max(1, math.ceil((n_docs + (n_bytes or 0) / sequence_length) / shard_pieces))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         number = shard["shard"][0].as_py() + n_shards * shard["overflow"][0].as_py()
-        return _pack_shard(shard, number, sequence_length).drop_columns(["shard", "overflow", "draw", "copy"])
+        return _pack_shard(shard, number, sequence_length).drop_columns(["shard", "overflow", "draw"])
 
     draw = F.xxhash64("id", "piece", "ids_crc32")
     by_draw = Window.partitionBy("shard").orderBy("draw")
@@ -65,8 +65,8 @@ def pack_documents(
     dealt = dealt.withColumn("copy", F.row_number().over(by_draw) - F.rank().over(by_draw))
     # No hash can tell identical rows apart, so very many of them run over into further shards.
     shards = dealt.withColumn("overflow", F.floor(F.col("copy") / shard_pieces)).groupBy("shard", "overflow")
-    packed = shards.applyInArrow(pack_shard, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
-    return packed.withColumnRenamed("id", id_column)
+    packed = shards.applyInArrow(pack_shard, f"{pieces.schema.toDDL()}, copy int, sequence_id long, offset long")
+    return packed.select(F.col("id").alias(id_column), *layout, "sequence_id", "offset", "copy", *tokens)
 
 
 def assemble_sequences(packed: DataFrame, *, id_column: str = "doc_id") -> DataFrame:

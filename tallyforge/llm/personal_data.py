@@ -2,7 +2,7 @@
 
 One Aho-Corasick pass over a text finds the anchors: at-signs, plus signs, digits, URL schemes and
 cues such as "IBAN". At each anchor a small parser walks outwards to the candidate's boundaries and
-validates it. Prose without anchors is never parsed, and no parser reads a stretch twice, so the time
+validates it. Prose without anchors is never parsed, and parsers never go far back, so the time
 is linear in the text. Nothing is shuffled.
 """
 
@@ -21,27 +21,30 @@ from pyspark.sql import functions as F
 from tallyforge.functions.names import as_column
 from tallyforge.llm.texts import mask_spans, text_udf, whole_text
 
-# The kinds that their shape alone gives away, and then those that need a cue or their surroundings.
+# The four common kinds in their usual spelling, their other spellings, and the kinds that need a cue.
 PLAIN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*PLAIN_KINDS, "spelled_email", "ipv6", "embedded_card", "local_phone", "url_account", "iban", "ssn", "account")
+VARIANT_KINDS = ("spelled_email", "ipv6", "embedded_card", "local_phone")
+KINDS = (*PLAIN_KINDS, *VARIANT_KINDS, "street_address", "url_account", "iban", "ssn", "account")
 
 Span = tuple[str, int, int]
 # A parser gets the text, its anchor's start and end, and how far it has read before. It returns the
 # valid spans and how far it has read now.
 Parser = Callable[[str, int, int, int], tuple[list[Span], int]]
 
-# Parsers see the text with A-Z lower-cased, and match these only at a given position.
-_MAILBOX = frozenset(string.ascii_lowercase + string.digits + "._%+-")
-_IPV6 = frozenset("0123456789abcdef:")
-_DOMAIN = re.compile(r"[a-z0-9-]++(?:\.[a-z0-9-]++)+")
-_SPELLED_DOMAIN = re.compile(r" ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)+")
+# Parsers apply these at a position that an anchor gave them, never to a whole text.
+_MAILBOX = frozenset(string.ascii_letters + string.digits + "._%+-")
+_IPV6 = frozenset(string.hexdigits + ":")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+_SPELLED_DOMAIN = re.compile(r"(?ai) ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)+")
 _DOTTED_NUMBERS = re.compile(r"[0-9]++(?:(?:\.[0-9]++){3})?")
-_HEX_GROUPS = re.compile(r"[0-9a-f:]*")
+_HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]*")
 _DIGIT_GROUPS = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 _CARD_LAYOUT = re.compile(r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])")
 _DIALLED = re.compile(r"[0-9][ ().0-9-]+[0-9]")
 _URL_ACCOUNT = re.compile(r"[^\s/@?#]++(?=@)")
-_AFTER_CUE = re.compile(r"\.?(?: ?(?:number|no\.?|nr\.?|id))?(?: is)?[ :#=]{1,4}")
+_HOUSE_AND_NAME = re.compile(r"(?<![\w.,-])[0-9]{1,5}[A-Za-z]?(?: (?:[A-Z][\w'.-]{0,19}|[0-9]{1,3}[a-z]{2})){1,3}\Z")
+_LONGEST_HOUSE_AND_NAME = 70
+_AFTER_CUE = re.compile(r"(?ai)\.?(?: ?(?:number|no\.?|nr\.?|id))?(?: is)?[ :#=]{1,4}")
 
 
 def find_personal_data(docs: DataFrame, *, text: str = "text") -> DataFrame:
@@ -75,7 +78,7 @@ def _scan(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
         for last, parsers in automaton.iter(lowered):
             for parser, length in parsers:
                 if last + 1 - length >= read_to[parser]:
-                    found, read_to[parser] = parser(lowered, last + 1 - length, last + 1, read_to[parser])
+                    found, read_to[parser] = parser(text, last + 1 - length, last + 1, read_to[parser])
                     spans += found
         yield text, sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
@@ -130,6 +133,14 @@ def _phone(text: str, start: int, end: int, floor: int) -> tuple[list[Span], int
     return [("phone", start, number.end())] if number and 10 <= len(_digits(number[0])) <= 15 else [], end
 
 
+def _street_address(text: str, start: int, end: int, floor: int) -> tuple[list[Span], int]:
+    """A house number and up to three capitalised words to the left of a word such as "Street"."""
+    before = _HOUSE_AND_NAME.search(text, max(floor, start - _LONGEST_HOUSE_AND_NAME), start)
+    if not before or text[end : end + 1].isalnum():
+        return [], floor
+    return [("street_address", before.start(), end)], end
+
+
 def _url_account(text: str, start: int, end: int, floor: int) -> tuple[list[Span], int]:
     account = _URL_ACCOUNT.match(text, end)
     return [("url_account", *account.span())] if account else [], end
@@ -137,7 +148,7 @@ def _url_account(text: str, start: int, end: int, floor: int) -> tuple[list[Span
 
 def _after_cue(kind: str, shape: str, valid_length: Callable[[str], int] = len) -> Parser:
     """A value just after a cue that begins a word. ``valid_length`` says how much of the value holds, if any."""
-    value_shape = re.compile(f"(?:{shape})(?![a-z0-9])")
+    value_shape = re.compile(f"(?ai)(?:{shape})(?![a-z0-9])")
 
     def parse(text: str, start: int, end: int, floor: int) -> tuple[list[Span], int]:
         gap = None if text[start - 1 : start].isalnum() else _AFTER_CUE.match(text, end)
@@ -175,6 +186,7 @@ _ANCHORS: dict[Parser, tuple[str, ...]] = {
     _ipv6: tuple(f"{digit}:" for digit in string.digits),
     _card: tuple(string.digits),
     _phone: ("+",),
+    _street_address: (" street", " avenue", " road", " boulevard", " lane"),
     _url_account: ("://",),
     _after_cue("local_phone", r"\(?[0-9](?:[ ().-]{0,2}[0-9]){6,14}"): ("tel", "telephone", "phone", "mobile", "fax"),
     _after_cue("iban", r"[a-z]{2}[0-9]{2}(?: ?[a-z0-9]{4}){2,7}(?: ?[a-z0-9]{1,3})?", _iban_length): ("iban",),

@@ -94,7 +94,7 @@ def test_the_job_packs_every_piece_into_nearly_the_fewest_sequences(spark, tmp_p
     layout = jobs.sequence_layout(spark, write_documents(tmp_path, rows))
 
     expected = [(*piece, zlib.crc32(ids)) for *piece, ids in plain_pieces(rows)]
-    assert_same_rows(layout.drop("sequence_id", "offset"), expected)
+    assert_same_rows(layout.drop("sequence_id", "offset", "copy"), expected)
     lengths = sequence_lengths(layout)
     assert max(lengths) == 1024 and len(lengths) <= 1.005 * math.ceil(sum(lengths) / 1024)
 

@@ -43,6 +43,7 @@ MASKED = {
     "IBAN: BE69 5390 0754 7034": "IBAN: BE69 5390 0754 7034",
     "my SSN is 123-45-6789, not ssn 000-45-6789": "my SSN is [SSN], not ssn 000-45-6789",
     "Account no. 12345678; account 12 is closed": "Account no. [ACCOUNT]; account 12 is closed",
+    "at 221B Made Up Street, 5 miles down the road": "at [STREET_ADDRESS], 5 miles down the road",
     "root@192.0.2.1": "[EMAIL]",
 }
 
