@@ -32,7 +32,8 @@ def nearest_neighbours(pairs: DataFrame, measures: Sequence[str], n: int) -> Dat
 def recommend(entries: DataFrame, neighbours: DataFrame, n: int, *, vote: str = "dot_product") -> DataFrame:
     """Per ``measure`` and ``user``, the best ``n`` items they lack, with their ``score`` and ``place``.
 
-    Each of a user's items votes for its neighbours with the column ``vote``; ties go to the lower item.
+    ``neighbours`` holds all rows of :func:`nearest_neighbours`. Each of a user's items votes for its
+    neighbours with the column ``vote``; ties go to the lower item.
     """
     # An item also votes for itself, without a score. That marks it as owned, and saves an anti-join.
     for_itself = F.when(F.col("place") == 1, F.struct(F.col("item").alias("choice"), F.lit(None).alias("score")))
