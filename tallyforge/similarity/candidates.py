@@ -32,7 +32,7 @@ from tallyforge.plans.skew import shuffle_width
 from tallyforge.plans.workspace import materialize
 from tallyforge.similarity.measures import closeness, with_item_columns, with_measures
 from tallyforge.similarity.neighbours import nearest_neighbours
-from tallyforge.similarity.products import BLOCK_LENGTH, add_up, user_products
+from tallyforge.similarity.products import BLOCK_LENGTH, add_up, long_lists, user_products
 
 MIN_COLLECTION = BLOCK_LENGTH
 
@@ -114,14 +114,14 @@ class _SplitMatrix:
 
     def __init__(self, entries: DataFrame, squared_norm: Column):
         shortest = max(MIN_COLLECTION, math.isqrt(entries.count()) // 4)
-        lengths = entries.groupBy("user").agg(F.count("*").alias("length"))
-        collectors = materialize(lengths.where(F.col("length") > shortest), "collectors")
+        long = long_lists(entries, MIN_COLLECTION)
+        collectors = long.where(F.col("length") > shortest)
         self.n_collectors = collectors.count()
         numbered = with_series_features(collectors, [], ["length", "user"], {"number": position()}, slices=1)
         marked = join_summary(entries, numbered, ["user"], self.n_collectors)
         is_collector = F.col("length").isNotNull()
-        # Ordinary lists are short by definition, so none needs cutting.
-        self.ordinary_pairs = user_products(marked.where(~is_collector).select("user", "item", "weight"), slices=1)
+        ordinary = marked.where(~is_collector).select("user", "item", "weight")
+        self.ordinary_pairs = user_products(ordinary, long.where(F.col("length") <= shortest))
 
         self._n_words = min(self.n_collectors // 64 + 1, _BITMAP_WORDS)
         word, bit = F.floor(F.col("number") / 64) % self._n_words, F.expr("shiftleft(1L, int(number % 64))")

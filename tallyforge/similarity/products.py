@@ -9,38 +9,51 @@ paired where that block is made. No user and no item is left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.operators.joins import join_summary
 from tallyforge.operators.series import position, series_sum, with_series_features
 from tallyforge.plans.ordering import desc
 from tallyforge.plans.skew import shuffle_width
+from tallyforge.plans.workspace import materialize
 
 BLOCK_LENGTH = 128
 
+# One task numbers a list of up to this many items; longer ones are cut into slices for that.
+_MAX_UNSLICED_LIST = 100_000
 
-def dot_products(
-    entries: DataFrame, *, involving: str | None = None, block_length: int = BLOCK_LENGTH, slices: int | None = None
-) -> DataFrame:
+
+def dot_products(entries: DataFrame, *, involving: str | None = None, block_length: int = BLOCK_LENGTH) -> DataFrame:
     """``item_i``, ``item_j`` and ``dot_product`` for the items that share a user, with ``item_i`` the lower.
 
     ``involving`` names a true-or-false column that marks entries. Products of two unmarked entries
     are then skipped. With the new entries marked, the result is what they add to the dot products.
-
-    ``slices=1`` skips the search for users with too many items to be numbered in one task.
     """
-    return add_up(user_products(entries, involving=involving, block_length=block_length, slices=slices))
+    return add_up(user_products(entries, long_lists(entries, block_length), involving, block_length))
+
+
+def long_lists(entries: DataFrame, block_length: int = BLOCK_LENGTH) -> DataFrame:
+    """A stored table of each ``user`` whose items fill more than a block, with their ``length``."""
+    lengths = entries.groupBy("user").agg(F.count("*").alias("length"))
+    return materialize(lengths.where(F.col("length") > block_length), "long-lists")
 
 
 def user_products(
-    entries: DataFrame, *, involving: str | None = None, block_length: int = BLOCK_LENGTH, slices: int | None = None
+    entries: DataFrame, long: DataFrame, involving: str | None = None, block_length: int = BLOCK_LENGTH
 ) -> DataFrame:
-    """The terms of :func:`dot_products`, one per user and pair, before they are added up."""
+    """The terms of :func:`dot_products`, one per user and pair, given the entries' :func:`long_lists`."""
     marked = entries.withColumn("is_marked", F.col(involving).eqNullSafe(True) if involving else F.lit(True))
+    n_long, longest = long.agg(F.count("*"), F.max("length")).first()
+    if n_long:
+        measured, is_long = join_summary(marked, long, ["user"], n_long), F.col("length").isNotNull()
+        blocks = _blocks(measured.where(is_long), block_length, 1 if longest <= _MAX_UNSLICED_LIST else None)
+        tiles = _tiles(blocks).union(_single_blocks(measured.where(~is_long)))
+    else:
+        tiles = _single_blocks(marked)
     rest_of_block = F.slice("block", F.col("index") + 2, block_length)
     return (
-        _tiles(_blocks(marked, block_length, slices))
-        .select("*", F.posexplode("block").alias("index", "a"))
+        tiles.select("*", F.posexplode("block").alias("index", "a"))
         # Marked entries come first, so nothing marked follows an unmarked one.
         .where("a.is_marked")
         .select("a", F.explode(F.coalesce("later_block", rest_of_block)).alias("b"))
@@ -54,6 +67,14 @@ def add_up(products: DataFrame) -> DataFrame:
     return products.groupBy("item_i", "item_j").agg(F.sum("dot_product").alias("dot_product"))
 
 
+def _listed() -> Column:
+    return F.sort_array(F.collect_list(F.struct("is_marked", "item", "weight")), asc=False)
+
+
+def _single_blocks(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("user").agg(_listed().alias("block")).selectExpr("block", "NULL AS later_block")
+
+
 def _blocks(entries: DataFrame, block_length: int, slices: int | None) -> DataFrame:
     """Each user's ``entries`` in blocks with a ``number`` from 1, and how many blocks they have in all and marked."""
     counts = {
@@ -63,8 +84,7 @@ def _blocks(entries: DataFrame, block_length: int, slices: int | None) -> DataFr
     }
     counted = with_series_features(entries, ["user"], [desc("is_marked"), "item"], counts, slices=slices)
     in_blocks = counted.withColumns({name: F.ceil(F.col(name) / block_length) for name in counts})
-    listed = F.sort_array(F.collect_list(F.struct("is_marked", "item", "weight")), asc=False)
-    return in_blocks.groupBy("user", *counts).agg(listed.alias("entries"))
+    return in_blocks.groupBy("user", *counts).agg(_listed().alias("entries"))
 
 
 def _tiles(blocks: DataFrame) -> DataFrame:
@@ -73,9 +93,8 @@ def _tiles(blocks: DataFrame) -> DataFrame:
     last_partner = F.when(number <= n_marked, F.col("n_blocks")).otherwise(n_marked)
     # A fixed number of tasks, because blocks and tiles are small in bytes but large in work.
     n_tasks = shuffle_width(blocks.sparkSession)
-    needed, is_alone = blocks.where(n_marked > 0), F.col("n_blocks") == 1
-    tiled = (
-        needed.where(~is_alone)
+    return (
+        blocks.where(n_marked > 0)
         # A large user's blocks are spread first, or one task would have to write all their copies.
         .repartition(n_tasks, "user", "number")
         .withColumn("partner", F.explode(F.sequence(F.lit(1), last_partner)))
@@ -88,4 +107,3 @@ def _tiles(blocks: DataFrame) -> DataFrame:
         )
         .drop("tile")
     )
-    return tiled.unionByName(needed.where(is_alone).selectExpr("entries AS block"), allowMissingColumns=True)

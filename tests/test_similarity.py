@@ -80,7 +80,10 @@ def ratings():
 
 
 @pytest.mark.parametrize("block_length", [1, 4, 30, 128])
-def test_tiled_products_equal_the_matrix_product(spark, ratings, block_length):
+def test_tiled_products_equal_the_matrix_product(spark, ratings, monkeypatch, block_length):
+    monkeypatch.setattr("tallyforge.similarity.products._MAX_UNSLICED_LIST", 10)
+    monkeypatch.setattr("tallyforge.plans.slices._MIN_ROWS_PER_SLICE", 2)
+
     products = dot_products(entries_of(spark, ratings), block_length=block_length)
 
     assert_same_rows(products, upper_cells(ratings.T @ ratings))
@@ -135,8 +138,9 @@ def test_candidates_grow_with_the_collectors_items_rather_than_with_their_pairs(
 
 
 def test_a_large_users_blocks_are_spread_before_they_are_copied(spark, ratings):
-    tiled, single = plan_of(dot_products(entries_of(spark, ratings))).split("Union", 1)[1].split("Scan", 1)
+    plan = plan_of(dot_products(entries_of(spark, ratings), block_length=4))
 
+    tiled, single = plan.split("Union", 1)[1].split("Scan", 1)
     assert re.search(r"Generate explode\(sequence.*\n.*Exchange hashpartitioning\(user#\w+, number#", tiled)
     assert single.count(" Exchange ") == 1
 
