@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +21,9 @@ from tallyforge.llm.texts import chunks, whole_text
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 TOKEN_TYPE = "<u4"
 
-# The larger a chunk, the smaller the share of its words that are distinct.
-_CHUNK_BYTES = 8 * 2**20
-_ENCODED_AT_ONCE_BYTES = 2**17
+_REMEMBERED_BYTES = 24 * 2**20
+_ENCODED_AT_ONCE_BYTES = 2**14
+_IDS = pa.list_(pa.uint32())
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ž]+$"
 # Byte-level vocabularies spell the bytes that Latin-1 cannot show with the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -57,60 +58,72 @@ def token_pieces(
     """
     if max_length < 1:
         raise ValueError(f"max_length must be at least 1, got {max_length}")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
-        for batch in batches:
-            tokenizer = tokenizer or _load(definition)
-            for rows in chunks(batch["text"], _CHUNK_BYTES):
-                yield _pieces(batch["id"][rows], _encode(tokenizer, batch["text"][rows]), max_length, end_id)
-
+    cut = partial(_cut, Path(tokenizer_path).read_text(encoding="utf-8"), max_length, end_id)
     texts = docs.select(as_column(id_column).cast("long"), whole_text(text).cast("binary")).toDF("id", "text")
     pieces = texts.mapInArrow(cut, "id long, piece int, start long, length long, token_ids binary")
     return pieces.withColumnRenamed("id", id_column)
 
 
-def _load(definition: str) -> Tokenizer:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
-    """The ids of each text. With plain byte-level BPE, each distinct word is encoded only once."""
-    if not _is_plain_byte_level(tokenizer):
-        return list(_by_tokenizer(tokenizer, texts.cast(pa.string())).to_numpy(zero_copy_only=False))
-    data = b"".join(texts.to_pylist())
-    text_bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
-    is_bound = _word_ends(data)
-    is_bound[text_bounds] = True
-    bounds = np.flatnonzero(is_bound)
-    parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-    parts = parts.dictionary_encode()
-
-    is_word = pc.match_substring_regex(parts.dictionary, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-    words, others = parts.dictionary.filter(is_word), parts.dictionary.filter(~is_word)
-    distinct = pa.concat_arrays([_by_model(tokenizer, words), _by_tokenizer(tokenizer, others)])
-    places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
-    ids = distinct.take(places[parts.indices])
-    return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, text_bounds[1:-1])])
-
-
-def _by_tokenizer(tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
-    groups = (strings[rows].to_pylist() for rows in chunks(strings, _ENCODED_AT_ONCE_BYTES))
-    encodings = (one for group in groups for one in tokenizer.encode_batch_fast(group, add_special_tokens=False))
-    return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.uint32()), size=len(strings))
-
-
-def _by_model(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """Words that need no further splitting go straight to the merge rules, which is several times faster."""
-    spelled = (word.decode("latin-1").translate(_STAND_INS) for word in words.cast(pa.large_binary()).to_pylist())
-    ids = ([token.id for token in tokens] for tokens in map(tokenizer.model.tokenize, spelled))
-    return pa.array(ids, pa.list_(pa.uint32()), size=len(words))
+def _cut(definition: str, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = None
+    for batch in batches:
+        encoder = encoder or _Encoder(definition)
+        for rows in chunks(batch["text"]):
+            yield _pieces(batch["id"][rows], encoder.encode(batch["text"][rows]), max_length, end_id)
+    # The worker process outlives the task, and Arrow would keep the freed memory for itself.
+    del encoder
+    pa.default_memory_pool().release_unused()
+
+
+class _Encoder:
+    """A tokenizer that, for plain byte-level BPE, remembers the ids of a bounded number of words."""
+
+    def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._known = pa.schema({"word": pa.large_string(), "ids": _IDS}).empty_table()
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, exactly as the tokenizer gives them for the whole of it."""
+        if not _is_plain_byte_level(self._tokenizer):
+            return list(self._by_tokenizer(texts.cast(pa.string())).to_numpy(zero_copy_only=False))
+        data = b"".join(texts.to_pylist())
+        text_bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+        is_bound = _word_ends(data)
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        words = words.dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, text_bounds[1:-1])])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        old = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, old["word"])))
+        is_plain = pc.match_substring_regex(new, _PLAIN_WORD)
+        plain, others = new.filter(is_plain), new.filter(pc.invert(is_plain))
+        learned = [
+            pa.table([plain, self._by_model(plain)], schema=old.schema),
+            pa.table([others, self._by_tokenizer(others)], schema=old.schema),
+        ]
+        if self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, *learned])
+        found = pa.concat_tables([old, *learned])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+    def _by_tokenizer(self, strings: pa.Array) -> pa.Array:
+        groups = (strings[rows].to_pylist() for rows in chunks(strings, _ENCODED_AT_ONCE_BYTES))
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array((encoding.ids for group in groups for encoding in encode(group)), _IDS, size=len(strings))
+
+    def _by_model(self, words: pa.Array) -> pa.Array:
+        """Words that need no further splitting go straight to the merge rules, which is several times faster."""
+        spelled = (word.decode("latin-1").translate(_STAND_INS) for word in words.cast(pa.large_binary()).to_pylist())
+        ids = ([token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, spelled))
+        return pa.array(ids, _IDS, size=len(words))
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
