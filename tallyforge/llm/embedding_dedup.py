@@ -1,9 +1,11 @@
 """Near-duplicate embeddings, found through a product-quantised index and confirmed by exact cosine.
 
-Every distinct vector is stored in its nearest inverted list as one byte per subspace, and visits
-the lists near it as a query. Table lookups give its distance to each stored code. A pair is passed
-over only if that distance exceeds the limit by more than the code's own error, so quantisation
-loses no link; only a list that is not probed can.
+Every distinct vector is a member of its nearest inverted list, and is coded by its residual, one
+byte per subspace. It probes the lists near it by sending them that code alone, a sixteenth of its
+size. There, table lookups give the code's distance to each unquantised member. A pair is passed over
+only if that distance exceeds the limit by more than the code's own error, so quantisation loses no
+link; only a list that is not probed can. Just the shortlisted vectors are then sent in full, for the
+exact cosine.
 
 Lists are cut into tiles of bounded size. A tile reports a count and a root per vector rather than
 its pairs, so a large group of near copies adds work but no flood of rows.
@@ -31,11 +33,11 @@ from tallyforge.plans.workspace import materialize
 BLOCK_ROWS = 4096
 
 _ROWS_PER_CENTRE = 32
-_QUERIES_AT_ONCE = 256
+_MEMBERS_AT_ONCE = 256
 # Covers the rounding of the single-precision tables.
 _TABLE_SLACK = 1e-3
-_TILE = ["list", "stored_block", "query_block"]
-_TILE_RESULT = "node long, n_links long, root long"
+_TILE = ["list", "member_block", "probe_block"]
+_SHORTLIST = "list int, member_block long, probe_block long, node long, is_member boolean"
 
 
 def embedding_groups(
@@ -61,7 +63,7 @@ def embedding_groups(
 
     A row links with nothing if its id is null, or if its vector is null, empty or zero or has a null
     or non-finite component. Vectors of different lengths never link. Equal vectors always do, also
-    in repeated rows, and are searched once.
+    in repeated rows, and are searched once. Different vectors under one id share their links.
     """
     if not (0 < min_cosine <= 1 and 0 < recall <= 1):
         raise ValueError(f"min_cosine and recall must lie in (0, 1], got {min_cosine} and {recall}")
@@ -77,10 +79,13 @@ def embedding_groups(
         quantiser = _fit(alike, n_vectors, max_training_rows, min_cosine, recall, seed)
         found = found.union(_search(alike, quantiser, min_cosine, block_rows))
 
-    totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    labels = distinct.join(totals, "node").join(connected_components(found.select("node", "root")), "node", "left")
+    # Rows find their labels by a 128-bit digest, so that the vectors are not shuffled again.
+    halves = F.array(*(F.xxhash64(F.lit(half), "vector") for half in (0, 1)))
+    digest = F.when(F.col("vector").isNotNull(), halves).alias("digest")
+    totals = distinct.select("node", digest).join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")
+    labels = totals.join(connected_components(found.select("node", "root")), "node", "left")
     component = F.coalesce("component", "node", "id")
-    return balanced_join(rows, labels, ["vector"], "left", unique="right").select(
+    return balanced_join(rows.select("id", digest), labels, ["digest"], "left", unique="right").select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -98,9 +103,9 @@ def _fit(
 ) -> ProductQuantiser:
     n_lists = max(1, min(math.isqrt(n_vectors), max_rows // _ROWS_PER_CENTRE))
     n_rows = min(max_rows, _ROWS_PER_CENTRE * max(n_lists, N_CODES))
-    draw = stable_uniform("node", seed, "index")
+    draw = stable_uniform("vector", seed, "index")
     # The filter spares the tasks from each handing in a whole sample.
-    sample = vectors.where(draw < (1.2 * n_rows + 64) / n_vectors).orderBy(draw, "vector").limit(n_rows)
+    sample = vectors.where(draw < (1.2 * n_rows + 64) / n_vectors).orderBy(draw, "node").limit(n_rows)
     units = unit_vectors(_matrix(sample.select("vector").toArrow()["vector"]))
     return ProductQuantiser.fit(units, n_lists, min_cosine, recall, seed)
 
@@ -109,28 +114,33 @@ def _search(vectors: DataFrame, quantiser: ProductQuantiser, min_cosine: float,
     """Index the vectors, let each meet the lists it probes, and store what the tiles report."""
     indexed_schema = f"{vectors.schema.toDDL()}, own_list int, visits array<int>, codes binary, error float"
     indexed = materialize(vectors.mapInArrow(partial(_index, quantiser), indexed_schema), "vector-index")
-    stored = indexed.select("node", "copies", "vector", "codes", "error", F.col("own_list").alias("list"))
-    queries = indexed.select("node", "copies", "vector", "own_list", F.explode("visits").alias("list"))
+    members = indexed.select("node", "vector", "own_list", F.col("own_list").alias("list"))
+    probes = indexed.select("node", "own_list", "codes", "error", F.explode("visits").alias("list"))
 
     # One row per list, and the training sample bounds the number of lists.
-    n_blocks = queries.groupBy("list").agg(
-        F.ceil(F.count_if(F.col("list") == F.col("own_list")) / block_rows).alias("n_stored"),
-        F.ceil(F.count("*") / block_rows).alias("n_query"),
+    n_blocks = probes.groupBy("list").agg(
+        F.ceil(F.count_if(F.col("list") == F.col("own_list")) / block_rows).alias("n_member"),
+        F.ceil(F.count("*") / block_rows).alias("n_probe"),
     )
-    n_blocks = F.broadcast(n_blocks.where("n_stored > 0"))
+    n_blocks = F.broadcast(n_blocks.where("n_member > 0"))
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         return side.join(n_blocks, "list").select(
             *side.columns,
-            F.pmod(F.xxhash64("vector"), F.col(f"n_{own}")).alias(f"{own}_block"),
+            F.pmod(F.xxhash64("node"), F.col(f"n_{own}")).alias(f"{own}_block"),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)).alias(f"{other}_block"),
         )
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        return _search_tile(quantiser, min_cosine, tile)
+    def shortlist(tile: pa.Table) -> pa.Table:
+        return _shortlist(quantiser, min_cosine, tile)
 
-    tiles = in_tiles(stored, "stored", "query").unionByName(in_tiles(queries, "query", "stored"), True)
-    return materialize(tiles.groupBy(*_TILE).applyInArrow(search_tile, _TILE_RESULT), "vector-links")
+    def rerank(tile: pa.Table) -> pa.Table:
+        return _rerank(min_cosine, tile)
+
+    tiles = in_tiles(members, "member", "probe").unionByName(in_tiles(probes, "probe", "member"), True)
+    shortlisted = materialize(tiles.groupBy(*_TILE).applyInArrow(shortlist, _SHORTLIST), "shortlist")
+    in_full = shortlisted.distinct().join(indexed.select("node", "copies", "vector", "own_list"), "node")
+    return materialize(in_full.groupBy(*_TILE).applyInArrow(rerank, "node long, n_links long, root long"), "links")
 
 
 def _index(quantiser: ProductQuantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,45 +148,59 @@ def _index(quantiser: ProductQuantiser, batches: Iterator[pa.RecordBatch]) -> It
         units = unit_vectors(_matrix(batch["vector"]))
         probes = quantiser.probes(units)
         own = probes[:, :1]
-        codes, errors = quantiser.encode(units, own[:, 0])
+        codes = quantiser.encode(units, own[:, 0])
         # Of any two lists only one visits the other, so no pair is counted twice. Parity shares out the visits.
         goes = (own == probes) | ((own < probes) == ((own + probes) % 2 == 0))
         added = {
             "own_list": own[:, 0],
             "visits": pa.ListArray.from_arrays(np.append(0, goes.sum(axis=1).cumsum()), probes[goes]),
             "codes": [row.tobytes() for row in codes],
-            "error": errors,
+            "error": np.linalg.norm(units - quantiser.decode(own[:, 0], codes), axis=1),
         }
         yield pa.record_batch(dict(zip(batch.schema.names, batch.columns, strict=True)) | added)
 
 
-def _search_tile(quantiser: ProductQuantiser, min_cosine: float, tile: pa.Table) -> pa.Table:
-    """For the linked rows of a tile: how many rows each links with, and the root of its group."""
-    nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), _matrix(tile["vector"])
-    is_stored = tile["codes"].is_valid().to_numpy()
-    stored, queries = np.flatnonzero(is_stored), np.flatnonzero(~is_stored)
-    list_number = tile["list"][0].as_py()
-    is_visitor = tile["own_list"].to_numpy() != list_number
-    codes = np.frombuffer(b"".join(tile["codes"].drop_null().to_pylist()), np.uint8)
-    codes = codes.reshape(len(stored), len(quantiser.codebooks))
-    limits = (math.sqrt(2 - 2 * min_cosine) + tile["error"].to_numpy()[stored, None]) ** 2 + _TABLE_SLACK
+def _shortlist(quantiser: ProductQuantiser, min_cosine: float, tile: pa.Table) -> pa.Table:
+    """The rows of a tile that the distance tables cannot rule out of every pair."""
+    is_member = tile["codes"].is_null().to_numpy()
+    probes, coded = np.flatnonzero(~is_member), tile.filter(~is_member)
+    codes = np.frombuffer(b"".join(coded["codes"].to_pylist()), np.uint8).reshape(len(coded), len(quantiser.codebooks))
+    limits = (math.sqrt(2 - 2 * min_cosine) + coded["error"].to_numpy()[:, None]) ** 2 + _TABLE_SLACK
+
+    stays = np.zeros(len(tile), bool)
+    for members in _member_blocks(is_member):
+        queries = unit_vectors(_matrix(tile["vector"].take(members)))
+        close = quantiser.squared_distances(queries, coded["own_list"].to_numpy(), codes) <= limits
+        close &= _counts_here(tile, probes, members)
+        stays[probes[close.any(axis=1)]] = stays[members[close.any(axis=0)]] = True
+    return tile.select([*_TILE, "node"]).append_column("is_member", pa.array(is_member)).filter(stays)
 
+
+def _rerank(min_cosine: float, tile: pa.Table) -> pa.Table:
+    """For the linked rows of a tile's shortlist: how many rows each links with, and the root of its group."""
+    nodes, copies, is_member = (tile[name].to_numpy() for name in ("node", "copies", "is_member"))
+    probes, vectors = np.flatnonzero(~is_member), _matrix(tile["vector"])
     n_links, forest = np.zeros(len(nodes), np.int64), Forest(nodes)
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        block = queries[start : start + _QUERIES_AT_ONCE]
-        close = quantiser.squared_distances(unit_vectors(vectors[block]), list_number, codes) <= limits
-        has_query, has_stored = close.any(axis=1), close.any(axis=0)
-        found, asking = stored[has_query], block[has_stored]
-        linked = close[np.ix_(has_query, has_stored)] & (_cosines(vectors[found], vectors[asking]) >= min_cosine)
-        # Two vectors of one list each meet the other, and only one of the meetings counts.
-        linked &= is_visitor[asking] | (nodes[found, None] < nodes[asking])
-        n_links[found] += linked @ copies[asking]
-        n_links[asking] += copies[found] @ linked
+    for members in _member_blocks(is_member):
+        linked = (_cosines(vectors[probes], vectors[members]) >= min_cosine) & _counts_here(tile, probes, members)
+        n_links[probes] += linked @ copies[members]
+        n_links[members] += copies[probes] @ linked
         rows, columns = np.nonzero(linked)
-        forest.link(found[rows], asking[columns])
+        forest.link(probes[rows], members[columns])
     return pa.table({"node": nodes, "n_links": n_links, "root": forest.roots()}).filter(n_links > 0)
 
 
+def _member_blocks(is_member: np.ndarray) -> list[np.ndarray]:
+    members = np.flatnonzero(is_member)
+    return [members[start : start + _MEMBERS_AT_ONCE] for start in range(0, len(members), _MEMBERS_AT_ONCE)]
+
+
+def _counts_here(tile: pa.Table, probes: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Two vectors of one list each probe the other, and only one of the two meetings counts."""
+    nodes, is_from_elsewhere = tile["node"].to_numpy(), tile["own_list"].to_numpy() != tile["list"].to_numpy()
+    return is_from_elsewhere[probes, None] | (nodes[probes, None] < nodes[members])
+
+
 def _cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return rows @ columns.T / np.sqrt(np.outer((rows**2).sum(axis=1), (columns**2).sum(axis=1)))
 

@@ -43,25 +43,28 @@ class ProductQuantiser:
         orders = (np.argsort(_gaps(block, self.centroids), axis=1) for block in _blocks(vectors))
         return np.concatenate([order[:, : self.n_probes].astype(np.int32) for order in orders])
 
-    def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A byte per vector and subspace, and each vector's distance from what its bytes stand for."""
+    def encode(self, vectors: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """A byte per vector and subspace, for the codeword nearest to its residual from its list's centroid."""
         residuals = _subspaces(vectors - self.centroids[lists])
-        codes = np.stack([_nearest(part, book) for part, book in zip(residuals, self.codebooks, strict=True)])
-        misses = residuals - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
-        return codes.T.astype(np.uint8), np.sqrt((misses**2).sum(axis=(0, 2)))
+        codes = [_nearest(part, book) for part, book in zip(residuals, self.codebooks, strict=True)]
+        return np.stack(codes, axis=1).astype(np.uint8)
 
-    def squared_distances(self, queries: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
-        """Asymmetric distances, a row per coded vector of the list and a column per unquantised query.
+    def decode(self, lists: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The points that lists and codes stand for."""
+        codewords = [book[code] for book, code in zip(self.codebooks, codes.T, strict=True)]
+        return self.centroids[lists] + np.hstack(codewords)
 
-        Per subspace, a table holds every query's gap to every codeword, and the codes look it up.
+    def squared_distances(self, queries: np.ndarray, lists: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Asymmetric distances, a row per coded vector and a column per unquantised unit query.
+
+        One table holds every query's product with every centroid, and one per subspace its product
+        with every codeword. A coded vector only looks its entries up.
         """
-        residuals = queries - self.centroids[list_number]
-        distances = np.tile((residuals**2).sum(axis=1), (len(codes), 1))
-        for part, book, column in zip(_subspaces(residuals), self.codebooks, codes.T, strict=True):
-            table = -2 * book @ part.T
-            table += (book**2).sum(axis=1)[:, None]
-            distances += table[column]
-        return distances
+        present, rows = np.unique(lists, return_inverse=True)
+        products = (self.centroids[present] @ queries.T)[rows]
+        for part, book, code in zip(_subspaces(queries), self.codebooks, codes.T, strict=True):
+            products += (book @ part.T)[code]
+        return 1 + (self.decode(lists, codes) ** 2).sum(axis=1, keepdims=True) - 2 * products
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:

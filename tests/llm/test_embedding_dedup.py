@@ -60,13 +60,14 @@ def test_the_job_finds_nearly_all_pairs_just_above_the_limit_and_none_below(spar
 def test_table_distances_are_off_by_no_more_than_the_codes_error():
     vectors = unit_vectors(np.random.default_rng(3).normal(size=(1500, 30)))
     quantiser = ProductQuantiser.fit(vectors[:1000], 8, 0.9, 0.99, seed=1)
-    stored = vectors[quantiser.probes(vectors)[:, 0] == 2]
-    codes, errors = quantiser.encode(stored, np.full(len(stored), 2))
+    lists = quantiser.probes(vectors)[:, 0]
+    codes = quantiser.encode(vectors, lists)
 
-    estimated = np.sqrt(quantiser.squared_distances(vectors[:50], 2, codes).clip(0))
+    estimated = np.sqrt(quantiser.squared_distances(vectors[:50], lists, codes).clip(0))
 
-    exact = np.linalg.norm(stored[:, None] - vectors[:50], axis=2)
-    assert codes.shape == (len(stored), 8) and errors.mean() < 0.4
+    exact = np.linalg.norm(vectors[:, None] - vectors[:50], axis=2)
+    errors = np.linalg.norm(vectors - quantiser.decode(lists, codes), axis=1)
+    assert codes.shape == (1500, 8) and errors.mean() < 0.4
     assert (np.abs(estimated - exact) <= errors[:, None] + 1e-4).all()
 
 
@@ -82,6 +83,12 @@ def test_odd_vectors_and_rows(spark):
     assert_same_rows(embedding_groups(table), linked + alone)
 
 
+def test_different_vectors_under_one_id_share_their_links(spark):
+    table = local_table(spark, [(2, [1, 0]), (2, [0, 1]), (1, [1, 0.1])], "vec_id long, embedding array<float>")
+
+    assert_same_rows(embedding_groups(table), [(1, 1, 1, True), (2, 1, 1, False), (2, 1, 1, False)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     result = embedding_groups(local_table(spark, [], jobs.SCHEMAS["embeddings"]))
 
