@@ -28,16 +28,18 @@ from tallyforge.functions.randomness import stable_uniform
 from tallyforge.llm.components import Forest, connected_components
 from tallyforge.llm.quantiser import N_CODES, ProductQuantiser, unit_vectors
 from tallyforge.operators.joins import balanced_join
+from tallyforge.plans.skew import PIECES_PER_TASK, shuffle_width
 from tallyforge.plans.workspace import materialize
 
 BLOCK_ROWS = 4096
 
 _ROWS_PER_CENTRE = 32
 _MEMBERS_AT_ONCE = 256
+_MIN_RERANK_ROWS = 64
 # Covers the rounding of the single-precision tables.
 _TABLE_SLACK = 1e-3
 _TILE = ["list", "member_block", "probe_block"]
-_SHORTLIST = "list int, member_block long, probe_block long, node long, is_member boolean"
+_SHORTLIST = "list int, member_block long, probe_block long, node long, is_member boolean, n_member long, n_probe long"
 
 
 def embedding_groups(
@@ -139,8 +141,21 @@ def _search(vectors: DataFrame, quantiser: ProductQuantiser, min_cosine: float,
 
     tiles = in_tiles(members, "member", "probe").unionByName(in_tiles(probes, "probe", "member"), True)
     shortlisted = materialize(tiles.groupBy(*_TILE).applyInArrow(shortlist, _SHORTLIST), "shortlist")
-    in_full = shortlisted.distinct().join(indexed.select("node", "copies", "vector", "own_list"), "node")
-    return materialize(in_full.groupBy(*_TILE).applyInArrow(rerank, "node long, n_links long, root long"), "links")
+    in_full = _in_parts(shortlisted).distinct().join(indexed.select("node", "copies", "vector", "own_list"), "node")
+    parts = in_full.groupBy(*_TILE, "member_part", "probe_part")
+    return materialize(parts.applyInArrow(rerank, "node long, n_links long, root long"), "links")
+
+
+def _in_parts(shortlisted: DataFrame) -> DataFrame:
+    """Cut the tiles further where a few of them hold most shortlisted pairs, so that all tasks share the rerank."""
+    n_pairs = shortlisted.where("is_member").agg(F.sum("n_probe")).first()[0] or 0
+    n_wanted = PIECES_PER_TASK * shuffle_width(shortlisted.sparkSession)
+    part_rows = max(_MIN_RERANK_ROWS, math.isqrt(n_pairs // n_wanted))
+    for side, is_own in (("member", F.col("is_member")), ("probe", ~F.col("is_member"))):
+        n_parts = F.ceil(F.col(f"n_{side}") / part_rows)
+        parts = F.when(is_own, F.array(F.pmod(F.hash("node"), n_parts))).otherwise(F.sequence(F.lit(0), n_parts - 1))
+        shortlisted = shortlisted.withColumn(f"{side}_part", F.explode(parts)).drop(f"n_{side}")
+    return shortlisted
 
 
 def _index(quantiser: ProductQuantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +188,9 @@ def _shortlist(quantiser: ProductQuantiser, min_cosine: float, tile: pa.Table) -
         close = quantiser.squared_distances(queries, coded["own_list"].to_numpy(), codes) <= limits
         close &= _counts_here(tile, probes, members)
         stays[probes[close.any(axis=1)]] = stays[members[close.any(axis=0)]] = True
-    return tile.select([*_TILE, "node"]).append_column("is_member", pa.array(is_member)).filter(stays)
+    sizes = {"n_member": (stays & is_member).sum(), "n_probe": (stays & ~is_member).sum()}
+    added = {"is_member": is_member} | {name: np.full(len(tile), size) for name, size in sizes.items()}
+    return pa.table({name: tile[name] for name in (*_TILE, "node")} | added).filter(stays)
 
 
 def _rerank(min_cosine: float, tile: pa.Table) -> pa.Table:
