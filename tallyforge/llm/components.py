@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.names import as_columns
-from tallyforge.operators.joins import balanced_join
+from tallyforge.operators.joins import join_summary
 from tallyforge.plans.workspace import materialize
 
 
@@ -41,17 +41,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes that are the smallest of their component are left out. Repeated links, loops and links
     with a null end change nothing.
 
-    In each round a node's link to its lowest neighbour jumps one step further down, and its other
-    links are handed to that neighbour. The number of links never grows, chains shrink
-    geometrically, and the rounds end when only stars are left. Each round is stored, and the join
-    that reaches the centre of a large star is salted.
+    In each pass every link jumps one step further down. A node keeps its lowest link and hands the
+    others to that neighbour. The number of links never grows, chains shrink geometrically, and the
+    passes end when only stars are left. Each pass is stored. The jump is a broadcast join while the
+    links are few, and otherwise one that salts the centres of large stars.
     """
     edges = _store_edges(links, *as_columns(links.columns))
     while not _are_stars(edges):
-        lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
-        hooked = balanced_join(edges, lowest.toDF("parent", "grandparent"), ["parent"], "left", unique="right")
-        holder = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("lowest"))
-        edges = _store_edges(hooked.join(lowest, "node"), holder, F.coalesce("grandparent", "parent"))
+        steps = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+        jumped = join_summary(edges, steps, ["parent"], edges.count())
+        target, lowest = F.coalesce("grandparent", "parent"), F.col("lowest")
+        hooked = jumped.withColumn("lowest", F.min(target).over(Window.partitionBy("node")))
+        edges = _store_edges(hooked, F.when(target == lowest, F.col("node")).otherwise(target), lowest)
     return edges.toDF("node", "component")
 
 

@@ -6,10 +6,12 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyforge.llm.components import Forest, connected_components
+from tallyforge.operators import joins
 from tallyforge.sources.local import local_table
 from tests.llm.corpus import smallest_reachable
 from tests.support import assert_same_rows
@@ -28,7 +30,9 @@ def test_a_forest_finds_the_smallest_id_whatever_the_order_of_links(links):
     assert forest.roots().tolist() == [expected[key] for key in ids]
 
 
-def test_a_long_chain_a_large_star_and_odd_links(spark):
+@pytest.mark.parametrize("max_broadcast", [0, 100_000])
+def test_a_long_chain_a_large_star_and_odd_links(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
     chain = list(pairwise(random.Random(1).sample(range(-100, 100), 200)))
     star = [(5000, leaf) for leaf in range(1000, 9000)]
     links = [*chain, *star, *star[:5], (2**63 - 1, -(2**63)), (700, 700)]
