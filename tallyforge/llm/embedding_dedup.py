@@ -7,8 +7,9 @@ only if that distance exceeds the limit by more than the code's own error, so qu
 link; only a list that is not probed can. Just the shortlisted vectors are then sent in full, for the
 exact cosine.
 
-Lists are cut into tiles of bounded size. A tile reports a count and a root per vector rather than
-its pairs, so a large group of near copies adds work but no flood of rows.
+Lists are cut into tiles of bounded size, and a tile reports a count and a root per vector rather than
+its pairs. A large group of close copies gets a list of its own (see :mod:`tallyforge.llm.cliques`).
+Its members are known to link with each other, so only the vectors around it probe that list.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.names import as_column
 from tallyforge.functions.randomness import stable_uniform
+from tallyforge.llm.cliques import Cliques
 from tallyforge.llm.components import Forest, connected_components
 from tallyforge.llm.quantiser import N_CODES, ProductQuantiser, unit_vectors
 from tallyforge.operators.joins import balanced_join
@@ -39,6 +41,8 @@ _MIN_RERANK_ROWS = 64
 # Covers the rounding of the single-precision tables.
 _TABLE_SLACK = 1e-3
 _TILE = ["list", "member_block", "probe_block"]
+# A vector is coded against ``own_list``. That is also the ``home`` that it is a member of, unless it is in a clique.
+_INDEX = "own_list int, home int, visits array<int>, codes binary, error float"
 _SHORTLIST = "list int, member_block long, probe_block long, node long, is_member boolean, n_member long, n_probe long"
 
 
@@ -78,8 +82,12 @@ def embedding_groups(
     found = distinct.select("node", (F.col("copies") - 1).alias("n_links"), F.col("node").alias("root"))
     for length, n_vectors in distinct.groupBy(F.size("vector")).count().where("count > 1").collect():
         alike = distinct.where(F.size("vector") == length)
-        quantiser = _fit(alike, n_vectors, max_training_rows, min_cosine, recall, seed)
-        found = found.union(_search(alike, quantiser, min_cosine, block_rows))
+        quantiser, cliques = _fit(alike, n_vectors, max_training_rows, min_cosine, recall, seed)
+        indexed = alike.mapInArrow(partial(_index, quantiser, cliques), f"{alike.schema.toDDL()}, {_INDEX}")
+        indexed = materialize(indexed, "vector-index")
+        found = found.union(_search(indexed, quantiser, min_cosine, block_rows))
+        if len(cliques.axes):
+            found = found.union(_links_within_cliques(indexed))
 
     # Rows find their labels by a 128-bit digest, so that the vectors are not shuffled again.
     halves = F.array(*(F.xxhash64(F.lit(half), "vector") for half in (0, 1)))
@@ -102,29 +110,37 @@ def _has_direction(vector: Column) -> Column:
 
 def _fit(
     vectors: DataFrame, n_vectors: int, max_rows: int, min_cosine: float, recall: float, seed: int
-) -> ProductQuantiser:
+) -> tuple[ProductQuantiser, Cliques]:
     n_lists = max(1, min(math.isqrt(n_vectors), max_rows // _ROWS_PER_CENTRE))
     n_rows = min(max_rows, _ROWS_PER_CENTRE * max(n_lists, N_CODES))
     draw = stable_uniform("vector", seed, "index")
     # The filter spares the tasks from each handing in a whole sample.
     sample = vectors.where(draw < (1.2 * n_rows + 64) / n_vectors).orderBy(draw, "node").limit(n_rows)
     units = unit_vectors(_matrix(sample.select("vector").toArrow()["vector"]))
-    return ProductQuantiser.fit(units, n_lists, min_cosine, recall, seed)
+    cliques = Cliques.find(units, min_cosine)
+    rest = cliques.thin_out(units)
+    return ProductQuantiser.fit(rest, math.ceil(n_lists * len(rest) / len(units)), min_cosine, recall, seed), cliques
 
 
-def _search(vectors: DataFrame, quantiser: ProductQuantiser, min_cosine: float, block_rows: int) -> DataFrame:
-    """Index the vectors, let each meet the lists it probes, and store what the tiles report."""
-    indexed_schema = f"{vectors.schema.toDDL()}, own_list int, visits array<int>, codes binary, error float"
-    indexed = materialize(vectors.mapInArrow(partial(_index, quantiser), indexed_schema), "vector-index")
-    members = indexed.select("node", "vector", "own_list", F.col("own_list").alias("list"))
+def _links_within_cliques(indexed: DataFrame) -> DataFrame:
+    """Each member links with all the others. The totals have a row per clique, and the sample bounds those."""
+    members = indexed.where("home != own_list")
+    totals = members.groupBy("home").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    return members.join(F.broadcast(totals), "home").selectExpr("node", "size - copies AS n_links", "root")
+
+
+def _search(indexed: DataFrame, quantiser: ProductQuantiser, min_cosine: float, block_rows: int) -> DataFrame:
+    """Let each vector meet the lists it probes, and store what the tiles report."""
+    members = indexed.select("node", "vector", "own_list", F.col("home").alias("list"))
     probes = indexed.select("node", "own_list", "codes", "error", F.explode("visits").alias("list"))
 
     # One row per list, and the training sample bounds the number of lists.
-    n_blocks = probes.groupBy("list").agg(
-        F.ceil(F.count_if(F.col("list") == F.col("own_list")) / block_rows).alias("n_member"),
-        F.ceil(F.count("*") / block_rows).alias("n_probe"),
+    lists = indexed.select(F.posexplode(F.array_prepend("visits", F.col("home"))).alias("place", "list"))
+    n_blocks = lists.groupBy("list").agg(
+        F.ceil(F.count_if(F.col("place") == 0) / block_rows).alias("n_member"),
+        F.ceil(F.count_if(F.col("place") > 0) / block_rows).alias("n_probe"),
     )
-    n_blocks = F.broadcast(n_blocks.where("n_member > 0"))
+    n_blocks = F.broadcast(n_blocks.where("n_member > 0 AND n_probe > 0"))
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         return side.join(n_blocks, "list").select(
@@ -158,17 +174,26 @@ def _in_parts(shortlisted: DataFrame) -> DataFrame:
     return shortlisted
 
 
-def _index(quantiser: ProductQuantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index(
+    quantiser: ProductQuantiser, cliques: Cliques, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The cliques' lists are numbered after the ordinary ones, and are visited from the lists before them."""
+    n_lists = len(quantiser.centroids)
+    clique_lists = n_lists + np.arange(len(cliques.axes), dtype=np.int32)
     for batch in batches:
         units = unit_vectors(_matrix(batch["vector"]))
-        probes = quantiser.probes(units)
+        probes, clique = quantiser.probes(units), cliques.number_of(units)[:, None]
         own = probes[:, :1]
+        home = np.where(clique < 0, own, n_lists + clique).astype(np.int32)
         codes = quantiser.encode(units, own[:, 0])
         # Of any two lists only one visits the other, so no pair is counted twice. Parity shares out the visits.
         goes = (own == probes) | ((own < probes) == ((own + probes) % 2 == 0))
+        goes = np.hstack([goes & (home == own), cliques.in_reach(units) & (home < clique_lists)])
+        lists = np.hstack([probes, np.tile(clique_lists, (len(units), 1))])
         added = {
             "own_list": own[:, 0],
-            "visits": pa.ListArray.from_arrays(np.append(0, goes.sum(axis=1).cumsum()), probes[goes]),
+            "home": home[:, 0],
+            "visits": pa.ListArray.from_arrays(np.append(0, goes.sum(axis=1).cumsum()), lists[goes]),
             "codes": [row.tobytes() for row in codes],
             "error": np.linalg.norm(units - quantiser.decode(own[:, 0], codes), axis=1),
         }

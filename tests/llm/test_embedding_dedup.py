@@ -7,7 +7,8 @@ import math
 import numpy as np
 import pytest
 
-from tallyforge.llm import jobs
+from tallyforge.llm import embedding_dedup, jobs
+from tallyforge.llm.cliques import Cliques
 from tallyforge.llm.embedding_dedup import embedding_groups
 from tallyforge.llm.quantiser import ProductQuantiser, unit_vectors
 from tallyforge.sources.local import local_table, to_arrow
@@ -41,6 +42,30 @@ def test_probing_every_list_gives_exactly_the_links_of_all_pairs(spark):
     assert_same_rows(embedding_groups(table, recall=1, block_rows=100), plain_groups(vectors))
 
 
+def test_cliques_that_overlap_and_the_vectors_around_them_get_exactly_their_links(spark):
+    random = np.random.default_rng(4)
+    others = unit_vectors(random.normal(size=(300, 8)))
+    axes = at_cosine(random, others[[0] * 3], np.array([[1], [0.92], [0.8]]))
+    close = at_cosine(random, axes.repeat(250, axis=0), random.uniform(0.97, 1, (750, 1)))
+    around = at_cosine(random, axes.repeat(100, axis=0), random.uniform(0.75, 0.98, (300, 1)))
+    vectors = random.permutation(np.vstack([others, close, around, close[::10]])).astype(np.float32)
+    table = local_table(spark, list(enumerate(vectors)), "vec_id long, embedding array<float>")
+
+    assert len(Cliques.find(unit_vectors(vectors), 0.9).axes) >= 3
+    assert_same_rows(embedding_groups(table, recall=1, block_rows=100), plain_groups(vectors))
+
+
+def test_close_copies_are_linked_without_comparing_any_two(spark, monkeypatch):
+    def fail(*arguments):
+        raise AssertionError("a tile was searched")
+
+    monkeypatch.setattr(embedding_dedup, "_shortlist", fail)
+    vectors = np.random.default_rng(5).normal(1, 0.05, (3000, 16)).astype(np.float32)
+    table = local_table(spark, list(enumerate(vectors)), "vec_id long, embedding array<float>")
+
+    assert_same_rows(embedding_groups(table), [(key, 2999, 0, key == 0) for key in range(3000)])
+
+
 def test_the_job_finds_nearly_all_pairs_just_above_the_limit_and_none_below(spark, tmp_path):
     random = np.random.default_rng(2)
     first = unit_vectors(random.normal(size=(2000, 64)))
