@@ -26,9 +26,11 @@ def look_up(rows: DataFrame, keys: Mapping[str, Column], lookup: DataFrame, n_en
     ``MAX_BROADCAST_ENTRIES`` it is broadcast, so that ``rows`` stays where it is; beyond that both
     sides are shuffled.
     """
-    name = unused_name(rows, "match")
+    name, sought = unused_name(rows, "match"), unused_name(rows, "key")
     match = F.col(name)
+    # Computed inside the join, a key such as the hash of a text would take the text through the shuffle.
+    keyed = rows.withColumn(sought, F.struct(*(value.alias(key) for key, value in keys.items())))
     packed = lookup.select(F.struct("*").alias(name))
     if n_entries <= MAX_BROADCAST_ENTRIES:
         packed = F.broadcast(packed)
-    return rows.join(packed, [value.eqNullSafe(match[key]) for key, value in keys.items()], "left"), match
+    return keyed.join(packed, [F.col(sought)[key].eqNullSafe(match[key]) for key in keys], "left").drop(sought), match

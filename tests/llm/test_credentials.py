@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     write_documents,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 # Per kind: the pattern, and the group that must have a least length.
 PATTERNS = {
@@ -98,5 +98,16 @@ def test_a_very_long_text_full_of_keys_is_linked_without_pairing_them_all(spark)
     assert rows_of(find_secrets(docs).select(F.size("secrets"))) == [(40_000,)]
 
 
+def test_the_report_shuffles_no_text_when_the_finds_are_too_many_to_broadcast(spark, monkeypatch, capsys, sample_dir):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ENTRIES", -1)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        jobs.secrets_report(spark, sample_dir).explain("formatted")
+
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert any("doc_id#" in columns for columns in shuffled)
+    assert not any("text#" in columns for columns in shuffled)
+
+
 def test_an_empty_table_has_no_finds(spark, tmp_path):
     assert jobs.secrets_report(spark, write_documents(tmp_path, [])).isEmpty()
