@@ -61,8 +61,9 @@ class QualityModel:
         The fit uses a sample drawn by id hash: at most ``max_training_rows`` ratings, and of these
         as many whole texts as have ``max_training_values`` features together.
 
-        Ratings with a null id, no document, or a null or unknown grade are ignored. Repeated rows
-        count as often as they occur. Without any rating, all grades are equally likely.
+        Ratings with a null id, no document, or a null or unknown grade are ignored. Every other rating
+        is one example, also if it is repeated; of documents that share its id, it rates the least text.
+        Without any rating, all grades are equally likely.
         """
         if n_grades < 2:
             raise ValueError(f"n_grades must be at least 2, got {n_grades}")
@@ -71,7 +72,8 @@ class QualityModel:
         draw = [stable_uniform("id", seed, "quality"), F.col("grade")]
         chosen = F.broadcast(rated.orderBy(*draw).limit(max_training_rows))
 
-        texts = docs.select(as_column(id_column).alias("id"), as_column(text).alias("text")).join(chosen, "id")
+        texts = docs.select(as_column(id_column).alias("id"), as_column(text).alias("text")).join(chosen, "id", "semi")
+        texts = texts.groupBy("id").agg(F.min("text").alias("text")).join(chosen, "id")
         featurise = text_udf(_feature_lists, "columns array<int>, values array<float>")
         examples = texts.select("id", "grade", featurise(whole_text("text").cast("binary")).alias("features"))
         values_so_far = F.sum(F.size("features.columns")).over(Window.orderBy(*draw))

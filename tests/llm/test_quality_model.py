@@ -84,6 +84,15 @@ def test_the_training_sample_keeps_its_bounds(spark, monkeypatch, bound, most_ro
     assert 0 < seen[0] <= most_rows and model.grade(docs).count() == 100
 
 
+def test_copies_of_a_rated_document_do_not_enlarge_the_sample(spark):
+    rows = [(key, prose(key, 30)) for key in range(10)]
+    ratings = local_table(spark, [(key, key % 2) for key in range(10)], RATINGS)
+
+    with_copies = QualityModel.fit(documents(spark, rows + rows[:1] * 500), ratings, 2)
+
+    assert with_copies == QualityModel.fit(documents(spark, rows), ratings, 2)
+
+
 def test_odd_texts_and_ratings(spark):
     rated = [(key, f"{prose(key, 20)} {['poor', 'fair', 'fine'][key % 3]}") for key in range(90)]
     ratings = [(key, key % 3) for key in range(90)] + [(None, 2), (1, None), (2, 7), (2, 2), (999, 0), (100, 2)]
