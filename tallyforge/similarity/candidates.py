@@ -45,22 +45,25 @@ _STANDARD_ERRORS = 4
 
 
 def neighbour_candidates(entries: DataFrame, measures: Sequence[str], n: int) -> DataFrame:
-    """Pairs with their exact measures, among which are each item's ``n`` nearest by each of the ``measures``.
+    """Pairs from which :func:`nearest_neighbours` gets each item's exact ``n`` nearest by each of the ``measures``.
 
     The pairs of ordinary users, and those of items with similar lists of collectors, give every item
     a provisional ``n``-th neighbour. It then only looks for leads that could match that one: of items
     with the same collectors, the ``n + 1`` that gain most from them, and so beat all the others.
+
+    Only the provisional neighbours are stored. A pair that has already lost against them may come up
+    again without its ordinary users, and then only loses by more.
     """
     matrix = _SplitMatrix(entries, F.count("*"))
     if not matrix.n_collectors:
-        return matrix.measure(matrix.ordinary_pairs)
+        return matrix.measure(add_up(matrix.ordinary_pairs))
     orders = {("item",) if measure == "dot_product" else ("squared_norm", "item") for measure in measures}
     firsts = union_all(first_rows(matrix.collected, order, n + 1, keys=["collectors"]) for order in sorted(orders))
     leads = materialize(firsts.drop("place").distinct(), "leads")
-    known = materialize(matrix.measure(matrix.ordinary_pairs, _alike_pairs(leads, 2 * (n + 1))), "pairs")
+    known = matrix.measure(add_up(matrix.ordinary_pairs.union(_alike_pairs(leads, 2 * (n + 1)))))
+    provisional = materialize(nearest_neighbours(known, measures, n), "neighbours")
 
-    last_places = nearest_neighbours(known, measures, n).where(F.col("place") == n)
-    limits = last_places.groupBy("item").pivot("measure", list(measures)).max("closeness")
+    limits = provisional.where(F.col("place") == n).groupBy("item").pivot("measure", list(measures)).max("closeness")
     lead_marks = leads.select("item", F.lit(True).alias("is_lead"))
     seekers = matrix.collected.join(limits, "item", "left").join(lead_marks, "item", "left")
     # Any other item is at least as close to its leads as to a twin that shares just its collectors.
@@ -71,8 +74,9 @@ def neighbour_candidates(entries: DataFrame, measures: Sequence[str], n: int) ->
     def could_match(shared: Column) -> Column:
         return reduce(operator.or_, (closeness(name, shared) >= F.col(f"{name}_i") for name in measures))
 
-    further = add_up(matrix.collector_pairs(seekers, leads, could_match)).join(known, ["item_i", "item_j"], "anti")
-    return known.union(matrix.measure(further))
+    counted = provisional.select(F.least("item", "neighbour"), F.greatest("item", "neighbour"), "dot_product")
+    pairs = matrix.collector_pairs(seekers, leads, could_match).union(counted).groupBy("item_i", "item_j")
+    return matrix.measure(pairs.agg(F.max("dot_product").alias("dot_product")), F.greatest)
 
 
 def approximate_cosines(rows: DataFrame, threshold: float, *, error: float = 0.2, seed: int = 42) -> DataFrame:
@@ -99,7 +103,7 @@ def approximate_cosines(rows: DataFrame, threshold: float, *, error: float = 0.2
     lowest = threshold * (1 - error)
     collected = matrix.collected
     close = matrix.collector_pairs(collected, collected, lambda shared: closeness("cosine", shared) >= lowest**2)
-    pairs = matrix.measure(matrix.ordinary_pairs, close)
+    pairs = matrix.measure(add_up(matrix.ordinary_pairs.union(close)))
     likely = pairs.where(F.col("cosine") >= lowest)
     return likely.select("item_i", "item_j", F.least("cosine", F.lit(1.0)).alias("cosine"))
 
@@ -131,10 +135,10 @@ class _SplitMatrix:
         self._items = materialize(items.toDF("item", "squared_norm", "collectors", "lengths", "bitmap"), "items")
         self.collected = self._items.where(F.size("collectors") > 0)
 
-    def measure(self, *products: DataFrame) -> DataFrame:
-        """The measures of the given pairs that share a user, with their common collectors added to their counts."""
-        pairs = with_item_columns(add_up(reduce(DataFrame.union, products)), self._items.drop("lengths"))
-        dot_product = F.col("dot_product") + F.size(F.array_intersect("collectors_i", "collectors_j"))
+    def measure(self, pairs: DataFrame, combine: Callable[[Column, Column], Column] = operator.add) -> DataFrame:
+        """The measures of the pairs that share a user, once their counts are combined with their common collectors."""
+        pairs = with_item_columns(pairs, self._items.drop("lengths"))
+        dot_product = combine(F.col("dot_product"), F.size(F.array_intersect("collectors_i", "collectors_j")))
         return with_measures(pairs.withColumn("dot_product", dot_product)).where("dot_product > 0")
 
     def collector_pairs(

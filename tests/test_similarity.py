@@ -137,6 +137,17 @@ def test_candidates_grow_with_the_collectors_items_rather_than_with_their_pairs(
     assert pairs.count() <= 5 * n_items
 
 
+def test_of_the_pairs_of_ordinary_users_only_the_best_are_kept(spark):
+    owns = (np.random.default_rng(2).random((300, 200)) < 0.2).astype(np.int64)
+    owns[0] = 1
+
+    pairs = materialize(neighbour_candidates(entries_of(spark, owns), ["jaccard"], 3), "pairs")
+
+    found = nearest_neighbours(pairs, ["jaccard"], 3).select("measure", "item", "neighbour", "place")
+    assert_same_rows(found, exact_neighbours(owns, ["jaccard"], 3))
+    assert pairs.count() <= 3 * 200
+
+
 def test_a_large_users_blocks_are_spread_before_they_are_copied(spark, ratings):
     plan = plan_of(dot_products(entries_of(spark, ratings), block_length=4))
 
