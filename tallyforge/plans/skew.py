@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.functions.names import as_column
+from tallyforge.functions.names import as_column, as_columns
 
 # Pieces reach tasks by hash, so several small ones per task even out better than one large one.
 PIECES_PER_TASK = 4
 _MIN_WIDTH = 8
+# A wider shuffle is costly to keep track of, so only the session's own setting can ask for one.
+_MAX_WIDTH = 2**15
 _UNHASHABLE = re.compile("map<|variant")
 
 
@@ -22,6 +25,23 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(_MIN_WIDTH, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, n_rows: int, per_task: int) -> int:
+    """The number of tasks that leaves each about ``per_task`` rows at most. If one is too few, every core gets one."""
+    if n_rows <= per_task:
+        return 1
+    wanted = max(math.ceil(n_rows / per_task), spark.sparkContext.defaultParallelism)
+    return min(wanted, max(_MAX_WIDTH, shuffle_width(spark)))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+    """Make the shuffle for a window or grouping on ``keys``; if one task would do, leave that to Spark.
+
+    Spark merges the partitions of its own shuffles by their compressed size, which says little about
+    the memory that their tasks need, and never has more of them than the session sets.
+    """
+    return rows.repartition(n_tasks, *as_columns(keys)) if keys and n_tasks > 1 else rows
+
+
 def with_salt(rows: DataFrame, name: str, ways: Column) -> DataFrame:
     """Add a number below ``ways`` that scatters the rows of one key, even if they are identical copies.
 

@@ -16,19 +16,21 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyforge.functions.conditions import all_of
 from tallyforge.functions.names import as_column, as_columns
 from tallyforge.plans.ordering import Order, SortKey, comes_after, sort_columns, sort_keys
-from tallyforge.plans.skew import PIECES_PER_TASK, shuffle_width
+from tallyforge.plans.skew import PIECES_PER_TASK, shuffle_width, tasks_for
 
 SLICE = "_slice"
 MAX_SLICES = 2**14
 
 _GROUP_HASH = "_group_hash"
+# A task holds its rows once for each order in which it sorts them.
+_ROWS_PER_TASK = 250_000
 _MIN_ROWS_PER_SLICE = 2000
 _SAMPLES_PER_SLICE = 16
 # A group is cut once it would take half as long again as a task with an even share of the rows.
@@ -94,18 +96,28 @@ class Slicing:
         return [F.get(constant[key.name], index) for key in self.order]
 
 
+def window_tasks(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks that share the windows over a table of this size."""
+    return tasks_for(spark, n_rows, _ROWS_PER_TASK)
+
+
 def find_slicings(
-    rows: DataFrame, windows: Sequence[tuple[Sequence[str], Order]], slices: int | None = None
+    rows: DataFrame,
+    windows: Sequence[tuple[Sequence[str], Order]],
+    slices: int | None = None,
+    n_rows: int | None = None,
 ) -> list[Slicing | None]:
     """The cut points for each pair of keys and order, all from one count and one sample of the table.
 
     A window in which no group needs cutting gets ``None``. ``slices`` overrides the choice: the table
-    is cut into that many, whatever its groups' sizes.
+    is cut into that many, whatever its groups' sizes. A known ``n_rows`` saves the count.
     """
-    n_rows = 0 if slices == 1 else rows.count()
+    if slices == 1:
+        return [None] * len(windows)
+    n_rows = rows.count() if n_rows is None else n_rows
     if n_rows <= (0 if slices else 2 * _MIN_ROWS_PER_SLICE):
         return [None] * len(windows)
-    width = shuffle_width(rows.sparkSession)
+    width = max(shuffle_width(rows.sparkSession), window_tasks(rows.sparkSession, n_rows))
     n_slices = min(slices or min(PIECES_PER_TASK * width, n_rows // _MIN_ROWS_PER_SLICE), MAX_SLICES)
     too_large_share = max(2 * _MIN_ROWS_PER_SLICE / n_rows, _TOLERATED_OVERLOAD / width)
 

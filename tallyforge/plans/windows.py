@@ -4,6 +4,7 @@ Each result is put together from two parts: an ordinary window inside the row's
 summary of the group's other slices. Summaries are pre-aggregated where the rows are read, and
 only for the groups that were cut, so there are at most two per cut point whatever the size of the
 table. The table itself is shuffled once. Where no group is cut, only the ordinary window is left.
+A larger table gets more tasks rather than larger ones.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.names import as_columns
 from tallyforge.plans.ordering import Order, sort_columns, sort_keys
-from tallyforge.plans.skew import join_null_safe, shuffle_width, with_salt
-from tallyforge.plans.slices import SLICE, Slicing, find_slicings, is_among
+from tallyforge.plans.skew import join_null_safe, shuffle_width, spread, with_salt
+from tallyforge.plans.slices import SLICE, Slicing, find_slicings, is_among, window_tasks
 
 MAX_BROADCAST_VALUES = 4_000_000
 
@@ -103,10 +104,10 @@ class SlicedWindow:
         nearby = F.collect_list(name).over(towards_here.rowsBetween(-count, -1))
         return self._register(self._carried, F.slice(F.flatten(F.reverse(nearby)), 1, count))
 
-    def answer(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+    def answer(self, rows: DataFrame, source: DataFrame, n_tasks: int = 1) -> DataFrame:
         """``rows`` with a column for everything that was asked; summaries are taken from ``source``."""
         if not self.is_cut:
-            return rows.withColumns(self._local)
+            return spread(rows, self._keys, n_tasks).withColumns(self._local)
         sliced = self._slice(rows)
         cut_rows = (sliced if source is rows else self._slice(source)).where(self._slicing.in_cut_group())
         carried = self._summarise(cut_rows.withColumn(_SALT, F.lit(0))).select(
@@ -114,7 +115,7 @@ class SlicedWindow:
         )
         edge_values = sum(count for edge in self._edges.values() for _, count in edge.values())
         small = 2 * len(self._slicing.points) * (len(carried.columns) + edge_values) <= MAX_BROADCAST_VALUES
-        windowed = self._salt(sliced).withColumns(self._local)
+        windowed = self._deal(self._salt(sliced), n_tasks).withColumns(self._local)
         return join_null_safe(windowed, carried, [*self._keys, SLICE], "left", broadcast=small)
 
     def _register(self, needs: dict[str, Column], column: Column) -> Column:
@@ -138,6 +139,20 @@ class SlicedWindow:
             return sliced.withColumn(_SALT, F.lit(0))
         return with_salt(sliced, _SALT, F.when(_in_tie_slice(), shuffle_width(sliced.sparkSession)).otherwise(1))
 
+    def _deal(self, salted: DataFrame, n_tasks: int) -> DataFrame:
+        """Give a group's slices to the tasks in turn. By hash, some would get several times their share."""
+        if n_tasks == 1:
+            return salted
+        # Equal keys of a collation can differ in their hash.
+        hashed = [key for key, kind in salted.select(*as_columns(self._keys)).dtypes if " collate " not in kind]
+        first_task = F.hash(*as_columns(hashed), _SALT).cast("bigint")
+        task = F.pmod(first_task + F.shiftright(SLICE, int(self._spread_ties)), n_tasks).cast("int")
+        # In the salt's place, the task is one of the window's keys, so the window needs no shuffle of its own.
+        dealt = salted.withColumn(_SALT, task)
+        if len(hashed) < len(self._keys):
+            return spread(dealt, [*self._keys, _SALT], n_tasks)
+        return dealt.repartitionById(n_tasks, _SALT)
+
     def _summarise(self, cut_rows: DataFrame) -> DataFrame:
         per_slice = [*as_columns(self._keys), SLICE]
         tables = [self._edge_values(cut_rows, after) for after in self._edges]
@@ -186,17 +201,23 @@ def with_windows(
     large groups are shuffled anew for each step, and all other rows once.
 
     ``source`` is a cheaper table with the same rows, from which cut points and summaries are taken.
-    ``slices=1`` skips the search for large groups. Use it where their size has a known bound, such
-    as one row per calendar day.
+    ``slices=1`` skips the count and the search for large groups, and leaves the number of tasks to
+    Spark. Use it where the groups' size has a known bound, such as one row per calendar day.
     """
     source = rows if source is None else source
-    slicings = find_slicings(source, [(step.keys, step.order) for step in steps], slices)
+    n_rows = 0 if slices == 1 else source.count()
+    n_tasks = window_tasks(rows.sparkSession, n_rows)
+    slicings = find_slicings(source, [(step.keys, step.order) for step in steps], slices, n_rows)
 
     def applied(part: DataFrame, slicings: Sequence[Slicing | None]) -> DataFrame:
+        grouped_by: set[str] = set()
         for step, slicing in zip(steps, slicings, strict=True):
+            is_in_place = not slicing and bool(grouped_by) and grouped_by <= set(step.keys)
+            if not is_in_place:
+                grouped_by = set() if slicing else set(step.keys)
             window = SlicedWindow(step.keys, step.order, slicing, step.spread_ties)
             results = {name: feature(window) for name, feature in step.features.items()}
-            answered = window.answer(part, source).withColumns(results)
+            answered = window.answer(part, source, 1 if is_in_place else n_tasks).withColumns(results)
             part = answered.select(*as_columns(dict.fromkeys([*part.columns, *results])))
         return part
 

@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,9 @@ from tallyforge.sources.tables import SCHEMAS, table_path
 
 Rows = DataFrame | Iterable[Iterable[Any]]
 
+# Spark then merges the shuffle partitions of a small table up to the size that those of a large one reach.
+FULL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+
 
 def data_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
@@ -71,6 +75,12 @@ def add_file(tables_dir: Path | str, name: str, rows: Iterable[Mapping[str, Any]
     pq.write_table(rows, folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def most_rows_in_a_task(table: DataFrame) -> int:
+    """The size of the table's largest partition, with all of its columns computed."""
+    tasks = table.withColumn("_task", F.spark_partition_id()).toArrow()["_task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
 def plan_of(table: DataFrame) -> str:
     """The physical plan as text."""
     return table._jdf.queryExecution().executedPlan().toString()

@@ -18,7 +18,7 @@ from tallyforge.plans.ordering import desc, sort_columns
 from tallyforge.plans.slices import SLICE, find_slicings
 from tallyforge.plans.windows import WindowStep, with_windows
 from tallyforge.sources.local import local_table
-from tests.support import assert_same_rows, plan_of, rows_of, settings
+from tests.support import FULL_PARTITIONS, assert_same_rows, most_rows_in_a_task, plan_of, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -226,3 +226,46 @@ def test_bad_arguments_are_refused(readings):
         with_series_features(readings, ["key"], [], {"place": series.position()})
     with pytest.raises(TypeError, match="list of columns"):
         with_series_features(readings, "key", ["id"], {"place": series.position()})
+
+
+@pytest.mark.parametrize("key", ["id % 5000", "if(id % 6 = 0, -1, id % 5000)", "id div 2000000"])
+def test_a_large_table_gets_more_tasks_rather_than_larger_ones(spark, key):
+    rows = spark.range(4_000_000).selectExpr("id", f"{key} AS key")
+
+    with settings(spark, FULL_PARTITIONS):
+        numbered = with_series_features(rows, ["key"], ["id"], {"place": series.position()})
+
+        assert most_rows_in_a_task(numbered) <= 650_000
+
+
+def test_more_tasks_change_neither_the_features_nor_the_number_of_shuffles(skewed, monkeypatch):
+    rows = skewed.withColumn("side", F.col("id") % 7 == 0)
+    steps = [
+        WindowStep(["key"], ["id"], {"recent": series.rolling_sum("value", 4), "next": series.following("id")}),
+        WindowStep(["key", "side"], [desc("id")], {"place": series.position()}),
+        WindowStep(["key"], ["value"], {"rank": ranks.rank()}, spread_ties=True),
+    ]
+    on_few = with_windows(rows, *steps)
+    monkeypatch.setattr("tallyforge.plans.slices._ROWS_PER_TASK", 5000)
+
+    on_many = with_windows(rows, *steps)
+
+    assert plan_of(on_many).count(" Exchange ") == plan_of(on_few).count(" Exchange ")
+    assert_same_rows(on_many, on_few)
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        "if(key < 0, 1D, if(id % 2 = 0, 0D, -0D) * (key % 50) + key div 50 * 2)",
+        "collate(if(key < 0, 'hot', concat(if(id % 7 = 0, 'k', 'K'), key)), 'UTF8_LCASE')",
+    ],
+)
+def test_equal_keys_of_different_spelling_stay_one_group_on_many_tasks(skewed, monkeypatch, key):
+    monkeypatch.setattr("tallyforge.plans.slices._ROWS_PER_TASK", 10_000)
+    rows = skewed.selectExpr("id", f"{key} AS key")
+
+    numbered = with_series_features(rows, ["key"], ["id"], {"place": series.position()})
+
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    assert_same_rows(numbered.drop("key"), rows.select("id", plain))
