@@ -32,7 +32,7 @@ from tallyforge.plans.skew import shuffle_width
 from tallyforge.plans.workspace import materialize
 from tallyforge.similarity.measures import closeness, with_item_columns, with_measures
 from tallyforge.similarity.neighbours import nearest_neighbours
-from tallyforge.similarity.products import BLOCK_LENGTH, add_up, long_lists, user_products
+from tallyforge.similarity.products import BLOCK_LENGTH, add_up, list_lengths, pairing_tasks, user_products
 
 MIN_COLLECTION = BLOCK_LENGTH
 
@@ -118,14 +118,17 @@ class _SplitMatrix:
 
     def __init__(self, entries: DataFrame, squared_norm: Column):
         shortest = max(MIN_COLLECTION, math.isqrt(entries.count()) // 4)
-        long = long_lists(entries, MIN_COLLECTION)
-        collectors = long.where(F.col("length") > shortest)
-        self.n_collectors = collectors.count()
+        lengths = list_lengths(entries)
+        collectors = lengths.where(F.col("length") > shortest)
+        # A piece is not split further, so a full one can at best get a task of its own.
+        pairs_in_pieces = F.col("length") * F.least("length", F.lit(_PIECE_LENGTH))
+        self.n_collectors, n_pairs = collectors.agg(F.count("*"), F.sum(pairs_in_pieces)).first()
+        self._n_tasks = max(pairing_tasks(entries.sparkSession, n_pairs), shuffle_width(entries.sparkSession))
         numbered = with_series_features(collectors, [], ["length", "user"], {"number": position()}, slices=1)
         marked = join_summary(entries, numbered, ["user"], self.n_collectors)
         is_collector = F.col("length").isNotNull()
         ordinary = marked.where(~is_collector).select("user", "item", "weight")
-        self.ordinary_pairs = user_products(ordinary, long.where(F.col("length") <= shortest))
+        self.ordinary_pairs = user_products(ordinary, lengths.where(F.col("length") <= shortest))
 
         self._n_words = min(self.n_collectors // 64 + 1, _BITMAP_WORDS)
         word, bit = F.floor(F.col("number") / 64) % self._n_words, F.expr("shiftleft(1L, int(number % 64))")
@@ -157,11 +160,12 @@ class _SplitMatrix:
             .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
         )
         # A fixed number of tasks, because pieces are small in bytes but large in work.
-        asking = _per_collector(seekers).repartition(shuffle_width(seekers.sparkSession), "collector", "piece")
+        asking = _per_collector(seekers).repartition(self._n_tasks, "collector", "piece")
         asking = asking.toDF(*(f"{name}_i" for name in asking.columns))
         by_rest = F.least("remaining_i", "remaining_j")
         meets = (F.col("collector_i") == F.col("collector")) & (F.col("piece_i") == F.col("piece"))
-        pairs = asking.join(blocks, meets & is_enough(by_rest)).select("*", F.inline("block"))
+        # If Spark broadcast the seekers, the few tasks that hold the blocks would make all the pairs.
+        pairs = asking.join(blocks.hint("merge"), meets & is_enough(by_rest)).select("*", F.inline("block"))
 
         differing = sum(F.expr(f"bit_count(bitmap_i[{index}] ^ bitmap[{index}])") for index in range(self._n_words))
         by_bitmap = F.shiftright(F.col("size_i") + F.col("size") - differing, 1)

@@ -4,24 +4,27 @@ Joining the entries with themselves on the user would give one task all the work
 very many items, and that work grows with the square of their number. Instead each user's items
 are cut into blocks of bounded length. Two blocks of a user make a tile, tiles are spread over all
 tasks, and each task adds up its products before they are shuffled. A user with a single block is
-paired where that block is made. No user and no item is left out.
+paired where that block is made. The number of tasks follows the number of products, which bounds
+the sums that a task holds. No user and no item is left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import join_summary
 from tallyforge.operators.series import position, series_sum, with_series_features
 from tallyforge.plans.ordering import desc
-from tallyforge.plans.skew import shuffle_width
+from tallyforge.plans.skew import shuffle_width, spread, tasks_for
 from tallyforge.plans.workspace import materialize
 
 BLOCK_LENGTH = 128
 
 # One task numbers a list of up to this many items; longer ones are cut into slices for that.
 _MAX_UNSLICED_LIST = 100_000
+# A task holds a sum for each different pair that it makes.
+_PAIRS_PER_TASK = 1_000_000
 
 
 def dot_products(entries: DataFrame, *, involving: str | None = None, block_length: int = BLOCK_LENGTH) -> DataFrame:
@@ -30,27 +33,36 @@ def dot_products(entries: DataFrame, *, involving: str | None = None, block_leng
     ``involving`` names a true-or-false column that marks entries. Products of two unmarked entries
     are then skipped. With the new entries marked, the result is what they add to the dot products.
     """
-    return add_up(user_products(entries, long_lists(entries, block_length), involving, block_length))
+    return add_up(user_products(entries, list_lengths(entries), involving, block_length))
 
 
-def long_lists(entries: DataFrame, block_length: int = BLOCK_LENGTH) -> DataFrame:
-    """A stored table of each ``user`` whose items fill more than a block, with their ``length``."""
-    lengths = entries.groupBy("user").agg(F.count("*").alias("length"))
-    return materialize(lengths.where(F.col("length") > block_length), "long-lists")
+def list_lengths(entries: DataFrame) -> DataFrame:
+    """A stored table of each ``user`` with the ``length`` of their list of items."""
+    return materialize(entries.groupBy("user").agg(F.count("*").alias("length")), "list-lengths")
+
+
+def pairing_tasks(spark: SparkSession, n_pairs: float | None) -> int:
+    """The number of tasks that share the making of this many pairs; ``None``, the sum over no users, is 0."""
+    return tasks_for(spark, int(n_pairs or 0), _PAIRS_PER_TASK)
 
 
 def user_products(
-    entries: DataFrame, long: DataFrame, involving: str | None = None, block_length: int = BLOCK_LENGTH
+    entries: DataFrame, lengths: DataFrame, involving: str | None = None, block_length: int = BLOCK_LENGTH
 ) -> DataFrame:
-    """The terms of :func:`dot_products`, one per user and pair, given the entries' :func:`long_lists`."""
+    """The terms of :func:`dot_products`, one per user and pair, given the entries' :func:`list_lengths`."""
     marked = entries.withColumn("is_marked", F.col(involving).eqNullSafe(True) if involving else F.lit(True))
-    n_long, longest = long.agg(F.count("*"), F.max("length")).first()
+    length = F.col("length")
+    is_tiled, n_pairs = length > block_length, length * (length - 1) / 2
+    n_long, longest, *loads = lengths.agg(
+        F.count_if(is_tiled), F.max(length), F.sum(F.when(is_tiled, n_pairs)), F.sum(F.when(~is_tiled, n_pairs))
+    ).first()
+    n_tile_tasks, n_block_tasks = (pairing_tasks(entries.sparkSession, load) for load in loads)
     if n_long:
-        measured, is_long = join_summary(marked, long, ["user"], n_long), F.col("length").isNotNull()
+        measured, is_long = join_summary(marked, lengths.where(is_tiled), ["user"], n_long), length.isNotNull()
         blocks = _blocks(measured.where(is_long), block_length, 1 if longest <= _MAX_UNSLICED_LIST else None)
-        tiles = _tiles(blocks).union(_single_blocks(measured.where(~is_long)))
+        tiles = _tiles(blocks, n_tile_tasks).union(_single_blocks(measured.where(~is_long), n_block_tasks))
     else:
-        tiles = _single_blocks(marked)
+        tiles = _single_blocks(marked, n_block_tasks)
     rest_of_block = F.slice("block", F.col("index") + 2, block_length)
     return (
         tiles.select("*", F.posexplode("block").alias("index", "a"))
@@ -71,8 +83,9 @@ def _listed() -> Column:
     return F.sort_array(F.collect_list(F.struct("is_marked", "item", "weight")), asc=False)
 
 
-def _single_blocks(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("user").agg(_listed().alias("block")).selectExpr("block", "NULL AS later_block")
+def _single_blocks(entries: DataFrame, n_tasks: int) -> DataFrame:
+    blocks = spread(entries, ["user"], n_tasks).groupBy("user").agg(_listed().alias("block"))
+    return blocks.selectExpr("block", "NULL AS later_block")
 
 
 def _blocks(entries: DataFrame, block_length: int, slices: int | None) -> DataFrame:
@@ -87,12 +100,12 @@ def _blocks(entries: DataFrame, block_length: int, slices: int | None) -> DataFr
     return in_blocks.groupBy("user", *counts).agg(_listed().alias("entries"))
 
 
-def _tiles(blocks: DataFrame) -> DataFrame:
+def _tiles(blocks: DataFrame, min_tasks: int) -> DataFrame:
     """A ``block`` with a ``later_block`` of the same user, or with null to pair the block with itself."""
     number, partner, n_marked = F.col("number"), F.col("partner"), F.col("n_marked_blocks")
     last_partner = F.when(number <= n_marked, F.col("n_blocks")).otherwise(n_marked)
     # A fixed number of tasks, because blocks and tiles are small in bytes but large in work.
-    n_tasks = shuffle_width(blocks.sparkSession)
+    n_tasks = max(min_tasks, shuffle_width(blocks.sparkSession))
     return (
         blocks.where(n_marked > 0)
         # A large user's blocks are spread first, or one task would have to write all their copies.

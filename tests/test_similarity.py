@@ -6,6 +6,7 @@ import heapq
 import math
 import re
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pytest
@@ -18,10 +19,19 @@ from tallyforge.similarity.candidates import approximate_cosines, neighbour_cand
 from tallyforge.similarity.incremental import StoredSimilarity
 from tallyforge.similarity.measures import MEASURES, item_similarity
 from tallyforge.similarity.neighbours import nearest_neighbours
-from tallyforge.similarity.products import dot_products
+from tallyforge.similarity.products import add_up, dot_products
 from tallyforge.sources.local import local_table
 from tallyforge.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
+from tests.support import (
+    FULL_PARTITIONS,
+    assert_matches_sql,
+    assert_same_rows,
+    most_rows_in_a_task,
+    plan_of,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 
 def entries_of(spark, matrix, **more):
@@ -177,6 +187,31 @@ def test_estimates_hold_when_popular_items_are_thinned_out(spark):
     assert_good_estimates(estimates, exact)
 
 
+@pytest.mark.parametrize(
+    ("n_users", "length", "find_pairs"),
+    [
+        pytest.param(2000, 40, partial(approximate_cosines, threshold=0.1), id="single blocks"),
+        pytest.param(100, 140, partial(approximate_cosines, threshold=0.1), id="collectors"),
+        pytest.param(200, 140, dot_products, id="tiles"),
+    ],
+)
+def test_more_pairs_get_more_tasks_rather_than_larger_ones(spark, monkeypatch, n_users, length, find_pairs):
+    entries = spark.range(n_users * length).selectExpr(f"id div {length} AS `user`", "id AS item", "1L AS weight")
+    largest = []
+
+    def watched(products):
+        largest.append(most_rows_in_a_task(products))
+        return add_up(products)
+
+    monkeypatch.setattr("tallyforge.similarity.products._PAIRS_PER_TASK", 40_000, raising=False)
+    for module in ("candidates", "products"):
+        monkeypatch.setattr(f"tallyforge.similarity.{module}.add_up", watched)
+    with settings(spark, FULL_PARTITIONS):
+        assert find_pairs(entries).count() == n_users * math.comb(length, 2)
+
+    assert max(largest) <= 4 * 40_000
+
+
 def test_the_estimating_job_finds_the_similar_apps(spark, any_dir):
     exact = {(i, j): cosine for i, j, cosine, *_ in run_sql(plain_sql("app_similarity"), any_dir)[1]}
 
