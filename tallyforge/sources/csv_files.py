Classify each CSV field once when inferring types

Symptom: csv_inferred_load spent 33 of its 47 CPU seconds on 2.5 million quotes in the pass that finds the column types.
Evidence: Loading the same files took only 8 CPU seconds. The plan judged every field anew for each possible type, with four pattern tests and two trial casts, and the cast to bigint failed on every very long integer.
Fix: Give each field its narrowest type once and take the widest per column. Integers are told apart by their number of digits; only those with exactly 19 need a trial cast.
Effect: at 1 GB of input CPU 604 -> 449 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2924 -> 1702 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.41 -> 19.41 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 754 -> 373 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.12 GB, longest task 37 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyforge.functions.conditions import all_present
-from tallyforge.functions.labels import first_match
+from tallyforge.functions.labels import first_match, recode
 from tallyforge.functions.names import as_column
 from tallyforge.functions.text import matches_whole
 from tallyforge.sources.lines import LINE, LoadedLines
@@ -35,9 +35,18 @@ _FIXED_OPTIONS = {
 
 _INTEGER = r"[+-]?[0-9]+"
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_WIDEST_INTEGER = "decimal(38,0)"
 _UNPARSED = "_unparsed"
 
+# Kinds and their data types, narrowest first. Each takes all the fields that those before it take.
+_BIGINT, _DECIMAL, _DIGITS, _DOUBLE, _TEXT = range(5)
+_TYPES = {
+    _BIGINT: ("integer", "bigint"),
+    _DECIMAL: ("long_integer", "decimal(38,0)"),
+    _DIGITS: ("long_integer", "string"),
+    _DOUBLE: ("double", "double"),
+    _TEXT: ("string", "string"),
+}
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -105,25 +114,13 @@ def infer_kinds(text_columns: DataFrame) -> DataFrame:
 
     def figures(position: int, name: str) -> Column:
         field = F.nullif(as_column(name), F.lit(""))
-        are_integers = F.every(matches_whole(field, _INTEGER))
-
-        def all_fit(data_type: str) -> Column:
-            # Up to 18 characters always fit, which spares nearly all fields the cast.
-            is_long = (F.length(field) > 18) & matches_whole(field, _INTEGER)
-            return are_integers & (F.count_if(is_long & field.try_cast(data_type).isNull()) == 0)
-
-        choices = [
-            (all_fit("bigint"), "integer", "bigint"),
-            (all_fit(_WIDEST_INTEGER), "long_integer", _WIDEST_INTEGER),
-            (are_integers, "long_integer", "string"),
-            (F.every(matches_whole(field, _NUMBER)), "double", "double"),
-        ]
+        widest = F.max(_narrowest_type(field))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(position).alias("column_position"),
             F.count(field).alias("n_values"),
-            first_match(((fits, kind) for fits, kind, _ in choices), "string").alias("inferred_kind"),
-            first_match(((fits, data_type) for fits, _, data_type in choices), "string").alias("data_type"),
+            recode(widest, {width: kind for width, (kind, _) in _TYPES.items()}, "string").alias("inferred_kind"),
+            recode(widest, {width: ddl for width, (_, ddl) in _TYPES.items()}, "string").alias("data_type"),
         )
 
     columns = F.array(*(figures(position, name) for position, name in enumerate(text_columns.columns, start=1)))
@@ -141,6 +138,21 @@ def read_csv_inferred(spark: SparkSession, path: str, dialect: Dialect = PLAIN)
     return text_columns.withColumns(typed), [kind.inferred_kind for kind in found]
 
 
+def _narrowest_type(field: Column) -> Column:
+    """The first of the ``_TYPES`` that takes the field; null for null."""
+    n_digits = F.length(F.ltrim(field, F.lit("+-0")))
+    # A cast that fails is slow, and only with 19 digits does it take one to tell whether an integer fits 64 bits.
+    fits_bigint = (n_digits < 19) | ((n_digits == 19) & field.try_cast("bigint").isNotNull())
+    integer_type = first_match([(fits_bigint, _BIGINT), (n_digits <= 38, _DECIMAL)], _DIGITS)
+    return first_match(
+        [
+            (matches_whole(field, _INTEGER), integer_type),
+            (matches_whole(field, _NUMBER), _DOUBLE),
+            (field.isNotNull(), _TEXT),
+        ]
+    )
+
+
 def _options(dialect: Dialect) -> dict[str, str | bool]:
     chosen = {"sep": dialect.separator, "encoding": dialect.encoding, "header": dialect.header}
     return _FIXED_OPTIONS | chosen | ({"comment": dialect.comment} if dialect.comment else {})

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from tallyforge.jobs import advertising, clusters, imports, postal, quote_storage, recalls
 from tallyforge.sources import json_inference
 from tallyforge.sources.batches import by_period
-from tallyforge.sources.csv_files import FREE_TEXT, Dialect, read_csv, read_csv_inferred, write_csv
+from tallyforge.sources.csv_files import FREE_TEXT, Dialect, infer_kinds, read_csv, read_csv_inferred, write_csv
 from tallyforge.sources.json_text import with_json_fields
 from tallyforge.sources.local import local_table
 from tallyforge.sources.outputs import deliver
 from tallyforge.sources.tables import read_table
 from tests.odd_rows import PAYLOADS, POINT_LINES
-from tests.support import assert_same_rows, rows_of, run_sql, settings
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, settings
 
 
 def test_local_tables_keep_each_columns_type(spark):
@@ -94,6 +94,40 @@ def test_long_integers_keep_every_digit(spark, tmp_path):
     assert rows_of(typed) == [(1, 1, None, "1", kinds), (*numbers[:3], str(numbers[3]), kinds)]
 
 
+def test_inference_tests_a_field_against_each_pattern_once(spark):
+    kinds = infer_kinds(spark.range(3).selectExpr("string(id) AS a"))
+
+    _, per_row = plan_of(kinds).split(" Exchange ")
+
+    assert per_row.count("RLIKE") == 2 and per_row.count("try_cast") == 1
+
+
+def test_odd_fields_and_the_limits_of_each_type(spark):
+    whole, wide, digits = ("integer", "bigint"), ("long_integer", "decimal(38,0)"), ("long_integer", "string")
+    double, text = ("double", "double"), ("string", "string")
+    # Made-up fields, some of them deliberately malformed numbers.
+    columns = {
+        (None, None): text,
+        (None, ""): text,
+        ("", "-0"): whole,
+        (str(-(2**63)), f"+{2**63 - 1}"): whole,
+        ("0" * 50, f"-{'0' * 50}{2**63}"): whole,
+        (None, str(2**63)): wide,
+        ("1", str(-(2**63) - 1)): wide,
+        (f"-00{'9' * 38}", str(10**19)): wide,
+        (str(10**38), str(10**19)): digits,
+        (str(10**38), ".5"): double,
+        ("1.", "1e400"): double,
+        **{("1", odd): text for odd in ("+", "+-1", "0-1", " 1", "1\n", "NaN", "\N{ARABIC-INDIC DIGIT ONE}")},
+    }
+    schema = ", ".join(f"c{position} string" for position in range(len(columns)))
+
+    found = infer_kinds(local_table(spark, list(zip(*columns, strict=True)) * 2, schema))
+
+    expected = [(2 * sum(map(bool, fields)), *types) for fields, types in columns.items()]
+    assert rows_of(found.select("n_values", "inferred_kind", "data_type")) == expected
+
+
 def test_one_large_csv_file_is_split_over_tasks(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,text\n" + "".join(f'{n},"a, b"\n' for n in range(5000)))
 
